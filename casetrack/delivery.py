@@ -21,6 +21,10 @@ class Delivery(FolderSource):
             return conform_monthly(self.monthly())
         return stack(conform_annual(table, counters) for table in self.annual_tables())
 
+    def cleaned(self, grain: Grain) -> DataFrame:
+        """The keys and case counts at a grain, as bronze holds them."""
+        return clean_facts(self.conformed(grain))
+
     def names(self) -> DataFrame:
         """The dimension as bronze holds it."""
         return clean_municipalities(self.municipalities())

@@ -10,7 +10,9 @@ from casetrack.functions.numbers import whole_count
 from casetrack.functions.text import as_text
 from casetrack.operators.cleaning import require_columns
 from casetrack.operators.joins import join_lookup
-from casetrack.schema import CODE, COUNTERS, DISEASE, KEY_WIDTHS, NAME, Grain, silver_name
+from casetrack.schema import CASES, CODE, COUNTERS, DISEASE, KEY_WIDTHS, NAME, Grain, silver_name
+
+GRAIN = "grao"
 
 
 def conform_annual(
@@ -33,6 +35,14 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def both_grains(annual: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Annual and monthly facts stacked, with their grain in `grao` and their count in `casos`."""
+    return stack(
+        facts.withColumnRenamed(grain.cases, CASES).withColumn(GRAIN, F.lit(grain.value))
+        for grain, facts in ((Grain.ANNUAL, annual), (Grain.MONTHLY, monthly))
+    )
+
+
 def with_names(facts: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Add the name after the code. An unlisted code gets none; one listed n times gives n rows."""
     named = join_lookup(facts, municipalities.select(CODE, NAME), [CODE])

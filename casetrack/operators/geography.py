@@ -1,8 +1,9 @@
-"""States and regions, found from the first two characters of a municipality code."""
+"""Where a municipality lies: its position, and the state and region that its code starts with."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetrack.functions.text import strip
 from casetrack.schema import ALL, CODE, COUNTRY, REGION, STATE
 from casetrack.session import literal_frame
 
@@ -50,6 +51,17 @@ def with_geography(rows: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def positions(municipalities: DataFrame) -> DataFrame:
+    """One `latitude` and `longitude` per code that has a possible one; of several, the smallest."""
+    return (
+        municipalities.where(F.col("latitude").between(-90, 90))
+        .where(F.col("longitude").between(-180, 180) & F.col(CODE).isNotNull())
+        .groupBy(strip(CODE).alias(CODE))
+        .agg(F.min(F.struct("latitude", "longitude")).alias("position"))
+        .select(CODE, "position.*")
+    )
+
+
 def each_area(*levels: str) -> Column:
     """Generator: one row for the country, and one for each of the row's areas that is known."""
     known = F.col(levels[0]).isNotNull()

@@ -1,19 +1,23 @@
-"""A lookup join that stays balanced when one key holds much of the data."""
+"""Lookup joins that stay balanced when one key holds much of the data."""
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from casetrack.functions.text import quoted
+from casetrack.session import literal_frame
 
-# A key is hot from this share of the rows, so there are never more than 1,000 hot keys.
-HOT_SHARE = 0.001
-STREAM_SALTS = 16
+# A hot key is cut into parts of a quarter of an average partition, but no smaller than this.
+MIN_PART_ROWS = 20_000
+PARTS_PER_PARTITION = 4
+# The hot keys of rows that have not arrived yet are unknown, so a stream splits every key.
+STREAM_PARTS = 16
 
-_SALT = "_salt"
+_HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
 _FIELD_BYTES = 16
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -24,17 +28,14 @@ def join_lookup(
     """Join rows to a flat lookup table that has few rows per key, by a left or an inner join.
 
     The lookup grows with the data, so it is measured, and broadcast only if it fits under
-    `spark.sql.autoBroadcastJoinThreshold`. Otherwise both sides are shuffled, with the rows of
-    each hot key spread over all partitions and its lookup rows copied to meet them.
+    `spark.sql.autoBroadcastJoinThreshold`. Otherwise both sides are shuffled, hot keys salted.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = _salts_per_key(rows, keys)
-    # The partition id also spreads identical rows; unlike a random salt, it survives a task retry.
-    row_hash = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
-    spread = rows.withColumn(_SALT, F.pmod(row_hash, salts).cast("int"))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    if rows.isStreaming:
+        parts = F.lit(STREAM_PARTS)
+        return _join_parts(rows.withColumn(_PARTS, parts), lookup.withColumn(_PARTS, parts), keys, how)
+    return salted_join(rows, lookup, keys, hot_keys(rows, keys), how)
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -51,12 +52,41 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many parts a key's rows are split."""
-    if rows.isStreaming:
-        # The hot keys of rows that have not arrived yet are unknown, so every key is split.
-        return F.lit(STREAM_SALTS)
-    key_hash = F.xxhash64(*keys)
-    hot = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many parts to split each key that is too large for one, by the key's hash.
+
+    The parts have a minimum share of the rows, so there are at most four such keys per partition.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(key_hash.isin(hot), partitions).otherwise(1)
+    most_parts = PARTS_PER_PARTITION * partitions
+    counts = rows.select(F.xxhash64(*keys).alias(_HASH)).rollup(_HASH).count()
+    largest = dict(counts.orderBy(F.desc("count")).take(most_parts + 1))
+    part_rows = max(MIN_PART_ROWS, largest.pop(None, 0) / most_parts)
+    return {key: math.ceil(n / part_rows) for key, n in largest.items() if n > part_rows}
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: Mapping[int, int],
+    how: str = "inner",
+) -> DataFrame:
+    """Join with the rows of each `hot` key spread over its parts, and its lookup rows copied."""
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    parts = literal_frame(rows.sparkSession, list(hot.items()), f"{_HASH} bigint, {_PARTS} int")
+
+    def with_parts(side: DataFrame) -> DataFrame:
+        hashed = side.withColumn(_HASH, F.xxhash64(*keys))
+        return hashed.join(F.broadcast(parts), _HASH, "left").fillna({_PARTS: 1}).drop(_HASH)
+
+    return _join_parts(with_parts(rows), with_parts(lookup), keys, how)
+
+
+def _join_parts(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    # The partition id also spreads identical rows; unlike a random salt, it survives a task retry.
+    row_hash = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+    spread = rows.withColumn(_SALT, F.pmod(row_hash, F.col(_PARTS)).cast("int"))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_PARTS) - 1)))
+    return spread.drop(_PARTS).join(copied.drop(_PARTS), [*keys, _SALT], how).drop(_SALT)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from casetrack.operators.cases import case_rows
 from casetrack.operators.cleaning import clean_facts, clean_municipalities
 from casetrack.operators.conform import conform_annual, conform_monthly, stack
+from casetrack.operators.population import population_by_year
 from casetrack.operators.totals import named_sums, residents
 from casetrack.schema import DEFAULT_PERIOD, Grain, Period
 from casetrack.sources.folder import FolderSource
@@ -42,3 +43,7 @@ class Delivery(FolderSource):
     def monthly_cases(self, period: Period = DEFAULT_PERIOD) -> DataFrame:
         """The monthly resident rows that are fit for analysis."""
         return case_rows(self.monthly(), Grain.MONTHLY, period)
+
+    def yearly_population(self, period: Period = DEFAULT_PERIOD) -> DataFrame:
+        """Each code's population in each year of the period."""
+        return population_by_year(self.population(), period.years)

@@ -6,19 +6,21 @@ rows with a well-formed date and at least one case, with the year and month as n
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrack.functions.dates import is_month, is_year_in
-from casetrack.functions.numbers import whole_count
+from casetrack.functions.numbers import sum_where, whole_count
 from casetrack.operators.cleaning import clean_code, require_columns
 from casetrack.schema import (
     CASES,
     CODE,
     DEFAULT_PERIOD,
+    DISEASE,
     MONTH,
     RESIDENCE,
     ROLE,
+    SOURCES_WITHOUT_OUTCOMES,
     YEAR,
     Grain,
     Period,
@@ -51,6 +53,17 @@ def case_rows(
     )
 
 
+def with_outcomes(cases: DataFrame) -> DataFrame:
+    """The rows of diseases whose source records how a case ended."""
+    return cases.where(~F.col(DISEASE).isin(list(SOURCES_WITHOUT_OUTCOMES)))
+
+
 def sum_cases(rows: DataFrame, *keys: str) -> DataFrame:
     """The sum of `casos` for each value of the keys."""
     return rows.groupBy(*keys).agg(F.sum(CASES).alias(CASES))
+
+
+def cases_side_by_side(column: str, values: Sequence[str | int]) -> Column:
+    """Aggregate: an array with the sum of `casos` for each listed value of a column."""
+    which, cases = F.col(column), F.col(CASES)
+    return F.array(*[sum_where(which == value, cases) for value in values])

@@ -50,6 +50,8 @@ DISEASES = tuple(DISEASE_LABELS)
 
 # Dengue changed its notification form in 2014, so its full history spans two sources.
 DENGUE_SOURCES = ("dengue_antigo", "dengue")
+# Sources that do not record how a case ended. Their deaths are unknown, not zero.
+SOURCES_WITHOUT_OUTCOMES = ("hepatites",)
 
 # The standard breakdown counters of an annual source, by dimension, in silver order.
 COUNTERS_BY_DIMENSION = {
@@ -76,6 +78,8 @@ COUNTERS_BY_DIMENSION = {
     "zona": ("zona_urbana", "zona_rural"),
 }
 COUNTERS = tuple(name for names in COUNTERS_BY_DIMENSION.values() for name in names)
+DEATHS = "evolucao_obito_pelo_agravo_notificado"
+DEATHS_UNDER_INVESTIGATION = "evolucao_obito_em_investigacao"
 
 # The counters that silver stores under another name than their source does.
 RENAMED_COUNTERS = {

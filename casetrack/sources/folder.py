@@ -1,12 +1,11 @@
 """A delivery of source tables as Parquet: one `<table>.parquet` file or folder each."""
 
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrack.schema import DISEASE, Grain
+from casetrack.schema import DISEASE, MONTHLY_FEED_SCHEMA, REVISION_FEED_SCHEMA, Grain
 from casetrack.sources.files import Files
 
 MONTHLY_TABLE = "notif_mensal"
@@ -21,6 +20,8 @@ OWN_ANNUAL_TABLES = {
 STACKED_ANNUAL_TABLE = "outras_anual"
 FACT_TABLES = (*OWN_ANNUAL_TABLES.values(), STACKED_ANNUAL_TABLE, MONTHLY_TABLE)
 
+FILES_PER_BATCH = 1000
+
 
 class FolderSource:
     """The tables of a delivery folder, exactly as they arrived."""
@@ -88,14 +89,18 @@ class FolderSource:
             return self.table(name).withColumn(DISEASE, F.lit(diseases[0]))
         return self.table(name).where(F.col(DISEASE).isin(list(diseases)))
 
-
-def read_feed(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000
-) -> DataFrame:
-    """Read a folder of arriving Parquet files, or a single file, as a stream."""
-    if Files(spark, path).is_file(path):
-        # The file stream source takes a folder or a pattern, so the file is named as a pattern.
-        folder, name = posixpath.split(path)
-        path = posixpath.join(folder, "{" + name + "}")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    def monthly_feed(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The monthly facts as a stream of arriving files."""
+        return self._feed(MONTHLY_TABLE, MONTHLY_FEED_SCHEMA, files_per_batch)
+
+    def revision_feed(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The corrections as a stream of arriving files."""
+        return self._feed(REVISION_TABLE, REVISION_FEED_SCHEMA, files_per_batch)
+
+    def _feed(self, name: str, schema: str, files_per_batch: int) -> DataFrame:
+        path = self.table_path(name)
+        if Files(self.spark, path).is_file(path):
+            # The file source takes a folder or a pattern, so a single file is named as a pattern.
+            path = self.table_path("{" + name + "}")
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(path)

@@ -10,21 +10,22 @@ from casetrack.sources.table import Table
 
 PARTITION = "particao"
 
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def adding(keys: Sequence[str], measures: Sequence[str]) -> Combine:
+    """A way to combine rows: add up their measures."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
+
 
 class MergeTable:
-    """A stored table with one row per key, partitioned by the year in which `dated_by` starts.
+    """A stored table with one row per key, partitioned by the year with which `dated_by` starts.
 
     `combine` says what merging means: it reduces stored and new rows to one row per key, for
     example by adding them up or by keeping the latest.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        combine: Callable[[DataFrame], DataFrame],
-        dated_by: str = YEAR,
-    ):
+    def __init__(self, spark: SparkSession, path: str, combine: Combine, dated_by: str = YEAR):
         self.table = Table(spark, path, PARTITION)
         self._combine = combine
         self._dated_by = dated_by
@@ -40,8 +41,8 @@ class MergeTable:
         """Start the table over from rows that already have distinct keys."""
         self.table.replace(self._partitioned(rows), batch=batch)
 
-    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Merge changes in, all or nothing.
+    def merge(self, changes: DataFrame, batch: int | None = None) -> list[str]:
+        """Merge changes in, all or nothing, and return the partitions that they may have touched.
 
         The number of a stream's micro-batch is published together with its rows, so a batch that
         is delivered again after a restart is recognised and left out.
@@ -49,15 +50,18 @@ class MergeTable:
         current = self.table.version()
         if current is None:
             self.replace(self._combine(changes), batch)
-            return
-        if batch is not None and current.batch is not None and batch <= current.batch:
-            return
+            return list(self.table.version().folders)
+        if batch is None:
+            batch = current.batch
+        elif current.batch is not None and batch <= current.batch:
+            return list(current.folders)
         changes = self._combine(changes).persist()
         try:
             years = self._partitioned(changes).select(PARTITION).distinct().collect()
             touched = [year for (year,) in years]
-            merged = self._partitioned(self._combine(self.read(touched).unionByName(changes)))
-            self.table.replace_partitions(merged, touched, current.batch if batch is None else batch)
+            merged = self._combine(self.read(touched).unionByName(changes))
+            self.table.replace_partitions(self._partitioned(merged), touched, batch)
+            return touched
         finally:
             changes.unpersist()
 

@@ -1 +1,8 @@
 """Warehouse jobs and analytics for notifiable-disease case counts, on PySpark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

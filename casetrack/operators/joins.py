@@ -3,13 +3,14 @@
 import math
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from casetrack.functions.text import quoted
-from casetrack.session import literal_frame
+from casetrack.session import literal_frame, shuffle_partitions
 
 # A hot key is cut into parts of a quarter of an average partition, but no smaller than this.
 MIN_PART_ROWS = 20_000
@@ -52,33 +53,38 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Into how many parts to split each key that is too large for one, by the key's hash.
+@dataclass(frozen=True)
+class HotKeys:
+    """Into how many parts to split each large key of some columns, by the key's hash."""
+
+    columns: Sequence[str]
+    parts: Mapping[int, int]
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that are too large for one part.
 
     The parts have a minimum share of the rows, so there are at most four such keys per partition.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_parts = PARTS_PER_PARTITION * partitions
+    most_parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counts = rows.select(F.xxhash64(*keys).alias(_HASH)).rollup(_HASH).count()
     largest = dict(counts.orderBy(F.desc("count")).take(most_parts + 1))
     part_rows = max(MIN_PART_ROWS, largest.pop(None, 0) / most_parts)
-    return {key: math.ceil(n / part_rows) for key, n in largest.items() if n > part_rows}
+    parts = {key: math.ceil(n / part_rows) for key, n in largest.items() if n > part_rows}
+    return HotKeys(keys, parts)
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    hot: Mapping[int, int],
-    how: str = "inner",
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner"
 ) -> DataFrame:
-    """Join with the rows of each `hot` key spread over its parts, and its lookup rows copied."""
-    if not hot:
+    """Join with the rows of each hot key spread over its parts, and its lookup rows copied."""
+    if not hot.parts:
         return rows.join(lookup, list(keys), how)
-    parts = literal_frame(rows.sparkSession, list(hot.items()), f"{_HASH} bigint, {_PARTS} int")
+    schema = f"{_HASH} bigint, {_PARTS} int"
+    parts = literal_frame(rows.sparkSession, list(hot.parts.items()), schema)
 
     def with_parts(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn(_HASH, F.xxhash64(*keys))
+        hashed = side.withColumn(_HASH, F.xxhash64(*hot.columns))
         return hashed.join(F.broadcast(parts), _HASH, "left").fillna({_PARTS: 1}).drop(_HASH)
 
     return _join_parts(with_parts(rows), with_parts(lookup), keys, how)

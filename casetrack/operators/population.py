@@ -1,27 +1,29 @@
 """Each municipality's population in a year: its latest positive estimate up to that year."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrack.schema import CODE, INHABITANTS, YEAR
 
 
-def population_by_year(estimates: DataFrame, years: Sequence[int]) -> DataFrame:
-    """One row per code and listed year for which an estimate is known.
+def population_history(estimates: DataFrame, years: range) -> DataFrame:
+    """One row per code; `habitantes` has a place for each year, null before its first estimate."""
+    latest = [f"max_by({INHABITANTS}, if({YEAR} <= {year}, {YEAR}, NULL))" for year in years]
+    return (
+        estimates.where((F.col(INHABITANTS) > 0) & (F.col(YEAR) <= years[-1]))
+        .groupBy(CODE)
+        .agg(F.expr(f"array({', '.join(latest)})").alias(INHABITANTS))
+    )
+
+
+def population_by_year(estimates: DataFrame, years: range) -> DataFrame:
+    """One row per code and year for which an estimate is known.
 
     Resolving every year in one aggregate turns the as-of lookup into a plain join on code and year.
     """
-    latest = ", ".join(
-        f"struct({year} AS {YEAR}, "
-        f"max_by({INHABITANTS}, if({YEAR} <= {year}, {YEAR}, NULL)) AS {INHABITANTS})"
-        for year in years
-    )
     return (
-        estimates.where((F.col(INHABITANTS) > 0) & (F.col(YEAR) <= max(years)))
-        .groupBy(CODE)
-        .agg(F.expr(f"array({latest})").alias("latest"))
-        .select(CODE, F.inline("latest"))
+        population_history(estimates, years)
+        .select(CODE, F.posexplode(INHABITANTS).alias(YEAR, INHABITANTS))
+        .withColumn(YEAR, F.col(YEAR) + years[0])
         .where(F.col(INHABITANTS).isNotNull())
     )

@@ -5,13 +5,16 @@ What is written there outlives any executor, so losing one never restarts a long
 
 import re
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casetrack.errors import CasetrackError
+from casetrack.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+STEPS_PER_PLAN = 5
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -20,16 +23,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a working table, and return that table.
+    """Compute the rows once, into a working table that lasts as long as the application.
 
     This cuts the lineage, and later joins are planned from the table's real size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
+    Files(spark, path).remove_on_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def repeat(step: Callable[[DataFrame], DataFrame], rows: DataFrame, times: int) -> DataFrame:
+    """Apply a step to its own result again and again, cutting the lineage every few steps."""
+    for done in range(times):
+        rows = step(materialize(rows) if done and done % STEPS_PER_PLAN == 0 else rows)
+    return rows
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -5,11 +5,15 @@ named after the delivered tables, and may use the common table expressions of `c
 tests run both and compare them.
 """
 
+from collections.abc import Callable
 from importlib.resources import files
 
 
-def statement(package: str, name: str) -> str:
-    """The complete SQL text of a package's statement."""
-    common = files("casetrack").joinpath("common.sql").read_text(encoding="utf-8")
-    body = files(package).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-    return f"{common}\nSELECT * FROM (\n{body})"
+def statement_of(query: Callable) -> str | None:
+    """The complete SQL text for a query, or None if SQL cannot state its result."""
+    package = query.__module__.rpartition(".")[0]
+    body = files(package) / "sql" / f"{query.__name__}.sql"
+    if not body.is_file():
+        return None
+    common = files("casetrack") / "common.sql"
+    return f"{common.read_text('utf-8')}\nSELECT * FROM (\n{body.read_text('utf-8')})"

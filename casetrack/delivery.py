@@ -8,7 +8,6 @@ from casetrack.operators.cases import case_rows
 from casetrack.operators.cleaning import clean_facts, clean_municipalities
 from casetrack.operators.conform import conform_annual, conform_monthly, stack
 from casetrack.operators.population import population_by_year
-from casetrack.operators.totals import named_sums, residents
 from casetrack.schema import DEFAULT_PERIOD, Grain, Period
 from casetrack.sources.folder import FolderSource
 
@@ -30,10 +29,6 @@ class Delivery(FolderSource):
         """The dimension as bronze holds it."""
         return clean_municipalities(self.municipalities())
 
-    def resident_sums(self, grain: Grain) -> DataFrame:
-        """The named resident sums that the gold tables of a grain are computed from."""
-        return named_sums(clean_facts(residents(self.conformed(grain))), grain, self.names())
-
     def annual_cases(
         self, period: Period = DEFAULT_PERIOD, counters: Sequence[str] = ()
     ) -> DataFrame:

@@ -31,29 +31,23 @@ def correlations(cases: DataFrame, diseases: Sequence[str] = DISEASES) -> DataFr
     pass over those rows. A coefficient is null if either disease is equal everywhere.
     """
     names = sorted(diseases)
-    places = (
+    pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(names)), 2))
+    x, y = F.col("x"), F.col("y")
+    varying = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.when(varying, F.covar_pop(x, y) / F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return (
         cases.groupBy(CODE)
         .agg(cases_side_by_side(DISEASE, names).alias("counts"))
-        .selectExpr(*[f"log1p(counts[{i}]) AS x{i}" for i in range(len(names))])
-    )
-    pairs = ", ".join(
-        f"""struct(
-            {a} AS a,
-            {b} AS b,
-            max(x{a}) > 0 AND max(x{b}) > 0 AS both_occur,
-            count_if(x{a} > 0 AND x{b} > 0) AS municipios_ambas,
-            if(min(x{a}) = max(x{a}) OR min(x{b}) = max(x{b}), NULL,
-                covar_pop(x{a}, x{b}) / sqrt(var_pop(x{a}) * var_pop(x{b}))) AS correlacao)"""
-        for a, b in combinations(range(len(names)), 2)
-    )
-    return (
-        places.selectExpr(f"array({pairs}) AS pairs")
-        .select(F.inline("pairs"))
-        .where("both_occur")
-        .select(
+        .selectExpr("counts", f"inline(array({pairs}))")
+        .selectExpr("a", "b", "log1p(counts[a]) AS x", "log1p(counts[b]) AS y")
+        .groupBy("a", "b")
+        .agg(
             F.get(F.lit(names), F.col("a")).alias("doenca_a"),
             F.get(F.lit(names), F.col("b")).alias("doenca_b"),
-            "municipios_ambas",
-            snap_to_zero(F.col("correlacao")).alias("correlacao"),
+            F.count_if((x > 0) & (y > 0)).alias("municipios_ambas"),
+            snap_to_zero(correlation).alias("correlacao"),
+            (F.max(x) * F.max(y) > 0).alias("both_occur"),
         )
+        .where("both_occur")
+        .drop("a", "b", "both_occur")
     )

@@ -16,13 +16,14 @@ def robust_trends(cases: DataFrame, period: Period) -> DataFrame:
     computed within its one row.
     """
     pairs = list(combinations(range(len(period.years)), 2))
-    slopes = ", ".join(f"(y[{late}] - y[{early}]) / {late - early}" for early, late in pairs)
+    listed = ", ".join(f"struct({early} AS early, {late} AS late)" for early, late in pairs)
+    slopes = f"transform(array({listed}), p -> (y[p.late] - y[p.early]) / (p.late - p.early))"
     lower, upper = (len(pairs) - 1) // 2, len(pairs) // 2
     return (
         cases.where(F.col(YEAR).between(period.first, period.last))
         .groupBy(DISEASE, CODE)
         .agg(cases_side_by_side(YEAR, period.years).alias("y"))
-        .withColumn("slopes", F.expr(f"sort_array(array({slopes}))"))
+        .withColumn("slopes", F.sort_array(F.expr(slopes)))
         .selectExpr(
             DISEASE,
             CODE,

@@ -21,10 +21,11 @@ from casetrack.spatial.rates import POOL_CASES, POOL_INHABITANTS
 
 EXPECTED = "esperados"
 
-# How much a municipality's cases count as evidence about one, two and three years away.
-YEAR_WEIGHTS = (1.0, 0.5, 0.25)
+# A municipality's cases are evidence about this many years before and after.
+ADJACENT_YEARS = 2
 # The variances that a factor may be found to have.
 VARIANCES = [2.0 ** (half / 2) for half in range(-16, 7)]
+_STEPS_PER_DOUBLING = 16
 
 
 def relative_risks(pooled: DataFrame, credibility: float = 0.95) -> DataFrame:
@@ -83,29 +84,32 @@ def _with_strength(areas: DataFrame, count: Column, mean: Column, doubt: Column)
 
     Under that prior the count is negative binomial. `doubt` is variance that is known beforehand.
     """
-    strength = (1 / (F.col("variance") + doubt)).alias("strength")
     k, n, m = F.col("strength"), F.col("n"), F.col("m")
+    strength = (1 / (F.col("variance") + F.col("known"))).alias("strength")
     with_cases = log_gamma(n + k) - log_gamma(k) + n * F.log(m / (m + k))
     likelihood = F.when(n > 0, with_cases).otherwise(0) - k * F.log1p(m / k)
     best = (
         areas.where(mean > 0)
+        .groupBy(DISEASE, count.alias("n"), _coarse(mean).alias("m"), _coarse(doubt).alias("known"))
+        .count()
         .withColumn("variance", F.explode(F.lit(VARIANCES)))
-        .select(DISEASE, "variance", strength, count.alias("n"), mean.alias("m"))
+        .select("*", strength)
         .groupBy(DISEASE, "variance")
-        .agg(F.sum(likelihood).alias("likelihood"))
+        .agg(F.sum(F.col("count") * likelihood).alias("likelihood"))
         .groupBy(DISEASE)
-        .agg(F.max_by("variance", "likelihood").alias("variance"))
+        .agg(F.max_by("variance", F.struct("likelihood", "variance")).alias("variance"))
     )
     # One row per disease. Where no area has any evidence on a factor, that factor stays at 1.
     fitted = areas.join(F.broadcast(materialize(best)), DISEASE, "left")
-    return fitted.fillna({"variance": VARIANCES[0]}).select("*", strength).drop("variance")
+    fitted = fitted.fillna({"variance": VARIANCES[0]}).withColumn("known", doubt)
+    return fitted.select("*", strength).drop("variance", "known")
+
+
+def _coarse(value: Column) -> Column:
+    """The value to about 2%, so that the likelihood is worked out once for all similar areas."""
+    return F.zeroifnull(F.pow(2.0, F.rint(F.log2(value) * _STEPS_PER_DOUBLING) / _STEPS_PER_DOUBLING))
 
 
 def _in_adjacent_years(value: Column) -> Column:
     years = Window.partitionBy(DISEASE, CODE).orderBy(YEAR)
-    terms = [
-        weight * F.when(F.lag(YEAR, lag).over(years) == F.col(YEAR) - lag, F.lag(value, lag).over(years))
-        for distance, weight in enumerate(YEAR_WEIGHTS, 1)
-        for lag in (distance, -distance)
-    ]
-    return sum(map(F.zeroifnull, terms))
+    return F.sum(value).over(years.rangeBetween(-ADJACENT_YEARS, ADJACENT_YEARS)) - value

@@ -1,7 +1,8 @@
 """The gold rules: resident cases summed from silver rows.
 
 Each is one grouped sum. Spark adds up a hot municipality's rows within every task before it
-shuffles them.
+shuffles them. The annual totals can also be had from bronze facts and the dimension, `names`, with
+the same result; the facts are then summed first, so the join with the names has no hot key.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,6 @@ from casetrack.schema import (
     ROLE,
     TOTAL_CASES,
     YEAR,
-    Grain,
 )
 
 
@@ -30,45 +30,33 @@ def residents(facts: DataFrame) -> DataFrame:
     return facts.where(F.col(ROLE) == RESIDENCE)
 
 
-def named_sums(facts: DataFrame, grain: Grain, municipalities: DataFrame) -> DataFrame:
-    """Cleaned facts summed per key and then named: a compact stand-in for their silver rows.
-
-    The gold totals of both are equal. Summing first leaves every code a few rows per disease and
-    period, so the join has no hot key.
-    """
-    sums = facts.groupBy(*grain.keys, DISEASE).agg(F.sum(grain.cases).alias(grain.cases))
-    return sums.join(municipalities, CODE, "left")
-
-
-def total_by_disease(annual: DataFrame, diseases: Sequence[str]) -> DataFrame:
+def total_by_disease(
+    annual: DataFrame, diseases: Sequence[str], names: DataFrame | None = None
+) -> DataFrame:
     """One total for each disease; null, not 0, for a disease without resident rows."""
     listed = annual.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(diseases))).alias(DISEASE)
     )
+    rows = residents(annual) if names is None else _named_sums(annual, names)
     return (
-        residents(annual)
-        .select(DISEASE, ANNUAL_CASES)
+        rows.select(DISEASE, ANNUAL_CASES)
         .unionByName(listed, allowMissingColumns=True)
         .groupBy(DISEASE)
         .agg(F.sum(ANNUAL_CASES).alias(TOTAL_CASES))
     )
 
 
-def cases_by_municipality_year(annual: DataFrame, strict: bool = False) -> DataFrame:
+def cases_by_municipality_year(
+    annual: DataFrame, names: DataFrame | None = None, strict: bool = False
+) -> DataFrame:
     """Cases per code, name, year and disease. Keys are cut after grouping, unless `strict`."""
-    totals = (
-        residents(annual)
-        .groupBy(CODE, NAME, YEAR, DISEASE)
-        .agg(F.sum(ANNUAL_CASES).alias(ANNUAL_CASES))
-    )
+    totals = _named_sums(annual, names, YEAR)
     return totals if strict else bound_keys(totals)
 
 
-def cases_by_municipality(annual: DataFrame) -> DataFrame:
+def cases_by_municipality(annual: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Cases per code, name and disease over all years. Codes are cut after grouping."""
-    return bound_keys(
-        residents(annual).groupBy(CODE, NAME, DISEASE).agg(F.sum(ANNUAL_CASES).alias(TOTAL_CASES))
-    )
+    return bound_keys(_named_sums(annual, names)).withColumnRenamed(ANNUAL_CASES, TOTAL_CASES)
 
 
 def cases_monthly(monthly: DataFrame, strict: bool = False) -> DataFrame:
@@ -78,3 +66,14 @@ def cases_monthly(monthly: DataFrame, strict: bool = False) -> DataFrame:
         .groupBy(CODE, NAME, YEAR, MONTH, DISEASE)
         .agg(F.sum(MONTHLY_CASES).alias(MONTHLY_CASES))
     )
+
+
+def _named_sums(annual: DataFrame, names: DataFrame | None, *times: str) -> DataFrame:
+    total = F.sum(ANNUAL_CASES).alias(ANNUAL_CASES)
+    if names is None:
+        return residents(annual).groupBy(CODE, NAME, *times, DISEASE).agg(total)
+    sums = residents(annual).groupBy(CODE, *times, DISEASE).agg(total)
+    # Silver holds a fact once for every time that the dimension lists its code.
+    repeated = (F.col(ANNUAL_CASES) * F.coalesce("count", F.lit(1))).alias(ANNUAL_CASES)
+    listed = sums.join(names.groupBy(CODE, NAME).count(), CODE, "left")
+    return listed.select(CODE, NAME, *times, DISEASE, repeated)

@@ -29,8 +29,7 @@ from casetrack.schema import (
     Period,
 )
 from casetrack.session import literal_frame
-from casetrack.sources.base import Source, group_by_table
-from casetrack.sources.table import WHOLE_TABLE, write_files
+from casetrack.sources.base import Source, group_by_scan
 
 _REACHES_SILVER = {*TEXT_KEYS, NAME, ANNUAL_CASES, MONTHLY_CASES, *COUNTERS}
 
@@ -46,9 +45,9 @@ class CleanedSource:
         """The dimension with stripped codes and title-cased names."""
         return clean_municipalities(self.source.municipalities())
 
-    def table_of(self, grain: Grain, disease: str) -> str:
-        """The name of the source table that holds a disease's facts."""
-        return self.source.table_of(grain, disease)
+    def scan_of(self, grain: Grain, disease: str) -> str:
+        """Diseases share a scan if they do so in the source."""
+        return self.source.scan_of(grain, disease)
 
     def facts(self, grain: Grain, diseases: Sequence[str]) -> DataFrame:
         """The typed rows of the period."""
@@ -69,7 +68,7 @@ def load_bronze(
     steps = []
     for grain in (Grain.MONTHLY, Grain.ANNUAL):
         diseases = [name for name in warehouse.diseases if grain.table_name(name) in wanted]
-        for group in group_by_table(source, grain, diseases):
+        for group in group_by_scan(source, grain, diseases):
             steps.append(partial(_load_facts, warehouse, cleaned, grain, group))
     if MUNICIPALITY_TABLE in wanted:
         steps.append(partial(_load_municipalities, warehouse, cleaned))
@@ -103,7 +102,8 @@ def resume_bronze(warehouse: Warehouse, source: Source, period: Period = DEFAULT
 
 def read_bronze(warehouse: Warehouse, grain: Grain, diseases: Sequence[str]) -> DataFrame:
     """Some diseases' stored bronze rows, stacked by column name and tagged with `doenca`."""
-    return stack(StoredBronze(warehouse).facts(grain, [disease]) for disease in diseases)
+    stored = StoredBronze(warehouse)
+    return stack(stored.facts(grain, group) for group in group_by_scan(stored, grain, diseases))
 
 
 def describe_bronze(warehouse: Warehouse) -> DataFrame:
@@ -134,14 +134,8 @@ def _load_municipalities(warehouse: Warehouse, cleaned: Source) -> list[Outcome]
 def _load_facts(
     warehouse: Warehouse, cleaned: Source, grain: Grain, diseases: Sequence[str]
 ) -> list[Outcome]:
-    """Fill the bronze tables of all diseases in one source table, with one scan and no shuffle."""
     try:
-        rows = cleaned.facts(grain, diseases)
-        folders = write_files(rows, warehouse.extracts_path, DISEASE)
-        schema = rows.drop(DISEASE).schema
-        for disease in diseases:
-            table = warehouse.bronze(grain.table_name(disease))
-            table.publish(schema, {WHOLE_TABLE: folders.get(disease)})
+        warehouse.store_bronze(grain, cleaned.facts(grain, diseases), diseases)
         stored = read_bronze(warehouse, grain, diseases)
         return count_by_disease(stored, Layer.BRONZE, grain, diseases)
     except TABLE_ERRORS as error:

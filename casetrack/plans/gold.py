@@ -24,13 +24,12 @@ _CONTROL_TOTALS = {
 def build_gold(
     warehouse: Warehouse,
     tables: Sequence[GoldTable] = tuple(GoldTable),
-    silver: DataFrame | None = None,
     *,
     diseases: Sequence[str] | None = None,
     strict: bool = False,
     stale: Collection[str] = (),
 ) -> Report:
-    """Replace the gold rows of the diseases, or of all, from stored silver or from `silver`.
+    """Replace the gold rows of the diseases, or of all, from stored silver.
 
     A table that depends on a `stale` silver table is skipped whole, so that it never mixes fresh
     totals of some diseases with outdated ones of others.
@@ -41,15 +40,22 @@ def build_gold(
         if any(table.grain.table_name(disease) in stale for disease in chosen):
             return [Outcome(Layer.GOLD, table, Status.SKIPPED, detail="silver is stale")]
         try:
-            facts = warehouse.read_silver(table.grain, chosen) if silver is None else silver
-            warehouse.store(warehouse.gold(table), _summarize(table, facts, chosen, strict), chosen)
-            return [Outcome(Layer.GOLD, table, Status.OK, *stored_totals(warehouse, table))]
+            rows = _summarize(table, warehouse.read_silver(table.grain, chosen), chosen, strict)
+            return [store_gold(warehouse, table, rows, chosen)]
         except TABLE_ERRORS as error:
             return [Outcome.failure(Layer.GOLD, table, error)]
 
     return run_steps(warehouse.spark, [partial(build, table) for table in tables])
 
 
+def store_gold(
+    warehouse: Warehouse, table: GoldTable, rows: DataFrame, diseases: Sequence[str]
+) -> Outcome:
+    """Make `rows` all that a gold table holds for these diseases, and count the whole table."""
+    warehouse.store(warehouse.gold(table), rows, diseases)
+    return Outcome(Layer.GOLD, table, Status.OK, *stored_totals(warehouse, table))
+
+
 def stored_totals(warehouse: Warehouse, table: GoldTable) -> tuple[int, int | None]:
     """The row count and the sum of cases of a stored gold table."""
     return tuple(warehouse.gold(table).read().agg(F.count("*"), F.sum(table.cases)).first())
@@ -85,7 +91,7 @@ def _summarize(
         case GoldTable.TOTAL_BY_DISEASE:
             return totals.total_by_disease(silver, diseases)
         case GoldTable.BY_MUNICIPALITY_YEAR:
-            return totals.cases_by_municipality_year(silver, strict)
+            return totals.cases_by_municipality_year(silver, strict=strict)
         case GoldTable.MONTHLY:
             return totals.cases_monthly(silver, strict)
         case GoldTable.BY_MUNICIPALITY:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrack.delivery import Delivery
-from casetrack.operators.totals import total_by_disease
+from casetrack.operators import totals
+from casetrack.operators.conform import with_names
 from casetrack.plans.bronze import CleanedSource, describe_bronze, load_bronze, read_bronze
-from casetrack.plans.gold import build_gold
+from casetrack.plans.gold import store_gold
 from casetrack.plans.refresh import refresh
-from casetrack.plans.report import Status
+from casetrack.plans.report import Report, Status
 from casetrack.plans.silver import build_silver
 from casetrack.plans.warehouse import MUNICIPALITY_TABLE, GoldTable, Warehouse
 from casetrack.schema import DISEASE, TOTAL_CASES, Grain
@@ -22,7 +23,7 @@ from casetrack.sources.scratch import scratch_path
 
 def scratch_warehouse(delivery: Delivery) -> Warehouse:
     """A new, empty warehouse for the diseases that the delivery's registry lists."""
-    return Warehouse(delivery.spark, scratch_path(delivery.spark, "warehouse"), delivery.diseases())
+    return Warehouse(delivery.spark, scratch_path(delivery.spark, "warehouse"), delivery.diseases)
 
 
 def bronze_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def silver_annual_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     built = [name for name, line in lines if line.status is Status.OK]
     if not built:
         return summary.withColumn("casos_residencia", F.lit(None).cast("bigint"))
-    resident = total_by_disease(warehouse.read_silver(grain, built), built).select(
+    resident = totals.total_by_disease(warehouse.read_silver(grain, built), built).select(
         DISEASE, F.coalesce(TOTAL_CASES, F.lit(0)).alias("casos_residencia")
     )
     return summary.join(resident, DISEASE, "left")
@@ -83,22 +84,31 @@ def silver_annual_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_total_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the resident cases of each disease over the whole period."""
-    return _gold(Delivery(spark, data_dir), GoldTable.TOTAL_BY_DISEASE)
+    delivery = Delivery(spark, data_dir)
+    annual = delivery.cleaned(Grain.ANNUAL)
+    rows = totals.total_by_disease(annual, delivery.diseases, delivery.names())
+    return _stored_gold(delivery, GoldTable.TOTAL_BY_DISEASE, rows)
 
 
 def gold_cases_by_municipality_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total resident cases per municipality, year and disease, for the rankings."""
-    return _gold(Delivery(spark, data_dir), GoldTable.BY_MUNICIPALITY_YEAR)
+    delivery = Delivery(spark, data_dir)
+    rows = totals.cases_by_municipality_year(delivery.cleaned(Grain.ANNUAL), delivery.names())
+    return _stored_gold(delivery, GoldTable.BY_MUNICIPALITY_YEAR, rows)
 
 
 def gold_cases_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly series of resident cases per municipality and disease."""
-    return _gold(Delivery(spark, data_dir), GoldTable.MONTHLY)
+    delivery = Delivery(spark, data_dir)
+    silver = with_names(totals.residents(delivery.cleaned(Grain.MONTHLY)), delivery.names())
+    return _stored_gold(delivery, GoldTable.MONTHLY, totals.cases_monthly(silver))
 
 
 def gold_cases_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total resident cases per municipality and disease, all years together."""
-    return _gold(Delivery(spark, data_dir), GoldTable.BY_MUNICIPALITY)
+    delivery = Delivery(spark, data_dir)
+    rows = totals.cases_by_municipality(delivery.cleaned(Grain.ANNUAL), delivery.names())
+    return _stored_gold(delivery, GoldTable.BY_MUNICIPALITY, rows)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +122,7 @@ def _bronze_facts(delivery: Delivery, grain: Grain) -> DataFrame:
     warehouse = scratch_warehouse(delivery)
     tables = [grain.table_name(disease) for disease in warehouse.diseases]
     load_bronze(warehouse, delivery, tables=tables).require_success()
-    return read_bronze(warehouse, grain, warehouse.diseases).selectExpr(
-        DISEASE, f"* EXCEPT ({DISEASE})"
-    )
+    return read_bronze(warehouse, grain, warehouse.diseases)
 
 
 def _silver(delivery: Delivery, grain: Grain) -> DataFrame:
@@ -123,7 +131,7 @@ def _silver(delivery: Delivery, grain: Grain) -> DataFrame:
     return warehouse.silver(grain).read()
 
 
-def _gold(delivery: Delivery, table: GoldTable) -> DataFrame:
+def _stored_gold(delivery: Delivery, table: GoldTable, rows: DataFrame) -> DataFrame:
     warehouse = scratch_warehouse(delivery)
-    build_gold(warehouse, [table], delivery.resident_sums(table.grain)).require_success()
+    Report.logged([store_gold(warehouse, table, rows, warehouse.diseases)])
     return warehouse.gold(table).read()

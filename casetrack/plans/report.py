@@ -66,6 +66,14 @@ class Report:
 
     outcomes: tuple[Outcome, ...] = ()
 
+    @classmethod
+    def logged(cls, outcomes: Iterable[Outcome]) -> "Report":
+        """A report of outcomes, each of which is also written to the log."""
+        report = cls(tuple(outcomes))
+        for line in report:
+            log.log(logging.ERROR if line.status is Status.FAILED else logging.INFO, "%s", line)
+        return report
+
     def __iter__(self) -> Iterator[Outcome]:
         return iter(self.outcomes)
 
@@ -94,10 +102,7 @@ class Report:
 
 def run_steps(spark: SparkSession, steps: Iterable[Callable[[], list[Outcome]]]) -> Report:
     """Run independent steps side by side, and log and gather their outcomes."""
-    outcomes = [line for lines in run_concurrently(spark, steps) for line in lines]
-    for line in outcomes:
-        log.log(logging.ERROR if line.status is Status.FAILED else logging.INFO, "%s", line)
-    return Report(tuple(outcomes))
+    return Report.logged(line for lines in run_concurrently(spark, steps) for line in lines)
 
 
 def count_by_disease(

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from casetrack.plans.report import (
 )
 from casetrack.plans.warehouse import MUNICIPALITY_TABLE, Layer, StoredBronze, Warehouse
 from casetrack.schema import CODE, Grain
-from casetrack.sources.base import Source, group_by_table
+from casetrack.sources.base import Source, group_by_scan
 
 log = logging.getLogger(__name__)
 
@@ -44,32 +45,37 @@ def build_silver(
     one that depends on a `stale` bronze table is skipped. Both keep their old silver rows while the
     others go on. In `strict` mode every standard counter is required and no key is cut.
     """
-    job = _SilverJob(warehouse, bronze or StoredBronze(warehouse), strict)
+    job = _SilverJob(warehouse, bronze or StoredBronze(warehouse), strict, set(stale))
     chosen = warehouse.diseases if diseases is None else diseases
-    steps = [partial(job.build, grain, chosen, set(stale)) for grain in grains]
+    steps = [partial(job.build, grain, chosen) for grain in grains]
     return run_steps(warehouse.spark, [*steps, job.warn_of_repeated_codes])
 
 
+@dataclass(frozen=True)
 class _SilverJob:
-    def __init__(self, warehouse: Warehouse, bronze: Source, strict: bool):
-        self.warehouse = warehouse
-        self.bronze = bronze
-        self.strict = strict
+    warehouse: Warehouse
+    bronze: Source
+    strict: bool
+    stale: set[str]
 
-    def build(self, grain: Grain, diseases: Sequence[str], stale: set[str]) -> list[Outcome]:
+    def build(self, grain: Grain, diseases: Sequence[str]) -> list[Outcome]:
         """Check each disease's input, then write all that pass together."""
-        held = [name for name in diseases if stale & {MUNICIPALITY_TABLE, grain.table_name(name)}]
+        held = [d for d in diseases if self.stale & {MUNICIPALITY_TABLE, grain.table_name(d)}]
         outcomes = [
             Outcome(Layer.SILVER, grain.table_name(name), Status.SKIPPED, detail="bronze is stale")
             for name in held
         ]
-        inputs = {}
-        for group in group_by_table(self.bronze, grain, [d for d in diseases if d not in held]):
+        passed, inputs = [], []
+        for group in group_by_scan(self.bronze, grain, [d for d in diseases if d not in held]):
             try:
-                inputs[tuple(group)] = self._conform(grain, self.bronze.facts(grain, group))
+                inputs.append(self._conform(grain, self.bronze.facts(grain, group)))
+                passed += group
             except TABLE_ERRORS as error:
-                outcomes += _failures(grain, group, error)
-        return outcomes + (self._write(grain, inputs) if inputs else [])
+                outcomes += self._blame(grain, group, error)
+        try:
+            return outcomes + (self._write(grain, stack(inputs), passed) if passed else [])
+        except TABLE_ERRORS as error:
+            return outcomes + self._blame(grain, passed, error)
 
     def warn_of_repeated_codes(self) -> list[Outcome]:
         """A code that the dimension repeats multiplies its fact rows, and so inflates totals."""
@@ -86,22 +92,16 @@ class _SilverJob:
             return conform_annual(facts, strict=self.strict)
         return conform_monthly(facts)
 
-    def _write(self, grain: Grain, inputs: dict[tuple[str, ...], DataFrame]) -> list[Outcome]:
-        diseases = [name for group in inputs for name in group]
-        try:
-            rows = with_names(stack(inputs.values()), self.bronze.municipalities())
-            if grain is Grain.MONTHLY and not self.strict:
-                rows = bound_keys(rows)
-            self.warehouse.store(self.warehouse.silver(grain), rows, diseases)
-            stored = self.warehouse.read_silver(grain, diseases)
-            return count_by_disease(stored, Layer.SILVER, grain, diseases)
-        except TABLE_ERRORS as error:
-            if len(inputs) == 1:
-                return _failures(grain, diseases, error)
-        # A damaged file shows only when it is read. Writing each input alone tells whose it is.
-        alone = [self._write(grain, {group: facts}) for group, facts in inputs.items()]
-        return [line for lines in alone for line in lines]
-
+    def _write(self, grain: Grain, facts: DataFrame, diseases: Sequence[str]) -> list[Outcome]:
+        rows = with_names(facts, self.bronze.municipalities())
+        if grain is Grain.MONTHLY and not self.strict:
+            rows = bound_keys(rows)
+        self.warehouse.store(self.warehouse.silver(grain), rows, diseases)
+        stored = self.warehouse.read_silver(grain, diseases)
+        return count_by_disease(stored, Layer.SILVER, grain, diseases)
 
-def _failures(grain: Grain, diseases: Sequence[str], error: Exception) -> list[Outcome]:
-    return [Outcome.failure(Layer.SILVER, grain.table_name(name), error) for name in diseases]
+    def _blame(self, grain: Grain, diseases: Sequence[str], error: Exception) -> list[Outcome]:
+        """When diseases fail together, building each alone tells whose table is damaged."""
+        if len(diseases) == 1:
+            return [Outcome.failure(Layer.SILVER, grain.table_name(diseases[0]), error)]
+        return [line for disease in diseases for line in self.build(grain, [disease])]

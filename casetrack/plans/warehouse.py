@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from enum import StrEnum
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from casetrack.errors import MissingTableError
+from casetrack.errors import CasetrackError, MissingTableError
 from casetrack.schema import (
     ANNUAL_CASES,
     DISEASE,
@@ -15,7 +17,7 @@ from casetrack.schema import (
     TOTAL_CASES,
     Grain,
 )
-from casetrack.sources.table import Table
+from casetrack.sources.table import WHOLE_TABLE, Table, read_files, write_files
 
 MUNICIPALITY_TABLE = "municipio"
 
@@ -82,6 +84,13 @@ class Warehouse:
         """A gold table."""
         return Table(self.spark, f"{self.root}/{Layer.GOLD}/{table}", DISEASE)
 
+    def store_bronze(self, grain: Grain, rows: DataFrame, diseases: Sequence[str]) -> None:
+        """Replace these diseases' bronze fact tables, in one write and without a shuffle."""
+        folders = write_files(rows, self.extracts_path, DISEASE)
+        schema = rows.drop(DISEASE).schema
+        for name in diseases:
+            self.bronze(grain.table_name(name)).publish(schema, {WHOLE_TABLE: folders.get(name)})
+
     def store(self, table: Table, rows: DataFrame, diseases: Sequence[str]) -> None:
         """Make `rows` all that a silver or gold table holds for these diseases."""
         if set(diseases) == set(self.diseases):
@@ -103,17 +112,23 @@ class StoredBronze:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self._version = cache(lambda name: warehouse.bronze(name).published())
 
     def municipalities(self) -> DataFrame:
         """The stored dimension."""
         return self.warehouse.bronze(MUNICIPALITY_TABLE).read()
 
-    def table_of(self, grain: Grain, disease: str) -> str:
-        """The name of a disease's bronze table."""
-        return grain.table_name(disease)
+    def scan_of(self, grain: Grain, disease: str) -> str:
+        """Tables with the same columns share a scan. One that cannot be opened fails alone."""
+        name = grain.table_name(disease)
+        try:
+            return self._version(name).schema.simpleString()
+        except CasetrackError:
+            return name
 
     def facts(self, grain: Grain, diseases: Sequence[str]) -> DataFrame:
-        """One disease's stored rows, tagged with its slug."""
-        (disease,) = diseases
-        stored = self.warehouse.bronze(grain.table_name(disease)).read()
-        return stored.withColumn(DISEASE, F.lit(disease))
+        """The stored rows of diseases that share a scan, tagged with `doenca`."""
+        versions = [self._version(grain.table_name(disease)) for disease in diseases]
+        schema = StructType([StructField(DISEASE, StringType()), *versions[0].schema])
+        folders = [version.folders[WHOLE_TABLE] for version in versions]
+        return read_files(self.warehouse.spark, schema, folders, self.warehouse.extracts_path)

@@ -92,17 +92,6 @@ RENAMED_COUNTERS = {
 # The most characters that a key column keeps in monthly silver and in gold.
 KEY_WIDTHS = {CODE: 10, YEAR: 4, MONTH: 2}
 
-# Declared schemas of the two feeds that can be read as streams.
-MONTHLY_FEED_SCHEMA = (
-    "codigo_municipio string, ano string, mes string, tipo_municipio string, "
-    "casos_mes double, casos_confirmados int, doenca string"
-)
-REVISION_FEED_SCHEMA = (
-    "id_revisao bigint, doenca string, codigo_municipio string, ano string, mes string, "
-    "tipo_municipio string, operacao string, casos_mes bigint, "
-    "emitido_em timestamp, recebido_em timestamp"
-)
-
 
 def silver_name(counter: str) -> str:
     """The name under which silver stores a source counter."""

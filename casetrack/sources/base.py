@@ -14,16 +14,16 @@ class Source(Protocol):
     def municipalities(self) -> DataFrame:
         """The dimension, with at least its code and name columns."""
 
-    def table_of(self, grain: Grain, disease: str) -> str:
-        """The name of the table that holds a disease's facts. Diseases may share one."""
+    def scan_of(self, grain: Grain, disease: str) -> str:
+        """A name shared by all diseases whose facts can be read in one scan."""
 
     def facts(self, grain: Grain, diseases: Sequence[str]) -> DataFrame:
-        """The rows of diseases that share one table, with all its columns and `doenca`."""
+        """The rows of diseases that share a scan, with all their columns and `doenca`."""
 
 
-def group_by_table(source: Source, grain: Grain, diseases: Sequence[str]) -> list[list[str]]:
-    """Group diseases by the table that holds them, so that each table is scanned once."""
+def group_by_scan(source: Source, grain: Grain, diseases: Sequence[str]) -> list[list[str]]:
+    """Group the diseases that are read together, so that no table is scanned twice."""
     groups: dict[str, list[str]] = {}
     for disease in diseases:
-        groups.setdefault(source.table_of(grain, disease), []).append(disease)
+        groups.setdefault(source.scan_of(grain, disease), []).append(disease)
     return list(groups.values())

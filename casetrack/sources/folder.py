@@ -1,11 +1,13 @@
 """A delivery of source tables as Parquet: one `<table>.parquet` file or folder each."""
 
 from collections.abc import Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrack.schema import DISEASE, MONTHLY_FEED_SCHEMA, REVISION_FEED_SCHEMA, Grain
+from casetrack.schema import DISEASE, Grain
+from casetrack.session import run_concurrently
 from casetrack.sources.files import Files
 
 MONTHLY_TABLE = "notif_mensal"
@@ -20,6 +22,23 @@ OWN_ANNUAL_TABLES = {
 STACKED_ANNUAL_TABLE = "outras_anual"
 FACT_TABLES = (*OWN_ANNUAL_TABLES.values(), STACKED_ANNUAL_TABLE, MONTHLY_TABLE)
 
+# The tables whose columns are agreed. Those of the annual tables differ and are found at run time.
+DECLARED_SCHEMAS = {
+    MONTHLY_TABLE: (
+        "codigo_municipio string, ano string, mes string, tipo_municipio string, "
+        "casos_mes double, casos_confirmados int, doenca string"
+    ),
+    REVISION_TABLE: (
+        "id_revisao bigint, doenca string, codigo_municipio string, ano string, mes string, "
+        "tipo_municipio string, operacao string, casos_mes bigint, "
+        "emitido_em timestamp, recebido_em timestamp"
+    ),
+    "populacao": "codigo_municipio string, ano int, habitantes bigint",
+    "divisa": "codigo_a string, codigo_b string",
+    "estado": "codigo_uf string, uf string, regiao string",
+    "doenca_registro": "doenca string, rotulo string, ordem bigint",
+}
+
 FILES_PER_BATCH = 1000
 
 
@@ -40,8 +59,9 @@ class FolderSource:
 
     def registry(self) -> DataFrame:
         """The monitored diseases: slug, label and load order."""
-        return self.table("doenca_registro")
+        return self._declared("doenca_registro")
 
+    @cached_property
     def diseases(self) -> list[str]:
         """The slugs of the monitored diseases, in load order."""
         entries = sorted(self.registry().collect(), key=lambda entry: entry["ordem"])
@@ -49,7 +69,7 @@ class FolderSource:
 
     def states(self) -> DataFrame:
         """The 27 states: code prefix, abbreviation and region."""
-        return self.table("estado")
+        return self._declared("estado")
 
     def municipalities(self) -> DataFrame:
         """The municipality dimension: code, name, position and successor."""
@@ -57,26 +77,26 @@ class FolderSource:
 
     def population(self) -> DataFrame:
         """Population estimates by municipality and year."""
-        return self.table("populacao")
+        return self._declared("populacao")
 
     def borders(self) -> DataFrame:
         """Pairs of municipalities that share a border."""
-        return self.table("divisa")
+        return self._declared("divisa")
 
     def revisions(self) -> DataFrame:
         """The feed of corrections to monthly counts."""
-        return self.table(REVISION_TABLE)
+        return self._declared(REVISION_TABLE)
 
     def monthly(self) -> DataFrame:
         """The monthly facts of all diseases."""
-        return self.table(MONTHLY_TABLE)
+        return self._declared(MONTHLY_TABLE)
 
     def annual_tables(self) -> list[DataFrame]:
         """Every annual table, each with its own columns and `doenca`."""
-        own = [self.facts(Grain.ANNUAL, [disease]) for disease in OWN_ANNUAL_TABLES]
-        return [*own, self.table(STACKED_ANNUAL_TABLE)]
+        own = [partial(self.facts, Grain.ANNUAL, [disease]) for disease in OWN_ANNUAL_TABLES]
+        return run_concurrently(self.spark, [*own, partial(self.table, STACKED_ANNUAL_TABLE)])
 
-    def table_of(self, grain: Grain, disease: str) -> str:
+    def scan_of(self, grain: Grain, disease: str) -> str:
         """The name of the table that holds a disease's facts."""
         if grain is Grain.MONTHLY:
             return MONTHLY_TABLE
@@ -84,23 +104,26 @@ class FolderSource:
 
     def facts(self, grain: Grain, diseases: Sequence[str]) -> DataFrame:
         """The rows of diseases that share one table, with all its columns and `doenca`."""
-        name = self.table_of(grain, diseases[0])
+        name = self.scan_of(grain, diseases[0])
         if name in OWN_ANNUAL_TABLES.values():
             return self.table(name).withColumn(DISEASE, F.lit(diseases[0]))
         return self.table(name).where(F.col(DISEASE).isin(list(diseases)))
 
     def monthly_feed(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The monthly facts as a stream of arriving files."""
-        return self._feed(MONTHLY_TABLE, MONTHLY_FEED_SCHEMA, files_per_batch)
+        return self._feed(MONTHLY_TABLE, files_per_batch)
 
     def revision_feed(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The corrections as a stream of arriving files."""
-        return self._feed(REVISION_TABLE, REVISION_FEED_SCHEMA, files_per_batch)
+        return self._feed(REVISION_TABLE, files_per_batch)
+
+    def _declared(self, name: str) -> DataFrame:
+        return self.spark.read.schema(DECLARED_SCHEMAS[name]).parquet(self.table_path(name))
 
-    def _feed(self, name: str, schema: str, files_per_batch: int) -> DataFrame:
+    def _feed(self, name: str, files_per_batch: int) -> DataFrame:
         path = self.table_path(name)
         if Files(self.spark, path).is_file(path):
             # The file source takes a folder or a pattern, so a single file is named as a pattern.
             path = self.table_path("{" + name + "}")
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        reader = self.spark.readStream.schema(DECLARED_SCHEMAS[name])
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

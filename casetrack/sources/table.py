@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -57,6 +58,21 @@ def write_files(rows: DataFrame, parent: str, partition_by: str | None = None) -
     }
 
 
+def read_files(
+    spark: SparkSession, schema: StructType, folders: Iterable[str | None], parent: str | None
+) -> DataFrame:
+    """Read folders from `write_files`. Given their `parent`, the partition column is filled too."""
+    folders = [folder for folder in folders if folder]
+    if not folders:
+        nulls = [f"cast(NULL AS {f.dataType.simpleString()}) {quoted(f.name)}" for f in schema]
+        return spark.range(0).selectExpr(*nulls).where("false")
+    if parent is None:
+        return spark.read.schema(schema).parquet(*folders)
+    on_disk = StructType([*schema, StructField(_WRITE, StringType())])
+    rows = spark.read.schema(on_disk).option("basePath", parent).parquet(*folders)
+    return rows.selectExpr(*map(quoted, schema.names))
+
+
 class Table:
     """A stored table, optionally partitioned by one text column that is never null or empty."""
 
@@ -81,24 +97,20 @@ class Table:
             }
             schema = StructType.fromJson(record["schema"])
             return Version(self._last_number(names), schema, folders, record["batch"])
-        except (ValueError, KeyError) as error:
+        except (ValueError, KeyError, Py4JJavaError) as error:
             raise UnreadableTableError(f"damaged version record in {self.path}") from error
 
+    def published(self) -> Version:
+        """The current version of a table that must exist."""
+        if version := self.version():
+            return version
+        raise MissingTableError(f"no table at {self.path}")
+
     def read(self) -> DataFrame:
         """The rows of the current version. Later writes do not change the returned frame."""
-        version = self.version()
-        if version is None:
-            raise MissingTableError(f"no table at {self.path}")
-        fields = version.schema.fields
-        folders = [folder for folder in version.folders.values() if folder]
-        if not folders:
-            nulls = [f"cast(NULL AS {f.dataType.simpleString()}) {quoted(f.name)}" for f in fields]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        if self.partition_by is None:
-            return self.spark.read.schema(version.schema).parquet(*folders)
-        on_disk = StructType([*fields, StructField(_WRITE, StringType())])
-        rows = self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*folders)
-        return rows.selectExpr(*[quoted(field.name) for field in fields])
+        version = self.published()
+        parent = self.path if self.partition_by else None
+        return read_files(self.spark, version.schema, version.folders.values(), parent)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[str] = (), batch: int | None = None

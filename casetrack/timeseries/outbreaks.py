@@ -1,8 +1,13 @@
 """Three ways to tell an outbreak from the usual level of a series."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetrack.functions.arrays import as_matrix
 from casetrack.functions.dates import first_day_of, month_number
 from casetrack.operators.cases import sum_cases
 from casetrack.operators.series import (
@@ -12,6 +17,7 @@ from casetrack.operators.series import (
     date_of_step,
     dense_series,
     each_month,
+    months_ago,
 )
 from casetrack.schema import CASES, DEFAULT_PERIOD, MONTH, YEAR, Period
 
@@ -19,7 +25,9 @@ from casetrack.schema import CASES, DEFAULT_PERIOD, MONTH, YEAR, Period
 BASELINE_YEARS = 5
 _FIRST_JUDGED_STEP = 12 * BASELINE_YEARS
 
-_NO_ALARMS = f"cast(array() AS array<struct<{STEP} int, {CASES} long, esperado long, soma long>>)"
+_ALARM_SCHEMA = (
+    "doenca string, codigo_municipio string, passo int, casos bigint, esperado bigint, soma bigint"
+)
 
 
 def channel_bands(cases: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -31,11 +39,12 @@ def channel_bands(cases: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFram
         .when(count >= F.col("q1"), "seguranca")
         .otherwise("exito")
     )
+    same_month = [months_ago(12 * years) for years in range(1, BASELINE_YEARS + 1)]
     quartiles = ["baseline[1] AS q1", "baseline[2] AS mediana", "baseline[3] AS q3"]
     return (
         each_month(dense_series(cases, period), period)
         .where((F.col(STEP) >= _FIRST_JUDGED_STEP) & (count > 0))
-        .withColumn("baseline", _baseline(F.col(STEP)))
+        .withColumn("baseline", F.sort_array(F.array(*same_month)))
         .selectExpr(*SERIES_KEYS, YEAR, MONTH, CASES, *quartiles)
         .withColumn("faixa", band)
     )
@@ -69,37 +78,29 @@ def cumulative_sum_alarms(
 ) -> DataFrame:
     """The months in which the summed excess over the baseline median becomes too large.
 
-    Each month adds its cases less `esperado` and `slack`, and the sum never falls below 0. It raises
-    an alarm, and restarts, at `min_excess` plus twice `esperado`. The restart makes every month
-    depend on the one before, so each series is folded over within its row.
+    Each month adds its cases less `esperado` and `slack`, and the sum never falls below 0. It
+    raises an alarm, and restarts, at `min_excess` plus twice `esperado`. The restart makes every
+    month depend on the one before, so tasks step through the months of many series at once.
     """
 
-    def advance(state: Column, month: Column) -> Column:
-        total = F.greatest(state["total"] + month[CASES] - month["esperado"] - slack, F.lit(0))
-        alarms = F.array_append(state["alarms"], month.withField("soma", total))
-        return F.when(total >= min_excess + 2 * month["esperado"], _state(0, alarms)).otherwise(
-            _state(total, state["alarms"])
-        )
-
-    def judged_month(count: Column, offset: Column) -> Column:
-        step = offset + _FIRST_JUDGED_STEP
-        return F.struct(step.alias(STEP), count.alias(CASES), _baseline(step)[2].alias("esperado"))
+    def raise_alarms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = as_matrix(batch[SERIES]).T.copy()
+            usual, reached, total = np.zeros_like(counts), np.full_like(counts, -1), 0
+            for step in range(_FIRST_JUDGED_STEP, len(counts)):
+                baseline = np.sort(counts[step - _FIRST_JUDGED_STEP : step : 12], axis=0)
+                usual[step] = baseline[BASELINE_YEARS // 2]
+                total = np.maximum(total + counts[step] - usual[step] - slack, 0)
+                alarm = total >= min_excess + 2 * usual[step]
+                reached[step, alarm], total[alarm] = total[alarm], 0
+            steps, series = alarms = np.nonzero(reached >= 0)
+            keys = {key: batch[key].take(series) for key in SERIES_KEYS}
+            figures = {CASES: counts[alarms], "esperado": usual[alarms], "soma": reached[alarms]}
+            yield pa.record_batch({**keys, STEP: steps.astype("int32"), **figures})
 
-    judged = F.transform(F.slice(SERIES, _FIRST_JUDGED_STEP + 1, F.size(SERIES)), judged_month)
-    alarms = F.aggregate(judged, _state(0, F.expr(_NO_ALARMS)), advance)["alarms"]
     return (
         dense_series(cases, period)
-        .select(*SERIES_KEYS, F.inline(alarms))
+        .mapInArrow(raise_alarms, _ALARM_SCHEMA)
         .withColumns(date_of_step(period))
         .select(*SERIES_KEYS, YEAR, MONTH, CASES, "esperado", "soma")
     )
-
-
-def _baseline(step: Column) -> Column:
-    """The series' cases in the same month of the five years before a step, smallest first."""
-    same_month = [F.get(SERIES, step - 12 * years) for years in range(1, BASELINE_YEARS + 1)]
-    return F.sort_array(F.array(*same_month))
-
-
-def _state(total: Column | int, alarms: Column) -> Column:
-    return F.struct(F.lit(total).cast("long").alias("total"), alarms.alias("alarms"))

@@ -61,6 +61,11 @@ def silver_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver(Delivery(spark, data_dir), Grain.MONTHLY)
 
 
+def silver_monthly_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the monthly rows and keep their codes, years and months at full length."""
+    return _silver(Delivery(spark, data_dir), Grain.MONTHLY, strict=True)
+
+
 def silver_annual_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build annual silver for the diseases that have every standard counter; report the rest."""
     delivery, grain = Delivery(spark, data_dir), Grain.ANNUAL
@@ -125,9 +130,9 @@ def _bronze_facts(delivery: Delivery, grain: Grain) -> DataFrame:
     return read_bronze(warehouse, grain, warehouse.diseases)
 
 
-def _silver(delivery: Delivery, grain: Grain) -> DataFrame:
-    warehouse = scratch_warehouse(delivery)
-    build_silver(warehouse, CleanedSource(delivery), grains=[grain]).require_success()
+def _silver(delivery: Delivery, grain: Grain, strict: bool = False) -> DataFrame:
+    warehouse, bronze = scratch_warehouse(delivery), CleanedSource(delivery)
+    build_silver(warehouse, bronze, grains=[grain], strict=strict).require_success()
     return warehouse.silver(grain).read()
 
 

@@ -11,8 +11,9 @@ from casetrack.schema import DEFAULT_PERIOD, Grain, Period
 from casetrack.sources.base import Source
 
 ALL_STAGES = "all"
+DERIVED_LAYERS = (Layer.SILVER, Layer.GOLD)
 REFRESH_STAGES = (*Layer, ALL_STAGES)
-REBUILD_STAGES = (Layer.SILVER, Layer.GOLD, ALL_STAGES)
+REBUILD_STAGES = (*DERIVED_LAYERS, ALL_STAGES)
 
 
 def refresh(
@@ -27,7 +28,7 @@ def refresh(
     A table that fails keeps its old rows, as do the tables that depend on it; all others go on.
     """
     _check_stage(stage, REFRESH_STAGES)
-    if stage in (Layer.SILVER, Layer.GOLD):
+    if stage in DERIVED_LAYERS:
         return rebuild(warehouse, stage, strict)
     bronze = load_bronze(warehouse, source, period)
     return bronze if stage == Layer.BRONZE else _derive(warehouse, bronze, strict)

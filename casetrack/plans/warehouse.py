@@ -17,7 +17,7 @@ from casetrack.schema import (
     TOTAL_CASES,
     Grain,
 )
-from casetrack.sources.table import WHOLE_TABLE, Table, read_files, write_files
+from casetrack.sources.table import WHOLE_TABLE, Table, read_files, unused_writes, write_files
 
 MUNICIPALITY_TABLE = "municipio"
 
@@ -106,6 +106,17 @@ class Warehouse:
             raise MissingTableError(f"{table.path} was never built for {', '.join(missing)}")
         return table.read().where(F.col(DISEASE).isin(list(diseases)))
 
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished writes. They can go once no job or reader is running."""
+        dimension, *facts = map(self.bronze, self.bronze_names())
+        others = [dimension, *map(self.silver, Grain), *map(self.gold, GoldTable)]
+        owners = {self.extracts_path: facts} | {table.path: [table] for table in others}
+        return [
+            folder
+            for parent, tables in owners.items()
+            for folder in unused_writes(self.spark, parent, tables)
+        ]
+
 
 class StoredBronze:
     """A warehouse's bronze layer, as the source of its silver layer."""

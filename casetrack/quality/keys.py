@@ -1,4 +1,4 @@
-"""Codes and keys that are repeated or unlisted.
+"""Codes and keys that are repeated, unlisted or too long.
 
 Facts are summed per code before they meet the dimension, so no join has a hot key.
 """
@@ -15,6 +15,7 @@ from casetrack.schema import (
     CASES,
     CODE,
     DISEASE,
+    KEY_WIDTHS,
     MONTHLY_CASES,
     NAME,
     RESIDENCE,
@@ -68,6 +69,27 @@ def unlisted_codes(
     return with_geography(unlisted, states).select(CODE, STATE, *unlisted.columns[1:])
 
 
+def cut_codes(annual: DataFrame, monthly: DataFrame) -> DataFrame:
+    """The stored codes that stand for a longer one, with all the fact codes that they merge.
+
+    `codigos` above 1 means that monthly silver and gold can no longer tell those places apart.
+    """
+    width, is_monthly = KEY_WIDTHS[CODE], F.col(GRAIN) == Grain.MONTHLY.value
+    return (
+        residents(both_grains(annual, monthly))
+        .where(F.length(CODE) >= width)
+        .groupBy(F.substring(CODE, 1, width).alias("codigo_cortado"))
+        .agg(
+            F.count_distinct(CODE).alias("codigos"),
+            sum_where(~is_monthly, CASES).alias("casos_anual"),
+            sum_where(is_monthly, CASES).alias("casos_mensal"),
+            F.max(F.length(CODE)).alias("longest"),
+        )
+        .where(F.col("longest") > width)
+        .drop("longest")
+    )
+
+
 def repeated_keys(monthly: DataFrame) -> DataFrame:
     """Bronze monthly keys with several rows, counted with and without identical copies."""
     copies, count = F.col("count"), F.col(MONTHLY_CASES)

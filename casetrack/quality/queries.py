@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from casetrack.delivery import Delivery
 from casetrack.operators.cases import dated_rows
 from casetrack.operators.cleaning import clean_facts
-from casetrack.quality.keys import repeated_codes, repeated_keys, unlisted_codes
+from casetrack.quality.keys import cut_codes, repeated_codes, repeated_keys, unlisted_codes
 from casetrack.quality.profile import profile_columns
 from casetrack.quality.quarantine import REASON, ValidatedTable
-from casetrack.quality.reconciliation import account_for_layers, compare_grains
+from casetrack.quality.reconciliation import account_for_layers, compare_grains, reported_by_both
 from casetrack.quality.reporting import completeness, isolated_spikes, silent_spells
-from casetrack.schema import COUNTERS, DISEASE, MONTHLY_CASES, Grain
+from casetrack.schema import COUNTERS, DENGUE_SOURCES, DISEASE, MONTHLY_CASES, Grain
 from casetrack.sources.folder import FACT_TABLES
 from casetrack.sources.scratch import scratch_path
 
@@ -42,6 +42,12 @@ def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlisted_codes(annual, monthly, delivery.names(), delivery.states())
 
 
+def cut_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes too long for the stored width, and the places and cases that cutting them merges."""
+    delivery = Delivery(spark, data_dir)
+    return cut_codes(delivery.cleaned(Grain.ANNUAL), delivery.cleaned(Grain.MONTHLY))
+
+
 def repeated_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly keys with several rows, and how many of their cases come from identical copies."""
     return repeated_keys(clean_facts(Delivery(spark, data_dir).monthly()))
@@ -53,6 +59,11 @@ def annual_monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return compare_grains(delivery.cleaned(Grain.ANNUAL), delivery.cleaned(Grain.MONTHLY))
 
 
+def dengue_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months that both dengue sources report, in which their sum may count patients twice."""
+    return reported_by_both(Delivery(spark, data_dir).monthly_cases(), *DENGUE_SOURCES)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every row and case on its way from the sources to gold."""
     delivery = Delivery(spark, data_dir)

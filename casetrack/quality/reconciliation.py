@@ -1,4 +1,4 @@
-"""Totals that should agree: between the two sources, and between the layers."""
+"""Totals that should agree: between sources, and between the layers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from casetrack.schema import (
     CODE,
     DEFAULT_PERIOD,
     DISEASE,
+    MONTH,
     RESIDENCE,
     ROLE,
     YEAR,
@@ -45,6 +46,21 @@ def compare_grains(annual: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
+def reported_by_both(cases: DataFrame, old: str, new: str) -> DataFrame:
+    """The months in which a municipality has cases in a source and in the one that replaces it.
+
+    Adding the two sources may count up to `casos_duplicaveis` patients twice.
+    """
+    in_old, in_new = (sum_where(F.col(DISEASE) == source, CASES) for source in (old, new))
+    return (
+        cases.where(F.col(DISEASE).isin(old, new))
+        .groupBy(CODE, YEAR, MONTH)
+        .agg(in_old.alias("casos_fonte_antiga"), in_new.alias("casos_fonte_nova"))
+        .withColumn("casos_duplicaveis", F.least("casos_fonte_antiga", "casos_fonte_nova"))
+        .where(F.col("casos_duplicaveis") > 0)
+    )
+
+
 def account_for_layers(
     annual: DataFrame,
     monthly: DataFrame,

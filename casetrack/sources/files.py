@@ -12,12 +12,14 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if the folder does not exist."""
-        path = self._path(folder)
-        if not self._system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The sorted names in a folder that match a wildcard pattern."""
+        return [entry.getPath().getName() for entry in self._matches(folder, pattern)]
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The last of those names, without fetching the others."""
+        entries = self._matches(folder, pattern)
+        return entries[-1].getPath().getName() if entries else None
 
     def is_file(self, path: str) -> bool:
         """Whether the path is a single file rather than a folder."""
@@ -46,3 +48,6 @@ class Files:
     def remove_on_exit(self, folder: str) -> None:
         """Have a folder that this run has just written removed when the application ends."""
         self._system.deleteOnExit(self._path(folder))
+
+    def _matches(self, folder: str, pattern: str) -> list:
+        return self._system.globStatus(self._path(f"{folder}/{pattern}")) or []

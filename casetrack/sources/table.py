@@ -8,6 +8,7 @@ that make up the table::
     <table>/_versions/0000000001.json
 
 Readers see the old version until the record appears. A table has one writer at a time.
+Superseded files stay, because a reader may still need them; `unused_writes` lists them.
 """
 
 import json
@@ -37,7 +38,6 @@ class Version:
     empty. `batch` is the last micro-batch of a stream that the version includes.
     """
 
-    number: int
     schema: StructType
     folders: Mapping[str, str | None]
     batch: int | None = None
@@ -53,8 +53,7 @@ def write_files(rows: DataFrame, parent: str, partition_by: str | None = None) -
     prefix = f"{partition_by}="
     return {
         unquote(name.removeprefix(prefix)): f"{folder}/{name}"
-        for name in Files(rows.sparkSession, folder).names(folder)
-        if name.startswith(prefix)
+        for name in Files(rows.sparkSession, folder).names(folder, f"{prefix}*")
     }
 
 
@@ -73,6 +72,14 @@ def read_files(
     return rows.selectExpr(*map(quoted, schema.names))
 
 
+def unused_writes(spark: SparkSession, parent: str, tables: Iterable["Table"]) -> list[str]:
+    """The writes under `parent` of which no table's current version holds any part."""
+    versions = filter(None, (table.version() for table in tables))
+    used = [folder for version in versions for folder in version.folders.values() if folder]
+    writes = [f"{parent}/{name}" for name in Files(spark, parent).names(parent, f"{_WRITE}=*")]
+    return [write for write in writes if not any(folder.startswith(write) for folder in used)]
+
+
 class Table:
     """A stored table, optionally partitioned by one text column that is never null or empty."""
 
@@ -86,17 +93,17 @@ class Table:
 
     def version(self) -> Version | None:
         """The current version, or None if no write was ever finished."""
-        names = [name for name in self._files.names(self._records) if name.endswith(".json")]
-        if not names:
+        name = self._last_record()
+        if name is None:
             return None
         try:
-            record = json.loads(self._files.read_text(f"{self._records}/{names[-1]}"))
+            record = json.loads(self._files.read_text(f"{self._records}/{name}"))
             folders = {
                 value: folder and f"{self.path}/{folder}"
                 for value, folder in record["folders"].items()
             }
             schema = StructType.fromJson(record["schema"])
-            return Version(self._last_number(names), schema, folders, record["batch"])
+            return Version(schema, folders, record["batch"])
         except (ValueError, KeyError, Py4JJavaError) as error:
             raise UnreadableTableError(f"damaged version record in {self.path}") from error
 
@@ -137,10 +144,8 @@ class Table:
             for value, folder in folders.items()
         }
         record = {"schema": schema.jsonValue(), "folders": relative, "batch": batch}
-        number = self._last_number(self._files.names(self._records)) + 1
+        number = int((self._last_record() or "0").removesuffix(".json")) + 1
         self._files.create_text(self._records, f"{number:010d}.json", json.dumps(record))
 
-    @staticmethod
-    def _last_number(names: Iterable[str]) -> int:
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return max(numbers, default=0)
+    def _last_record(self) -> str | None:
+        return self._files.last_name(self._records, "*.json")

@@ -8,7 +8,7 @@ from casetrack.operators.geography import positions
 from casetrack.schema import YEAR, Grain, Period
 from casetrack.spatial.borders import BorderGraph
 from casetrack.spatial.clusters import contiguous_clusters
-from casetrack.spatial.rates import morans_i, pooled_rates, pools
+from casetrack.spatial.rates import hot_and_cold_spots, morans_i, pooled_rates, pools
 from casetrack.spatial.scan import scan_outbreaks
 from casetrack.spatial.spread import exposure, watch_rings
 from casetrack.spatial.successors import totals_on_current_codes
@@ -29,6 +29,13 @@ def spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return morans_i(delivery.annual_cases(), delivery.yearly_population(), graph)
 
 
+def incidence_hot_spots(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """The neighbourhoods whose incidence in a year stands out from the country's, high or low."""
+    delivery, period = Delivery(spark, data_dir), Period(year, year)
+    cases, population = delivery.annual_cases(period), delivery.yearly_population(period)
+    return hot_and_cold_spots(cases, population, BorderGraph(delivery.borders())).drop(YEAR)
+
+
 def space_time_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistically significant outbreaks across nearby municipalities and consecutive months."""
     delivery = Delivery(spark, data_dir)

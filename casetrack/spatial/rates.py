@@ -6,7 +6,7 @@ side, so each border carries one row a year however many diseases there are.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrack.functions.numbers import incidence, ratio, snap_to_zero, sum_where
@@ -16,28 +16,26 @@ from casetrack.sources.scratch import materialize
 from casetrack.spatial.borders import BorderGraph
 
 POOL_CASES, POOL_INHABITANTS = "casos_grupo", "habitantes_grupo"
+RATE = "taxa"
+
+# A standard normal value is this far from 0 in one case out of a hundred.
+SPOT_SCORE = 2.576
 
 
 def pools(
     cases: DataFrame, population: DataFrame, graph: BorderGraph, diseases: Sequence[str] = DISEASES
 ) -> DataFrame:
     """For each area, year and disease, its own figures and those pooled with adjoining areas."""
-    areas = materialize(_areas(cases, population, diseases))
     own, counts = F.col("own"), [F.col(CASES)[index] for index in range(len(diseases))]
-    return (
-        areas.withColumn("own", F.lit(True))
-        .unionByName(graph.send(areas).withColumn("own", F.lit(False)))
-        .groupBy(CODE, YEAR)
-        .agg(
-            F.count_if(~own).alias("vizinhos"),
-            sum_where(own, INHABITANTS).alias(INHABITANTS),
-            F.sum(INHABITANTS).alias(POOL_INHABITANTS),
-            F.array(*[sum_where(own, count) for count in counts]).alias(CASES),
-            F.array(*[F.sum(count) for count in counts]).alias(POOL_CASES),
-        )
-        .where(F.col(INHABITANTS) > 0)
-        .transform(each_disease, diseases, CASES, POOL_CASES)
+    pooled = _per_pool(
+        materialize(_areas(cases, population, diseases)),
+        graph,
+        sum_where(own, INHABITANTS).alias(INHABITANTS),
+        F.sum(INHABITANTS).alias(POOL_INHABITANTS),
+        F.array(*[sum_where(own, count) for count in counts]).alias(CASES),
+        F.array(*[F.sum(count) for count in counts]).alias(POOL_CASES),
     )
+    return each_disease(pooled, diseases, CASES, POOL_CASES)
 
 
 def pooled_rates(pooled: DataFrame) -> DataFrame:
@@ -55,27 +53,15 @@ def morans_i(
 
     Deviations from the mean are multiplied out, so areas and borders are each summed in one pass.
     """
-    per_head = F.array(*[F.col(CASES)[i] / F.col(INHABITANTS) for i in range(len(diseases))])
-    areas = _areas(cases, population, diseases).select(CODE, YEAR, per_head.alias("rate"))
-    rates = materialize(areas)
-    over_areas = (
-        each_disease(rates, diseases, "rate")
-        .groupBy(DISEASE, YEAR)
-        .agg(
-            F.count("*").alias("municipios"),
-            F.avg("rate").alias("mean"),
-            F.when(F.min("rate") < F.max("rate"), F.var_pop("rate")).alias("variance"),
-        )
-        .where(F.col("mean") > 0)
-    )
+    rates = materialize(_rates(cases, population, diseases))
     a, b, mean = F.col("a"), F.col("b"), F.col("mean")
     over_borders = (
-        each_disease(graph.between(rates, "rate", within=[YEAR]), diseases, "a", "b")
+        each_disease(graph.between(rates, RATE, within=[YEAR]), diseases, "a", "b")
         .groupBy(DISEASE, YEAR)
         .agg(F.count("*").alias("pares"), F.avg(a * b).alias("product"), F.avg(a + b).alias("sum"))
     )
     covariance = F.col("product") - mean * F.col("sum") + mean * mean
-    return over_areas.join(over_borders, [DISEASE, YEAR], "left").select(
+    return _moments(rates, diseases).join(over_borders, [DISEASE, YEAR], "left").select(
         DISEASE,
         YEAR,
         "municipios",
@@ -84,6 +70,60 @@ def morans_i(
     )
 
 
+def hot_and_cold_spots(
+    cases: DataFrame, population: DataFrame, graph: BorderGraph, diseases: Sequence[str] = DISEASES
+) -> DataFrame:
+    """For each area, how far the mean incidence of its pool is from the country's (Getis-Ord Gi*).
+
+    `escore_z` counts standard errors. It is null if all rates are equal or the pool is everything.
+    """
+    rates = materialize(_rates(cases, population, diseases))
+    means = F.array(*[F.avg(F.col(RATE)[index]) for index in range(len(diseases))])
+    pooled = _per_pool(rates, graph, means.alias("taxa_media"))
+    size, areas, score = F.col("vizinhos") + 1, F.col("municipios"), F.col("escore_z")
+    error = F.sqrt(F.col("variance") / size * ratio(areas - size, areas - 1))
+    kind = F.when(score > SPOT_SCORE, "quente").when(score < -SPOT_SCORE, "frio").otherwise("neutro")
+    return (
+        each_disease(pooled, diseases, "taxa_media")
+        # One row per disease and year.
+        .join(F.broadcast(_moments(rates, diseases)), [DISEASE, YEAR])
+        .withColumn("escore_z", ratio(F.col("taxa_media") - F.col("mean"), error))
+        .select(DISEASE, CODE, YEAR, "vizinhos", "taxa_media", score, kind.alias("classe"))
+    )
+
+
+def _per_pool(areas: DataFrame, graph: BorderGraph, *aggregates: Column) -> DataFrame:
+    """Aggregate each area's row, marked as `own`, together with those of the adjoining areas."""
+    own = F.col("own")
+    return (
+        areas.withColumn("own", F.lit(True))
+        .unionByName(graph.send(areas).withColumn("own", F.lit(False)))
+        .groupBy(CODE, YEAR)
+        .agg(F.bool_or(own).alias("is_area"), F.count_if(~own).alias("vizinhos"), *aggregates)
+        .where("is_area")
+        .drop("is_area")
+    )
+
+
+def _moments(rates: DataFrame, diseases: Sequence[str]) -> DataFrame:
+    """The areas' number, `mean` and `variance`, for each disease and year with cases."""
+    return (
+        each_disease(rates, diseases, RATE)
+        .groupBy(DISEASE, YEAR)
+        .agg(
+            F.count("*").alias("municipios"),
+            F.avg(RATE).alias("mean"),
+            F.when(F.min(RATE) < F.max(RATE), F.var_pop(RATE)).alias("variance"),
+        )
+        .where(F.col("mean") > 0)
+    )
+
+
+def _rates(cases: DataFrame, population: DataFrame, diseases: Sequence[str]) -> DataFrame:
+    rates = [incidence(F.col(CASES)[index], F.col(INHABITANTS)) for index in range(len(diseases))]
+    return _areas(cases, population, diseases).select(CODE, YEAR, F.array(*rates).alias(RATE))
+
+
 def _areas(cases: DataFrame, population: DataFrame, diseases: Sequence[str]) -> DataFrame:
     counts = cases.groupBy(CODE, YEAR).agg(cases_side_by_side(DISEASE, diseases).alias(CASES))
     none = F.array_repeat(F.lit(0).cast("bigint"), len(diseases))

@@ -9,7 +9,7 @@ from casetrack.operators.cases import sum_cases
 from casetrack.operators.geography import each_area, itself_and_all, with_geography
 from casetrack.schema import CASES, CODE, DISEASE, MONTH, REGION, YEAR
 
-# A HyperLogLog sketch with 2**14 registers takes 8 KB and has a standard error of 0.8%.
+# A HyperLogLog sketch with 2**14 registers takes 16 KB and has a standard error of 0.8%.
 SKETCH_BITS = 14
 # A percentile is off by at most one part in this many, measured in ranks.
 PERCENTILE_ACCURACY = 2_000

@@ -1,12 +1,27 @@
-"""Helpers that compare Spark results with expected rows and with DuckDB."""
+"""Helpers that build inputs, and compare Spark results with expected rows and with DuckDB."""
 
 import math
 from collections import Counter
+from collections.abc import Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from casetrack.session import literal_frame
+
+
+def monthly_cases(spark: SparkSession, series: Mapping[tuple[str, str], np.ndarray], first_year):
+    """The case rows of series, each given by disease and code as its counts from a January on."""
+    rows = [
+        (*key, first_year + step // 12, step % 12 + 1, int(counts[step]))
+        for key, counts in series.items()
+        for step in np.flatnonzero(counts).tolist()
+    ]
+    schema = "doenca string, codigo_municipio string, ano int, mes int, casos bigint"
+    return literal_frame(spark, rows, schema)
 
 
 def rows_of(frame: DataFrame) -> Counter:

@@ -88,10 +88,10 @@ def public_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _disease_totals(delivery: Delivery) -> DataFrame:
-    return total_by_disease(delivery.cleaned(Grain.ANNUAL), delivery.diseases, delivery.names())
+    return total_by_disease(delivery.resident(Grain.ANNUAL), delivery.diseases, delivery.names())
 
 
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = Delivery(spark, data_dir)
-    yearly = cases_by_municipality_year(delivery.cleaned(Grain.ANNUAL), delivery.names())
+    yearly = cases_by_municipality_year(delivery.resident(Grain.ANNUAL), delivery.names())
     return with_geography(yearly, delivery.states())

@@ -8,6 +8,7 @@ from casetrack.operators.cases import case_rows
 from casetrack.operators.cleaning import clean_facts, clean_municipalities
 from casetrack.operators.conform import conform_annual, conform_monthly, stack
 from casetrack.operators.population import population_by_year
+from casetrack.operators.totals import residents
 from casetrack.schema import DEFAULT_PERIOD, Grain, Period
 from casetrack.sources.folder import FolderSource
 
@@ -25,6 +26,10 @@ class Delivery(FolderSource):
         """The keys and case counts at a grain, as bronze holds them."""
         return clean_facts(self.conformed(grain))
 
+    def resident(self, grain: Grain) -> DataFrame:
+        """The resident rows among those, with the filter on the role pushed into the scan."""
+        return clean_facts(residents(self.conformed(grain)))
+
     def names(self) -> DataFrame:
         """The dimension as bronze holds it."""
         return clean_municipalities(self.municipalities())

@@ -55,7 +55,8 @@ def nearest_peers(profiles: DataFrame, count: int = 5, reach: float = 0.5) -> Da
 def season_groups(profiles: DataFrame, groups: int = 4) -> DataFrame:
     """Each code's k-means group, and the distance from its profile to the group's mean profile."""
     profiles = materialize(profiles).withColumn("features", array_to_vector(F.col(PROFILE)))
-    if profiles.isEmpty():
+    groups = min(groups, profiles.select(PROFILE).distinct().count())
+    if groups < 2:
         grouped = profiles.withColumn(GROUP, F.lit(0))
     else:
         grouped = _best_k_means(profiles, groups).transform(profiles)
@@ -69,7 +70,8 @@ def season_groups(profiles: DataFrame, groups: int = 4) -> DataFrame:
 
 
 def _best_k_means(profiles: DataFrame, groups: int) -> KMeansModel:
-    k_means = partial(KMeans, k=groups, predictionCol=GROUP, tol=0.002)
+    # Each seeding step finds a new centre even among very few profiles.
+    k_means = partial(KMeans, k=groups, initSteps=groups - 1, predictionCol=GROUP, tol=0.002)
     fits = [partial(k_means(seed=seed).fit, profiles) for seed in range(K_MEANS_STARTS)]
     models = run_concurrently(profiles.sparkSession, fits)
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -90,7 +90,7 @@ def silver_annual_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_total_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the resident cases of each disease over the whole period."""
     delivery = Delivery(spark, data_dir)
-    annual = delivery.cleaned(Grain.ANNUAL)
+    annual = delivery.resident(Grain.ANNUAL)
     rows = totals.total_by_disease(annual, delivery.diseases, delivery.names())
     return _stored_gold(delivery, GoldTable.TOTAL_BY_DISEASE, rows)
 
@@ -98,21 +98,21 @@ def gold_total_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_cases_by_municipality_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total resident cases per municipality, year and disease, for the rankings."""
     delivery = Delivery(spark, data_dir)
-    rows = totals.cases_by_municipality_year(delivery.cleaned(Grain.ANNUAL), delivery.names())
+    rows = totals.cases_by_municipality_year(delivery.resident(Grain.ANNUAL), delivery.names())
     return _stored_gold(delivery, GoldTable.BY_MUNICIPALITY_YEAR, rows)
 
 
 def gold_cases_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly series of resident cases per municipality and disease."""
     delivery = Delivery(spark, data_dir)
-    silver = with_names(totals.residents(delivery.cleaned(Grain.MONTHLY)), delivery.names())
+    silver = with_names(delivery.resident(Grain.MONTHLY), delivery.names())
     return _stored_gold(delivery, GoldTable.MONTHLY, totals.cases_monthly(silver))
 
 
 def gold_cases_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total resident cases per municipality and disease, all years together."""
     delivery = Delivery(spark, data_dir)
-    rows = totals.cases_by_municipality(delivery.cleaned(Grain.ANNUAL), delivery.names())
+    rows = totals.cases_by_municipality(delivery.resident(Grain.ANNUAL), delivery.names())
     return _stored_gold(delivery, GoldTable.BY_MUNICIPALITY, rows)
 
 

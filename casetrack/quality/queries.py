@@ -32,7 +32,7 @@ def monthly_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_code_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that the dimension repeats, and how far they inflate the gold totals."""
     delivery = Delivery(spark, data_dir)
-    return repeated_codes(delivery.cleaned(Grain.ANNUAL), delivery.names())
+    return repeated_codes(delivery.resident(Grain.ANNUAL), delivery.names())
 
 
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes too long for the stored width, and the places and cases that cutting them merges."""
     delivery = Delivery(spark, data_dir)
-    return cut_codes(delivery.cleaned(Grain.ANNUAL), delivery.cleaned(Grain.MONTHLY))
+    return cut_codes(delivery.resident(Grain.ANNUAL), delivery.resident(Grain.MONTHLY))
 
 
 def repeated_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def repeated_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the annual and the monthly source disagree on a municipality's resident cases."""
     delivery = Delivery(spark, data_dir)
-    return compare_grains(delivery.cleaned(Grain.ANNUAL), delivery.cleaned(Grain.MONTHLY))
+    return compare_grains(delivery.resident(Grain.ANNUAL), delivery.resident(Grain.MONTHLY))
 
 
 def dengue_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resident counts before and after the corrections, wherever these change something."""
     delivery = Delivery(spark, data_dir)
-    return impact(delivery.cleaned(Grain.MONTHLY), clean_revisions(delivery.revisions()))
+    return impact(delivery.resident(Grain.MONTHLY), clean_revisions(delivery.revisions()))
 
 
 def totals_as_of(

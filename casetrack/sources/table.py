@@ -75,9 +75,10 @@ def read_files(
 def unused_writes(spark: SparkSession, parent: str, tables: Iterable["Table"]) -> list[str]:
     """The writes under `parent` of which no table's current version holds any part."""
     versions = filter(None, (table.version() for table in tables))
-    used = [folder for version in versions for folder in version.folders.values() if folder]
-    writes = [f"{parent}/{name}" for name in Files(spark, parent).names(parent, f"{_WRITE}=*")]
-    return [write for write in writes if not any(folder.startswith(write) for folder in used)]
+    folders = [folder for version in versions for folder in version.folders.values() if folder]
+    used = {name for folder in folders for name in folder.split("/")}
+    writes = Files(spark, parent).names(parent, f"{_WRITE}=*")
+    return [f"{parent}/{name}" for name in writes if name not in used]
 
 
 class Table:

@@ -18,7 +18,7 @@ from casetrack.operators.ranking import exact_quantiles, top_rows_per_group
 from casetrack.session import literal_frame
 from tests.support import assert_rows, plan_of
 
-SKEWED = [("hot", 0)] * 1000 + [(f"k{n % 400}", n) for n in range(2000)] + [(None, 1)]
+SKEWED = [(f"k{n % 400}", n) if n % 3 else ("hot", 0) for n in range(3000)] + [(None, 1)]
 LOOKUP = [("hot", "x"), ("hot", "y"), ("k1", "z"), (None, "never"), ("unused", "never")]
 
 
@@ -48,7 +48,7 @@ def test_a_salted_join_returns_the_rows_of_a_plain_one(skewed, lookup, how):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_salted_join_spreads_even_identical_rows(configure, skewed, lookup):
+def test_a_salted_join_does_not_gather_identical_rows(configure, skewed, lookup):
     configure({"spark.sql.adaptive.enabled": "false"})
     joined = join_lookup(skewed, lookup, ["key"]).withColumn("task", F.spark_partition_id())
     per_task = Counter(row.task for row in joined.collect() if row.key == "hot")
@@ -94,7 +94,7 @@ def test_quantiles_are_exact_among_ties_and_near_ties(spark):
 
 def test_each_task_passes_on_only_its_best_rows_of_a_group(skewed):
     best = top_rows_per_group(skewed, ["key"], [F.desc("n")], 2)
-    assert_rows(best.where("key = 'k1'"), [("k1", 1601, 1), ("k1", 1201, 2)])
+    assert_rows(best.where("key = 'k1'"), [("k1", 2801, 1), ("k1", 2401, 2)])
     assert "row_number(), 2, Partial" in plan_of(best)
 
 

@@ -25,7 +25,7 @@ def test_silver_needs_no_shuffle_while_the_dimension_is_small(delivery):
 
 
 def test_gold_reads_no_counter_and_shuffles_the_facts_once(delivery):
-    gold = totals.cases_by_municipality_year(delivery.cleaned(Grain.ANNUAL), delivery.names())
+    gold = totals.cases_by_municipality_year(delivery.resident(Grain.ANNUAL), delivery.names())
     plan = plan_of(gold)
     assert plan.count("EqualTo(tipo_municipio,residencia)") == 4
     assert "faixa_etaria" not in plan and "latitude" not in plan

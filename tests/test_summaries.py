@@ -1,6 +1,7 @@
 """Sketched figures against exact ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from casetrack.delivery import Delivery
 from casetrack.operators.geography import with_geography
@@ -14,12 +15,12 @@ def delivery(request, spark, samples, dirty_delivery):
 
 def test_every_roll_up_of_affected_municipalities_is_close(spark, delivery):
     located = with_geography(delivery.monthly_cases(), delivery.states())
-    exact = spark.sql(
-        """SELECT ifnull(doenca, 'TODOS'), ifnull(string(ano), 'TODOS'), ifnull(regiao, 'BR'),
-            sum(casos), count(DISTINCT codigo_municipio)
-        FROM {located} GROUP BY CUBE (doenca, ano, regiao)
-        HAVING regiao IS NOT NULL OR grouping(regiao) = 1""",
-        located=located,
+    exact = (
+        located.fillna("none", "regiao")
+        .cube("doenca", F.col("ano").cast("string"), "regiao")
+        .agg(F.sum("casos"), F.count_distinct("codigo_municipio"))
+        .fillna({"doenca": "TODOS", "ano": "TODOS", "regiao": "BR"})
+        .where("regiao != 'none'")
     )
     expected = {
         tuple(key): (cases, pytest.approx(codes, rel=0.04)) for *key, cases, codes in exact.collect()

@@ -1,4 +1,4 @@
-"""The command line: `casetrack --help`. A job that leaves a table failed or missing exits with 1."""
+"""The command line. A job that leaves a table failed or missing exits with 1."""
 
 import logging
 import sys

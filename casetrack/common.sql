@@ -30,15 +30,15 @@ annual_counts AS (
 ),
 annual_typed AS (
     SELECT * REPLACE (
-        coalesce(regexp_replace(codigo_municipio, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '0')
-            AS codigo_municipio,
+        coalesce(regexp_replace(codigo_municipio, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'),
+            '0') AS codigo_municipio,
         coalesce(tipo_municipio, '0') AS tipo_municipio)
     FROM annual_counts
 ),
 monthly_typed AS (
     SELECT doenca,
-        coalesce(regexp_replace(codigo_municipio, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '0')
-            AS codigo_municipio,
+        coalesce(regexp_replace(codigo_municipio, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'),
+            '0') AS codigo_municipio,
         ano, coalesce(mes, '0') AS mes, coalesce(tipo_municipio, '0') AS tipo_municipio,
         coalesce(try_cast(trunc(casos_mes) AS BIGINT), 0) AS casos_mes,
         coalesce(casos_confirmados, 0)::BIGINT AS casos_confirmados
@@ -46,8 +46,8 @@ monthly_typed AS (
 ),
 revisions_typed AS (
     SELECT DISTINCT id_revisao, doenca,
-        coalesce(regexp_replace(codigo_municipio, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '0')
-            AS codigo_municipio,
+        coalesce(regexp_replace(codigo_municipio, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'),
+            '0') AS codigo_municipio,
         ano, coalesce(mes, '0') AS mes, coalesce(tipo_municipio, '0') AS tipo_municipio,
         operacao, coalesce(casos_mes, 0) AS casos_mes,
         make_timestamp(epoch_us(emitido_em)) AS emitido_em,

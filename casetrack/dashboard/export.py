@@ -18,8 +18,8 @@ def export_public(located: DataFrame, path: str) -> None:
     """Write CSV files to a new folder, one subfolder per disease, with counts of 1 to 4 hidden."""
     hidden = F.col(ANNUAL_CASES).between(1, SMALLEST_PUBLIC_COUNT - 1)
     shown = F.when(~hidden, F.col(ANNUAL_CASES)).alias(ANNUAL_CASES)
-    rows = located.select(CODE, NAME, STATE, REGION, YEAR, DISEASE, shown, hidden.alias("suprimido"))
-    write_csv(rows, path, DISEASE)
+    keys = [CODE, NAME, STATE, REGION, YEAR, DISEASE]
+    write_csv(located.select(*keys, shown, hidden.alias("suprimido")), path, DISEASE)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from casetrack.session import literal_frame
 
 
 class Dashboard:
-    """What the page shows under one choice of filters. A chosen disease's files are all it reads."""
+    """What the page shows under one choice of filters. Only a chosen disease is read."""
 
     def __init__(self, warehouse: Warehouse, filters: Filters = Filters()):
         self.warehouse = warehouse

@@ -15,12 +15,13 @@ _ENTRIES_PER_DOUBLING = 16
 def log_gamma(x: Column) -> Column:
     """The logarithm of the gamma function of a positive number, to about six decimals."""
     z = x + 4
-    stirling = (z - 0.5) * F.log(z) - z + math.log(2 * math.pi) / 2 + (1 - 1 / (30 * z * z)) / (12 * z)
-    return stirling - F.log(x * (x + 1) * (x + 2) * (x + 3))
+    stirling = (z - 0.5) * F.log(z) - z + math.log(2 * math.pi) / 2
+    correction = 1 / (12 * z) - 1 / (360 * z * z * z)
+    return stirling + correction - F.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
 def gamma_quantile(shape: Column, share: float) -> Column:
-    """The value below which `share` of a gamma distribution of rate 1 lies, for shapes from 1/64."""
+    """A quantile of the gamma distribution of rate 1, for shapes of 1/64 or more."""
     entries = 2 * _TABLE_DOUBLINGS * _ENTRIES_PER_DOUBLING + 1
     shapes = np.logspace(-_TABLE_DOUBLINGS, _TABLE_DOUBLINGS, entries, base=2)
     table = F.lit(_log_quantiles(shapes, share))

@@ -1,4 +1,5 @@
 """Epidemiological indicators from the annual counts.
 
-Functions here take *cases*: annual rows that `operators.cases.case_rows` has found fit for analysis.
+Functions here take *cases*: annual rows that `operators.cases.case_rows` has found fit for
+analysis.
 """

@@ -37,7 +37,7 @@ def yearly_ranks(cases: DataFrame) -> DataFrame:
 
 
 def concentration(cases: DataFrame) -> DataFrame:
-    """Per disease and year, the fewest municipalities that hold 80% of cases, and the Gini index."""
+    """Per disease and year, the fewest municipalities with 80% of cases, and the Gini index."""
     group = Window.partitionBy(DISEASE, YEAR)
     each, tied, size = F.col(CASES), F.col(FREQUENCY), F.col(GROUP_SIZE)
     in_larger = F.sum(each * tied).over(group.orderBy(F.desc(CASES))) - each * tied

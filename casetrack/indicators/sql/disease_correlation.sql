@@ -1,4 +1,6 @@
-WITH totals AS (SELECT doenca, codigo_municipio, sum(casos) AS casos FROM yearly_cases GROUP BY ALL),
+WITH totals AS (
+    SELECT doenca, codigo_municipio, sum(casos) AS casos FROM yearly_cases GROUP BY ALL
+),
 observations AS (
     SELECT doenca, codigo_municipio, ln(1 + coalesce(casos, 0)) AS x
     FROM (

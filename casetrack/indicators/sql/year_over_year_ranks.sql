@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT *, rank() OVER (PARTITION BY doenca, ano ORDER BY casos DESC) AS posicao FROM yearly_cases
+    SELECT *, rank() OVER (PARTITION BY doenca, ano ORDER BY casos DESC) AS posicao
+    FROM yearly_cases
 )
 SELECT this.*, coalesce(prior.casos, 0) AS casos_anterior, prior.posicao AS posicao_anterior,
     (this.casos - prior.casos) / prior.casos AS variacao

@@ -4,10 +4,12 @@ Both models describe a month by earlier values of ln(1 + cases). They are traine
 before the last one of the period, and predict that last year.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,16 +38,11 @@ def year_ahead(cases: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
         F.when(december, _mean_of_lags([23, 35, 47])).otherwise(_mean_of_lags([11, 23, 35])),
         _mean_of_lags(f"{MONTH} + {lag}" for lag in range(12)),
     ]
-    history, target = _examples(cases, period, features, ACTIVE_MONTHS)
-    if history.isEmpty():
-        corrected = target.withColumn("prediction", F.lit(0.0))
-    else:
-        labelled = history.withColumn("label", F.log1p(CASES) - usual)
-        corrected = GeneralizedLinearRegression(regParam=0.001).fit(labelled).transform(target)
-    forecast = F.expm1(F.greatest(usual + F.col("prediction"), F.lit(0.0)))
-    return corrected.select(
-        *SERIES_KEYS, MONTH, F.col(CASES).alias("observado"), forecast.alias("previsto")
-    )
+    history, target = _examples(cases, period, ACTIVE_MONTHS)
+    regression = GeneralizedLinearRegression(regParam=0.001)
+    correction = _fit(regression, history, F.log1p(CASES) - usual, features, untrained=0.0)
+    forecast = F.expm1(F.greatest(usual + correction, F.lit(0.0))).alias("previsto")
+    return target.select(*SERIES_KEYS, MONTH, F.col(CASES).alias("observado"), forecast)
 
 
 def outbreak_next_month(
@@ -61,22 +58,27 @@ def outbreak_next_month(
         *[_mean_of_lags([lag, lag + 12, lag + 24]) for lag in (11, 12, 13)],
         _mean_of_lags(range(1, 13)),
     ]
-    history, target = _examples(cases, period, features, 12 * len(period.years))
+    history, target = _examples(cases, period, 12 * len(period.years))
     outbreak = F.col(CASES) >= min_cases
-    if history.isEmpty():
-        scored, chance = target, F.lit(0.0)
-    else:
-        labelled = history.withColumn("label", outbreak.cast("double"))
-        model = LogisticRegression(family="binomial", regParam=0.0001, tol=0.0001).fit(labelled)
-        scored, chance = model.transform(target), vector_to_array("probability")[1]
-    return scored.select(
-        *SERIES_KEYS, MONTH, outbreak.alias("surto"), chance.alias("probabilidade")
-    )
-
-
-def _examples(
-    cases: DataFrame, period: Period, features: Sequence[Column], active_months: int
-) -> tuple[DataFrame, DataFrame]:
+    regression = LogisticRegression(family="binomial", regParam=0.0001, tol=0.0001)
+    log_odds = _fit(regression, history, outbreak.cast("double"), features, untrained=-math.inf)
+    chance = (1 / (1 + F.exp(-log_odds))).alias("probabilidade")
+    return target.select(*SERIES_KEYS, MONTH, outbreak.alias("surto"), chance)
+
+
+def _fit(
+    model: Estimator, rows: DataFrame, label: Column, features: Sequence[Column], untrained: float
+) -> Column:
+    """A linear model's score as a plain expression; `untrained` if there are no rows to fit."""
+    if rows.isEmpty():
+        return F.lit(untrained)
+    vector = array_to_vector(F.array(*features))
+    fitted = model.fit(rows.select(label.alias("label"), vector.alias("features")))
+    terms = [feature * float(weight) for feature, weight in zip(features, fitted.coefficients)]
+    return sum(terms, F.lit(fitted.intercept))
+
+
+def _examples(cases: DataFrame, period: Period, active_months: int) -> tuple[DataFrame, DataFrame]:
     """The months to learn from and those to predict, of series that had cases shortly before."""
     series = materialize(dense_series(cases, period))
 
@@ -89,7 +91,6 @@ def _examples(
             .where(F.array_max(F.slice(SERIES, start - span + 1, span)) > 0)
             .withColumn(STEP, F.explode(F.sequence(start, start + 11)))
             .withColumns({CASES: F.get(SERIES, F.col(STEP)), **date_of_step(period)})
-            .withColumn("features", array_to_vector(F.array(*features)))
         )
 
     return months(period.years[-1 - TRAINING_YEARS : -1]), months(period.years[-1:])

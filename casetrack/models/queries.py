@@ -13,8 +13,7 @@ from casetrack.models.peers import nearest_peers, season_groups
 from casetrack.models.risk import relative_risks
 from casetrack.operators.cases import with_outcomes
 from casetrack.schema import DENGUE_SOURCES, DISEASE, Period
-from casetrack.spatial.borders import BorderGraph
-from casetrack.spatial.rates import pools
+from casetrack.spatial.queries import areas_and_borders
 from casetrack.timeseries.profiles import season_profiles
 
 
@@ -53,9 +52,7 @@ def fatality_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative risks with credible intervals, steadied by neighbours and by adjacent years."""
-    delivery = Delivery(spark, data_dir)
-    graph = BorderGraph(delivery.borders())
-    return relative_risks(pools(delivery.annual_cases(), delivery.yearly_population(), graph))
+    return relative_risks(*areas_and_borders(Delivery(spark, data_dir)))
 
 
 def _cases_of(spark: SparkSession, data_dir: str, diseases: Sequence[str]) -> DataFrame:

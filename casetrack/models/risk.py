@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from casetrack.functions.gamma import gamma_quantile, log_gamma
 from casetrack.schema import CASES, CODE, DISEASE, INHABITANTS, YEAR
 from casetrack.sources.scratch import materialize
-from casetrack.spatial.rates import POOL_CASES, POOL_INHABITANTS
+from casetrack.spatial.areas import POOL_CASES, POOL_INHABITANTS, Areas
+from casetrack.spatial.borders import BorderGraph
 
 EXPECTED = "esperados"
 
@@ -28,86 +29,94 @@ VARIANCES = [2.0 ** (half / 2) for half in range(-16, 7)]
 _STEPS_PER_DOUBLING = 16
 
 
-def relative_risks(pooled: DataFrame, credibility: float = 0.95) -> DataFrame:
+def relative_risks(areas: Areas, graph: BorderGraph, credibility: float = 0.95) -> DataFrame:
     """Each area's posterior risk against the national rate, with a central credible interval.
 
-    `pooled` comes from `spatial.rates.pools`. A disease has no rows for years without any cases.
+    A disease has no rows for the years in which it had no cases at all.
     """
-    rate = (F.sum(CASES) / F.sum(INHABITANTS)).alias("rate")
-    national = pooled.groupBy(DISEASE, YEAR).agg(rate).where(F.col("rate") > 0)
-    areas = materialize(
-        # One row per disease and year.
-        pooled.join(F.broadcast(national), [DISEASE, YEAR]).select(
-            DISEASE,
-            CODE,
-            YEAR,
-            CASES,
-            (F.col(INHABITANTS) * F.col("rate")).alias(EXPECTED),
-            (F.col(POOL_CASES) - F.col(CASES)).alias("seen"),
-            ((F.col(POOL_INHABITANTS) - F.col(INHABITANTS)) * F.col("rate")).alias("foreseen"),
-            F.lit(1.0).alias("prior"),
-            F.lit(0.0).alias("doubt"),
-        )
-    )
-    foreseen = F.col(EXPECTED) * F.col("prior")
-    adjacent = {"seen": _in_adjacent_years(F.col(CASES)), "foreseen": _in_adjacent_years(foreseen)}
-    areas = _learn_factor(materialize(_learn_factor(areas).withColumns(adjacent)))
-    areas = _with_strength(areas, F.col(CASES), foreseen, F.col("doubt"))
+    count, foreseen = F.col(CASES), F.col(EXPECTED) * F.col("prior")
+    unknown = {"prior": F.lit(1.0), "doubt": F.lit(0.0)}
+    adjacent_years = {"seen": _in_adjacent_years(count), "foreseen": _in_adjacent_years(foreseen)}
+    rows = _learn_factor(materialize(_beside_neighbours(areas, graph)).withColumns(unknown))
+    rows = _learn_factor(materialize(rows.withColumns(adjacent_years)))
+    rows = _with_strength(rows, count, foreseen, F.col("doubt"))
 
     shape, rate = F.col("shape"), F.col("strength") / F.col("prior") + F.col(EXPECTED)
     tail = (1 - credibility) / 2
-    return areas.withColumn("shape", F.col("strength") + F.col(CASES)).select(
+    return rows.withColumn("shape", F.col("strength") + count).select(
         DISEASE,
         CODE,
         YEAR,
         CASES,
         EXPECTED,
-        (F.col(CASES) / F.col(EXPECTED)).alias("razao_bruta"),
+        (count / F.col(EXPECTED)).alias("razao_bruta"),
         (shape / rate).alias("risco_relativo"),
         (gamma_quantile(shape, tail) / rate).alias("limite_inferior"),
         (gamma_quantile(shape, 1 - tail) / rate).alias("limite_superior"),
     )
 
 
-def _learn_factor(areas: DataFrame) -> DataFrame:
-    """Multiply `prior` by the factor that `seen` against `foreseen` suggests; add to its `doubt`."""
+def _beside_neighbours(areas: Areas, graph: BorderGraph) -> DataFrame:
+    """An area's actual and expected cases, and its neighbours' as `seen` and `foreseen`."""
+    rate = F.col("rate")
+    national = (
+        areas.alone()
+        .groupBy(DISEASE, YEAR)
+        .agg((F.sum(CASES) / F.sum(INHABITANTS)).alias("rate"))
+        .where(rate > 0)
+    )
+    # One row per disease and year.
+    pools = areas.pooled(graph).join(F.broadcast(national), [DISEASE, YEAR])
+    return pools.select(
+        DISEASE,
+        CODE,
+        YEAR,
+        CASES,
+        (F.col(INHABITANTS) * rate).alias(EXPECTED),
+        (F.col(POOL_CASES) - F.col(CASES)).alias("seen"),
+        ((F.col(POOL_INHABITANTS) - F.col(INHABITANTS)) * rate).alias("foreseen"),
+    )
+
+
+def _learn_factor(rows: DataFrame) -> DataFrame:
+    """Multiply `prior` by the factor that `seen` and `foreseen` suggest, and add to its `doubt`."""
     seen, foreseen, strength = F.col("seen"), F.col("foreseen"), F.col("strength")
     updated = {
         "prior": F.col("prior") * (strength + seen) / (strength + foreseen),
         "doubt": F.col("doubt") + 1 / (strength + seen),
     }
-    return _with_strength(areas, seen, foreseen, F.lit(0.0)).withColumns(updated).drop("strength")
+    return _with_strength(rows, seen, foreseen, F.lit(0.0)).withColumns(updated).drop("strength")
 
 
-def _with_strength(areas: DataFrame, count: Column, mean: Column, doubt: Column) -> DataFrame:
+def _with_strength(rows: DataFrame, count: Column, mean: Column, doubt: Column) -> DataFrame:
     """Add `strength`, the shape of a gamma prior with the variance that suits a disease best.
 
     Under that prior the count is negative binomial. `doubt` is variance that is known beforehand.
     """
-    k, n, m = F.col("strength"), F.col("n"), F.col("m")
-    strength = (1 / (F.col("variance") + F.col("known"))).alias("strength")
+    k, n, m = F.col("k"), F.col("n"), F.col("m")
     with_cases = log_gamma(n + k) - log_gamma(k) + n * F.log(m / (m + k))
     likelihood = F.when(n > 0, with_cases).otherwise(0) - k * F.log1p(m / k)
     best = (
-        areas.where(mean > 0)
+        rows.where(mean > 0)
         .groupBy(DISEASE, count.alias("n"), _coarse(mean).alias("m"), _coarse(doubt).alias("known"))
         .count()
         .withColumn("variance", F.explode(F.lit(VARIANCES)))
-        .select("*", strength)
+        .withColumn("k", 1 / (F.col("variance") + F.col("known")))
         .groupBy(DISEASE, "variance")
         .agg(F.sum(F.col("count") * likelihood).alias("likelihood"))
         .groupBy(DISEASE)
-        .agg(F.max_by("variance", F.struct("likelihood", "variance")).alias("variance"))
+        .agg(F.max_by("variance", "likelihood").alias("variance"))
     )
     # One row per disease. Where no area has any evidence on a factor, that factor stays at 1.
-    fitted = areas.join(F.broadcast(materialize(best)), DISEASE, "left")
-    fitted = fitted.fillna({"variance": VARIANCES[0]}).withColumn("known", doubt)
-    return fitted.select("*", strength).drop("variance", "known")
+    fitted = rows.join(F.broadcast(materialize(best)), DISEASE, "left")
+    variance = F.coalesce("variance", F.lit(VARIANCES[0]))
+    return fitted.withColumn("strength", 1 / (variance + doubt)).drop("variance")
 
 
 def _coarse(value: Column) -> Column:
     """The value to about 2%, so that the likelihood is worked out once for all similar areas."""
-    return F.zeroifnull(F.pow(2.0, F.rint(F.log2(value) * _STEPS_PER_DOUBLING) / _STEPS_PER_DOUBLING))
+    steps = F.rint(F.log2(value) * _STEPS_PER_DOUBLING)
+    return F.zeroifnull(F.pow(2.0, steps / _STEPS_PER_DOUBLING))
 
 
 def _in_adjacent_years(value: Column) -> Column:

@@ -67,10 +67,3 @@ def cases_side_by_side(column: str, values: Sequence[str | int]) -> Column:
     """Aggregate: an array with the sum of `casos` for each listed value of a column."""
     which, cases = F.col(column), F.col(CASES)
     return F.array(*[sum_where(which == value, cases) for value in values])
-
-
-def each_disease(rows: DataFrame, diseases: Sequence[str], *arrays: str) -> DataFrame:
-    """Unfold array columns that hold a value per disease into one row per disease."""
-    unfolded = rows.select("*", F.posexplode(F.lit(list(diseases))).alias("_index", DISEASE))
-    values = {name: F.get(name, F.col("_index")) for name in arrays}
-    return unfolded.withColumns(values).drop("_index")

@@ -61,7 +61,7 @@ class ChunkedRows:
     ) -> "ChunkedRows":
         """Cut rows into `chunks` ranges, or into as many as the session would shuffle to."""
         ranges = rows.repartitionByRange(*([chunks] if chunks else []), *keys, *order)
-        # The ranges come from a sample, so they are fixed in a table before anything builds on them.
+        # The ranges come from a sample, so they are stored before anything builds on them.
         stored = materialize(ranges.withColumn(_CHUNK, F.spark_partition_id()))
         # A key that spans chunks is the first key of one of them.
         firsts = stored.groupBy(_CHUNK).agg(F.min(F.struct(*keys)).alias("first"))

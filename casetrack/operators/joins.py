@@ -34,8 +34,8 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
-        parts = F.lit(STREAM_PARTS)
-        return _join_parts(rows.withColumn(_PARTS, parts), lookup.withColumn(_PARTS, parts), keys, how)
+        rows, lookup = (side.withColumn(_PARTS, F.lit(STREAM_PARTS)) for side in (rows, lookup))
+        return _join_parts(rows, lookup, keys, how)
     return salted_join(rows, lookup, keys, hot_keys(rows, keys), how)
 
 

@@ -22,7 +22,6 @@ from casetrack.schema import (
     ANNUAL_CASES,
     COUNTERS,
     DEFAULT_PERIOD,
-    DISEASE,
     MONTHLY_CASES,
     NAME,
     Grain,

@@ -67,7 +67,8 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         warehouse.gold(table).read().select(DISEASE, F.col(table.cases).alias(name))
         for table, name in _CONTROL_TOTALS.items()
     )
-    return rows.groupBy(DISEASE).agg(*[F.sum(name).alias(name) for name in _CONTROL_TOTALS.values()])
+    sums = [F.sum(name).alias(name) for name in _CONTROL_TOTALS.values()]
+    return rows.groupBy(DISEASE).agg(*sums)
 
 
 def check_annual_totals(warehouse: Warehouse) -> None:

@@ -23,7 +23,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         by_type: dict[DataType, dict[int, str]] = {}
         for field in table.schema:
             by_type.setdefault(field.dataType, {})[len(columns)] = field.name
-            columns.append((len(columns), name, field.name, isinstance(field.dataType, NumericType)))
+            numeric = isinstance(field.dataType, NumericType)
+            columns.append((len(columns), name, field.name, numeric))
         frequencies += [_frequencies(table, kind, names) for kind, names in by_type.items()]
     spark = frequencies[0].sparkSession
     listed = literal_frame(spark, columns, "id int, tabela string, coluna string, numeric boolean")
@@ -50,7 +51,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _frequencies(table: DataFrame, kind: DataType, names: Mapping[int, str]) -> DataFrame:
     """How often each value occurs in columns of one type, compared in that type."""
     counted = (
-        table.selectExpr(f"posexplode(array({', '.join(map(quoted, names.values()))})) AS (i, value)")
+        table.select(F.posexplode(F.array(*map(quoted, names.values()))).alias("i", "value"))
         .groupBy("i", "value")
         .count()
         .withColumn("id", F.expr(f"array({', '.join(map(str, names))})[i]"))

@@ -30,7 +30,8 @@ def with_reason(monthly: DataFrame, municipalities: DataFrame) -> DataFrame:
         "codigo": F.col("_listed"),
     }
     failed = [F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items()]
-    rows = monthly.withColumns({"_code": strip(CODE), MONTHLY_CASES: F.when(~F.isnan(count), count)})
+    number = F.when(~F.isnan(count), count)
+    rows = monthly.withColumns({"_code": strip(CODE), MONTHLY_CASES: number})
     return (
         join_lookup(rows, listed.distinct(), ["_code"])
         .withColumn(REASON, F.coalesce(*failed))

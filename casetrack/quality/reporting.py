@@ -46,7 +46,7 @@ def silent_spells(
 ) -> DataFrame:
     """Runs of months without any report, from a code's first report to the end of the period.
 
-    `reports` are dated monthly rows. A code's window sees each month once, however many rows it has.
+    `reports` are dated monthly rows. However many a code has, its window sees each month once.
     """
     last_month = month_number(period.last, 12)
     next_report = F.lead("month", 1, last_month + 1).over(Window.partitionBy(CODE).orderBy("month"))

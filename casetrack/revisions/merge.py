@@ -44,7 +44,7 @@ class CurrentCounts:
 
 
 def impact(monthly: DataFrame, revisions: DataFrame) -> DataFrame:
-    """What the revisions do to resident counts, for each municipality, disease and year they alter."""
+    """What the revisions do to resident counts, per altered municipality, disease and year."""
     before, after = F.col("before"), F.col("after")
     stored = _sum_per_key(residents(monthly)).withColumnRenamed(MONTHLY_CASES, "before")
     decided = F.when(F.col(REVISION).isNull(), before).when(~is_withdrawal(), F.col(MONTHLY_CASES))

@@ -9,7 +9,7 @@ from casetrack.operators.joins import hot_keys, salted_join
 from casetrack.schema import CODE
 from casetrack.sources.scratch import materialize
 
-NEIGHBOUR = "vizinho"
+NEIGHBOUR, NEIGHBOURS = "vizinho", "vizinhos"
 
 
 class BorderGraph:
@@ -29,22 +29,22 @@ class BorderGraph:
     def degrees(self) -> DataFrame:
         """Every code of the pairs, with its number of `vizinhos`. No code is its own neighbour."""
         return self._pairs.groupBy(CODE).agg(
-            F.count_if(F.col(CODE) != F.col(NEIGHBOUR)).alias("vizinhos")
+            F.count_if(F.col(CODE) != F.col(NEIGHBOUR)).alias(NEIGHBOURS)
         )
 
-    def with_neighbours(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every `vizinho` of its code. A code has few rows."""
-        borders = self._pairs.where(F.col(CODE) != F.col(NEIGHBOUR))
-        return salted_join(borders, rows, [CODE], self._hubs)
-
     def send(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every neighbour of its code, under that neighbour's code."""
-        return self.with_neighbours(rows).drop(CODE).withColumnRenamed(NEIGHBOUR, CODE)
+        """Each row once for every neighbour of its code, under that neighbour's code.
+
+        A code must have few rows, as it has after an aggregate.
+        """
+        return self._send(rows, F.col(CODE) != F.col(NEIGHBOUR))
 
     def between(self, rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
         """Once for each border between rows that agree in `within`, their values as `a` and `b`."""
-        one_way = self._pairs.where(F.col(CODE) < F.col(NEIGHBOUR))
         a, b = (rows.select(CODE, *within, F.col(value).alias(side)) for side in "ab")
-        from_a = salted_join(one_way, a, [CODE], self._hubs)
-        at_b = from_a.drop(CODE).withColumnRenamed(NEIGHBOUR, CODE)
-        return salted_join(at_b, b, [CODE, *within], self._hubs).select(*within, "a", "b")
+        sent = self._send(a, F.col(CODE) < F.col(NEIGHBOUR))
+        return salted_join(sent, b, [CODE, *within], self._hubs).select(*within, "a", "b")
+
+    def _send(self, rows: DataFrame, along: Column) -> DataFrame:
+        copies = salted_join(self._pairs.where(along), rows, [CODE], self._hubs)
+        return copies.drop(CODE).withColumnRenamed(NEIGHBOUR, CODE)

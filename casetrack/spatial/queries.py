@@ -5,35 +5,43 @@ from pyspark.sql import DataFrame, SparkSession
 from casetrack.delivery import Delivery
 from casetrack.operators.cases import case_rows
 from casetrack.operators.geography import positions
-from casetrack.schema import YEAR, Grain, Period
+from casetrack.schema import DEFAULT_PERIOD, YEAR, Grain, Period
+from casetrack.session import run_concurrently
+from casetrack.spatial.areas import Areas
 from casetrack.spatial.borders import BorderGraph
 from casetrack.spatial.clusters import contiguous_clusters
-from casetrack.spatial.rates import hot_and_cold_spots, morans_i, pooled_rates, pools
+from casetrack.spatial.rates import hot_and_cold_spots, morans_i, pooled_rates
 from casetrack.spatial.scan import scan_outbreaks
 from casetrack.spatial.spread import exposure, watch_rings
 from casetrack.spatial.successors import totals_on_current_codes
 
 
+def areas_and_borders(
+    delivery: Delivery, period: Period = DEFAULT_PERIOD
+) -> tuple[Areas, BorderGraph]:
+    """A delivery's areas in a period and its border graph, prepared side by side."""
+    steps = [
+        lambda: Areas(delivery.annual_cases(period), delivery.yearly_population(period)),
+        lambda: BorderGraph(delivery.borders()),
+    ]
+    return tuple(run_concurrently(delivery.spark, steps))
+
+
 def neighbour_smoothed_rates(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """A year's incidence map, steadied by pooling each municipality with its neighbours."""
-    delivery, period = Delivery(spark, data_dir), Period(year, year)
-    graph = BorderGraph(delivery.borders())
-    pooled = pools(delivery.annual_cases(period), delivery.yearly_population(period), graph)
-    return pooled_rates(pooled).drop(YEAR)
+    areas, graph = areas_and_borders(Delivery(spark, data_dir), Period(year, year))
+    return pooled_rates(areas, graph).drop(YEAR)
 
 
 def spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether neighbouring municipalities have similar incidence, per disease and year."""
-    delivery = Delivery(spark, data_dir)
-    graph = BorderGraph(delivery.borders())
-    return morans_i(delivery.annual_cases(), delivery.yearly_population(), graph)
+    return morans_i(*areas_and_borders(Delivery(spark, data_dir)))
 
 
 def incidence_hot_spots(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """The neighbourhoods whose incidence in a year stands out from the country's, high or low."""
-    delivery, period = Delivery(spark, data_dir), Period(year, year)
-    cases, population = delivery.annual_cases(period), delivery.yearly_population(period)
-    return hot_and_cold_spots(cases, population, BorderGraph(delivery.borders())).drop(YEAR)
+    areas, graph = areas_and_borders(Delivery(spark, data_dir), Period(year, year))
+    return hot_and_cold_spots(areas, graph).drop(YEAR)
 
 
 def space_time_scan(spark: SparkSession, data_dir: str) -> DataFrame:

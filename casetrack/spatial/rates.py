@@ -1,130 +1,76 @@
-"""Incidence among neighbours.
-
-An *area* is a code that has a population in a year. Its row holds its cases of all diseases side by
-side, so each border carries one row a year however many diseases there are.
-"""
-
-from collections.abc import Sequence
+"""Incidence among neighbours."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetrack.functions.numbers import incidence, ratio, snap_to_zero, sum_where
-from casetrack.operators.cases import cases_side_by_side, each_disease
-from casetrack.schema import CASES, CODE, DISEASE, DISEASES, INHABITANTS, YEAR
-from casetrack.sources.scratch import materialize
-from casetrack.spatial.borders import BorderGraph
-
-POOL_CASES, POOL_INHABITANTS = "casos_grupo", "habitantes_grupo"
-RATE = "taxa"
+from casetrack.functions.numbers import incidence, ratio, snap_to_zero
+from casetrack.schema import CASES, CODE, DISEASE, INHABITANTS, YEAR
+from casetrack.spatial.areas import POOL_CASES, POOL_INHABITANTS, Areas
+from casetrack.spatial.borders import NEIGHBOURS, BorderGraph
 
 # A standard normal value is this far from 0 in one case out of a hundred.
 SPOT_SCORE = 2.576
 
 
-def pools(
-    cases: DataFrame, population: DataFrame, graph: BorderGraph, diseases: Sequence[str] = DISEASES
-) -> DataFrame:
-    """For each area, year and disease, its own figures and those pooled with adjoining areas."""
-    own, counts = F.col("own"), [F.col(CASES)[index] for index in range(len(diseases))]
-    pooled = _per_pool(
-        materialize(_areas(cases, population, diseases)),
-        graph,
-        sum_where(own, INHABITANTS).alias(INHABITANTS),
-        F.sum(INHABITANTS).alias(POOL_INHABITANTS),
-        F.array(*[sum_where(own, count) for count in counts]).alias(CASES),
-        F.array(*[F.sum(count) for count in counts]).alias(POOL_CASES),
-    )
-    return each_disease(pooled, diseases, CASES, POOL_CASES)
-
-
-def pooled_rates(pooled: DataFrame) -> DataFrame:
+def pooled_rates(areas: Areas, graph: BorderGraph) -> DataFrame:
     """The incidence in each pool with cases, which is steadier than a small municipality's own."""
     rate = incidence(F.col(POOL_CASES), F.col(POOL_INHABITANTS)).alias("taxa_suavizada")
-    return pooled.where(F.col(POOL_CASES) > 0).select(
-        DISEASE, CODE, YEAR, CASES, "vizinhos", POOL_CASES, POOL_INHABITANTS, rate
-    )
+    pools = areas.pooled(graph).where(F.col(POOL_CASES) > 0)
+    return pools.select(DISEASE, CODE, YEAR, CASES, NEIGHBOURS, POOL_CASES, POOL_INHABITANTS, rate)
 
 
-def morans_i(
-    cases: DataFrame, population: DataFrame, graph: BorderGraph, diseases: Sequence[str] = DISEASES
-) -> DataFrame:
+def morans_i(areas: Areas, graph: BorderGraph) -> DataFrame:
     """Per disease and year, how alike the incidence of neighbours is; about 0 if by chance alone.
 
     Deviations from the mean are multiplied out, so areas and borders are each summed in one pass.
     """
-    rates = materialize(_rates(cases, population, diseases))
     a, b, mean = F.col("a"), F.col("b"), F.col("mean")
     over_borders = (
-        each_disease(graph.between(rates, RATE, within=[YEAR]), diseases, "a", "b")
+        areas.adjoining(graph, _rate)
         .groupBy(DISEASE, YEAR)
         .agg(F.count("*").alias("pares"), F.avg(a * b).alias("product"), F.avg(a + b).alias("sum"))
     )
     covariance = F.col("product") - mean * F.col("sum") + mean * mean
-    return _moments(rates, diseases).join(over_borders, [DISEASE, YEAR], "left").select(
-        DISEASE,
-        YEAR,
-        "municipios",
-        F.zeroifnull("pares").alias("pares"),
-        snap_to_zero(ratio(covariance, F.col("variance"))).alias("moran_i"),
+    moran = snap_to_zero(ratio(covariance, F.col("variance"))).alias("moran_i")
+    return (
+        _national_spread(areas)
+        .join(over_borders, [DISEASE, YEAR], "left")
+        .select(DISEASE, YEAR, "municipios", F.zeroifnull("pares").alias("pares"), moran)
     )
 
 
-def hot_and_cold_spots(
-    cases: DataFrame, population: DataFrame, graph: BorderGraph, diseases: Sequence[str] = DISEASES
-) -> DataFrame:
+def hot_and_cold_spots(areas: Areas, graph: BorderGraph) -> DataFrame:
     """For each area, how far the mean incidence of its pool is from the country's (Getis-Ord Gi*).
 
     `escore_z` counts standard errors. It is null if all rates are equal or the pool is everything.
     """
-    rates = materialize(_rates(cases, population, diseases))
-    means = F.array(*[F.avg(F.col(RATE)[index]) for index in range(len(diseases))])
-    pooled = _per_pool(rates, graph, means.alias("taxa_media"))
-    size, areas, score = F.col("vizinhos") + 1, F.col("municipios"), F.col("escore_z")
-    error = F.sqrt(F.col("variance") / size * ratio(areas - size, areas - 1))
-    kind = F.when(score > SPOT_SCORE, "quente").when(score < -SPOT_SCORE, "frio").otherwise("neutro")
+    size, everywhere, score = F.col(NEIGHBOURS) + 1, F.col("municipios"), F.col("escore_z")
+    error = F.sqrt(F.col("variance") / size * ratio(everywhere - size, everywhere - 1))
+    kind = F.when(score > SPOT_SCORE, "quente").when(score < -SPOT_SCORE, "frio")
     return (
-        each_disease(pooled, diseases, "taxa_media")
+        areas.pooled(graph, "taxa_media", lambda cases: F.avg(_rate(cases)))
         # One row per disease and year.
-        .join(F.broadcast(_moments(rates, diseases)), [DISEASE, YEAR])
+        .join(F.broadcast(_national_spread(areas)), [DISEASE, YEAR])
         .withColumn("escore_z", ratio(F.col("taxa_media") - F.col("mean"), error))
-        .select(DISEASE, CODE, YEAR, "vizinhos", "taxa_media", score, kind.alias("classe"))
+        .withColumn("classe", kind.otherwise("neutro"))
+        .select(DISEASE, CODE, YEAR, NEIGHBOURS, "taxa_media", score, "classe")
     )
 
 
-def _per_pool(areas: DataFrame, graph: BorderGraph, *aggregates: Column) -> DataFrame:
-    """Aggregate each area's row, marked as `own`, together with those of the adjoining areas."""
-    own = F.col("own")
+def _national_spread(areas: Areas) -> DataFrame:
+    """The areas' number, and their rates' `mean` and `variance`, where a disease has cases."""
+    rate = _rate(F.col(CASES))
     return (
-        areas.withColumn("own", F.lit(True))
-        .unionByName(graph.send(areas).withColumn("own", F.lit(False)))
-        .groupBy(CODE, YEAR)
-        .agg(F.bool_or(own).alias("is_area"), F.count_if(~own).alias("vizinhos"), *aggregates)
-        .where("is_area")
-        .drop("is_area")
-    )
-
-
-def _moments(rates: DataFrame, diseases: Sequence[str]) -> DataFrame:
-    """The areas' number, `mean` and `variance`, for each disease and year with cases."""
-    return (
-        each_disease(rates, diseases, RATE)
+        areas.alone()
         .groupBy(DISEASE, YEAR)
         .agg(
             F.count("*").alias("municipios"),
-            F.avg(RATE).alias("mean"),
-            F.when(F.min(RATE) < F.max(RATE), F.var_pop(RATE)).alias("variance"),
+            F.avg(rate).alias("mean"),
+            F.when(F.min(rate) < F.max(rate), F.var_pop(rate)).alias("variance"),
         )
         .where(F.col("mean") > 0)
     )
 
 
-def _rates(cases: DataFrame, population: DataFrame, diseases: Sequence[str]) -> DataFrame:
-    rates = [incidence(F.col(CASES)[index], F.col(INHABITANTS)) for index in range(len(diseases))]
-    return _areas(cases, population, diseases).select(CODE, YEAR, F.array(*rates).alias(RATE))
-
-
-def _areas(cases: DataFrame, population: DataFrame, diseases: Sequence[str]) -> DataFrame:
-    counts = cases.groupBy(CODE, YEAR).agg(cases_side_by_side(DISEASE, diseases).alias(CASES))
-    none = F.array_repeat(F.lit(0).cast("bigint"), len(diseases))
-    return population.join(counts, [CODE, YEAR], "left").withColumn(CASES, F.coalesce(CASES, none))
+def _rate(cases: Column) -> Column:
+    return incidence(cases, F.col(INHABITANTS))

@@ -7,7 +7,7 @@ from casetrack.operators.cases import sum_cases
 from casetrack.operators.conform import stack
 from casetrack.schema import CASES, CODE, DISEASE
 from casetrack.sources.scratch import materialize, repeat
-from casetrack.spatial.borders import BorderGraph
+from casetrack.spatial.borders import NEIGHBOURS, BorderGraph
 
 
 def watch_rings(
@@ -40,7 +40,7 @@ def exposure(cases: DataFrame, graph: BorderGraph, steps: int = 10) -> DataFrame
     In each step a code shares its `risco` equally among its neighbours, and takes the mean of its
     own cases and of what it has received. An island keeps its cases.
     """
-    own, neighbours = F.col(CASES), F.col("vizinhos")
+    own, neighbours = F.col(CASES), F.col(NEIGHBOURS)
     places = materialize(_add_up(graph.degrees(), cases.select(CODE, CASES)))
 
     def diffuse(risks: DataFrame) -> DataFrame:

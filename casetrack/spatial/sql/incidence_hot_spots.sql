@@ -1,6 +1,6 @@
 WITH rates AS (
     SELECT doenca, codigo_municipio AS b, 100000 * coalesce(casos, 0) / habitantes AS rate
-    FROM (SELECT *, unnest((SELECT list(doenca) FROM doenca_registro)) AS doenca FROM yearly_population)
+    FROM yearly_population JOIN (SELECT DISTINCT doenca, ano FROM yearly_cases) USING (ano)
         LEFT JOIN yearly_cases USING (doenca, ano, codigo_municipio)
     WHERE ano = 2024
 ),
@@ -13,7 +13,8 @@ members AS (
     FROM neighbours WHERE a IN (SELECT b FROM rates) UNION SELECT b, b FROM rates
 ),
 pools AS (
-    SELECT doenca, a, count(*) AS w, sum(rate) AS total FROM members JOIN rates USING (b) GROUP BY ALL
+    SELECT doenca, a, count(*) AS w, sum(rate) AS total
+    FROM members JOIN rates USING (b) GROUP BY ALL
 )
 SELECT doenca, a AS codigo_municipio, w - 1 AS vizinhos, total / w AS taxa_media,
     if(w < n, (total - mean * w) / (deviation * sqrt((n * w - w * w) / (n - 1))), NULL) AS escore_z,

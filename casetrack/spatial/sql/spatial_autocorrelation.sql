@@ -5,7 +5,8 @@ WITH rates AS (
         LEFT JOIN yearly_cases USING (doenca, ano, codigo_municipio)
 ),
 over_areas AS (
-    SELECT doenca, ano, count(*) AS municipios, if(min(rate) < max(rate), avg(z * z), NULL) AS spread
+    SELECT doenca, ano, count(*) AS municipios,
+        if(min(rate) < max(rate), avg(z * z), NULL) AS spread
     FROM rates GROUP BY ALL HAVING max(rate) > 0
 ),
 over_pairs AS (

@@ -91,14 +91,14 @@ class RankingStream:
         self.period = period
         self.size = size
         self._totals = MergeTable(spark, f"{path}/totals", adding([DISEASE, YEAR, CODE], [CASES]))
-        self._ranking = MergeTable(spark, f"{path}/ranking", self._rank)
+        self._ranking = MergeTable(spark, f"{path}/ranking", self._rerank)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed."""
 
         def publish(rows: DataFrame, batch: int) -> None:
             touched = self._totals.merge(rows, batch)
-            self._ranking.merge(self._totals.read(touched), batch)
+            self._ranking.merge(self._leaders(self._totals.read(touched)), batch)
 
         cases = case_rows(feed, Grain.MONTHLY, self.period).select(DISEASE, YEAR, CODE, CASES)
         return start(cases.writeStream.foreachBatch(publish), self.path, every)
@@ -108,7 +108,9 @@ class RankingStream:
         total = F.col(CASES).alias(TOTAL_CASES)
         return self._ranking.read().select(DISEASE, YEAR, POSITION, CODE, total)
 
-    def _rank(self, totals: DataFrame) -> DataFrame:
+    def _leaders(self, totals: DataFrame) -> DataFrame:
+        return top_rows_per_group(totals, [DISEASE, YEAR], [F.desc(CASES), F.asc(CODE)], self.size)
+
+    def _rerank(self, leaders: DataFrame) -> DataFrame:
         # Totals only grow, so of a code's stored and new total the larger is the current one.
-        current = totals.groupBy(DISEASE, YEAR, CODE).agg(F.max(CASES).alias(CASES))
-        return top_rows_per_group(current, [DISEASE, YEAR], [F.desc(CASES), F.asc(CODE)], self.size)
+        return self._leaders(leaders.groupBy(DISEASE, YEAR, CODE).agg(F.max(CASES).alias(CASES)))

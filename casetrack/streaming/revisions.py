@@ -82,9 +82,9 @@ class VolumeStream:
             is_withdrawal().cast("int").alias("exclusoes"),
             (delay > LATE_AFTER_HOURS * _MICROS_PER_HOUR).cast("int").alias("atrasadas"),
         )
-        writer = revisions.dropDuplicates([REVISION]).writeStream.foreachBatch(self._add)
+        writer = _first_deliveries(revisions).writeStream.outputMode("update")
         with state_on_disk(self.spark):
-            return start(writer, self.path, every)
+            return start(writer.foreachBatch(self._add), self.path, every)
 
     def read(self) -> DataFrame:
         """The daily counts so far."""
@@ -132,6 +132,17 @@ class AlertStream:
         return self._alerts.read()
 
 
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it.
+
+    Unlike `dropDuplicates`, an aggregate reduces a flood of copies before it is shuffled. A stream
+    keeps one timestamp per micro-batch, also when it repeats the batch.
+    """
+    batch = F.current_timestamp()
+    seen = rows.groupBy(*rows.columns).agg((F.min(batch) == F.max(batch)).alias("new"))
+    return seen.where("new").drop("new")
+
+
 def _earliest_trigger(triggers: DataFrame) -> DataFrame:
     cell = [DISEASE, CODE, YEAR, MONTH]
     earliest = F.min(F.struct(RECEIVED, REVISION, MONTHLY_CASES, INHABITANTS)).alias("earliest")

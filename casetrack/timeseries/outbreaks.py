@@ -31,7 +31,7 @@ _ALARM_SCHEMA = (
 
 
 def channel_bands(cases: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Place each month with cases in a band of its endemic channel, the quartiles of its baseline."""
+    """Place each month with cases in a band of its endemic channel: its baseline's quartiles."""
     count = F.col(CASES)
     band = (
         F.when(count > F.col("q3"), "epidemia")
@@ -53,7 +53,7 @@ def channel_bands(cases: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFram
 def episodes(cases: DataFrame, min_cases: int = 10) -> DataFrame:
     """Runs of consecutive months with at least `min_cases` each, with their size and peak."""
     month = F.col("month")
-    # Along a run, the month and its place in the series rise together, so their difference names it.
+    # Along a run, the month and its place in the series rise together; their difference names it.
     run = month - F.row_number().over(Window.partitionBy(*SERIES_KEYS).orderBy(month))
     return (
         sum_cases(cases, *SERIES_KEYS, YEAR, MONTH)

@@ -57,7 +57,7 @@ def seasons_by_state(cases: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def season_profiles(cases: DataFrame, min_cases: int = 50) -> DataFrame:
-    """For each municipality with enough cases, `perfil`: their twelve shares by month of the year."""
+    """For each municipality with enough cases, `perfil`: their shares by month of the year."""
     return (
         cases.groupBy(CODE)
         .agg(twelve_months().alias("months"), F.sum(CASES).alias(CASES))

@@ -1,7 +1,9 @@
 WITH baselines AS (
     SELECT doenca, codigo_municipio, this.ano, mes, this.casos,
         list_sort(list(coalesce(past.casos, 0))) AS baseline
-    FROM (SELECT *, t - 12 * unnest(range(1, 6)) AS earlier FROM monthly_cases WHERE ano >= 2012) this
+    FROM (
+        SELECT *, t - 12 * unnest(range(1, 6)) AS earlier FROM monthly_cases WHERE ano >= 2012
+    ) this
         LEFT JOIN (SELECT *, t AS earlier FROM monthly_cases) past
         USING (doenca, codigo_municipio, mes, earlier)
     GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH starts AS (
     SELECT *, make_date(ano, mes, 1) AS dia,
-        lag(t) OVER (PARTITION BY doenca, codigo_municipio ORDER BY t) IS DISTINCT FROM t - 1 AS fresh
+        lag(t) OVER (PARTITION BY doenca, codigo_municipio ORDER BY t) IS DISTINCT FROM t - 1
+            AS fresh
     FROM monthly_cases
     WHERE casos >= 10
 ),

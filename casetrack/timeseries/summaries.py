@@ -43,7 +43,7 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 def monthly_percentiles(
     cases: DataFrame, percentiles: Sequence[int] = (50, 75, 90, 99)
 ) -> DataFrame:
-    """Per disease and year, percentiles of the cases that a municipality has in a month with any."""
+    """Per disease and year, percentiles of a municipality's cases in a month with any."""
     shares = [percentile / 100 for percentile in percentiles]
     return (
         sum_cases(cases, DISEASE, CODE, YEAR, MONTH)

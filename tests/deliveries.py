@@ -203,7 +203,7 @@ class _DirtyTables:
                 self.random.choice(self.NAMES),
                 self._mostly(self.random.uniform(-12, -10), [None, math.nan, 95.0, -0.0, -11.5]),
                 self._mostly(self.random.uniform(-50, -48), [None, math.nan, -4e5, -49.0]),
-                self.random.choice([None, None, " ", "880000001", f" {self._code()}", self._code()]),
+                self.random.choice([None, None, " ", "88", f" {self._code()}", self._code()]),
             )
             for code in self.CODES[:-2] + self.CODES[:3] + self.ODD_CODES[::2]
         ]

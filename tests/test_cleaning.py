@@ -119,7 +119,8 @@ def test_the_case_count_is_always_required(partial_annual):
 
 
 def test_names_are_matched_on_the_full_code_before_it_is_cut(spark):
-    facts = literal_frame(spark, [("12345678901", "2015.0", "1.0", "x"), ("9", "201", "12", "x")], KEYS)
+    rows = [("12345678901", "2015.0", "1.0", "x"), ("9", "201", "12", "x")]
+    facts = literal_frame(spark, rows, KEYS)
     names = [("12345678901", "Distrito"), ("12345678901", "Outro"), ("1234567890", "Sede")]
     assert_rows(
         bound_keys(with_names(facts, literal_frame(spark, names, NAMES))),

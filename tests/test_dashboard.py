@@ -23,7 +23,10 @@ def warehouse(spark, small_delivery, tmp_path_factory):
 @pytest.mark.parametrize(
     ("filters", "expected"),
     [
-        (Filters("dengue"), [("330455", 22), ("355030", 22), ("990000", 3), ("0", 2), ("351510", 0)]),
+        (
+            Filters("dengue"),
+            [("330455", 22), ("355030", 22), ("990000", 3), ("0", 2), ("351510", 0)],
+        ),
         (Filters("dengue", state="SP"), [("355030", 22), ("351510", 0)]),
         (Filters("dengue", 2007), [("355030", 15)]),
         (Filters("dengue", region="Sul", state="SP"), []),
@@ -31,7 +34,7 @@ def warehouse(spark, small_delivery, tmp_path_factory):
     ],
 )
 def test_rankings_break_ties_by_code_and_keep_unnamed_places(warehouse, filters, expected):
-    chart = Dashboard(warehouse, filters).chart().select("posicao", "codigo_municipio", "total_casos")
+    chart = Dashboard(warehouse, filters).chart().drop("nome_municipio", "uf", "regiao")
     assert_rows(chart, [(position, *line) for position, line in enumerate(expected, 1)])
 
 

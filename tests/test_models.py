@@ -17,8 +17,8 @@ from casetrack.models.peers import nearest_peers, season_groups
 from casetrack.models.risk import relative_risks
 from casetrack.schema import DENGUE_SOURCES, Period
 from casetrack.session import literal_frame
+from casetrack.spatial.areas import Areas
 from casetrack.spatial.borders import BorderGraph
-from casetrack.spatial.rates import pools
 from tests.support import assert_rows, monthly_cases
 
 PROFILES = "codigo_municipio string, casos bigint, perfil array<double>"
@@ -62,7 +62,8 @@ def test_any_number_of_codes_can_share_a_profile(spark):
     rows = [(f"same{n:04d}", 50, [1.0, 0.0]) for n in range(3000)] + [("other", 50, [1.0, 0.5])]
     peers = nearest_peers(literal_frame(spark, rows, PROFILES))
     assert peers.where("codigo_municipio = semelhante").isEmpty()
-    assert_rows(peers.drop("posicao").distinct().groupBy("distancia").count(), [(0.0, 15000), (0.5, 5)])
+    different_pairs = peers.drop("posicao").distinct()
+    assert_rows(different_pairs.groupBy("distancia").count(), [(0.0, 15000), (0.5, 5)])
 
 
 @pytest.mark.parametrize("codes", [1, 3])
@@ -185,7 +186,7 @@ def test_gamma_functions_match_known_values(spark):
 
 
 def test_smoothed_risks_are_close_to_the_truth_and_their_intervals_cover_it(spark):
-    """Risk that varies smoothly over a grid, with a lasting and a yearly part of each place's own."""
+    """Risk that varies smoothly over a grid, times each place's lasting and yearly parts."""
     chance = np.random.default_rng(0)
     grid = pd.MultiIndex.from_product([range(20), range(20), range(2015, 2025)], names=list("xyt"))
     x, y, year = (grid.get_level_values(name).to_numpy() for name in "xyt")
@@ -198,8 +199,8 @@ def test_smoothed_risks_are_close_to_the_truth_and_their_intervals_cover_it(spar
 
     rows = spark.createDataFrame(areas)
     graph = BorderGraph(literal_frame(spark, borders, "codigo_a string, codigo_b string"))
-    pooled = pools(rows, rows.drop("doenca", "casos"), graph, ["dengue"])
-    fitted = areas.merge(relative_risks(pooled).toPandas())
+    risks = relative_risks(Areas(rows, rows.drop("doenca", "casos"), ["dengue"]), graph)
+    fitted = areas.merge(risks.toPandas())
     true = risk * fitted.habitantes / 4000 / fitted.esperados
 
     assert 0.92 < true.between(fitted.limite_inferior, fitted.limite_superior).mean() < 0.99

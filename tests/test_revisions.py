@@ -46,7 +46,7 @@ def feed(spark):
 
 
 @pytest.mark.parametrize("pieces", [[FEED, FEED], [FEED[4:], FEED[2:4], FEED[:2]]])
-def test_the_last_revision_decides_however_the_feed_is_merged(spark, tmp_path, stored, feed, pieces):
+def test_the_last_revision_decides_in_any_order_of_merges(spark, tmp_path, stored, feed, pieces):
     counts = CurrentCounts(spark, str(tmp_path))
     counts.load(stored)
     for piece in pieces:

@@ -8,6 +8,7 @@ import pytest
 
 from casetrack.schema import Period
 from casetrack.session import literal_frame
+from casetrack.spatial.areas import Areas
 from casetrack.spatial.borders import BorderGraph
 from casetrack.spatial.cylinders import DURATIONS, MIN_CASES, ZONE_SIZES, CylinderScan
 from casetrack.spatial.queries import space_time_scan
@@ -26,7 +27,8 @@ def graph_of(spark, pairs):
 
 def dengue_in_2024(spark, **cases):
     rows = [("dengue", code, 2024, count) for code, count in cases.items()]
-    return literal_frame(spark, rows, "doenca string, codigo_municipio string, ano int, casos bigint")
+    schema = "doenca string, codigo_municipio string, ano int, casos bigint"
+    return literal_frame(spark, rows, schema)
 
 
 def test_rings_stop_at_the_radius_and_ties_go_to_the_smaller_focus(spark):
@@ -56,8 +58,8 @@ def test_diffusion_keeps_the_total_and_leaves_islands_alone(spark):
 )
 def test_morans_i_of_simple_patterns(spark, cases, pairs, expected):
     population = literal_frame(spark, [(code, 2024, 7) for code in "abcd"], ESTIMATES)
-    result = morans_i(dengue_in_2024(spark, **cases), population, graph_of(spark, pairs), ["dengue"])
-    assert_rows(result.select("moran_i"), [(expected,)])
+    areas = Areas(dengue_in_2024(spark, **cases), population)
+    assert_rows(morans_i(areas, graph_of(spark, pairs)).select("moran_i"), [(expected,)])
 
 
 def test_successors_are_followed_through_long_chains_and_into_loops(spark):

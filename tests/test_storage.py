@@ -88,7 +88,8 @@ def test_a_stopped_merge_can_be_rerun_and_a_finished_batch_counts_once(spark, tm
 
 
 def test_csv_files_read_back_exactly(spark, tmp_path):
-    texts = [None, "", "007", ' a,b;"c" ', "a\nb", "a\r\nb", "a\rb", "\\", "#x", "null", "é" * 50_000]
+    texts = [None, "", "007", ' a,b;"c" ', "a\nb", "a\r\nb", "a\rb", "\\", "#x", "null"]
+    texts.append("é" * 50_000)
     rows = [(text, number, "dengue") for number, text in enumerate(texts)]
     schema, path = "text string, n bigint, doenca string", str(tmp_path / "export")
     write_csv(literal_frame(spark, rows, schema), path, "doenca")

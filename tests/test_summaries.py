@@ -23,14 +23,14 @@ def test_every_roll_up_of_affected_municipalities_is_close(spark, delivery):
         .where("regiao != 'none'")
     )
     expected = {
-        tuple(key): (cases, pytest.approx(codes, rel=0.04)) for *key, cases, codes in exact.collect()
+        tuple(key): (cases, pytest.approx(n, rel=0.04)) for *key, cases, n in exact.collect()
     }
     estimated = approx_affected_municipalities(spark, delivery.path).collect()
     assert {row[:3]: row[3:] for row in estimated} == expected
 
 
 def test_percentiles_are_within_half_a_point_of_their_rank(spark, delivery):
-    months = delivery.monthly_cases().groupBy("doenca", "ano", "codigo_municipio", "mes").sum("casos")
+    months = delivery.monthly_cases().groupBy("doenca", "ano", "codigo_municipio", "mes").sum()
     values = dict(list(months.toArrow().to_pandas().groupby(["doenca", "ano"])["sum(casos)"]))
     estimated = approx_case_quantiles(spark, delivery.path).collect()
     assert len(estimated) == 4 * len(values)

@@ -40,7 +40,7 @@ def keep_period(facts: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
 
 
 def type_columns(facts: DataFrame, unchanged: Iterable[str] = ()) -> DataFrame:
-    """Make key columns text and all others whole counts, leaving no nulls.
+    """Make key columns text and all others whole counts, leaving no null but in the year.
 
     Sources differ in their columns, so the type follows from a column's name. `doenca` and the
     `unchanged` columns pass through.
@@ -53,6 +53,8 @@ def type_columns(facts: DataFrame, unchanged: Iterable[str] = ()) -> DataFrame:
             return F.col(quoted(field.name))
         if name == CODE:
             return clean_code(as_text(field))
+        if name == YEAR:
+            return as_text(field)
         if name in TEXT_KEYS:
             return F.coalesce(as_text(field), F.lit(MISSING_KEY))
         return whole_count(field)

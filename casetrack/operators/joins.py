@@ -5,9 +5,9 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from casetrack.functions.text import quoted
 from casetrack.session import literal_frame, shuffle_partitions
@@ -26,7 +26,7 @@ _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows to a flat lookup table that has few rows per key, by a left or an inner join.
+    """Join rows to a lookup table that has few rows per key, by a left or an inner join.
 
     The lookup grows with the data, so it is measured, and broadcast only if it fits under
     `spark.sql.autoBroadcastJoinThreshold`. Otherwise both sides are shuffled, hot keys salted.
@@ -40,16 +40,13 @@ def join_lookup(
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the uncompressed size of a flat table is within the session's broadcast limit."""
+    """Whether the uncompressed size of a table is within the session's broadcast limit."""
     setting = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     limit = int(amount) * _BYTE_UNITS[unit]
     if limit < 0:
         return False
-    row_bytes = F.lit(_FIELD_BYTES * len(lookup.columns))
-    for field in lookup.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(quoted(field.name)), F.lit(0))
+    row_bytes = sum(_bytes(F.col(quoted(field.name)), field.dataType) for field in lookup.schema)
     return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
@@ -90,6 +87,19 @@ def salted_join(
     return _join_parts(with_parts(rows), with_parts(lookup), keys, how)
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """Roughly what a value takes in memory."""
+    content = F.lit(0).cast("bigint")
+    match kind:
+        case StringType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=item_kind):
+            content = F.aggregate(value, content, lambda size, item: size + _bytes(item, item_kind))
+        case StructType():
+            content = sum(_bytes(value[field.name], field.dataType) for field in kind)
+    return F.zeroifnull(content) + _FIELD_BYTES
+
+
 def _join_parts(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     # The partition id also spreads identical rows; unlike a random salt, it survives a task retry.
     row_hash = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))

@@ -17,7 +17,14 @@ from casetrack.schema import (
     TOTAL_CASES,
     Grain,
 )
-from casetrack.sources.table import WHOLE_TABLE, Table, read_files, unused_writes, write_files
+from casetrack.sources.table import (
+    WHOLE_TABLE,
+    Table,
+    new_write,
+    read_files,
+    unused_writes,
+    write_files,
+)
 
 MUNICIPALITY_TABLE = "municipio"
 
@@ -86,7 +93,7 @@ class Warehouse:
 
     def store_bronze(self, grain: Grain, rows: DataFrame, diseases: Sequence[str]) -> None:
         """Replace these diseases' bronze fact tables, in one write and without a shuffle."""
-        folders = write_files(rows, self.extracts_path, DISEASE)
+        folders = write_files(rows, new_write(self.extracts_path), DISEASE)
         schema = rows.drop(DISEASE).schema
         for name in diseases:
             self.bronze(grain.table_name(name)).publish(schema, {WHOLE_TABLE: folders.get(name)})

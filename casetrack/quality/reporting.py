@@ -1,6 +1,8 @@
 """How well municipalities report: blank breakdowns, silent months and typing errors."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrack.functions.dates import first_day_of, month_number
@@ -46,21 +48,28 @@ def silent_spells(
 ) -> DataFrame:
     """Runs of months without any report, from a code's first report to the end of the period.
 
-    `reports` are dated monthly rows. However many a code has, its window sees each month once.
+    `reports` are dated monthly rows. However many a code has, it is shuffled as one bit per month.
     """
-    last_month = month_number(period.last, 12)
-    next_report = F.lead("month", 1, last_month + 1).over(Window.partitionBy(CODE).orderBy("month"))
-    start, end = F.col("month") + 1, F.col("end")
+    first, months = month_number(period.first, 1), 12 * len(period.years)
+    words = [
+        F.bit_or(F.expr(f"if(step div 64 = {word}, shiftleft(1L, step % 64), 0)"))
+        for word in range(math.ceil(months / 64))
+    ]
+    reported = f"filter(sequence(0, {months - 1}), n -> bit_get(bits[n div 64], n % 64) = 1)"
+    next_report = F.coalesce(F.get("reported", F.col("index") + 1), F.lit(months))
+    start, end = F.col("step") + 1, next_report - 1
     return (
-        reports.select(CODE, month_number(F.col(YEAR), F.col(MONTH)).alias("month"))
-        .distinct()
-        .withColumn("end", next_report - 1)
+        reports.withColumn("step", month_number(F.col(YEAR), F.col(MONTH)) - first)
+        .groupBy(CODE)
+        .agg(F.array(*words).alias("bits"))
+        .withColumn("reported", F.expr(reported))
+        .select("*", F.posexplode("reported").alias("index", "step"))
         .select(
             CODE,
-            first_day_of(start).alias("inicio"),
-            first_day_of(end).alias("fim"),
+            first_day_of(first + start).alias("inicio"),
+            first_day_of(first + end).alias("fim"),
             (end - start + 1).alias("meses"),
-            (end == last_month).alias("em_aberto"),
+            (next_report == months).alias("em_aberto"),
         )
         .where(F.col("meses") >= min_months)
     )

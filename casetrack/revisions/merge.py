@@ -46,7 +46,10 @@ class CurrentCounts:
 def impact(monthly: DataFrame, revisions: DataFrame) -> DataFrame:
     """What the revisions do to resident counts, per altered municipality, disease and year."""
     before, after = F.col("before"), F.col("after")
-    stored = _sum_per_key(residents(monthly)).withColumnRenamed(MONTHLY_CASES, "before")
+    # Revisions concern recent years, so most of the history need not be read.
+    (first_year,) = revisions.agg(F.min(YEAR)).first()
+    recent = residents(monthly).where(F.col(YEAR) >= F.lit(first_year))
+    stored = _sum_per_key(recent).withColumnRenamed(MONTHLY_CASES, "before")
     decided = F.when(F.col(REVISION).isNull(), before).when(~is_withdrawal(), F.col(MONTHLY_CASES))
     return (
         stored.join(last_revisions(residents(revisions)), list(COUNT_KEY), "full")

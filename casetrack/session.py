@@ -18,6 +18,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Counts compress to a few bytes a row. With Spark's default of 4 MB per file opened, files of
+    # very different sizes would weigh the same, and one task would get all the large ones.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

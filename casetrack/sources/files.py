@@ -45,6 +45,10 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"another writer created {folder}/{name} first")
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this run has written."""
+        self._system.delete(self._path(folder), True)
+
     def remove_on_exit(self, folder: str) -> None:
         """Have a folder that this run has just written removed when the application ends."""
         self._system.deleteOnExit(self._path(folder))

@@ -9,6 +9,8 @@ from casetrack.schema import YEAR
 from casetrack.sources.table import Table
 
 PARTITION = "particao"
+# A stream merges without end, so it clears its own old files. Readers get this many merges of time.
+KEPT_VERSIONS = 10
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -61,6 +63,7 @@ class MergeTable:
             touched = [year for (year,) in years]
             merged = self._combine(self.read(touched).unionByName(changes))
             self.table.replace_partitions(self._partitioned(merged), touched, batch)
+            self.table.remove_own_superseded(KEPT_VERSIONS)
             return touched
         finally:
             changes.unpersist()

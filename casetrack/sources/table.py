@@ -43,9 +43,13 @@ class Version:
     batch: int | None = None
 
 
-def write_files(rows: DataFrame, parent: str, partition_by: str | None = None) -> dict[str, str]:
-    """Write rows to a new folder under `parent`, and return the folder of each partition value."""
-    folder = f"{parent}/{_WRITE}={uuid4().hex}"
+def new_write(parent: str) -> str:
+    """A path under `parent` that no write has used."""
+    return f"{parent}/{_WRITE}={uuid4().hex}"
+
+
+def write_files(rows: DataFrame, folder: str, partition_by: str | None = None) -> dict[str, str]:
+    """Write rows to a folder from `new_write`, and return the folder of each partition value."""
     if partition_by is None:
         rows.write.parquet(folder)
         return {WHOLE_TABLE: folder}
@@ -91,6 +95,8 @@ class Table:
         self.partition_by = partition_by
         self._files = Files(spark, path)
         self._records = f"{self.path}/_versions"
+        # The folders that this object has written, and for how many versions each has been unused.
+        self._own_writes: dict[str, int] = {}
 
     def version(self) -> Version | None:
         """The current version, or None if no write was ever finished."""
@@ -124,17 +130,15 @@ class Table:
         self, rows: DataFrame, partitions: Iterable[str] = (), batch: int | None = None
     ) -> None:
         """Replace the whole table. Listed `partitions` without rows are recorded as empty."""
-        written = write_files(rows, self.path, self.partition_by)
-        self.publish(rows.schema, dict.fromkeys(partitions) | written, batch)
+        self.publish(rows.schema, dict.fromkeys(partitions) | self._write(rows), batch)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[str], batch: int | None = None
     ) -> None:
         """Replace some partitions, also those left without rows, and keep the others' files."""
-        written = write_files(rows, self.path, self.partition_by)
         current = self.version()
         kept = dict(current.folders) if current else {}
-        self.publish(rows.schema, kept | dict.fromkeys(partitions) | written, batch)
+        self.publish(rows.schema, kept | dict.fromkeys(partitions) | self._write(rows), batch)
 
     def publish(
         self, schema: StructType, folders: Mapping[str, str | None], batch: int | None = None
@@ -147,6 +151,22 @@ class Table:
         record = {"schema": schema.jsonValue(), "folders": relative, "batch": batch}
         number = int((self._last_record() or "0").removesuffix(".json")) + 1
         self._files.create_text(self._records, f"{number:010d}.json", json.dumps(record))
+        for write, unused_for in self._own_writes.items():
+            used = any(folder.startswith(write) for folder in folders.values() if folder)
+            self._own_writes[write] = 0 if used else unused_for + 1
+
+    def remove_own_superseded(self, kept_versions: int) -> None:
+        """Remove what this object has written and none of the last few versions uses."""
+        for write, unused_for in list(self._own_writes.items()):
+            if unused_for >= kept_versions:
+                self._files.remove(write)
+                del self._own_writes[write]
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        folder = new_write(self.path)
+        written = write_files(rows, folder, self.partition_by)
+        self._own_writes[folder] = 0
+        return written
 
     def _last_record(self) -> str | None:
         return self._files.last_name(self._records, "*.json")

@@ -138,8 +138,8 @@ def _first_deliveries(rows: DataFrame) -> DataFrame:
     Unlike `dropDuplicates`, an aggregate reduces a flood of copies before it is shuffled. A stream
     keeps one timestamp per micro-batch, also when it repeats the batch.
     """
-    batch = F.current_timestamp()
-    seen = rows.groupBy(*rows.columns).agg((F.min(batch) == F.max(batch)).alias("new"))
+    deliveries = rows.withColumn("batch", F.current_timestamp()).groupBy(*rows.columns)
+    seen = deliveries.agg((F.min("batch") == F.max("batch")).alias("new"))
     return seen.where("new").drop("new")
 
 

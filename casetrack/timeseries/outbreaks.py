@@ -9,16 +9,8 @@ from pyspark.sql import functions as F
 
 from casetrack.functions.arrays import as_matrix
 from casetrack.functions.dates import first_day_of, month_number
-from casetrack.operators.cases import sum_cases
-from casetrack.operators.series import (
-    SERIES,
-    SERIES_KEYS,
-    STEP,
-    date_of_step,
-    dense_series,
-    each_month,
-    months_ago,
-)
+from casetrack.operators.cases import cases_side_by_side, sum_cases
+from casetrack.operators.series import SERIES, SERIES_KEYS, STEP, date_of_step, dense_series
 from casetrack.schema import CASES, DEFAULT_PERIOD, MONTH, YEAR, Period
 
 # A month is compared with the same month of the five years before, so those years are not judged.
@@ -39,12 +31,14 @@ def channel_bands(cases: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFram
         .when(count >= F.col("q1"), "seguranca")
         .otherwise("exito")
     )
-    same_month = [months_ago(12 * years) for years in range(1, BASELINE_YEARS + 1)]
+    baseline = F.sort_array(F.slice("years", F.col("index") - BASELINE_YEARS + 1, BASELINE_YEARS))
     quartiles = ["baseline[1] AS q1", "baseline[2] AS mediana", "baseline[3] AS q3"]
     return (
-        each_month(dense_series(cases, period), period)
-        .where((F.col(STEP) >= _FIRST_JUDGED_STEP) & (count > 0))
-        .withColumn("baseline", F.sort_array(F.array(*same_month)))
+        cases.groupBy(*SERIES_KEYS, MONTH)
+        .agg(cases_side_by_side(YEAR, period.years).alias("years"))
+        .select("*", F.posexplode("years").alias("index", CASES))
+        .where((F.col("index") >= BASELINE_YEARS) & (count > 0))
+        .withColumns({YEAR: F.col("index") + period.first, "baseline": baseline})
         .selectExpr(*SERIES_KEYS, YEAR, MONTH, CASES, *quartiles)
         .withColumn("faixa", band)
     )

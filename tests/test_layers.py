@@ -15,7 +15,7 @@ from casetrack.plans.report import Status
 from casetrack.plans.warehouse import GoldTable, Warehouse
 from casetrack.schema import Grain
 from casetrack.sources.folder import FolderSource
-from casetrack.sources.table import write_files
+from casetrack.sources.table import new_write, write_files
 from tests.deliveries import HOME, SMALL_DISEASES, SMALL_TABLES, write_small_delivery
 from tests.support import assert_rows, rows_of
 
@@ -242,7 +242,7 @@ def test_resuming_loads_just_the_unfinished_tables(empty, source, changed_source
     load_bronze(empty, source, tables=["municipio", "dengue_anual", "colera_mensal"])
     damage(empty.bronze("municipio"))
     never_published = CleanedSource(source).facts(Grain.MONTHLY, ["dengue"])
-    write_files(never_published, empty.extracts_path, "doenca")
+    write_files(never_published, new_write(empty.extracts_path), "doenca")
 
     first = resume_bronze(empty, changed_source(dengue_anual=ONE_DENGUE_ROW))
     rows = {line.table: line.rows for line in first}

@@ -37,6 +37,7 @@ def test_a_lookup_is_broadcast_only_within_the_sessions_limit(configure, skewed,
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     assert fits_broadcast(lookup)
     assert not fits_broadcast(lookup.withColumn("label", F.repeat("label", 100)))
+    assert not fits_broadcast(lookup.withColumn("label", F.array_repeat(F.struct("label"), 9)))
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -87,6 +87,17 @@ def test_a_stopped_merge_can_be_rerun_and_a_finished_batch_counts_once(spark, tm
     assert_rows(sums.read(), [("2020", 11)])
 
 
+def test_merges_clear_their_own_old_files_and_no_others(spark, tmp_path, counts, monkeypatch):
+    monkeypatch.setattr("casetrack.sources.merge_table.KEPT_VERSIONS", 2)
+    earlier_run, sums = (MergeTable(spark, str(tmp_path), adding(["ano"], ["n"])) for _ in range(2))
+    earlier_run.merge(counts(("2020", 1)))
+    (not_its_own,) = tmp_path.glob("write=*")
+    for year in ["2019", "2020", "2020", "2020", "2020"]:
+        sums.merge(counts((year, 1)))
+    assert_rows(sums.read(), [("2019", 1), ("2020", 5)])
+    assert not_its_own.exists() and len(list(tmp_path.glob("write=*"))) == 1 + 1 + 2
+
+
 def test_csv_files_read_back_exactly(spark, tmp_path):
     texts = [None, "", "007", ' a,b;"c" ', "a\nb", "a\r\nb", "a\rb", "\\", "#x", "null"]
     texts.append("é" * 50_000)

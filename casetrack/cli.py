@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from casetrack.catalog import ready_made_queries
 from casetrack.dashboard.filters import Filters
 from casetrack.dashboard.stored import Dashboard
+from casetrack.delivery import Delivery
 from casetrack.errors import CasetrackError
 from casetrack.plans import refresh as jobs
 from casetrack.plans.bronze import audit_bronze, describe_bronze, resume_bronze
@@ -20,7 +21,7 @@ from casetrack.schema import DEFAULT_PERIOD, DISEASES, Period
 from casetrack.session import build_session
 from casetrack.sources.base import Source
 from casetrack.sources.database import DatabaseSettings, DatabaseSource
-from casetrack.sources.folder import FolderSource
+from casetrack.streaming.follow import STREAMS, follow
 
 DASHBOARD_VIEWS = ("cards", "options", "states", "cases", "areas", "chart", "table")
 SHOWN_ROWS = 500
@@ -82,6 +83,17 @@ def dashboard(args: Namespace) -> Result:
     return getattr(Dashboard(_warehouse(args), filters), args.view)()
 
 
+def sql(args: Namespace) -> Result:
+    """Run Spark SQL over the stored tables, which are named like gold_casos_mensais."""
+    _warehouse(args).create_views()
+    return build_session().sql(args.statement)
+
+
+def stream(args: Namespace) -> Result:
+    """Keep a table current from delivered files; run again, it goes on where it stopped."""
+    return follow(args.name, Delivery(build_session(), args.delivery), args.table, args.every)
+
+
 def query(args: Namespace) -> Result:
     """Run a ready-made query over a delivery folder."""
     return ready_made_queries()[args.name](build_session(), args.delivery)
@@ -96,6 +108,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("casetrack").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         result = args.run(args)
     except (CasetrackError, ValueError) as error:
@@ -122,6 +135,7 @@ def _parser() -> ArgumentParser:
     output.add_argument("--output", help="write all rows to this new Parquet folder")
 
     parser = ArgumentParser(prog="casetrack")
+    parser.add_argument("--verbose", action="store_true", help="log row counts along the way")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[Namespace], Result], *options: ArgumentParser) -> ArgumentParser:
@@ -146,6 +160,12 @@ def _parser() -> ArgumentParser:
     viewing.add_argument("view", choices=DASHBOARD_VIEWS)
     for choice in ("--disease", "--year", "--region", "--state"):
         viewing.add_argument(choice)
+    command(sql, stored, output).add_argument("statement")
+    streaming = command(stream, output)
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("delivery")
+    streaming.add_argument("table", help="the folder of the table and its checkpoint")
+    streaming.add_argument("--every", help='keep watching at this interval, such as "10 minutes"')
     querying = command(query, output)
     querying.add_argument("name", choices=ready_made_queries(), metavar="name")
     querying.add_argument("delivery")
@@ -163,5 +183,5 @@ def _period(args: Namespace) -> Period:
 
 def _source(args: Namespace) -> Source:
     if args.delivery:
-        return FolderSource(build_session(), args.delivery)
+        return Delivery(build_session(), args.delivery)
     return DatabaseSource(build_session(), DatabaseSettings.from_environment(), _period(args))

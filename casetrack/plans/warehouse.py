@@ -113,6 +113,17 @@ class Warehouse:
             raise MissingTableError(f"{table.path} was never built for {', '.join(missing)}")
         return table.read().where(F.col(DISEASE).isin(list(diseases)))
 
+    def create_views(self) -> None:
+        """Offer the published tables to Spark SQL as `<layer>_<table>`, as they are now."""
+        layers = {
+            Layer.BRONZE: map(self.bronze, self.bronze_names()),
+            Layer.SILVER: map(self.silver, Grain),
+            Layer.GOLD: map(self.gold, GoldTable),
+        }
+        for layer, tables in layers.items():
+            for table in filter(Table.version, tables):
+                table.read().createOrReplaceTempView(f"{layer}_{table.name}")
+
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes. They can go once no job or reader is running."""
         dimension, *facts = map(self.bronze, self.bronze_names())

@@ -45,9 +45,10 @@ FILES_PER_BATCH = 1000
 class FolderSource:
     """The tables of a delivery folder, exactly as they arrived."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.files_per_batch = files_per_batch
 
     def table_path(self, name: str) -> str:
         """Where a table lies."""
@@ -109,21 +110,21 @@ class FolderSource:
             return self.table(name).withColumn(DISEASE, F.lit(diseases[0]))
         return self.table(name).where(F.col(DISEASE).isin(list(diseases)))
 
-    def monthly_feed(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def monthly_feed(self) -> DataFrame:
         """The monthly facts as a stream of arriving files."""
-        return self._feed(MONTHLY_TABLE, files_per_batch)
+        return self._feed(MONTHLY_TABLE)
 
-    def revision_feed(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def revision_feed(self) -> DataFrame:
         """The corrections as a stream of arriving files."""
-        return self._feed(REVISION_TABLE, files_per_batch)
+        return self._feed(REVISION_TABLE)
 
     def _declared(self, name: str) -> DataFrame:
         return self.spark.read.schema(DECLARED_SCHEMAS[name]).parquet(self.table_path(name))
 
-    def _feed(self, name: str, files_per_batch: int) -> DataFrame:
+    def _feed(self, name: str) -> DataFrame:
         path = self.table_path(name)
         if Files(self.spark, path).is_file(path):
             # The file source takes a folder or a pattern, so a single file is named as a pattern.
             path = self.table_path("{" + name + "}")
         reader = self.spark.readStream.schema(DECLARED_SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)

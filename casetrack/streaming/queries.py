@@ -7,51 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetrack.delivery import Delivery
 from casetrack.sources.scratch import scratch_path
-from casetrack.streaming.monthly import GoldStream, RankingStream, SilverStream
-from casetrack.streaming.revisions import AlertStream, CountStream, VolumeStream
+from casetrack.streaming.follow import follow
 
 
 def stream_silver_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and name monthly rows as they arrive, appending them to silver."""
-    delivery = Delivery(spark, data_dir)
-    stream = SilverStream(spark, scratch_path(spark, "silver"))
-    stream.start(delivery.monthly_feed(), delivery.names()).awaitTermination()
-    return stream.read()
+    return _from_the_start("silver", Delivery(spark, data_dir))
 
 
 def stream_gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly gold series current, however late rows arrive."""
-    delivery = Delivery(spark, data_dir)
-    stream = GoldStream(spark, scratch_path(spark, "gold"))
-    stream.start(delivery.monthly_feed(), delivery.names()).awaitTermination()
-    return stream.read()
+    return _from_the_start("gold", Delivery(spark, data_dir))
 
 
 def stream_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live top ten of municipalities per disease and year."""
-    stream = RankingStream(spark, scratch_path(spark, "ranking"))
-    stream.start(Delivery(spark, data_dir).monthly_feed()).awaitTermination()
-    return stream.read()
+    return _from_the_start("ranking", Delivery(spark, data_dir))
 
 
 def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly counts in force from late, repeated and unordered revisions."""
-    stream = CountStream(spark, scratch_path(spark, "counts"))
-    stream.start(Delivery(spark, data_dir).revision_feed()).awaitTermination()
-    return stream.read()
+    return _from_the_start("counts", Delivery(spark, data_dir))
 
 
 def stream_revision_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the revision feed: daily volume, withdrawals and late arrivals per state."""
-    delivery = Delivery(spark, data_dir)
-    stream = VolumeStream(spark, scratch_path(spark, "volume"))
-    stream.start(delivery.revision_feed(), delivery.states()).awaitTermination()
-    return stream.read()
+    return _from_the_start("volume", Delivery(spark, data_dir))
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once when a month reaches 5 cases and 30 per 100,000 inhabitants in a municipality."""
-    delivery = Delivery(spark, data_dir)
-    stream = AlertStream(spark, scratch_path(spark, "alerts"))
-    stream.start(delivery.revision_feed(), delivery.population()).awaitTermination()
-    return stream.read()
+    return _from_the_start("alerts", Delivery(spark, data_dir))
+
+
+def _from_the_start(name: str, delivery: Delivery) -> DataFrame:
+    return follow(name, delivery, scratch_path(delivery.spark, name))

@@ -22,6 +22,7 @@ def test_a_warehouse_from_first_audit_to_dashboard(small_delivery, tmp_path, cap
     assert "sexo_ignorado" in run("describe")[1]
     assert run("refresh", "silver")[0] == 0
     assert run("gold", "casos_por_municipio") == (0, "OK    gold.casos_por_municipio 1 rows\n")
+    assert "São Paulo" in run("sql", "SELECT * FROM gold_casos_por_municipio")[1]
     assert run("unused") == (0, "")
     assert run("recover", *source)[0] == 0
     assert run("reload", "dengue", *source)[0] == 0
@@ -35,6 +36,12 @@ def test_a_ready_made_query_writes_its_whole_result(spark, small_delivery, tmp_p
     assert_rows(spark.read.parquet(output), [(11,)])
 
 
+def test_a_stream_that_is_run_again_adds_nothing(spark, small_delivery, tmp_path):
+    command = ["stream", "gold", small_delivery, str(tmp_path / "table")]
+    assert main(command) == main([*command, "--output", str(tmp_path / "copy")]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "copy")).groupBy().sum(), [(22,)])
+
+
 def test_every_query_is_listed_with_a_line_about_it(capsys):
     assert main(["queries"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -1,21 +1,19 @@
 """Streams end with the batch result however their input is divided, ordered or interrupted."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from casetrack.delivery import Delivery
-from casetrack.sources.folder import MONTHLY_TABLE, REVISION_TABLE, FolderSource
+from casetrack.sources.folder import MONTHLY_TABLE, REVISION_TABLE
 from casetrack.statements import statement_of
 from casetrack.streaming import queries
-from casetrack.streaming.monthly import GoldStream, RankingStream, SilverStream
-from casetrack.streaming.revisions import AlertStream, CountStream, VolumeStream
+from casetrack.streaming.follow import follow
 from tests.support import assert_matches_sql
 
-FEEDS = {MONTHLY_TABLE: FolderSource.monthly_feed, REVISION_TABLE: FolderSource.revision_feed}
-
 
 def forget_last_commit(path):
     """Leave the checkpoint as a crash does between writing a batch and recording it."""
@@ -26,29 +24,28 @@ def forget_last_commit(path):
 
 
 @pytest.mark.parametrize(
-    ("kind", "table", "static", "query"),
+    ("name", "table", "query"),
     [
-        (SilverStream, MONTHLY_TABLE, [Delivery.names], queries.stream_silver_monthly),
-        (GoldStream, MONTHLY_TABLE, [Delivery.names], queries.stream_gold_monthly),
-        (RankingStream, MONTHLY_TABLE, [], queries.stream_top_ten),
-        (CountStream, REVISION_TABLE, [], queries.stream_revision_upsert),
-        (VolumeStream, REVISION_TABLE, [Delivery.states], queries.stream_revision_daily),
-        (AlertStream, REVISION_TABLE, [Delivery.population], queries.stream_threshold_alerts),
+        ("silver", MONTHLY_TABLE, queries.stream_silver_monthly),
+        ("gold", MONTHLY_TABLE, queries.stream_gold_monthly),
+        ("ranking", MONTHLY_TABLE, queries.stream_top_ten),
+        ("counts", REVISION_TABLE, queries.stream_revision_upsert),
+        ("volume", REVISION_TABLE, queries.stream_revision_daily),
+        ("alerts", REVISION_TABLE, queries.stream_threshold_alerts),
     ],
 )
-def test_shuffled_pieces_and_a_crash(spark, dirty_delivery, tmp_path, kind, table, static, query):
-    delivery, inbox = Delivery(spark, dirty_delivery), FolderSource(spark, str(tmp_path))
-    rows = pq.read_table(delivery.table_path(table))
-    order = random.Random(0).sample(range(len(rows)), len(rows))
-    arrivals, output = Path(inbox.table_path(table)), str(tmp_path / "output")
+def test_shuffled_pieces_and_a_crash(spark, dirty_delivery, tmp_path, name, table, query):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    shutil.copytree(dirty_delivery, inbox, ignore=shutil.ignore_patterns(f"{table}.*"))
+    arrivals = inbox / f"{table}.parquet"
     arrivals.mkdir()
+    rows = pq.read_table(Path(dirty_delivery, arrivals.name))
+    order = random.Random(0).sample(range(len(rows)), len(rows))
 
     def deliver_and_run(*pieces):
         for piece in pieces:
             pq.write_table(rows.take(order[piece::3]), arrivals / f"{piece}.parquet")
-        stream, feed = kind(spark, output), FEEDS[table](inbox, files_per_batch=1)
-        stream.start(feed, *[read(delivery) for read in static]).awaitTermination()
-        return stream.read()
+        return follow(name, Delivery(spark, str(inbox), files_per_batch=1), output)
 
     assert not deliver_and_run(0, 1).isEmpty()
     forget_last_commit(output)

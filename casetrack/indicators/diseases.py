@@ -1,12 +1,11 @@
 """Diseases side by side in the same municipalities."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrack.functions.numbers import snap_to_zero
+from casetrack.functions.numbers import ratio, snap_to_zero
 from casetrack.functions.text import quoted
 from casetrack.operators.cases import cases_side_by_side
 from casetrack.schema import CODE, DENGUE_SOURCES, DISEASE, DISEASES, YEAR
@@ -27,27 +26,30 @@ def wide_by_disease(cases: DataFrame) -> DataFrame:
 def correlations(cases: DataFrame, diseases: Sequence[str] = DISEASES) -> DataFrame:
     """For each two diseases with cases, the correlation of ln(1 + cases) across municipalities.
 
-    Each municipality is one row with a value per disease, and all coefficients come from a single
-    pass over those rows. A coefficient is null if either disease is equal everywhere.
+    One pass over the municipalities gives the covariance matrix, a row per disease. A coefficient
+    is null if either disease is equal everywhere.
     """
-    names = sorted(diseases)
-    pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(names)), 2))
-    x, y = F.col("x"), F.col("y")
-    varying = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    correlation = F.when(varying, F.covar_pop(x, y) / F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    own, first, second = F.col("own"), F.col("doenca_a"), F.col("doenca_b")
+    with_each = [
+        F.struct(
+            F.lit(disease).alias("doenca_b"),
+            F.count_if((own > 0) & (F.col("logs")[index] > 0)).alias("municipios_ambas"),
+            F.covar_pop(own, F.col("logs")[index]).alias("covariance"),
+        )
+        for index, disease in enumerate(diseases)
+    ]
+    # 0 for a disease that is equal everywhere, and null for one without any case.
+    deviation = F.when(F.min(own) < F.max(own), F.stddev_pop(own)).when(F.max(own) > 0, 0.0)
+    of_second = F.max(F.when(first == second, F.col("deviation"))).over(Window.partitionBy(second))
+    correlation = snap_to_zero(ratio(F.col("covariance"), F.col("scale")))
     return (
         cases.groupBy(CODE)
-        .agg(cases_side_by_side(DISEASE, names).alias("counts"))
-        .selectExpr("counts", f"inline(array({pairs}))")
-        .selectExpr("a", "b", "log1p(counts[a]) AS x", "log1p(counts[b]) AS y")
-        .groupBy("a", "b")
-        .agg(
-            F.get(F.lit(names), F.col("a")).alias("doenca_a"),
-            F.get(F.lit(names), F.col("b")).alias("doenca_b"),
-            F.count_if((x > 0) & (y > 0)).alias("municipios_ambas"),
-            snap_to_zero(correlation).alias("correlacao"),
-            (F.max(x) * F.max(y) > 0).alias("both_occur"),
-        )
-        .where("both_occur")
-        .drop("a", "b", "both_occur")
+        .agg(F.transform(cases_side_by_side(DISEASE, diseases), lambda n: F.log1p(n)).alias("logs"))
+        .select("logs", F.posexplode("logs").alias("index", "own"))
+        .groupBy(F.get(F.lit(list(diseases)), F.col("index")).alias("doenca_a"))
+        .agg(deviation.alias("deviation"), F.array(*with_each).alias("with_each"))
+        .select(first, "deviation", F.inline("with_each"))
+        .withColumn("scale", F.col("deviation") * of_second)
+        .where((first < second) & F.col("scale").isNotNull())
+        .select(first, second, "municipios_ambas", correlation.alias("correlacao"))
     )

@@ -17,6 +17,8 @@ MIN_PART_ROWS = 20_000
 PARTS_PER_PARTITION = 4
 # The hot keys of rows that have not arrived yet are unknown, so a stream splits every key.
 STREAM_PARTS = 16
+# Spark holds its broadcast limit against file sizes. Rows in memory may be this many times larger.
+COMPRESSION = 8
 
 _HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
 _FIELD_BYTES = 16
@@ -28,7 +30,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a lookup table that has few rows per key, by a left or an inner join.
 
-    The lookup grows with the data, so it is measured, and broadcast only if it fits under
+    The lookup grows with the data, so it is measured, and broadcast only if it fits
     `spark.sql.autoBroadcastJoinThreshold`. Otherwise both sides are shuffled, hot keys salted.
     """
     if fits_broadcast(lookup):
@@ -43,7 +45,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether the uncompressed size of a table is within the session's broadcast limit."""
     setting = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(amount) * _BYTE_UNITS[unit]
+    limit = int(amount) * _BYTE_UNITS[unit] * COMPRESSION
     if limit < 0:
         return False
     row_bytes = sum(_bytes(F.col(quoted(field.name)), field.dataType) for field in lookup.schema)

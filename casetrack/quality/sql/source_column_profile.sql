@@ -11,14 +11,21 @@ WITH cells AS (
     UNION ALL SELECT 'notif_mensal', * FROM (SELECT COLUMNS(*)::VARCHAR FROM notif_mensal)
         UNPIVOT INCLUDE NULLS (valor FOR coluna IN (COLUMNS(*)))
 ),
+listed AS (
+    SELECT 'dengue_anual' AS tabela, * FROM (DESCRIBE dengue_anual)
+    UNION ALL SELECT 'hepatites_anual', * FROM (DESCRIBE hepatites_anual)
+    UNION ALL SELECT 'toxo_gestacional_anual', * FROM (DESCRIBE toxo_gestacional_anual)
+    UNION ALL SELECT 'outras_anual', * FROM (DESCRIBE outras_anual)
+    UNION ALL SELECT 'notif_mensal', * FROM (DESCRIBE notif_mensal)
+),
 typed AS (
-    SELECT tabela, coluna,
-        coluna IN ('codigo_municipio', 'ano', 'mes', 'tipo_municipio', 'doenca') AS textual,
+    SELECT listed.tabela, column_name AS coluna, cells.coluna AS cell,
+        column_type = 'VARCHAR' AS textual,
         if(textual, valor, NULL) AS texto,
         if(textual OR valor LIKE '%nan', NULL, try_cast(valor AS DOUBLE)) AS numero
-    FROM cells
+    FROM listed LEFT JOIN cells ON cells.tabela = listed.tabela AND cells.coluna = column_name
 )
-SELECT tabela, coluna, count(*) AS linhas, count(*) - count(texto) - count(numero) AS nulos,
+SELECT tabela, coluna, count(cell) AS linhas, linhas - count(texto) - count(numero) AS nulos,
     count(DISTINCT texto) + count(DISTINCT numero) AS distintos,
     if(textual, NULL, count(*) FILTER (numero < 0)) AS negativos,
     if(textual, NULL, count(*) FILTER (numero <> trunc(numero))) AS fracionarios,

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     # Counts compress to a few bytes a row. With Spark's default of 4 MB per file opened, files of
     # very different sizes would weigh the same, and one task would get all the large ones.
     "spark.sql.files.openCostInBytes": "256k",
+    # A task keeps a file open for each disease or year, instead of sorting all its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

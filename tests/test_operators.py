@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casetrack.operators.chunks import ChunkedRows, following, previous, sum_before
 from casetrack.operators.components import connected_components
-from casetrack.operators.joins import fits_broadcast, hot_keys, join_lookup
+from casetrack.operators.joins import COMPRESSION, fits_broadcast, hot_keys, join_lookup
 from casetrack.operators.nearest import PointIndex
 from casetrack.operators.population import population_by_year
 from casetrack.operators.ranking import exact_quantiles, top_rows_per_group
@@ -34,7 +34,7 @@ def lookup(spark):
 
 def test_a_lookup_is_broadcast_only_within_the_sessions_limit(configure, skewed, lookup):
     assert "BroadcastHashJoin" in plan_of(join_lookup(skewed, lookup, ["key"]))
-    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": f"{1024 // COMPRESSION}b"})
     assert fits_broadcast(lookup)
     assert not fits_broadcast(lookup.withColumn("label", F.repeat("label", 100)))
     assert not fits_broadcast(lookup.withColumn("label", F.array_repeat(F.struct("label"), 9)))

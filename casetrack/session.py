@@ -23,6 +23,9 @@ SESSION_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A task keeps a file open for each disease or year, instead of sorting all its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Diseases and passes repeat the same steps. These let them share the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,7 +13,7 @@ from casetrack.functions.text import quoted
 from casetrack.session import literal_frame, shuffle_partitions
 
 # A hot key is cut into parts of a quarter of an average partition, but no smaller than this.
-MIN_PART_ROWS = 20_000
+MIN_PART_ROWS = 1_000
 PARTS_PER_PARTITION = 4
 # The hot keys of rows that have not arrived yet are unknown, so a stream splits every key.
 STREAM_PARTS = 16
@@ -26,15 +26,23 @@ _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    reduced: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup table that has few rows per key, by a left or an inner join.
 
     The lookup grows with the data, so it is measured, and broadcast only if it fits
     `spark.sql.autoBroadcastJoinThreshold`. Otherwise both sides are shuffled, hot keys salted.
+    A caller that goes on to aggregate can offer the rows `reduced` to a few per key; those are
+    then shuffled in their place.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if reduced is not None:
+        return reduced.join(lookup, list(keys), how)
     if rows.isStreaming:
         rows, lookup = (side.withColumn(_PARTS, F.lit(STREAM_PARTS)) for side in (rows, lookup))
         return _join_parts(rows, lookup, keys, how)

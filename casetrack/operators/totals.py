@@ -1,8 +1,8 @@
 """The gold rules: resident cases summed from silver rows.
 
 Each is one grouped sum. Spark adds up a hot municipality's rows within every task before it
-shuffles them. The annual totals can also be had from bronze facts and the dimension, `names`, with
-the same result; the facts are then summed first, so the join with the names has no hot key.
+shuffles them. The same totals can be had from bronze facts and the dimension, `names`. Facts are
+then summed before any shuffle, so the join with the names has no hot key.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrack.operators.conform import bound_keys
+from casetrack.operators.joins import join_lookup
 from casetrack.schema import (
     ANNUAL_CASES,
     CODE,
@@ -59,13 +60,16 @@ def cases_by_municipality(annual: DataFrame, names: DataFrame | None = None) ->
     return bound_keys(_named_sums(annual, names)).withColumnRenamed(ANNUAL_CASES, TOTAL_CASES)
 
 
-def cases_monthly(monthly: DataFrame, strict: bool = False) -> DataFrame:
+def cases_monthly(
+    monthly: DataFrame, names: DataFrame | None = None, strict: bool = False
+) -> DataFrame:
     """Cases per code, name, month and disease. Keys are cut before grouping, unless `strict`."""
-    return (
-        residents(monthly if strict else bound_keys(monthly))
-        .groupBy(CODE, NAME, YEAR, MONTH, DISEASE)
-        .agg(F.sum(MONTHLY_CASES).alias(MONTHLY_CASES))
-    )
+    rows, total = residents(monthly), F.sum(MONTHLY_CASES).alias(MONTHLY_CASES)
+    if names is not None:
+        sums = rows.groupBy(CODE, YEAR, MONTH, DISEASE).agg(total)
+        rows = join_lookup(rows, names, [CODE], reduced=sums)
+    rows = rows if strict else bound_keys(rows)
+    return rows.groupBy(CODE, NAME, YEAR, MONTH, DISEASE).agg(total)
 
 
 def _named_sums(annual: DataFrame, names: DataFrame | None, *times: str) -> DataFrame:

@@ -97,6 +97,6 @@ def _summarize(
         case GoldTable.BY_MUNICIPALITY_YEAR:
             return totals.cases_by_municipality_year(silver, strict=strict)
         case GoldTable.MONTHLY:
-            return totals.cases_monthly(silver, strict)
+            return totals.cases_monthly(silver, strict=strict)
         case GoldTable.BY_MUNICIPALITY:
             return totals.cases_by_municipality(silver)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from casetrack.delivery import Delivery
 from casetrack.operators import totals
-from casetrack.operators.conform import with_names
 from casetrack.plans.bronze import CleanedSource, describe_bronze, load_bronze, read_bronze
 from casetrack.plans.gold import store_gold
 from casetrack.plans.refresh import refresh
@@ -105,8 +104,8 @@ def gold_cases_by_municipality_year(spark: SparkSession, data_dir: str) -> DataF
 def gold_cases_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly series of resident cases per municipality and disease."""
     delivery = Delivery(spark, data_dir)
-    silver = with_names(delivery.resident(Grain.MONTHLY), delivery.names())
-    return _stored_gold(delivery, GoldTable.MONTHLY, totals.cases_monthly(silver))
+    rows = totals.cases_monthly(delivery.resident(Grain.MONTHLY), delivery.names())
+    return _stored_gold(delivery, GoldTable.MONTHLY, rows)
 
 
 def gold_cases_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from casetrack.operators.cases import dated_rows
 from casetrack.operators.cleaning import clean_facts
 from casetrack.operators.totals import residents
-from casetrack.schema import DEFAULT_PERIOD, DISEASE, MONTHLY_CASES, Grain, Period
+from casetrack.schema import (
+    CODE,
+    DEFAULT_PERIOD,
+    DISEASE,
+    MONTH,
+    MONTHLY_CASES,
+    YEAR,
+    Grain,
+    Period,
+)
 
 REVISION = "id_revisao"
 OPERATION = "operacao"
@@ -21,6 +30,8 @@ RECEIVED = "recebido_em"
 WITHDRAWAL = "D"
 
 COUNT_KEY = (DISEASE, *Grain.MONTHLY.keys)
+# The key of a count among those of one role.
+CELL = (DISEASE, CODE, YEAR, MONTH)
 
 
 def clean_revisions(feed: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -13,15 +13,15 @@ from casetrack.operators.geography import with_geography
 from casetrack.operators.ranking import FREQUENCY, histogram, holds_quantile
 from casetrack.operators.totals import residents
 from casetrack.revisions.feed import (
+    CELL,
     RECEIVED,
     dated_revisions,
     in_issue_order,
     is_withdrawal,
     last_revisions,
 )
-from casetrack.schema import CASES, CODE, DISEASE, MONTH, MONTHLY_CASES, STATE, YEAR, Period
+from casetrack.schema import CASES, DISEASE, MONTH, MONTHLY_CASES, STATE, YEAR, Period
 
-_CELL = (DISEASE, CODE, YEAR, MONTH)
 _KNOWN_BY = "known_by"
 _LIVE = "chaves"
 
@@ -70,7 +70,7 @@ def delay_summary(feed: DataFrame, states: DataFrame) -> DataFrame:
     month_start = F.make_date(YEAR, MONTH, F.lit(1))
     cells = (
         dated_revisions(feed.where(~is_withdrawal()))
-        .groupBy(*_CELL)
+        .groupBy(*CELL)
         .agg(F.date_diff(utc_date(F.min(RECEIVED)), month_start).alias("days"))
     )
     keys, days = [DISEASE, STATE, YEAR], F.col("days")
@@ -93,8 +93,8 @@ def _known_totals(revisions: DataFrame, keys: Sequence[str], first: int, last: i
     month. States are summed per span of validity, and only those sums are repeated for each month.
     """
     arrivals = revisions.withColumn("since", F.greatest(utc_month_number(RECEIVED), F.lit(first)))
-    over_time = Window.partitionBy(*_CELL).orderBy("since")
-    states = last_revisions(arrivals.where(F.col("since") <= last), [*_CELL, "since"]).select(
+    over_time = Window.partitionBy(*CELL).orderBy("since")
+    states = last_revisions(arrivals.where(F.col("since") <= last), [*CELL, "since"]).select(
         *keys,
         "since",
         (F.lead("since", 1, last + 1).over(over_time) - 1).alias("until"),

@@ -8,7 +8,7 @@ from casetrack.operators.cases import case_rows
 from casetrack.operators.cleaning import clean_facts
 from casetrack.operators.conform import bound_keys, conform_monthly, with_names
 from casetrack.operators.ranking import top_rows_per_group
-from casetrack.operators.totals import residents
+from casetrack.operators.totals import cases_monthly, residents
 from casetrack.schema import (
     CASES,
     CODE,
@@ -67,7 +67,7 @@ class GoldStream:
         """Follow the feed, with `names` as the bronze dimension."""
 
         def add(rows: DataFrame, batch: int) -> None:
-            self._sums.merge(bound_keys(with_names(rows, names)), batch)
+            self._sums.merge(cases_monthly(rows, names), batch)
 
         rows = clean_facts(conform_monthly(residents(feed)), self.period)
         return start(rows.writeStream.foreachBatch(add), self.path, every)

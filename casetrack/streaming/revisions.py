@@ -1,5 +1,7 @@
 """Streams over arriving revisions, which come late, repeatedly and out of order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from casetrack.operators.geography import with_geography
 from casetrack.operators.joins import join_lookup
 from casetrack.operators.population import population_by_year
 from casetrack.revisions.feed import (
+    CELL,
     ISSUED,
     RECEIVED,
     REVISION,
@@ -22,9 +25,7 @@ from casetrack.revisions.merge import CurrentCounts
 from casetrack.schema import (
     CODE,
     DEFAULT_PERIOD,
-    DISEASE,
     INHABITANTS,
-    MONTH,
     MONTHLY_CASES,
     STATE,
     YEAR,
@@ -120,7 +121,8 @@ class AlertStream:
 
         def raise_alerts(revisions: DataFrame, batch: int) -> None:
             rate = incidence(F.col(MONTHLY_CASES), F.col(INHABITANTS))
-            rated = join_lookup(revisions, population, [CODE, YEAR], "inner")
+            per_count = _earliest(revisions, [*CELL, MONTHLY_CASES])
+            rated = join_lookup(revisions, population, [CODE, YEAR], "inner", reduced=per_count)
             self._alerts.merge(rated.where(rate >= ALERT_MIN_INCIDENCE), batch)
 
         large = feed.where(~is_withdrawal() & (F.col(MONTHLY_CASES) >= ALERT_MIN_CASES))
@@ -144,7 +146,10 @@ def _first_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def _earliest_trigger(triggers: DataFrame) -> DataFrame:
-    cell = [DISEASE, CODE, YEAR, MONTH]
-    earliest = F.min(F.struct(RECEIVED, REVISION, MONTHLY_CASES, INHABITANTS)).alias("earliest")
-    alerts = triggers.groupBy(*cell).agg(earliest).select(*cell, "earliest.*")
-    return alerts.select(*cell, REVISION, MONTHLY_CASES, INHABITANTS, RECEIVED)
+    alerts = _earliest(triggers, CELL, MONTHLY_CASES, INHABITANTS)
+    return alerts.select(*CELL, REVISION, MONTHLY_CASES, INHABITANTS, RECEIVED)
+
+
+def _earliest(revisions: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
+    earliest = F.min(F.struct(RECEIVED, REVISION, *values)).alias("earliest")
+    return revisions.groupBy(*keys).agg(earliest).select(*keys, "earliest.*")

@@ -56,6 +56,12 @@ def test_a_salted_join_does_not_gather_identical_rows(configure, skewed, lookup)
     assert len(per_task) >= 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_reduced_rows_are_shuffled_in_place_of_the_raw_ones(skewed, lookup):
+    joined = join_lookup(skewed, lookup, ["key"], "inner", reduced=skewed.distinct())
+    assert_rows(joined.where("key = 'hot'"), [("hot", 0, "x"), ("hot", 0, "y")])
+
+
 @pytest.mark.parametrize("chunks", [1, 7])
 def test_windows_in_chunks_equal_windows_over_whole_keys(spark, chunks):
     chance = random.Random(0)

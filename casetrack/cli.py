@@ -5,6 +5,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from casetrack.catalog import ready_made_queries
@@ -111,7 +112,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("casetrack").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         result = args.run(args)
-    except (CasetrackError, ValueError) as error:
+    except (CasetrackError, AnalysisException, ValueError) as error:
         print(f"casetrack: {error}", file=sys.stderr)
         return 1
     if not isinstance(result, DataFrame):
@@ -127,7 +128,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> ArgumentParser:
     stored, sourced, strict, output = (ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("warehouse", help="root path of the bronze, silver and gold tables")
-    stored.add_argument("--diseases", default=",".join(DISEASES), help="slugs, joined by commas")
+    stored.add_argument("--diseases", default=",".join(DISEASES), help="all that it holds: a,b,c")
     sourced.add_argument("--delivery", help="load from this folder, not from CASETRACK_JDBC_URL")
     sourced.add_argument("--first-year", type=int, default=DEFAULT_PERIOD.first)
     sourced.add_argument("--last-year", type=int, default=DEFAULT_PERIOD.last)

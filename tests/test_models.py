@@ -208,6 +208,21 @@ def test_smoothed_risks_are_close_to_the_truth_and_their_intervals_cover_it(spar
     assert smoothed.mean() < 0.3 * raw.mean()
 
 
+def test_smoothed_risks_predict_held_out_cases_better_than_raw_ratios(spark, sample):
+    delivery, keys = Delivery(spark, sample), ["codigo_municipio", "ano"]
+    cases = delivery.annual_cases().where("doenca = 'esquistossomose'").toPandas()
+    half = np.random.default_rng(0).binomial(cases.casos, 0.5)
+    held_out = cases.assign(held_out=cases.casos - half).groupby(keys).held_out.sum()
+    areas = Areas(spark.createDataFrame(cases.assign(casos=half)), delivery.yearly_population())
+    rows = relative_risks(areas, BorderGraph(delivery.borders())).toPandas()
+    rows = rows.join(held_out, on=keys).fillna(0)
+    smoothed, raw, national = (
+        ((rows.held_out - risk * rows.esperados) ** 2 / rows.esperados).sum()
+        for risk in (rows.risco_relativo, rows.razao_bruta, 1)
+    )
+    assert smoothed < 0.9 * min(raw, national)
+
+
 def test_risks_from_dirty_rows_lie_inside_their_intervals(spark, dirty_delivery):
     risks = queries.smoothed_risk_model(spark, dirty_delivery).toPandas()
     assert len(risks) and not risks.duplicated(["doenca", "codigo_municipio", "ano"]).any()

@@ -10,7 +10,7 @@ from casetrack.schema import Period
 from casetrack.session import literal_frame
 from casetrack.spatial.areas import Areas
 from casetrack.spatial.borders import BorderGraph
-from casetrack.spatial.cylinders import DURATIONS, MIN_CASES, ZONE_SIZES, CylinderScan
+from casetrack.spatial.cylinders import CylinderScan, Shapes
 from casetrack.spatial.queries import space_time_scan
 from casetrack.spatial.rates import morans_i
 from casetrack.spatial.scan import scan_outbreaks
@@ -78,17 +78,17 @@ def test_successors_are_followed_through_long_chains_and_into_loops(spark):
 def test_the_highest_ratio_is_that_of_trying_every_cylinder():
     chance = np.random.default_rng(0)
     expected = chance.lognormal(0, 2, (20, 24))
-    zones = np.array([chance.permutation(20)[: max(ZONE_SIZES)] for _ in range(15)])
-    scan = CylinderScan(expected, zones, floor=1.0)
+    zones = np.array([chance.permutation(20)[:9] for _ in range(15)])
+    scan = CylinderScan(expected, zones, Shapes((2, 9), (2, 3, 7), min_cases=4), floor=1.0)
     for counts in chance.poisson(expected, (10, 20, 24)):
         sums = [
             [table[zone[:size], start : start + months].sum() for table in (counts, expected)]
             for zone in zones
-            for size in ZONE_SIZES
-            for months in DURATIONS
+            for size in (2, 9)
+            for months in (2, 3, 7)
             for start in range(25 - months)
         ]
-        ratios = [n * np.log(n / mean) - n + mean for n, mean in sums if n >= max(mean, MIN_CASES)]
+        ratios = [n * np.log(n / mean) - n + mean for n, mean in sums if n >= max(mean, 4)]
         assert scan.highest_ratio(counts) == pytest.approx(max(1.0, *ratios))
 
 

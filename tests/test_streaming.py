@@ -12,6 +12,7 @@ from casetrack.sources.folder import MONTHLY_TABLE, REVISION_TABLE
 from casetrack.statements import statement_of
 from casetrack.streaming import queries
 from casetrack.streaming.follow import follow
+from casetrack.streaming.revisions import CountStream
 from tests.support import assert_matches_sql
 
 
@@ -50,3 +51,13 @@ def test_shuffled_pieces_and_a_crash(spark, dirty_delivery, tmp_path, name, tabl
     assert not deliver_and_run(0, 1).isEmpty()
     forget_last_commit(output)
     assert_matches_sql(deliver_and_run(2), statement_of(query), dirty_delivery)
+
+
+def test_a_stream_with_an_interval_keeps_watching(spark, dirty_delivery, tmp_path):
+    stream = CountStream(spark, str(tmp_path))
+    running = stream.start(Delivery(spark, dirty_delivery).revision_feed(), every="1 second")
+    try:
+        running.processAllAvailable()
+        assert running.isActive and not stream.read().isEmpty()
+    finally:
+        running.stop()

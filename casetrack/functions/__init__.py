@@ -1 +1 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Small functions of single values, nearly all of them expressions that run inside the JVM."""

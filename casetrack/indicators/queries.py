@@ -27,7 +27,7 @@ from casetrack.schema import (
 def incidence_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly incidence per 100,000 inhabitants for each municipality, with its map class."""
     delivery = Delivery(spark, data_dir)
-    return incidence_with_class(delivery.annual_cases(), delivery.yearly_population())
+    return incidence_with_class(delivery.annual_cases(), delivery.population())
 
 
 def demographic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casetrack.functions.numbers import incidence, ratio, sum_where
 from casetrack.operators.cases import sum_cases
 from casetrack.operators.geography import with_geography
+from casetrack.operators.population import with_population
 from casetrack.operators.ranking import exact_quantiles
 from casetrack.schema import (
     CASES,
@@ -15,6 +16,7 @@ from casetrack.schema import (
     COUNTERS_BY_DIMENSION,
     DEATHS,
     DEATHS_UNDER_INVESTIGATION,
+    DEFAULT_PERIOD,
     DISEASE,
     INHABITANTS,
     NOTIFICATION,
@@ -22,12 +24,15 @@ from casetrack.schema import (
     ROLE,
     STATE,
     YEAR,
+    Period,
     silver_name,
 )
 from casetrack.sources.scratch import materialize
 
 
-def incidence_with_class(cases: DataFrame, population: DataFrame) -> DataFrame:
+def incidence_with_class(
+    cases: DataFrame, estimates: DataFrame, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Yearly cases per 100,000 inhabitants, and their quintile within the disease and year.
 
     Equal rates share a quintile. A code without a population keeps its row, with nulls. Rows are
@@ -36,7 +41,7 @@ def incidence_with_class(cases: DataFrame, population: DataFrame) -> DataFrame:
     rate = F.col("taxa")
     rates = materialize(
         sum_cases(cases, DISEASE, CODE, YEAR)
-        .join(population, [CODE, YEAR], "left")
+        .transform(with_population, estimates, period.years)
         .withColumn("taxa", incidence(F.col(CASES), F.col(INHABITANTS)))
     )
     shares = {f"cut_{k}": Fraction(k, 5) for k in range(1, 5)}

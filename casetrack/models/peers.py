@@ -1,4 +1,4 @@
-"""Municipalities whose seasons are alike. Both functions take `timeseries.season_profiles`."""
+"""Municipalities whose seasons are alike. The profiles come from `timeseries.profiles`."""
 
 from functools import partial
 

@@ -84,7 +84,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner"
 ) -> DataFrame:
-    """Join with the rows of each hot key spread over its parts, and its lookup rows copied."""
+    """Join with the rows of each hot key spread over its parts, and its lookup rows copied.
+
+    A row's part follows from its values, so `rows` must come out the same if computed again.
+    """
     if not hot.parts:
         return rows.join(lookup, list(keys), how)
     schema = f"{_HASH} bigint, {_PARTS} int"

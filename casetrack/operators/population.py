@@ -27,3 +27,9 @@ def population_by_year(estimates: DataFrame, years: range) -> DataFrame:
         .withColumn(YEAR, F.col(YEAR) + years[0])
         .where(F.col(INHABITANTS).isNotNull())
     )
+
+
+def with_population(rows: DataFrame, estimates: DataFrame, years: range) -> DataFrame:
+    """Add `habitantes`, null if unknown, to rows of those years. A code must have few rows."""
+    joined = rows.join(population_history(estimates, years), CODE, "left")
+    return joined.withColumn(INHABITANTS, F.get(INHABITANTS, F.col(YEAR) - years[0]))

@@ -61,7 +61,7 @@ def reload_disease(
     period: Period = DEFAULT_PERIOD,
     strict: bool = False,
 ) -> Report:
-    """Take one disease through all layers. No other disease's files are read or rewritten."""
+    """Take one disease through all layers. No other disease's files are rewritten."""
     tables = [grain.table_name(disease) for grain in Grain]
     return _derive(warehouse, load_bronze(warehouse, source, period, tables), strict, [disease])
 

@@ -94,7 +94,7 @@ def test_the_highest_ratio_is_that_of_trying_every_cylinder():
 
 def test_the_scan_finds_a_planted_outbreak_and_nothing_else(spark):
     """A seasonal disease on a grid, with an endemic district, boom towns and a typing error."""
-    side, period = 36, Period(2020, 2023)
+    side, period = 36, Period(2019, 2024)
     places = {f"{x:02d}-{y:02d}": (x, y) for x in range(side) for y in range(side)}
     season = np.tile(1.2 + np.cos(np.arange(12) * np.pi / 6), 4)
     means = {code: season * (10 if max(at) < 6 else 1) for code, at in places.items()}
@@ -112,7 +112,7 @@ def test_the_scan_finds_a_planted_outbreak_and_nothing_else(spark):
     seats = [(code, x / 10, y / 10) for code, (x, y) in places.items()]
     sizes = [(code, *estimate) for code in booming for estimate in [(2021, 1000), (2023, 6000)]]
     (outbreak,) = scan_outbreaks(
-        monthly_cases(spark, series, period.first),
+        monthly_cases(spark, series, 2020),
         literal_frame(spark, seats, "codigo_municipio string, latitude double, longitude double"),
         literal_frame(spark, sizes, ESTIMATES),
         period,

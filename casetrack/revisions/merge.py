@@ -25,7 +25,7 @@ class CurrentCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, last_revisions)
+        self._table = MergeTable(spark, path, COUNT_KEY, last_revisions)
 
     def load(self, monthly: DataFrame) -> None:
         """Start over from bronze monthly rows. Any revision overrides these counts."""

@@ -5,31 +5,41 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetrack.operators.joins import fits_broadcast
 from casetrack.schema import YEAR
 from casetrack.sources.table import Table
 
 PARTITION = "particao"
-# A stream merges without end, so it clears its own old files. Readers get this many merges of time.
+# A stream merges without end, so it clears its own old files once this many versions have passed.
 KEPT_VERSIONS = 10
 
-Combine = Callable[[DataFrame], DataFrame]
+Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def adding(keys: Sequence[str], measures: Sequence[str]) -> Combine:
-    """A way to combine rows: add up their measures."""
-    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A way to combine rows: sum every column that is not a key."""
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
 
 
 class MergeTable:
-    """A stored table with one row per key, partitioned by the year with which `dated_by` starts.
+    """A stored table, partitioned by the year with which the key `dated_by` starts.
 
-    `combine` says what merging means: it reduces stored and new rows to one row per key, for
-    example by adding them up or by keeping the latest.
+    `combine` says what merging means: it reduces each key's stored and new rows to those that the
+    table keeps, for example by adding them up or by choosing the latest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Combine, dated_by: str = YEAR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        combine: Combine = add_up,
+        dated_by: str = YEAR,
+    ):
         self.table = Table(spark, path, PARTITION)
-        self._combine = combine
+        self._keys = keys
+        self._combine = lambda rows: combine(rows, keys)
         self._dated_by = dated_by
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
@@ -40,7 +50,7 @@ class MergeTable:
         return rows.drop(PARTITION)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Start the table over from rows that already have distinct keys."""
+        """Start the table over from rows that are already combined."""
         self.table.replace(self._partitioned(rows), batch=batch)
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> list[str]:
@@ -52,7 +62,7 @@ class MergeTable:
         current = self.table.version()
         if current is None:
             self.replace(self._combine(changes), batch)
-            return list(self.table.version().folders)
+            return list(self.table.published().folders)
         if batch is None:
             batch = current.batch
         elif current.batch is not None and batch <= current.batch:
@@ -61,13 +71,26 @@ class MergeTable:
         try:
             years = self._partitioned(changes).select(PARTITION).distinct().collect()
             touched = [year for (year,) in years]
-            merged = self._combine(self.read(touched).unionByName(changes))
+            merged = self._merged(self.read(touched), changes)
             self.table.replace_partitions(self._partitioned(merged), touched, batch)
             self.table.remove_own_superseded(KEPT_VERSIONS)
             return touched
         finally:
             changes.unpersist()
 
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """While the changed keys can be broadcast, the other stored rows pass without a shuffle."""
+        # Keys that share a hash are merely combined when they need not be.
+        key = F.xxhash64(*self._keys).alias("_key")
+        changed = changes.select(key)
+        if not fits_broadcast(changed):
+            return self._combine(stored.unionByName(changes))
+        affected, others = (
+            stored.select("*", key).join(F.broadcast(changed), "_key", how).drop("_key")
+            for how in ("left_semi", "left_anti")
+        )
+        return self._combine(affected.unionByName(changes)).unionByName(others)
+
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         year = F.substring(F.col(self._dated_by).cast("string"), 1, 4).try_cast("int")
         return rows.withColumn(PARTITION, F.coalesce(year, F.lit(0)).cast("string"))

@@ -1,5 +1,7 @@
 """Streams over arriving monthly rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,6 @@ from casetrack.schema import (
     DEFAULT_PERIOD,
     DISEASE,
     MONTH,
-    MONTHLY_CASES,
     NAME,
     POSITION,
     TOTAL_CASES,
@@ -23,7 +24,7 @@ from casetrack.schema import (
     Grain,
     Period,
 )
-from casetrack.sources.merge_table import MergeTable, adding
+from casetrack.sources.merge_table import MergeTable
 from casetrack.streaming.runner import start
 
 _SILVER_SCHEMA = (
@@ -60,8 +61,7 @@ class GoldStream:
     def __init__(self, spark: SparkSession, path: str, period: Period = DEFAULT_PERIOD):
         self.path = path
         self.period = period
-        keys = [CODE, NAME, YEAR, MONTH, DISEASE]
-        self._sums = MergeTable(spark, path, adding(keys, [MONTHLY_CASES]))
+        self._sums = MergeTable(spark, path, [CODE, NAME, YEAR, MONTH, DISEASE])
 
     def start(self, feed: DataFrame, names: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed, with `names` as the bronze dimension."""
@@ -90,8 +90,8 @@ class RankingStream:
         self.path = path
         self.period = period
         self.size = size
-        self._totals = MergeTable(spark, f"{path}/totals", adding([DISEASE, YEAR, CODE], [CASES]))
-        self._ranking = MergeTable(spark, f"{path}/ranking", self._rerank)
+        self._totals = MergeTable(spark, f"{path}/totals", [DISEASE, YEAR, CODE])
+        self._ranking = MergeTable(spark, f"{path}/ranking", [DISEASE, YEAR], self._rerank)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed."""
@@ -111,6 +111,6 @@ class RankingStream:
     def _leaders(self, totals: DataFrame) -> DataFrame:
         return top_rows_per_group(totals, [DISEASE, YEAR], [F.desc(CASES), F.asc(CODE)], self.size)
 
-    def _rerank(self, leaders: DataFrame) -> DataFrame:
+    def _rerank(self, leaders: DataFrame, keys: Sequence[str]) -> DataFrame:
         # Totals only grow, so of a code's stored and new total the larger is the current one.
-        return self._leaders(leaders.groupBy(DISEASE, YEAR, CODE).agg(F.max(CASES).alias(CASES)))
+        return self._leaders(leaders.groupBy(*keys, CODE).agg(F.max(CASES).alias(CASES)))

@@ -31,7 +31,7 @@ from casetrack.schema import (
     YEAR,
     Period,
 )
-from casetrack.sources.merge_table import MergeTable, adding
+from casetrack.sources.merge_table import MergeTable
 from casetrack.sources.scratch import materialize
 from casetrack.streaming.runner import start, state_on_disk
 
@@ -69,8 +69,7 @@ class VolumeStream:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        add = adding(["dia", STATE], ["revisoes", "exclusoes", "atrasadas"])
-        self._daily = MergeTable(spark, path, add, dated_by="dia")
+        self._daily = MergeTable(spark, path, ["dia", STATE], dated_by="dia")
 
     def start(self, feed: DataFrame, states: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed."""
@@ -83,7 +82,7 @@ class VolumeStream:
             is_withdrawal().cast("int").alias("exclusoes"),
             (delay > LATE_AFTER_HOURS * _MICROS_PER_HOUR).cast("int").alias("atrasadas"),
         )
-        writer = _first_deliveries(revisions).writeStream.outputMode("update")
+        writer = _first_deliveries(revisions).drop(REVISION).writeStream.outputMode("update")
         with state_on_disk(self.spark):
             return start(writer.foreachBatch(self._add), self.path, every)
 
@@ -111,7 +110,7 @@ class AlertStream:
     def __init__(self, spark: SparkSession, path: str, period: Period = DEFAULT_PERIOD):
         self.path = path
         self.period = period
-        self._alerts = MergeTable(spark, path, _earliest_trigger)
+        self._alerts = MergeTable(spark, path, CELL, _earliest_trigger)
 
     def start(
         self, feed: DataFrame, estimates: DataFrame, every: str | None = None
@@ -145,9 +144,9 @@ def _first_deliveries(rows: DataFrame) -> DataFrame:
     return seen.where("new").drop("new")
 
 
-def _earliest_trigger(triggers: DataFrame) -> DataFrame:
-    alerts = _earliest(triggers, CELL, MONTHLY_CASES, INHABITANTS)
-    return alerts.select(*CELL, REVISION, MONTHLY_CASES, INHABITANTS, RECEIVED)
+def _earliest_trigger(triggers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    alerts = _earliest(triggers, keys, MONTHLY_CASES, INHABITANTS)
+    return alerts.select(*keys, REVISION, MONTHLY_CASES, INHABITANTS, RECEIVED)
 
 
 def _earliest(revisions: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:

@@ -11,7 +11,7 @@ from casetrack.errors import CasetrackError, MissingTableError
 from casetrack.session import literal_frame
 from casetrack.sources.csv_files import read_csv, write_csv
 from casetrack.sources.files import Files
-from casetrack.sources.merge_table import MergeTable, adding
+from casetrack.sources.merge_table import MergeTable
 from casetrack.sources.scratch import materialize, repeat, scratch_path
 from casetrack.sources.table import Table
 from tests.support import assert_rows
@@ -68,7 +68,7 @@ def test_a_version_record_is_never_overwritten(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_the_years_that_it_touches(spark, tmp_path, counts):
-    sums = MergeTable(spark, str(tmp_path), adding(["ano"], ["n"]))
+    sums = MergeTable(spark, str(tmp_path), ["ano"])
     sums.merge(counts(("2019", 1), ("2020", 2), ("2020", 3), ("IGN", 4)))
     untouched = sums.table.version().folders["2019"]
     assert sums.merge(counts(("2020", 10))) == ["2020"]
@@ -76,8 +76,18 @@ def test_a_merge_rewrites_only_the_years_that_it_touches(spark, tmp_path, counts
     assert_rows(sums.read(), [("2019", 1), ("2020", 15), ("IGN", 4)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_merge_tells_apart_keys_that_differ_in_nulls(spark, configure, tmp_path, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    stored = [(2020, "x", None, 1), (2020, None, "x", 2), (2020, None, None, 4)]
+    sums = MergeTable(spark, str(tmp_path), ["ano", "a", "b"])
+    for rows in (stored, [(2020, "x", None, 10), (2020, "y", "y", 20)]):
+        sums.merge(literal_frame(spark, rows, "ano int, a string, b string, n bigint"))
+    assert_rows(sums.read(), [(2020, "x", None, 11), *stored[1:], (2020, "y", "y", 20)])
+
+
 def test_a_stopped_merge_can_be_rerun_and_a_finished_batch_counts_once(spark, tmp_path, counts):
-    sums = MergeTable(spark, str(tmp_path), adding(["ano"], ["n"]))
+    sums = MergeTable(spark, str(tmp_path), ["ano"])
     sums.merge(counts(("2020", 1)), batch=0)
     with pytest.raises(PySparkException, match="broken off"):
         sums.merge(failing(spark), batch=1)
@@ -89,7 +99,7 @@ def test_a_stopped_merge_can_be_rerun_and_a_finished_batch_counts_once(spark, tm
 
 def test_merges_clear_their_own_old_files_and_no_others(spark, tmp_path, counts, monkeypatch):
     monkeypatch.setattr("casetrack.sources.merge_table.KEPT_VERSIONS", 2)
-    earlier_run, sums = (MergeTable(spark, str(tmp_path), adding(["ano"], ["n"])) for _ in range(2))
+    earlier_run, sums = (MergeTable(spark, str(tmp_path), ["ano"]) for _ in range(2))
     earlier_run.merge(counts(("2020", 1)))
     (not_its_own,) = tmp_path.glob("write=*")
     for year in ["2019", "2020", "2020", "2020", "2020"]:

@@ -127,4 +127,6 @@ class FolderSource:
             # The file source takes a folder or a pattern, so a single file is named as a pattern.
             path = self.table_path("{" + name + "}")
         reader = self.spark.readStream.schema(DECLARED_SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
+        # By default Spark would pass over a file dated a week before the newest one it has seen.
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        return reader.parquet(path)

@@ -1,7 +1,9 @@
 """Streams end with the batch result however their input is divided, ordered or interrupted."""
 
+import os
 import random
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -45,7 +47,10 @@ def test_shuffled_pieces_and_a_crash(spark, dirty_delivery, tmp_path, name, tabl
 
     def deliver_and_run(*pieces):
         for piece in pieces:
-            pq.write_table(rows.take(order[piece::3]), arrivals / f"{piece}.parquet")
+            file = arrivals / f"{piece}.parquet"
+            pq.write_table(rows.take(order[piece::3]), file)
+            # Each file bears a date a year before that of the one that arrived before it.
+            os.utime(file, (0, datetime(2025 - piece, 1, 1).timestamp()))
         return follow(name, Delivery(spark, str(inbox), files_per_batch=1), output)
 
     assert not deliver_and_run(0, 1).isEmpty()

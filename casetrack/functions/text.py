@@ -11,8 +11,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-_WORD_START = f"(?<!{_CASED})(?={_CASED})"
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+_RUN = f"([{_CASED}]+|[^{_CASED}]+)"
 
 
 def quoted(name: str) -> str:
@@ -33,7 +33,8 @@ def title_case(text: Column | str) -> Column:
 
     `initcap` alone starts a word only after a space, so it is applied to each run separately.
     """
-    return F.array_join(F.transform(F.split(text, _WORD_START), lambda run: F.initcap(run)), "")
+    runs = F.regexp_extract_all(text, F.lit(_RUN))
+    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
 
 
 def as_text(field: StructField) -> Column:

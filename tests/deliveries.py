@@ -119,17 +119,17 @@ def write_dirty_delivery(folder: Path, seed: int = 1) -> str:
 class _DirtyTables:
     CODES = [f"{state}{serial:07d}" for state in (35, 33, 29, 99) for serial in range(1, 7)]
     LONG_CODES = ["3500000071", "35000000712", "35000000713"]
-    ODD_CODES = [None, "", " ", "0", "7", "\t350000002 ", "410000009", "é1", *LONG_CODES]
+    ODD_CODES = [None, "", " ", "0", "7", "\t350000002\u00a0", "410000009", "é1", *LONG_CODES]
     ODD_YEARS = [None, "2006", "2026", "2015.0", "2019.0", "2025.0", "201", "IGN", " 2024", "2024 "]
     ODD_MONTHS = [None, "1", "9", "1.0", "12.0", " 3", "00", "13", "IGN", ""]
     ODD_ROLES = [None, ELSEWHERE, ELSEWHERE, "infeccao", "Residencia", "residencia "]
     NAMES = [
         None,
         "",
-        " ",
+        "\u2003",
         "POÇO D'ORIM-AÇU DO SUL",
         " vila  nova km 12b\t",
-        "SÃO JOSÉ",
+        "SA\u0303O JOSE\u0301",
         'o "alto"; velho, \\ novo',
         "linha\nquebrada\r\nfim",
         "#1",

@@ -1,6 +1,7 @@
 """Helpers that build inputs, and compare Spark results with expected rows and with DuckDB."""
 
 import math
+import random
 from collections import Counter
 from collections.abc import Mapping
 from pathlib import Path
@@ -13,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from casetrack.session import literal_frame
 
 
+def random_texts(alphabet: str, count: int = 2000) -> list[str]:
+    """Short made-up texts from the characters of an alphabet."""
+    chance = random.Random(0)
+    return ["".join(chance.choices(alphabet, k=chance.randrange(9))) for _ in range(count)]
+
+
 def monthly_cases(spark: SparkSession, series: Mapping[tuple[str, str], np.ndarray], first_year):
     """The case rows of series, each given by disease and code as its counts from a January on."""
     rows = [

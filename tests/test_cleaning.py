@@ -1,7 +1,6 @@
 """The rules that single values and columns go through on their way into bronze and silver."""
 
 import math
-import random
 from decimal import Decimal
 
 import pytest
@@ -15,25 +14,20 @@ from casetrack.operators.geography import official_states, with_geography
 from casetrack.operators.totals import residents
 from casetrack.schema import COUNTERS, Period, silver_name
 from casetrack.session import literal_frame
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, random_texts, rows_of
 
 KEYS = "codigo_municipio string, ano string, mes string, tipo_municipio string"
 NAMES = "codigo_municipio string, nome_municipio string"
 
 
-def random_texts(alphabet, count=2000):
-    chance = random.Random(0)
-    return ["".join(chance.choices(alphabet, k=chance.randrange(9))) for _ in range(count)]
-
-
 def test_strip_removes_outer_white_space_of_every_kind(spark):
-    texts = random_texts(WHITE_SPACE + "a1~!é😀​" * 4)
+    texts = random_texts(WHITE_SPACE + "a1~!é\U0001f600\u200b" * 4)
     frame = literal_frame(spark, [(text,) for text in texts], "text string")
     assert_rows(frame.select("text", strip("text")), [(text, text.strip()) for text in texts])
 
 
 def test_title_case_capitalizes_after_everything_that_is_not_a_letter(spark):
-    texts = random_texts("aZçÇãÉ '-.1º̃\n中")
+    texts = random_texts("aZçÇãÉß '-.1º\u0303\n中\U00010400")
     frame = literal_frame(spark, [(text,) for text in texts], "text string")
     assert_rows(frame.select("text", title_case("text")), [(text, text.title()) for text in texts])
 

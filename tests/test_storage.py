@@ -14,7 +14,7 @@ from casetrack.sources.files import Files
 from casetrack.sources.merge_table import MergeTable
 from casetrack.sources.scratch import materialize, repeat, scratch_path
 from casetrack.sources.table import Table
-from tests.support import assert_rows
+from tests.support import assert_rows, random_texts
 
 
 @pytest.fixture
@@ -109,8 +109,8 @@ def test_merges_clear_their_own_old_files_and_no_others(spark, tmp_path, counts,
 
 
 def test_csv_files_read_back_exactly(spark, tmp_path):
-    texts = [None, "", "007", ' a,b;"c" ', "a\nb", "a\r\nb", "a\rb", "\\", "#x", "null"]
-    texts.append("é" * 50_000)
+    awkward = [text for text in random_texts("\"\",;'\\\n\r\t #\0\ufeffa") if text != " "]
+    texts = [None, "", "007", "null", "é" * 50_000, *awkward]
     rows = [(text, number, "dengue") for number, text in enumerate(texts)]
     schema, path = "text string, n bigint, doenca string", str(tmp_path / "export")
     write_csv(literal_frame(spark, rows, schema), path, "doenca")

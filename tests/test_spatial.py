@@ -16,9 +16,11 @@ from casetrack.spatial.rates import morans_i
 from casetrack.spatial.scan import scan_outbreaks
 from casetrack.spatial.spread import exposure, watch_rings
 from casetrack.spatial.successors import final_successors
+from casetrack.spatial.tiles import Gumbel
 from tests.support import assert_rows, monthly_cases
 
 ESTIMATES = "codigo_municipio string, ano int, habitantes bigint"
+POSITIONS = "codigo_municipio string, latitude double, longitude double"
 
 
 def graph_of(spark, pairs):
@@ -92,6 +94,29 @@ def test_the_highest_ratio_is_that_of_trying_every_cylinder():
         assert scan.highest_ratio(counts) == pytest.approx(max(1.0, *ratios))
 
 
+def test_chance_alone_rarely_makes_an_outbreak(spark):
+    """Forty made-up diseases without any outbreak; at a level of 5%, about two may show one."""
+    chance = np.random.default_rng(0)
+    seats = [(str(code), *chance.uniform(0, 5, 2).tolist()) for code in range(40)]
+    series = {
+        (f"disease {number}", code): chance.poisson(chance.lognormal(), 24)
+        for number in range(40)
+        for code, _, _ in seats
+    }
+    outbreaks = scan_outbreaks(
+        monthly_cases(spark, series, 2020),
+        literal_frame(spark, seats, POSITIONS),
+        literal_frame(spark, [], ESTIMATES),
+    )
+    assert outbreaks.select("doenca").distinct().count() <= 2
+
+
+def test_the_critical_score_has_the_level_as_its_p_value():
+    maxima = Gumbel(location=10, scale=1.5)
+    assert maxima.p_value(maxima.critical_score(0.05)) == pytest.approx(0.05)
+    assert maxima.p_value(10) == pytest.approx(1 - 1 / np.e)
+
+
 def test_the_scan_finds_a_planted_outbreak_and_nothing_else(spark):
     """A seasonal disease on a grid, with an endemic district, boom towns and a typing error."""
     side, period = 36, Period(2019, 2024)
@@ -113,7 +138,7 @@ def test_the_scan_finds_a_planted_outbreak_and_nothing_else(spark):
     sizes = [(code, *estimate) for code in booming for estimate in [(2021, 1000), (2023, 6000)]]
     (outbreak,) = scan_outbreaks(
         monthly_cases(spark, series, 2020),
-        literal_frame(spark, seats, "codigo_municipio string, latitude double, longitude double"),
+        literal_frame(spark, seats, POSITIONS),
         literal_frame(spark, sizes, ESTIMATES),
         period,
     ).collect()

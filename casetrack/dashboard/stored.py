@@ -7,14 +7,14 @@ from casetrack.dashboard.cards import disease_cards
 from casetrack.dashboard.filters import Filters, offered_values, states_by_region
 from casetrack.dashboard.maps import area_totals
 from casetrack.dashboard.rankings import CHART_SIZE, TABLE_SIZE, top_municipalities
-from casetrack.operators.geography import official_states, with_geography
+from casetrack.operators.geography import in_official_area, official_states, with_geography
 from casetrack.plans.warehouse import GoldTable, Warehouse
 from casetrack.schema import ALL, ANNUAL_CASES, DISEASE_LABELS, REGION, STATE, TOTAL_CASES
 from casetrack.session import literal_frame
 
 
 class Dashboard:
-    """What the page shows under one choice of filters. Only a chosen disease is read."""
+    """What the page shows under one choice of filters. All four reach the table's scan."""
 
     def __init__(self, warehouse: Warehouse, filters: Filters = Filters()):
         self.warehouse = warehouse
@@ -32,8 +32,8 @@ class Dashboard:
         return disease_cards(totals, literal_frame(self.warehouse.spark, entries, schema))
 
     def options(self) -> DataFrame:
-        """The values that each filter offers."""
-        return offered_values(self._located(GoldTable.BY_MUNICIPALITY_YEAR))
+        """The values that each filter offers, whatever is chosen."""
+        return offered_values(Dashboard(self.warehouse).cases())
 
     def states(self) -> DataFrame:
         """The states of the chosen region, or all."""
@@ -62,4 +62,5 @@ class Dashboard:
         return self._located(GoldTable.BY_MUNICIPALITY).withColumnRenamed(TOTAL_CASES, ANNUAL_CASES)
 
     def _located(self, table: GoldTable) -> DataFrame:
-        return with_geography(self.warehouse.gold(table).read(), self._states)
+        in_area = in_official_area(self.filters.region, self.filters.state)
+        return with_geography(self.warehouse.gold(table).read().where(in_area), self._states)

@@ -1,5 +1,8 @@
 """Where a municipality lies: its position, and the state and region that its code starts with."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,19 @@ def official_states(spark: SparkSession) -> DataFrame:
     return literal_frame(spark, rows, f"{STATE_CODE} string, {STATE} string, {REGION} string")
 
 
+def in_official_area(region: str | None, state: str | None) -> Column:
+    """Whether a row lies in a region and a state, as a test of its code that a scan can apply."""
+    if region is None and state is None:
+        return F.lit(True)
+    tests = [
+        F.col(CODE).startswith(str(code))
+        for its_region, states in STATES_BY_REGION.items()
+        for code, its_state in states.items()
+        if region in (None, its_region) and state in (None, its_state)
+    ]
+    return reduce(or_, tests, F.lit(False))
+
+
 def with_geography(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Add `uf` and `regiao`, both null for a code of no state.
 

@@ -11,7 +11,7 @@ from casetrack.operators import totals
 from casetrack.operators.conform import stack
 from casetrack.plans.report import TABLE_ERRORS, Outcome, Report, Status, run_steps
 from casetrack.plans.warehouse import GoldTable, Layer, Warehouse
-from casetrack.schema import DISEASE, YEAR
+from casetrack.schema import CODE, DISEASE, YEAR
 
 _CONTROL_TOTALS = {
     GoldTable.TOTAL_BY_DISEASE: "total_kpi",
@@ -52,9 +52,10 @@ def store_gold(
     warehouse: Warehouse, table: GoldTable, rows: DataFrame, diseases: Sequence[str]
 ) -> Outcome:
     """Make `rows` all that a gold table holds for these diseases, and count the whole table."""
-    if YEAR in rows.columns:
-        # The writer sorts by disease anyway. With the year too, a filter on it skips most pages.
-        rows = rows.sortWithinPartitions(DISEASE, YEAR)
+    # In this order, the dashboard's filters on year and area skip most pages of a file.
+    order = [name for name in (DISEASE, YEAR, CODE) if name in rows.columns]
+    if table is not GoldTable.MONTHLY:
+        rows = rows.sortWithinPartitions(order)
     warehouse.store(warehouse.gold(table), rows, diseases)
     return Outcome(Layer.GOLD, table, Status.OK, *stored_totals(warehouse, table))
 

@@ -45,11 +45,11 @@ def test_rankings_computed_ahead_equal_those_on_request(warehouse):
     assert_rows(chosen.drop("doenca", "ano", "area"), on_request.drop("uf", "regiao").collect())
 
 
-def test_a_ranking_reads_one_disease_and_sorts_only_its_leaders(spark, configure, warehouse):
+def test_a_ranking_pushes_its_filters_down_and_sorts_only_its_leaders(spark, configure, warehouse):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = plan_of(Dashboard(warehouse, Filters("dengue", 2020)).table())
+    plan = plan_of(Dashboard(warehouse, Filters("dengue", 2020, state="SP")).table())
     assert re.search(r"PartitionFilters: \[[^\]]*= dengue", plan)
-    assert "EqualTo(ano,2020)" in plan
+    assert "EqualTo(ano,2020)" in plan and "StringStartsWith(codigo_municipio,35)" in plan
     assert "TakeOrderedAndProject(limit=50" in plan
 
 
@@ -71,7 +71,7 @@ def test_the_filters_offer_only_what_has_resident_rows(warehouse):
         "uf": ["PB", "RJ", "SP"],
     }
     expected = [(name, value) for name, values in offered.items() for value in values]
-    assert_rows(Dashboard(warehouse).options(), expected)
+    assert_rows(Dashboard(warehouse, Filters(state="SP")).options(), expected)
 
 
 def test_the_choice_of_region_narrows_the_states(warehouse):

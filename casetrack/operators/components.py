@@ -1,9 +1,9 @@
 """Connected components of a graph of any size and shape, by repeated contraction.
 
 Tasks merge the nodes that are linked within a bounded block of edges. The edges between blocks form
-a smaller graph, which is treated the same way. Because merged nodes are named by lot, the graph
-shrinks by a constant factor each time, however long its paths are (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020).
+a smaller graph, which is treated the same way until it fits one block. Because merged nodes are
+named by lot, the graph shrinks by a constant factor each time, however long its paths are
+(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 from collections.abc import Iterator
@@ -24,12 +24,13 @@ BLOCK_EDGES = 500_000
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """For every `node` of the edges `a`-`b`, its `component`: one node that stands for them all."""
     levels = []
-    while not levels or not edges.isEmpty():
+    while edges.count() > block_edges:
         merged = materialize(_contract(edges, block_edges, seed=len(levels)))
         settled = F.col("root") == F.col(COMPONENT)
         levels.append(merged.where(settled & F.col("own")).select(NODE, COMPONENT).distinct())
         edges = merged.where(~settled).select("root", COMPONENT).toDF("a", "b").distinct()
-    labels = levels.pop()
+    last_block = _roots(edges.repartition(1), block_edges, seed=len(levels))
+    labels = materialize(last_block.select(NODE, F.col("root").alias(COMPONENT)))
     for level in reversed(levels):
         above = labels.toDF(COMPONENT, "above")
         relabelled = F.coalesce("above", COMPONENT).alias(COMPONENT)
@@ -41,14 +42,19 @@ def _contract(edges: DataFrame, block_edges: int, seed: int) -> DataFrame:
     """Each node's `root` in every block that mentions it; that in its `own` is its `component`."""
     own_root = F.min(F.when(F.col("own"), F.col("root"))).over(Window.partitionBy(NODE))
     # Ranges keep a node's edges, and nodes with similar names, together, and still split a hub.
-    return (
+    both_ways = (
         edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         .repartitionByRange("a", "b")
         .sortWithinPartitions("a", "b")
-        .withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInArrow(partial(_merge_blocks, block_edges), "node string, root string, own boolean")
-        .withColumn(COMPONENT, own_root)
     )
+    return _roots(both_ways, block_edges, seed).withColumn(COMPONENT, own_root)
+
+
+def _roots(edges: DataFrame, block_edges: int, seed: int) -> DataFrame:
+    kind = edges.schema["a"].dataType.simpleString()
+    drawn = edges.withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    schema = f"node {kind}, root {kind}, own boolean"
+    return drawn.mapInArrow(partial(_merge_blocks, block_edges), schema)
 
 
 def _merge_blocks(block_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

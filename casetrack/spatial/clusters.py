@@ -21,7 +21,7 @@ def contiguous_clusters(cases: DataFrame, graph: BorderGraph, min_cases: int = 2
         .where(F.col(CASES) >= min_cases)
         .withColumn(NODE, F.concat_ws("/", DISEASE, YEAR, CODE))
     )
-    links = graph.between(affected, NODE, within=[DISEASE, YEAR])
+    links = materialize(graph.between(affected, NODE, within=[DISEASE, YEAR]))
     members = materialize(
         affected.join(connected_components(links), NODE, "left")
         .withColumn(COMPONENT, F.coalesce(COMPONENT, NODE))

@@ -21,6 +21,10 @@ class Files:
         entries = self._matches(folder, pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    def uri(self, path: str) -> str:
+        """The path with its file system spelled out, for readers other than Spark's."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def is_file(self, path: str) -> bool:
         """Whether the path is a single file rather than a folder."""
         return self._system.isFile(self._path(path))

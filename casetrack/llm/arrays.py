@@ -34,6 +34,20 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some non-negative numbers in order, and each number's index there."""
+    index_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + index_bits > 63:
+        distinct = np.sort(values)
+        distinct = distinct[run_heads(distinct)]
+        return distinct, np.searchsorted(distinct, values)
+    # Sorting numbers that carry their own index is several times faster than an indirect sort.
+    ordered = np.sort(values.astype(np.int64) << index_bits | np.arange(len(values)))
+    heads, ranks = run_heads(ordered >> index_bits), np.empty(len(values), np.int64)
+    ranks[ordered & (1 << index_bits) - 1] = np.cumsum(heads) - 1
+    return ordered[heads] >> index_bits, ranks
+
+
 def find_sorted(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value in a sorted array, or -1."""
     if not len(known):

@@ -11,6 +11,7 @@ from casetrack.sources.scratch import materialize
 # Rows that are equal in these two columns have the same text, even where ids are null or repeat.
 ROW_KEY = ["row_id", "row_hash"]
 ROW_KEY_SCHEMA = "row_id bigint, row_hash bigint"
+ARROW_BATCH_BYTES = "4m"
 
 _CHECKPOINT_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -24,10 +25,19 @@ def whole_text() -> Column:
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:
-    """Just `doc_id` and `text`, so that no other column can clash with an operator's own."""
+    """Just `doc_id` and `text`, so that no other column can clash with an operator's own.
+
+    Texts are large, so the session is also set to send Python workers small batches.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     return documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
+def in_fixed_order(documents: DataFrame) -> DataFrame:
+    """Ids and texts in an order that a retried task repeats, so that it forms the same blocks."""
+    return id_and_text(documents).sortWithinPartitions("doc_id", "text")
+
+
 def row_key() -> list[Column]:
     """The columns of `ROW_KEY`, by which results find their way back to a document's row."""
     row_id = F.zeroifnull("doc_id").cast("bigint")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from casetrack.llm.arrays import bounds_of, owners, ranges
 from casetrack.llm.encoders import BATCH_BYTES, Vocabulary
 from casetrack.llm.frames import checkpoint, id_and_text
+from casetrack.llm.parcels import pack
 from casetrack.llm.texts import document_blocks, with_columns
 from casetrack.session import literal_frame, shuffle_partitions
 
@@ -182,12 +183,10 @@ def _cut(
         pieces = counts // capacity + 1
         row, piece = owners(pieces), ranges(0, pieces)
         length = np.minimum(counts[row] + 1 - piece * capacity, capacity)
-        offsets = (4 * bounds_of(length)).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
         yield with_columns(
             rows.take(row),
             piece=piece.astype(np.int32),
             start=piece * capacity,
             length=length,
-            ids=pa.Array.from_buffers(pa.binary(), len(length), buffers),
+            ids=pack(ids, bounds_of(length)),
         )

@@ -47,7 +47,7 @@ def odd_rows() -> list[Row]:
         (-4, ""),
         (-3, " \t\r\n\x0b\x0c "),
         (-2, "One"),
-        (-1, "İ ǅ ß     \x00 \x1c \x85 😀 é K ſ"),
+        (-1, "İ ǅ ß \xa0 \N{LINE SEPARATOR} \x00 \x1c \x85 😀 e\N{COMBINING ACUTE ACCENT}"),
         (2**62, prose(900, 30_000)),
         (9001, prose(901, 120)),
         (9001, prose(901, 120)),

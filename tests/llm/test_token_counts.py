@@ -18,7 +18,8 @@ from tests.llm.corpora import documents_of, odd_rows, prose, write_tables
 from tests.support import assert_rows, plan_of, random_texts
 
 TRICKY = [
-    *"    aAJzZ..,,'sé9!\n\r\t\x1c\x85  　▁̌́Σİ中😀",
+    *"    aAJzZ..,,'sé9!\n\r\t\x1c\x85\xa0▁Σİ中😀",
+    *"\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{COMBINING CARON}\N{COMBINING ACUTE ACCENT}",
     *("<|endoftext|>", "<|ENDOFTEXT|>", "<s>", "</s>", "'ll", "The", "the"),
 ]
 

@@ -4,27 +4,39 @@ They return digests in place of texts and ids, so that two runs can be compared
 """
 
 import os
+from fractions import Fraction
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetrack.llm.decontamination import find_contamination
 from casetrack.llm.encoders import Vocabulary
-from casetrack.llm.frames import whole_text
+from casetrack.llm.frames import span_total, whole_text
+from casetrack.llm.language_model import train_language_model
+from casetrack.llm.license_scan import find_licenses, labels_of
+from casetrack.llm.near_duplicates import Likeness, near_duplicate_classes
 from casetrack.llm.packing import cut_pieces, pack_pieces
 from casetrack.llm.quality import assess_quality
+from casetrack.llm.repeats import remove_repeats
+from casetrack.llm.secret_examples import training_examples
+from casetrack.llm.secret_patterns import PATTERNS
+from casetrack.llm.secret_scan import find_secrets
+from casetrack.llm.secret_tagger import SecretTagger
 from casetrack.llm.sharding import assign_shards, record_size
 from casetrack.llm.token_counts import count_tokens
+from casetrack.sources.files import Files
+from casetrack.sources.scratch import scratch_path
 
+FOLDS, HELD_OUT_FOLD = 5, 1
+CLOSE_COPIES = Likeness(words=4, similarity=Fraction(85, 100))
 PACKING_VOCABULARY, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 2048, 0
 COUNTING_VOCABULARY, TOKEN_LIMIT = "piece_bpe_32k.model", 4096
 SHARDS = 24
-ARROW_BATCH_BYTES = "4m"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of texts. As texts are large, the session is set to send Python small batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    """One of a folder's tables, such as `documents` or `benchmark`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -33,6 +45,73 @@ def installed_vocabulary(spark: SparkSession, name: str, folder: str | None = No
     return Vocabulary(spark, Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all 400-byte passages that the corpus has twice are removed."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        span_total("spans").alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 13 words of a benchmark item, and of which items."""
+    documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(documents, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count("item_ids").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is by a trigram model of the corpus, a fifth being held out."""
+    documents, folder = read_table(spark, data_dir, "documents"), scratch_path(spark, "model")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    held_out = fold.eqNullSafe(HELD_OUT_FOLD)
+    model = train_language_model(documents.where(~held_out), folder)
+    Files(spark, folder).remove_on_exit(folder)
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.summary.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where documents link that have 85% of 4-word shingles in common."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, by the patterns and by a tagger fitted to the corpus."""
+    documents = read_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(named, ",")
+
+    return find_secrets(documents, SecretTagger.fit(training_examples(documents))).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, and whether the quality rules keep it."""
     basic = F.arrays_overlap("failed_rules", F.lit(["too_short", "repetitive"]))
@@ -49,6 +128,21 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where the three plain phrases stand in it."""
+    phrases = F.filter("matches", lambda match: match.form == "phrase")
+    return find_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        _count(phrases).alias("n_base"),
+        F.array_min(phrases.start).alias("first_word"),
+        F.array_max(phrases.start).alias("last_word"),
+        F.array_join(labels_of(phrases), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     vocabulary = installed_vocabulary(spark, PACKING_VOCABULARY)
@@ -74,3 +168,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = installed_vocabulary(spark, COUNTING_VOCABULARY)
     counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def _count(items: Column | str) -> Column:
+    return F.size(items).cast("bigint")

@@ -12,6 +12,8 @@ from importlib.resources import files
 def statement_of(query: Callable) -> str | None:
     """The complete SQL text for a query, or None if SQL cannot state its result."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     body = files(package) / "sql" / f"{query.__name__}.sql"
     if not body.is_file():
         return None

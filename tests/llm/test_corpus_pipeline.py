@@ -49,13 +49,14 @@ def test_each_stage_acts_on_its_own_cases_alone(spark, folder):
 
 def test_the_run_packs_exactly_what_is_kept(spark, folder):
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{PACKING_VOCABULARY}")
-    packed = {}
-    for row in corpus_pipeline.run(spark, folder).orderBy("piece").collect():
-        packed.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
-    assert packed == {
-        doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    packed = corpus_pipeline.run(spark, folder).select("doc_id", "start", "ids")
+    expected = [
+        (doc_id, start, np.array(ids[start : start + 2048], "<u4").tobytes())
         for doc_id, text in kept_after_each_stage()[-1]
-    }
+        for ids in [[*tokenizer.encode(text, add_special_tokens=False).ids, 0]]
+        for start in range(0, len(ids), 2048)
+    ]
+    assert_rows(packed, expected)
 
 
 def test_no_rows(spark, tmp_path):

@@ -15,7 +15,7 @@ from casetrack.delivery import Delivery
 from casetrack.errors import CasetrackError
 from casetrack.plans import refresh as jobs
 from casetrack.plans.bronze import audit_bronze, describe_bronze, resume_bronze
-from casetrack.plans.gold import build_gold
+from casetrack.plans.gold import build_gold, publish_gold
 from casetrack.plans.report import Report
 from casetrack.plans.warehouse import GoldTable, Warehouse
 from casetrack.schema import DEFAULT_PERIOD, DISEASES, Period
@@ -47,8 +47,13 @@ def gold(args: Namespace) -> Result:
     return build_gold(_warehouse(args), [GoldTable(args.table)], strict=args.strict)
 
 
+def publish(args: Namespace) -> Result:
+    """Replace the four gold tables straight from a delivery folder."""
+    return publish_gold(_warehouse(args), Delivery(build_session(), args.delivery), _period(args))
+
+
 def status(args: Namespace) -> Result:
-    """Count the rows of every bronze table, and say which are missing."""
+    """Read and count every bronze table, and say which are missing or damaged."""
     return audit_bronze(_warehouse(args))
 
 
@@ -126,12 +131,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> ArgumentParser:
-    stored, sourced, strict, output = (ArgumentParser(add_help=False) for _ in range(4))
+    stored, dated, strict, output = (ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("warehouse", help="root path of the bronze, silver and gold tables")
-    stored.add_argument("--diseases", default=",".join(DISEASES), help="all that it holds: a,b,c")
+    stored.add_argument("--diseases", default=",".join(DISEASES), help="those to work on: a,b,c")
+    stored.add_argument("--drop-others", action="store_true", help="unpublish all other diseases")
+    dated.add_argument("--first-year", type=int, default=DEFAULT_PERIOD.first)
+    dated.add_argument("--last-year", type=int, default=DEFAULT_PERIOD.last)
+    sourced = ArgumentParser(add_help=False, parents=[dated])
     sourced.add_argument("--delivery", help="load from this folder, not from CASETRACK_JDBC_URL")
-    sourced.add_argument("--first-year", type=int, default=DEFAULT_PERIOD.first)
-    sourced.add_argument("--last-year", type=int, default=DEFAULT_PERIOD.last)
     strict.add_argument("--strict", action="store_true", help="require all counters; cut no key")
     output.add_argument("--output", help="write all rows to this new Parquet folder")
 
@@ -151,6 +158,7 @@ def _parser() -> ArgumentParser:
     rebuilding = command(rebuild, stored, strict)
     rebuilding.add_argument("stage", choices=list(map(str, jobs.REBUILD_STAGES)), **stage)
     command(gold, stored, strict).add_argument("table", choices=list(map(str, GoldTable)))
+    command(publish, stored, dated).add_argument("delivery")
     command(status, stored)
     command(resume, stored, sourced)
     command(recover, stored, sourced, strict)
@@ -175,7 +183,7 @@ def _parser() -> ArgumentParser:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse, args.diseases.split(","))
+    return Warehouse(build_session(), args.warehouse, args.diseases.split(","), args.drop_others)
 
 
 def _period(args: Namespace) -> Period:

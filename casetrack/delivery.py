@@ -26,9 +26,9 @@ class Delivery(FolderSource):
         """The keys and case counts at a grain, as bronze holds them."""
         return clean_facts(self.conformed(grain))
 
-    def resident(self, grain: Grain) -> DataFrame:
+    def resident(self, grain: Grain, period: Period = DEFAULT_PERIOD) -> DataFrame:
         """The resident rows among those, with the filter on the role pushed into the scan."""
-        return clean_facts(residents(self.conformed(grain)))
+        return clean_facts(residents(self.conformed(grain)), period)
 
     def names(self) -> DataFrame:
         """The dimension as bronze holds it."""

@@ -12,7 +12,7 @@ class MissingTableError(CasetrackError):
 
 
 class UnreadableTableError(CasetrackError):
-    """A table was published, but its version record is damaged."""
+    """A table was published, but is damaged, incomplete or in the middle of a swap."""
 
 
 class MissingColumnsError(CasetrackError):

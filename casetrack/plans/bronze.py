@@ -22,13 +22,16 @@ from casetrack.schema import (
     ANNUAL_CASES,
     COUNTERS,
     DEFAULT_PERIOD,
+    DISEASE,
     MONTHLY_CASES,
     NAME,
     Grain,
     Period,
 )
-from casetrack.session import literal_frame
+from casetrack.session import empty_frame, literal_frame
 from casetrack.sources.base import Source, group_by_scan
+from casetrack.sources.files import Files
+from casetrack.sources.table import Receipt
 
 _REACHES_SILVER = {*TEXT_KEYS, NAME, ANNUAL_CASES, MONTHLY_CASES, *COUNTERS}
 
@@ -75,11 +78,11 @@ def load_bronze(
 
 
 def audit_bronze(warehouse: Warehouse) -> Report:
-    """Count the rows of every expected bronze table, and say which are missing or unreadable."""
+    """Read and count every expected bronze table, and say which are missing or damaged."""
 
     def audit(name: str) -> list[Outcome]:
         try:
-            return [Outcome(Layer.BRONZE, name, Status.OK, warehouse.bronze(name).read().count())]
+            return [Outcome(Layer.BRONZE, name, Status.OK, warehouse.bronze(name).verified_count())]
         except MissingTableError:
             return [Outcome(Layer.BRONZE, name, Status.MISSING)]
         except TABLE_ERRORS as error:
@@ -107,12 +110,12 @@ def read_bronze(warehouse: Warehouse, grain: Grain, diseases: Sequence[str]) ->
 
 def describe_bronze(warehouse: Warehouse) -> DataFrame:
     """Every column of every stored bronze table, and whether it goes on to silver."""
-    versions = {name: warehouse.bronze(name).version() for name in warehouse.bronze_names()}
+    receipts = {name: warehouse.bronze(name).receipt() for name in warehouse.bronze_names()}
     columns = [
         (name, field.name.lower(), field.dataType.simpleString())
-        for name, version in versions.items()
-        if version
-        for field in version.schema
+        for name, receipt in receipts.items()
+        if receipt
+        for field in receipt.schema
     ]
     return literal_frame(
         warehouse.spark,
@@ -124,8 +127,11 @@ def describe_bronze(warehouse: Warehouse) -> DataFrame:
 def _load_municipalities(warehouse: Warehouse, cleaned: Source) -> list[Outcome]:
     table = warehouse.bronze(MUNICIPALITY_TABLE)
     try:
-        table.replace(cleaned.municipalities())
-        return [Outcome(Layer.BRONZE, table.name, Status.OK, table.read().count())]
+        rows = cleaned.municipalities()
+        staged = table.stage(rows)
+        count = warehouse.spark.read.schema(rows.schema).parquet(staged).count()
+        table.publish(staged, Receipt(rows.schema, count))
+        return [Outcome(Layer.BRONZE, table.name, Status.OK, count)]
     except TABLE_ERRORS as error:
         return [Outcome.failure(Layer.BRONZE, table.name, error)]
 
@@ -134,11 +140,25 @@ def _load_facts(
     warehouse: Warehouse, cleaned: Source, grain: Grain, diseases: Sequence[str]
 ) -> list[Outcome]:
     try:
-        warehouse.store_bronze(grain, cleaned.facts(grain, diseases), diseases)
-        stored = read_bronze(warehouse, grain, diseases)
-        return count_by_disease(stored, Layer.BRONZE, grain, diseases)
+        return _store_facts(warehouse, grain, cleaned.facts(grain, diseases), diseases)
     except TABLE_ERRORS as error:
         if len(diseases) == 1:
             return [Outcome.failure(Layer.BRONZE, grain.table_name(diseases[0]), error)]
     # One disease's bad rows must not hold back the others that share its table.
     return [line for name in diseases for line in _load_facts(warehouse, cleaned, grain, [name])]
+
+
+def _store_facts(
+    warehouse: Warehouse, grain: Grain, rows: DataFrame, diseases: Sequence[str]
+) -> list[Outcome]:
+    """Write the rows once, without a shuffle, and make each disease's part its table."""
+    spark, schema = warehouse.spark, rows.drop(DISEASE).schema
+    staged = warehouse.extracts().stage(rows)
+    written = spark.read.schema(rows.schema).parquet(staged)
+    outcomes = count_by_disease(written, Layer.BRONZE, grain, diseases)
+    for disease, line in zip(diseases, outcomes):
+        table, part = warehouse.bronze(line.table), f"{staged}/{DISEASE}={disease}"
+        part = part if line.rows else table.stage(empty_frame(spark, schema))
+        table.publish(part, Receipt(schema, line.rows))
+    Files(spark, staged).remove(staged)
+    return outcomes

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetrack.delivery import Delivery
 from casetrack.errors import RunFailedError
 from casetrack.operators import totals
 from casetrack.operators.conform import stack
 from casetrack.plans.report import TABLE_ERRORS, Outcome, Report, Status, run_steps
 from casetrack.plans.warehouse import GoldTable, Layer, Warehouse
-from casetrack.schema import CODE, DISEASE, YEAR
+from casetrack.schema import CODE, DEFAULT_PERIOD, DISEASE, YEAR, Period
 
 _CONTROL_TOTALS = {
     GoldTable.TOTAL_BY_DISEASE: "total_kpi",
@@ -48,6 +49,26 @@ def build_gold(
     return run_steps(warehouse.spark, [partial(build, table) for table in tables])
 
 
+def publish_gold(
+    warehouse: Warehouse,
+    delivery: Delivery,
+    period: Period = DEFAULT_PERIOD,
+    tables: Sequence[GoldTable] = tuple(GoldTable),
+) -> Report:
+    """Replace gold tables straight from a delivery, for readers that need no bronze or silver."""
+
+    def publish(table: GoldTable) -> list[Outcome]:
+        try:
+            facts = delivery.resident(table.grain, period)
+            facts = facts.where(F.col(DISEASE).isin(*warehouse.diseases))
+            rows = _summarize(table, facts, warehouse.diseases, names=delivery.names())
+            return [store_gold(warehouse, table, rows, warehouse.diseases)]
+        except TABLE_ERRORS as error:
+            return [Outcome.failure(Layer.GOLD, table, error)]
+
+    return run_steps(warehouse.spark, [partial(publish, table) for table in tables])
+
+
 def store_gold(
     warehouse: Warehouse, table: GoldTable, rows: DataFrame, diseases: Sequence[str]
 ) -> Outcome:
@@ -90,14 +111,19 @@ def check_annual_totals(warehouse: Warehouse) -> None:
 
 
 def _summarize(
-    table: GoldTable, silver: DataFrame, diseases: Sequence[str], strict: bool
+    table: GoldTable,
+    facts: DataFrame,
+    diseases: Sequence[str],
+    strict: bool = False,
+    names: DataFrame | None = None,
 ) -> DataFrame:
+    """A gold table from silver facts, or from bronze facts and the dimension's `names`."""
     match table:
         case GoldTable.TOTAL_BY_DISEASE:
-            return totals.total_by_disease(silver, diseases)
+            return totals.total_by_disease(facts, diseases, names)
         case GoldTable.BY_MUNICIPALITY_YEAR:
-            return totals.cases_by_municipality_year(silver, strict=strict)
+            return totals.cases_by_municipality_year(facts, names, strict)
         case GoldTable.MONTHLY:
-            return totals.cases_monthly(silver, strict=strict)
+            return totals.cases_monthly(facts, names, strict)
         case GoldTable.BY_MUNICIPALITY:
-            return totals.cases_by_municipality(silver)
+            return totals.cases_by_municipality(facts, names)

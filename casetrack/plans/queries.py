@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from casetrack.delivery import Delivery
 from casetrack.operators import totals
 from casetrack.plans.bronze import CleanedSource, describe_bronze, load_bronze, read_bronze
-from casetrack.plans.gold import store_gold
+from casetrack.plans.gold import publish_gold
 from casetrack.plans.refresh import refresh
-from casetrack.plans.report import Report, Status
+from casetrack.plans.report import Status
 from casetrack.plans.silver import build_silver
 from casetrack.plans.warehouse import MUNICIPALITY_TABLE, GoldTable, Warehouse
 from casetrack.schema import DISEASE, TOTAL_CASES, Grain
@@ -88,31 +88,22 @@ def silver_annual_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_total_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the resident cases of each disease over the whole period."""
-    delivery = Delivery(spark, data_dir)
-    annual = delivery.resident(Grain.ANNUAL)
-    rows = totals.total_by_disease(annual, delivery.diseases, delivery.names())
-    return _stored_gold(delivery, GoldTable.TOTAL_BY_DISEASE, rows)
+    return _stored_gold(Delivery(spark, data_dir), GoldTable.TOTAL_BY_DISEASE)
 
 
 def gold_cases_by_municipality_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total resident cases per municipality, year and disease, for the rankings."""
-    delivery = Delivery(spark, data_dir)
-    rows = totals.cases_by_municipality_year(delivery.resident(Grain.ANNUAL), delivery.names())
-    return _stored_gold(delivery, GoldTable.BY_MUNICIPALITY_YEAR, rows)
+    return _stored_gold(Delivery(spark, data_dir), GoldTable.BY_MUNICIPALITY_YEAR)
 
 
 def gold_cases_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly series of resident cases per municipality and disease."""
-    delivery = Delivery(spark, data_dir)
-    rows = totals.cases_monthly(delivery.resident(Grain.MONTHLY), delivery.names())
-    return _stored_gold(delivery, GoldTable.MONTHLY, rows)
+    return _stored_gold(Delivery(spark, data_dir), GoldTable.MONTHLY)
 
 
 def gold_cases_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total resident cases per municipality and disease, all years together."""
-    delivery = Delivery(spark, data_dir)
-    rows = totals.cases_by_municipality(delivery.resident(Grain.ANNUAL), delivery.names())
-    return _stored_gold(delivery, GoldTable.BY_MUNICIPALITY, rows)
+    return _stored_gold(Delivery(spark, data_dir), GoldTable.BY_MUNICIPALITY)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +126,7 @@ def _silver(delivery: Delivery, grain: Grain, strict: bool = False) -> DataFrame
     return warehouse.silver(grain).read()
 
 
-def _stored_gold(delivery: Delivery, table: GoldTable, rows: DataFrame) -> DataFrame:
+def _stored_gold(delivery: Delivery, table: GoldTable) -> DataFrame:
     warehouse = scratch_warehouse(delivery)
-    Report.logged([store_gold(warehouse, table, rows, warehouse.diseases)])
+    publish_gold(warehouse, delivery, tables=[table]).require_success()
     return warehouse.gold(table).read()

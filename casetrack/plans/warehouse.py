@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from enum import StrEnum
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from casetrack.errors import CasetrackError, MissingTableError
+from casetrack.operators.conform import stack
 from casetrack.schema import (
     ANNUAL_CASES,
     DISEASE,
@@ -17,14 +16,7 @@ from casetrack.schema import (
     TOTAL_CASES,
     Grain,
 )
-from casetrack.sources.table import (
-    WHOLE_TABLE,
-    Table,
-    new_write,
-    read_files,
-    unused_writes,
-    write_files,
-)
+from casetrack.sources.table import Table
 
 MUNICIPALITY_TABLE = "municipio"
 
@@ -61,18 +53,25 @@ class Warehouse:
     """The tables under one root path.
 
     Bronze has a table per disease and grain, because their columns differ. Silver has one table
-    per grain, and it and the gold tables are partitioned by disease.
+    per grain, and it and the gold tables are partitioned by disease. Jobs work on `diseases`. Any
+    others that silver and gold hold stay as they are, unless `drop_others` is set.
     """
 
-    def __init__(self, spark: SparkSession, root: str, diseases: Sequence[str] = DISEASES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        diseases: Sequence[str] = DISEASES,
+        drop_others: bool = False,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.diseases = tuple(diseases)
+        self.drop_others = drop_others
 
-    @property
-    def extracts_path(self) -> str:
-        """Where the files of bronze fact tables lie; one write there can fill several tables."""
-        return f"{self.root}/{Layer.BRONZE}/extracts"
+    def extracts(self) -> Table:
+        """Where bronze facts are staged by disease, so that one write can fill several tables."""
+        return Table(self.spark, f"{self.root}/{Layer.BRONZE}/extracts", DISEASE)
 
     def bronze_names(self) -> list[str]:
         """The names of all bronze tables that a complete load leaves."""
@@ -91,49 +90,42 @@ class Warehouse:
         """A gold table."""
         return Table(self.spark, f"{self.root}/{Layer.GOLD}/{table}", DISEASE)
 
-    def store_bronze(self, grain: Grain, rows: DataFrame, diseases: Sequence[str]) -> None:
-        """Replace these diseases' bronze fact tables, in one write and without a shuffle."""
-        folders = write_files(rows, new_write(self.extracts_path), DISEASE)
-        schema = rows.drop(DISEASE).schema
-        for name in diseases:
-            self.bronze(grain.table_name(name)).publish(schema, {WHOLE_TABLE: folders.get(name)})
-
     def store(self, table: Table, rows: DataFrame, diseases: Sequence[str]) -> None:
         """Make `rows` all that a silver or gold table holds for these diseases."""
-        if set(diseases) == set(self.diseases):
+        table.finish_swap()
+        others = set(table.partitions()) - set(diseases)
+        dropped = others - set(self.diseases) if self.drop_others else set()
+        if others == dropped:
             table.replace(rows, diseases)
         else:
-            table.replace_partitions(rows, diseases)
+            table.replace_partitions(rows, [*diseases, *dropped])
 
     def read_silver(self, grain: Grain, diseases: Sequence[str]) -> DataFrame:
         """Some diseases' silver rows. One that was never built is an error, not an empty one."""
         table = self.silver(grain)
-        version = table.version()
-        if missing := [name for name in diseases if not version or name not in version.folders]:
+        if missing := sorted(set(diseases) - set(table.partitions())):
             raise MissingTableError(f"{table.path} was never built for {', '.join(missing)}")
-        return table.read().where(F.col(DISEASE).isin(list(diseases)))
+        return table.read(diseases)
 
-    def create_views(self) -> None:
-        """Offer the published tables to Spark SQL as `<layer>_<table>`, as they are now."""
+    def tables(self) -> dict[str, Table]:
+        """All tables that a complete refresh leaves, as `<layer>_<table>`."""
         layers = {
             Layer.BRONZE: map(self.bronze, self.bronze_names()),
             Layer.SILVER: map(self.silver, Grain),
             Layer.GOLD: map(self.gold, GoldTable),
         }
-        for layer, tables in layers.items():
-            for table in filter(Table.version, tables):
-                table.read().createOrReplaceTempView(f"{layer}_{table.name}")
+        return {f"{layer}_{each.name}": each for layer, tables in layers.items() for each in tables}
+
+    def create_views(self) -> None:
+        """Offer the published tables to Spark SQL under those names, as they are now."""
+        for name, table in self.tables().items():
+            if table.receipt():
+                table.read().createOrReplaceTempView(name)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes. They can go once no job or reader is running."""
-        dimension, *facts = map(self.bronze, self.bronze_names())
-        others = [dimension, *map(self.silver, Grain), *map(self.gold, GoldTable)]
-        owners = {self.extracts_path: facts} | {table.path: [table] for table in others}
-        return [
-            folder
-            for parent, tables in owners.items()
-            for folder in unused_writes(self.spark, parent, tables)
-        ]
+        """Superseded rows and unfinished writes. They can go once no job is running."""
+        tables = [self.extracts(), *self.tables().values()]
+        return [folder for table in tables for folder in table.unused_folders()]
 
 
 class StoredBronze:
@@ -141,7 +133,6 @@ class StoredBronze:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self._version = cache(lambda name: warehouse.bronze(name).published())
 
     def municipalities(self) -> DataFrame:
         """The stored dimension."""
@@ -151,13 +142,11 @@ class StoredBronze:
         """Tables with the same columns share a scan. One that cannot be opened fails alone."""
         name = grain.table_name(disease)
         try:
-            return self._version(name).schema.simpleString()
+            return self.warehouse.bronze(name).published().schema.simpleString()
         except CasetrackError:
             return name
 
     def facts(self, grain: Grain, diseases: Sequence[str]) -> DataFrame:
         """The stored rows of diseases that share a scan, tagged with `doenca`."""
-        versions = [self._version(grain.table_name(disease)) for disease in diseases]
-        schema = StructType([StructField(DISEASE, StringType()), *versions[0].schema])
-        folders = [version.folders[WHOLE_TABLE] for version in versions]
-        return read_files(self.warehouse.spark, schema, folders, self.warehouse.extracts_path)
+        tables = {name: self.warehouse.bronze(grain.table_name(name)) for name in diseases}
+        return stack(t.read().select(F.lit(name).alias(DISEASE), "*") for name, t in tables.items())

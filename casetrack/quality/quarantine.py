@@ -50,7 +50,8 @@ class ValidatedTable:
         """Validate and store every row, and log how many were set aside for each reason."""
         destination = F.when(F.col(REASON).isNull(), ACCEPTED).otherwise(QUARANTINED)
         table = Table(monthly.sparkSession, path, DESTINATION)
-        table.replace(with_reason(monthly, municipalities).withColumn(DESTINATION, destination))
+        judged = with_reason(monthly, municipalities).withColumn(DESTINATION, destination)
+        table.replace(judged, [ACCEPTED, QUARANTINED])
         validated = cls(table)
         log.info("quarantined rows by reason: %s", validated.counts_by_reason())
         return validated

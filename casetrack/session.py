@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from casetrack.functions.text import quoted
+
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
@@ -70,6 +72,12 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         return [action.result() for action in running]
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, with these columns."""
+    nulls = [f"cast(NULL AS {f.dataType.simpleString()}) {quoted(f.name)}" for f in schema]
+    return spark.range(0).selectExpr(*nulls).where("false")
+
+
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A small fixed list of rows as a DataFrame that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

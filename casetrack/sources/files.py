@@ -14,12 +14,12 @@ class Files:
 
     def names(self, folder: str, pattern: str) -> list[str]:
         """The sorted names in a folder that match a wildcard pattern."""
-        return [entry.getPath().getName() for entry in self._matches(folder, pattern)]
+        entries = self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
+        return [entry.getPath().getName() for entry in entries]
 
-    def last_name(self, folder: str, pattern: str) -> str | None:
-        """The last of those names, without fetching the others."""
-        entries = self._matches(folder, pattern)
-        return entries[-1].getPath().getName() if entries else None
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._path(path))
 
     def uri(self, path: str) -> str:
         """The path with its file system spelled out, for readers other than Spark's."""
@@ -49,6 +49,17 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"another writer created {folder}/{name} first")
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder, and those above it."""
+        self._system.mkdirs(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. Nothing may be at the target yet."""
+        new = self._path(target)
+        self._system.mkdirs(new.getParent())
+        if self._system.exists(new) or not self._system.rename(self._path(source), new):
+            raise FileExistsError(f"could not move {source} to {target}")
+
     def remove(self, folder: str) -> None:
         """Remove a folder that this run has written."""
         self._system.delete(self._path(folder), True)
@@ -56,6 +67,3 @@ class Files:
     def remove_on_exit(self, folder: str) -> None:
         """Have a folder that this run has just written removed when the application ends."""
         self._system.deleteOnExit(self._path(folder))
-
-    def _matches(self, folder: str, pattern: str) -> list:
-        return self._system.globStatus(self._path(f"{folder}/{pattern}")) or []

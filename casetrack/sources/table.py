@@ -1,88 +1,46 @@
-"""Parquet tables that are replaced by writing first and publishing afterwards.
+"""Ordinary Parquet tables that are replaced by writing beside them and then renaming.
 
 Spark's `overwrite` mode deletes the old rows before it writes the new ones, so a failed job loses
-the table. Here every write goes to a new folder, and a small version record then names the folders
-that make up the table::
+the table. Here a table's folder holds just its current rows, for any engine to read::
 
-    <table>/write=<id>/[<partition column>=<value>/]part-*.parquet
-    <table>/_versions/0000000001.json
+    <name>/[<partition column>=<value>/]part-*.parquet
+    _<name>.work/staged-<id>/        a write that is under way or has failed
+    _<name>.work/superseded-<id>/    what a write has replaced
 
-Readers see the old version until the record appears. A table has one writer at a time.
-Superseded files stay, because a reader may still need them; `unused_writes` lists them.
+A table has one writer at a time, and a scan that runs while it is swapped has to be repeated.
 """
 
 import json
 import posixpath
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casetrack.errors import MissingTableError, UnreadableTableError
 from casetrack.functions.text import quoted
+from casetrack.session import empty_frame
 from casetrack.sources.files import Files
 
-WHOLE_TABLE = ""
-_WRITE = "write"
+_RECEIPT = "_receipt.json"
 
 
 @dataclass(frozen=True)
-class Version:
-    """One published state of a table.
-
-    `folders` maps each partition value to its folder, or to None if the partition is known to be
-    empty. `batch` is the last micro-batch of a stream that the version includes.
-    """
+class Receipt:
+    """What a write leaves beside its files: the columns, and its row count or its micro-batch."""
 
     schema: StructType
-    folders: Mapping[str, str | None]
+    rows: int | None = None
     batch: int | None = None
 
-
-def new_write(parent: str) -> str:
-    """A path under `parent` that no write has used."""
-    return f"{parent}/{_WRITE}={uuid4().hex}"
-
-
-def write_files(rows: DataFrame, folder: str, partition_by: str | None = None) -> dict[str, str]:
-    """Write rows to a folder from `new_write`, and return the folder of each partition value."""
-    if partition_by is None:
-        rows.write.parquet(folder)
-        return {WHOLE_TABLE: folder}
-    rows.write.partitionBy(partition_by).parquet(folder)
-    prefix = f"{partition_by}="
-    return {
-        unquote(name.removeprefix(prefix)): f"{folder}/{name}"
-        for name in Files(rows.sparkSession, folder).names(folder, f"{prefix}*")
-    }
-
-
-def read_files(
-    spark: SparkSession, schema: StructType, folders: Iterable[str | None], parent: str | None
-) -> DataFrame:
-    """Read folders from `write_files`. Given their `parent`, the partition column is filled too."""
-    folders = [folder for folder in folders if folder]
-    if not folders:
-        nulls = [f"cast(NULL AS {f.dataType.simpleString()}) {quoted(f.name)}" for f in schema]
-        return spark.range(0).selectExpr(*nulls).where("false")
-    if parent is None:
-        return spark.read.schema(schema).parquet(*folders)
-    on_disk = StructType([*schema, StructField(_WRITE, StringType())])
-    rows = spark.read.schema(on_disk).option("basePath", parent).parquet(*folders)
-    return rows.selectExpr(*map(quoted, schema.names))
-
-
-def unused_writes(spark: SparkSession, parent: str, tables: Iterable["Table"]) -> list[str]:
-    """The writes under `parent` of which no table's current version holds any part."""
-    versions = filter(None, (table.version() for table in tables))
-    folders = [folder for version in versions for folder in version.folders.values() if folder]
-    used = {name for folder in folders for name in folder.split("/")}
-    writes = Files(spark, parent).names(parent, f"{_WRITE}=*")
-    return [f"{parent}/{name}" for name in writes if name not in used]
+    def to_json(self) -> str:
+        """The receipt as it is stored."""
+        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
 
 
 class Table:
@@ -91,82 +49,120 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.name = posixpath.basename(self.path)
+        parent, self.name = posixpath.split(self.path)
         self.partition_by = partition_by
         self._files = Files(spark, path)
-        self._records = f"{self.path}/_versions"
-        # The folders that this object has written, and for how many versions each has been unused.
-        self._own_writes: dict[str, int] = {}
-
-    def version(self) -> Version | None:
-        """The current version, or None if no write was ever finished."""
-        name = self._last_record()
-        if name is None:
+        self._work = posixpath.join(parent, f"_{self.name}.work")
+        self._incoming = f"{self._work}/incoming"
+        self._own_entries: set[str] = set()
+
+    def receipt(self) -> Receipt | None:
+        """That of the last write, or None if no write was ever finished."""
+        if self._files.exists(self._incoming):
+            raise UnreadableTableError(f"{self.path} is being swapped; if that stopped, run it again")
+        if not self._files.exists(f"{self.path}/{_RECEIPT}"):
             return None
         try:
-            record = json.loads(self._files.read_text(f"{self._records}/{name}"))
-            folders = {
-                value: folder and f"{self.path}/{folder}"
-                for value, folder in record["folders"].items()
-            }
-            schema = StructType.fromJson(record["schema"])
-            return Version(schema, folders, record["batch"])
-        except (ValueError, KeyError, Py4JJavaError) as error:
-            raise UnreadableTableError(f"damaged version record in {self.path}") from error
-
-    def published(self) -> Version:
-        """The current version of a table that must exist."""
-        if version := self.version():
-            return version
+            fields = json.loads(self._files.read_text(f"{self.path}/{_RECEIPT}"))
+            return Receipt(**fields | {"schema": StructType.fromJson(fields["schema"])})
+        except (ValueError, KeyError, TypeError, Py4JJavaError) as error:
+            raise UnreadableTableError(f"damaged receipt in {self.path}") from error
+
+    def published(self) -> Receipt:
+        """The receipt of a table that must exist."""
+        if receipt := self.receipt():
+            return receipt
         raise MissingTableError(f"no table at {self.path}")
 
-    def read(self) -> DataFrame:
-        """The rows of the current version. Later writes do not change the returned frame."""
-        version = self.published()
-        parent = self.path if self.partition_by else None
-        return read_files(self.spark, version.schema, version.folders.values(), parent)
-
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[str] = (), batch: int | None = None
-    ) -> None:
-        """Replace the whole table. Listed `partitions` without rows are recorded as empty."""
-        self.publish(rows.schema, dict.fromkeys(partitions) | self._write(rows), batch)
+    def partitions(self) -> list[str]:
+        """The values of the first partition column that were written, with or without rows."""
+        return self._values_in(self.path)
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of some partitions, or of all."""
+        schema, folders = self.published().schema, [self.path]
+        if partitions is not None:
+            present = sorted(set(partitions) & set(self.partitions()))
+            folders = [f"{self.path}/{self.partition_by}={value}" for value in present]
+        if not folders:
+            return empty_frame(self.spark, schema)
+        options = {"basePath": self.path, "parquet.page.verify-checksum.enabled": "true"}
+        rows = self.spark.read.schema(schema).options(**options).parquet(*folders)
+        return rows.selectExpr(*map(quoted, schema.names)) if self.partition_by else rows
+
+    def verified_count(self) -> int:
+        """Count the rows by decoding every value. Fails if a page is damaged or a file is lost."""
+        rows, written = self.read(), self.published().rows
+        count, _ = rows.agg(F.count("*"), F.max(F.xxhash64(*map(quoted, rows.columns)))).first()
+        if written not in (None, count):
+            raise UnreadableTableError(f"{self.path} holds {count:,} rows of {written:,} written")
+        return count
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
+        """Replace the whole table. Listed `partitions` exist afterwards, even without rows."""
+        self.publish(self.stage(rows, partitions), Receipt(rows.schema))
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[str], batch: int | None = None
     ) -> None:
         """Replace some partitions, also those left without rows, and keep the others' files."""
-        current = self.version()
-        kept = dict(current.folders) if current else {}
-        self.publish(rows.schema, kept | dict.fromkeys(partitions) | self._write(rows), batch)
-
-    def publish(
-        self, schema: StructType, folders: Mapping[str, str | None], batch: int | None = None
-    ) -> None:
-        """Make folders that `write_files` has finished the table's next version."""
-        relative = {
-            value: folder and posixpath.relpath(folder, self.path)
-            for value, folder in folders.items()
-        }
-        record = {"schema": schema.jsonValue(), "folders": relative, "batch": batch}
-        number = int((self._last_record() or "0").removesuffix(".json")) + 1
-        self._files.create_text(self._records, f"{number:010d}.json", json.dumps(record))
-        for write, unused_for in self._own_writes.items():
-            used = any(folder.startswith(write) for folder in folders.values() if folder)
-            self._own_writes[write] = 0 if used else unused_for + 1
-
-    def remove_own_superseded(self, kept_versions: int) -> None:
-        """Remove what this object has written and none of the last few versions uses."""
-        for write, unused_for in list(self._own_writes.items()):
-            if unused_for >= kept_versions:
-                self._files.remove(write)
-                del self._own_writes[write]
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = new_write(self.path)
-        written = write_files(rows, folder, self.partition_by)
-        self._own_writes[folder] = 0
-        return written
-
-    def _last_record(self) -> str | None:
-        return self._files.last_name(self._records, "*.json")
+        self.finish_swap()
+        staged = self.stage(rows, partitions)
+        self._files.create_text(staged, _RECEIPT, Receipt(rows.schema, batch=batch).to_json())
+        self._files.move(staged, self._incoming)
+        self._own_entries.update(self.finish_swap())
+
+    def stage(self, rows: DataFrame, partitions: Iterable[str] = ()) -> str:
+        """Write rows to a new folder beside the table. Without any, one file still has the types."""
+        folder = f"{self._work}/staged-{uuid4().hex}"
+        rows.write.parquet(folder, partitionBy=self.partition_by)
+        filled = self._values_in(folder)
+        for number, value in enumerate(sorted(set(partitions) - set(filled))):
+            unfilled = f"{folder}/{self.partition_by}={value}"
+            if filled or number:
+                self._files.make_folder(unfilled)
+            else:
+                empty_frame(self.spark, rows.drop(self.partition_by).schema).write.parquet(unfilled)
+        return folder
+
+    def publish(self, staged: str, receipt: Receipt) -> None:
+        """Make a finished folder the table, and keep the former one beside it."""
+        self.finish_swap()
+        self._files.create_text(staged, _RECEIPT, receipt.to_json())
+        superseded = f"{self._work}/superseded-{uuid4().hex}"
+        if existed := self._files.exists(self.path):
+            self._files.move(self.path, superseded)
+        try:
+            self._files.move(staged, self.path)
+        except (OSError, Py4JJavaError):
+            if existed:
+                self._files.move(superseded, self.path)
+            raise
+
+    def finish_swap(self) -> list[str]:
+        """Move in the partitions of a complete write, also after a crash, and return their names.
+
+        A stream swaps without end, so what this very object wrote earlier is not kept.
+        """
+        if not self._files.exists(self._incoming):
+            return []
+        superseded = f"{self._work}/superseded-{uuid4().hex}"
+        entries = self._files.names(self._incoming, f"{{{self.partition_by}=*,{_RECEIPT}}}")
+        for name in set(entries) & set(self._files.names(self.path, "*")):
+            if name in self._own_entries:
+                self._files.remove(f"{self.path}/{name}")
+            else:
+                self._files.move(f"{self.path}/{name}", f"{superseded}/{name}")
+        for name in entries:
+            self._files.move(f"{self._incoming}/{name}", f"{self.path}/{name}")
+        self._files.move(self._incoming, f"{superseded}/_markers")
+        return entries
+
+    def unused_folders(self) -> list[str]:
+        """Superseded rows and unfinished writes. They can go once no job is running."""
+        names = self._files.names(self._work, "{staged,superseded}-*")
+        return [f"{self._work}/{name}" for name in names]
+
+    def _values_in(self, folder: str) -> list[str]:
+        names = self._files.names(folder, f"{self.partition_by}=*") if self.partition_by else []
+        return [unquote(name.partition("=")[2]) for name in names]

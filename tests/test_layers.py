@@ -1,21 +1,23 @@
 """The layer jobs on a hand-made delivery: their results, and what they do when things go wrong."""
 
 import shutil
+from collections import Counter
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from casetrack.delivery import Delivery
 from casetrack.errors import RunFailedError
 from casetrack.plans.bronze import CleanedSource, audit_bronze, load_bronze, resume_bronze
-from casetrack.plans.gold import build_gold, check_annual_totals
+from casetrack.plans.gold import build_gold, check_annual_totals, publish_gold
 from casetrack.plans.refresh import rebuild, recover, refresh, reload_disease
 from casetrack.plans.report import Status
 from casetrack.plans.warehouse import GoldTable, Warehouse
-from casetrack.schema import Grain
+from casetrack.schema import Grain, Period
 from casetrack.sources.folder import FolderSource
-from casetrack.sources.table import new_write, write_files
 from tests.deliveries import HOME, SMALL_DISEASES, SMALL_TABLES, write_small_delivery
 from tests.support import assert_rows, rows_of
 
@@ -67,9 +69,19 @@ def rewrite(source, table, change):
 
 def damage(table):
     # Made-up damage: the data files are overwritten with text.
-    for folder in table.version().folders.values():
-        for file in Path(folder).glob("*.parquet"):
-            file.write_text("not a Parquet file")
+    for file in Path(table.path).glob("*.parquet"):
+        file.write_text("not a Parquet file")
+
+
+def damage_a_page(table):
+    # Made-up damage: one stored value changes, and the footer stays whole.
+    (file,) = Path(table.path).glob("*.parquet")
+    file.write_bytes(file.read_bytes().replace(b"355030", b"355031", 1))
+    file.with_name(f".{file.name}.crc").unlink()
+
+
+def lose_a_file(table):
+    next(Path(table.path).glob("*.parquet")).unlink()
 
 
 def files_in(warehouse, layer=""):
@@ -129,13 +141,35 @@ def test_bronze_tables_have_their_sources_columns_even_when_empty(warehouse):
     assert without_rows.dtypes == with_rows.dtypes
 
 
-def test_a_second_run_changes_nothing_and_supersedes_the_first(warehouse, source, first_run):
-    before = [rows_of(warehouse.gold(table).read()) for table in GoldTable]
-    first_writes = set(map(str, Path(warehouse.root).rglob("write=*")))
+def test_after_a_second_run_any_engine_reads_the_same_rows(spark, warehouse, source, first_run):
+    tables = warehouse.tables().values()
+    before = [rows_of(table.read()) for table in tables]
     assert warehouse.unused_folders() == []
     assert refresh(warehouse, source) == first_run[1]
-    assert [rows_of(warehouse.gold(table).read()) for table in GoldTable] == before
-    assert set(warehouse.unused_folders()) == first_writes
+    assert len(warehouse.unused_folders()) == len(tables)
+    for table, rows in zip(tables, before):
+        own, plain = table.read(), spark.read.parquet(table.path)
+        outside = duckdb.sql(f"FROM '{table.path}/**/*.parquet'").select(*own.columns)
+        assert sorted(plain.dtypes) == sorted(own.dtypes)
+        assert rows_of(plain.select(own.columns)) == Counter(outside.fetchall()) == rows
+
+
+def test_publishing_leaves_no_earlier_rows_and_typed_empty_tables(spark, warehouse, small_delivery):
+    def seen():
+        frames = [spark.read.parquet(warehouse.gold(table).path) for table in GoldTable]
+        return [frame.dtypes for frame in frames], [rows_of(frame) for frame in frames]
+
+    types, rows = seen()
+    publish_gold(warehouse, Delivery(spark, small_delivery), Period(1990, 1991)).require_success()
+    assert seen() == (types, [{(None, disease): 1 for disease in SMALL_DISEASES}, {}, {}, {}])
+    report = publish_gold(warehouse, Delivery(spark, small_delivery))
+    assert seen() == (types, rows) and [line.rows for line in report] == [3, 7, 5, 6]
+
+
+@pytest.mark.parametrize(("drop_others", "kept"), [(False, TOTALS), (True, [("dengue", 49)])])
+def test_a_run_for_one_disease_drops_the_others_only_if_asked(spark, warehouse, drop_others, kept):
+    rebuild(Warehouse(spark, warehouse.root, ["dengue"], drop_others)).require_success()
+    assert_rows(totals(warehouse), kept)
 
 
 def test_an_unknown_stage_or_disease_writes_nothing(empty, source):
@@ -222,7 +256,7 @@ def test_a_table_that_was_never_loaded_is_not_a_disease_without_cases(empty, sou
 def test_the_audit_tells_missing_empty_and_unreadable_tables_apart(empty, source):
     load_bronze(empty, source, tables=set(empty.bronze_names()) - {"colera_anual"})
     damage(empty.bronze("dengue_anual"))
-    # Made-up damage to a version record.
+    # Made-up damage to a receipt.
     next(Path(empty.bronze("municipio").path).rglob("*.json")).write_text("{")
     before = files_in(empty)
 
@@ -238,11 +272,20 @@ def test_the_audit_tells_missing_empty_and_unreadable_tables_apart(empty, source
     assert files_in(empty) == before
 
 
+@pytest.mark.parametrize("harm", [damage_a_page, lose_a_file])
+def test_a_damaged_page_or_a_lost_file_is_found_and_mended(warehouse, source, harm):
+    harm(warehouse.bronze("dengue_mensal"))
+    assert tables_with(audit_bronze(warehouse), Status.FAILED) == {"bronze.dengue_mensal"}
+    report = recover(warehouse, source).require_success()
+    assert "bronze.dengue_mensal" in tables_with(report, Status.OK)
+    assert warehouse.bronze("dengue_mensal").verified_count() == 6
+
+
 def test_resuming_loads_just_the_unfinished_tables(empty, source, changed_source):
     load_bronze(empty, source, tables=["municipio", "dengue_anual", "colera_mensal"])
     damage(empty.bronze("municipio"))
     never_published = CleanedSource(source).facts(Grain.MONTHLY, ["dengue"])
-    write_files(never_published, new_write(empty.extracts_path), "doenca")
+    empty.extracts().stage(never_published)
 
     first = resume_bronze(empty, changed_source(dengue_anual=ONE_DENGUE_ROW))
     rows = {line.table: line.rows for line in first}
@@ -272,11 +315,11 @@ def test_gold_tables_of_different_runs_fail_the_cross_check(warehouse, changed_s
 @pytest.mark.parametrize(("rows", "total"), [(ONE_DENGUE_ROW, 1), ([], None)])
 def test_reloading_a_disease_keeps_the_files_of_the_others(warehouse, changed_source, rows, total):
     tables = [*map(warehouse.silver, Grain), *map(warehouse.gold, GoldTable)]
-    before = [table.version().folders for table in tables]
+    before = [set(Path(table.path).rglob("*.parquet")) for table in tables]
     source = changed_source(dengue_anual=rows, toxo_gestacional_anual=[])
     reload_disease(warehouse, source, "dengue").require_success()
 
     assert_rows(totals(warehouse), [("colera", None), ("dengue", total), ("toxo_gestacional", 4)])
     for table, old in zip(tables, before):
-        new = table.version().folders
-        assert {disease for disease in SMALL_DISEASES if new[disease] != old[disease]} == {"dengue"}
+        changed = old ^ set(Path(table.path).rglob("*.parquet"))
+        assert {file.parent.name for file in changed} == {"doenca=dengue"}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casetrack.functions.numbers import whole_count
 from casetrack.functions.text import as_text
 from casetrack.operators.cleaning import require_columns
-from casetrack.operators.joins import join_lookup
+from casetrack.operators.joins import PreparedLookup, join_lookup
 from casetrack.schema import CASES, CODE, COUNTERS, DISEASE, KEY_WIDTHS, NAME, Grain, silver_name
 
 GRAIN = "grao"
@@ -43,9 +43,9 @@ def both_grains(annual: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
-def with_names(facts: DataFrame, municipalities: DataFrame) -> DataFrame:
+def with_names(facts: DataFrame, names: DataFrame | PreparedLookup) -> DataFrame:
     """Add the name after the code. An unlisted code gets none; one listed n times gives n rows."""
-    named = join_lookup(facts, municipalities.select(CODE, NAME), [CODE])
+    named = join_lookup(facts, names, [CODE])
     return named.selectExpr(CODE, NAME, *[name for name in facts.columns if name != CODE])
 
 

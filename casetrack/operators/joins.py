@@ -11,12 +11,11 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from casetrack.functions.text import quoted
 from casetrack.session import literal_frame, shuffle_partitions
+from casetrack.sources.scratch import materialize
 
 # A hot key is cut into parts of a quarter of an average partition, but no smaller than this.
 MIN_PART_ROWS = 1_000
 PARTS_PER_PARTITION = 4
-# The hot keys of rows that have not arrived yet are unknown, so a stream splits every key.
-STREAM_PARTS = 16
 # Spark holds its broadcast limit against file sizes. Rows in memory may be this many times larger.
 COMPRESSION = 8
 
@@ -25,9 +24,17 @@ _FIELD_BYTES = 16
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
+class PreparedLookup:
+    """A lookup table that is computed and measured once, for the many joins of a stream."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = materialize(rows)
+        self.is_small = fits_broadcast(self.rows)
+
+
 def join_lookup(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | PreparedLookup,
     keys: Sequence[str],
     how: str = "left",
     reduced: DataFrame | None = None,
@@ -39,13 +46,14 @@ def join_lookup(
     A caller that goes on to aggregate can offer the rows `reduced` to a few per key; those are
     then shuffled in their place.
     """
-    if fits_broadcast(lookup):
+    if isinstance(lookup, PreparedLookup):
+        lookup, is_small = lookup.rows, lookup.is_small
+    else:
+        is_small = fits_broadcast(lookup)
+    if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
     if reduced is not None:
         return reduced.join(lookup, list(keys), how)
-    if rows.isStreaming:
-        rows, lookup = (side.withColumn(_PARTS, F.lit(STREAM_PARTS)) for side in (rows, lookup))
-        return _join_parts(rows, lookup, keys, how)
     return salted_join(rows, lookup, keys, hot_keys(rows, keys), how)
 
 

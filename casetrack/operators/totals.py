@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrack.operators.conform import bound_keys
-from casetrack.operators.joins import join_lookup
+from casetrack.operators.joins import PreparedLookup, join_lookup
 from casetrack.schema import (
     ANNUAL_CASES,
     CODE,
@@ -61,7 +61,7 @@ def cases_by_municipality(annual: DataFrame, names: DataFrame | None = None) ->
 
 
 def cases_monthly(
-    monthly: DataFrame, names: DataFrame | None = None, strict: bool = False
+    monthly: DataFrame, names: DataFrame | PreparedLookup | None = None, strict: bool = False
 ) -> DataFrame:
     """Cases per code, name, month and disease. Keys are cut before grouping, unless `strict`."""
     rows, total = residents(monthly), F.sum(MONTHLY_CASES).alias(MONTHLY_CASES)

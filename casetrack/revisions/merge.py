@@ -27,6 +27,10 @@ class CurrentCounts:
     def __init__(self, spark: SparkSession, path: str):
         self._table = MergeTable(spark, path, COUNT_KEY, last_revisions)
 
+    def create(self, revisions: DataFrame) -> None:
+        """Publish an empty table for such revisions, unless there is a table."""
+        self._table.create(revisions)
+
     def load(self, monthly: DataFrame) -> None:
         """Start over from bronze monthly rows. Any revision overrides these counts."""
         unrevised = {ISSUED: "timestamp", REVISION: "bigint", OPERATION: "string"}

@@ -1,17 +1,17 @@
-"""A keyed table that takes changes by rewriting only the years they touch."""
+"""A keyed table that takes changes by rewriting only the months they touch."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrack.operators.joins import fits_broadcast
-from casetrack.schema import YEAR
+from casetrack.schema import MONTH, YEAR
+from casetrack.session import empty_frame
 from casetrack.sources.table import Table
 
 PARTITION = "particao"
-# A stream merges without end, so it clears its own old files once this many versions have passed.
-KEPT_VERSIONS = 10
+UNDATED = "0_0"
 
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -22,8 +22,14 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums)
 
 
+def by_month(year: Column | str = YEAR, month: Column | str = MONTH) -> Column:
+    """A way to partition rows: by the numbers that their year and month start with, or else 0."""
+    starts = F.substring(year, 1, 4), F.substring(month, 1, 2)
+    return F.concat_ws("_", *(F.zeroifnull(start.try_cast("int")) for start in starts))
+
+
 class MergeTable:
-    """A stored table, partitioned by the year with which the key `dated_by` starts.
+    """A stored table whose `partition`, by default the month, follows from a row's key.
 
     `combine` says what merging means: it reduces each key's stored and new rows to those that the
     table keeps, for example by adding them up or by choosing the latest.
@@ -35,23 +41,27 @@ class MergeTable:
         path: str,
         keys: Sequence[str],
         combine: Combine = add_up,
-        dated_by: str = YEAR,
+        partition: Column | None = None,
     ):
         self.table = Table(spark, path, PARTITION)
         self._keys = keys
         self._combine = lambda rows: combine(rows, keys)
-        self._dated_by = dated_by
+        self._partition = by_month() if partition is None else partition
+
+    def create(self, changes: DataFrame) -> None:
+        """Publish an empty table for changes with these columns, unless there is a table."""
+        self.table.finish_swap()
+        if not self.table.receipt():
+            nothing = self._combine(empty_frame(self.table.spark, changes.schema))
+            self.table.replace_partitions(self._partitioned(nothing), [UNDATED])
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The current rows of some partitions, or of all."""
-        rows = self.table.read()
-        if partitions is not None:
-            rows = rows.where(F.col(PARTITION).isin(list(partitions)))
-        return rows.drop(PARTITION)
+        return self.table.read(partitions).drop(PARTITION)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Start the table over from rows that are already combined."""
-        self.table.replace(self._partitioned(rows), batch=batch)
+        self.table.replace(self._partitioned(rows), [UNDATED])
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> list[str]:
         """Merge changes in, all or nothing, and return the partitions that they may have touched.
@@ -59,38 +69,34 @@ class MergeTable:
         The number of a stream's micro-batch is published together with its rows, so a batch that
         is delivered again after a restart is recognised and left out.
         """
-        current = self.table.version()
-        if current is None:
-            self.replace(self._combine(changes), batch)
-            return list(self.table.published().folders)
+        self.create(changes)
+        last_batch = self.table.published().batch
         if batch is None:
-            batch = current.batch
-        elif current.batch is not None and batch <= current.batch:
-            return list(current.folders)
+            batch = last_batch
+        elif last_batch is not None and batch <= last_batch:
+            return self.table.partitions()
         changes = self._combine(changes).persist()
         try:
-            years = self._partitioned(changes).select(PARTITION).distinct().collect()
-            touched = [year for (year,) in years]
-            merged = self._merged(self.read(touched), changes)
+            touched = [value for (value,) in changes.select(self._partition).distinct().collect()]
+            is_new = set(touched).isdisjoint(self.table.partitions())
+            merged = changes if is_new else self._merged(self.read(touched), changes)
             self.table.replace_partitions(self._partitioned(merged), touched, batch)
-            self.table.remove_own_superseded(KEPT_VERSIONS)
             return touched
         finally:
             changes.unpersist()
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """While the changed keys can be broadcast, the other stored rows pass without a shuffle."""
+        """Stored rows are combined already, so only those of changed keys are combined again."""
         # Keys that share a hash are merely combined when they need not be.
         key = F.xxhash64(*self._keys).alias("_key")
         changed = changes.select(key)
-        if not fits_broadcast(changed):
-            return self._combine(stored.unionByName(changes))
+        changed = changed.hint("broadcast" if fits_broadcast(changed) else "shuffle_hash")
         affected, others = (
-            stored.select("*", key).join(F.broadcast(changed), "_key", how).drop("_key")
+            stored.select("*", key).join(changed, "_key", how).drop("_key")
             for how in ("left_semi", "left_anti")
         )
         return self._combine(affected.unionByName(changes)).unionByName(others)
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        year = F.substring(F.col(self._dated_by).cast("string"), 1, 4).try_cast("int")
-        return rows.withColumn(PARTITION, F.coalesce(year, F.lit(0)).cast("string"))
+        """Rebalanced, a small month becomes one file and a large one is shared among tasks."""
+        return rows.withColumn(PARTITION, self._partition).hint("rebalance", PARTITION)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casetrack.operators.cases import case_rows
 from casetrack.operators.cleaning import clean_facts
 from casetrack.operators.conform import bound_keys, conform_monthly, with_names
+from casetrack.operators.joins import PreparedLookup
 from casetrack.operators.ranking import top_rows_per_group
 from casetrack.operators.totals import cases_monthly, residents
 from casetrack.schema import (
@@ -24,32 +25,43 @@ from casetrack.schema import (
     Grain,
     Period,
 )
+from casetrack.session import empty_frame
 from casetrack.sources.merge_table import MergeTable
+from casetrack.sources.table import Table
 from casetrack.streaming.runner import start
 
-_SILVER_SCHEMA = (
-    "codigo_municipio string, nome_municipio string, ano string, mes string, "
-    "tipo_municipio string, casos_mes bigint, doenca string"
-)
+BATCH = "lote"
 
 
 class SilverStream:
-    """Cleans and names monthly rows, and appends each exactly once to a Parquet table."""
+    """Cleans and names monthly rows, and appends each exactly once to a Parquet table.
+
+    Each micro-batch is a partition, so one that is repeated after a crash replaces itself. Its hot
+    codes are measured when it arrives, and only they are split in the join.
+    """
 
     def __init__(self, spark: SparkSession, path: str, period: Period = DEFAULT_PERIOD):
-        self.spark = spark
         self.path = path
         self.period = period
+        self._table = Table(spark, path, BATCH)
 
     def start(self, feed: DataFrame, names: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed, with `names` as the bronze dimension."""
-        silver = bound_keys(with_names(conform_monthly(clean_facts(feed, self.period)), names))
-        writer = silver.writeStream.format("parquet").partitionBy(DISEASE).option("path", self.path)
-        return start(writer, self.path, every)
+        dimension = PreparedLookup(names)
+
+        def append(rows: DataFrame, batch: int) -> None:
+            silver = bound_keys(with_names(rows, dimension)).withColumn(BATCH, F.lit(batch))
+            self._table.replace_partitions(silver, [str(batch)])
+
+        rows = conform_monthly(clean_facts(feed, self.period))
+        self._table.finish_swap()
+        if not self._table.receipt():
+            append(empty_frame(feed.sparkSession, rows.schema), 0)
+        return start(rows.writeStream.foreachBatch(append), self.path, every)
 
     def read(self) -> DataFrame:
         """The rows of all finished micro-batches."""
-        return self.spark.read.schema(_SILVER_SCHEMA).parquet(self.path)
+        return self._table.read().drop(BATCH)
 
 
 class GoldStream:
@@ -65,11 +77,13 @@ class GoldStream:
 
     def start(self, feed: DataFrame, names: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed, with `names` as the bronze dimension."""
+        dimension = PreparedLookup(names)
 
         def add(rows: DataFrame, batch: int) -> None:
-            self._sums.merge(cases_monthly(rows, names), batch)
+            self._sums.merge(cases_monthly(rows, dimension), batch)
 
         rows = clean_facts(conform_monthly(residents(feed)), self.period)
+        self._sums.create(cases_monthly(rows, dimension))
         return start(rows.writeStream.foreachBatch(add), self.path, every)
 
     def read(self) -> DataFrame:
@@ -81,7 +95,7 @@ class RankingStream:
     """Keeps a live ranking of municipalities per disease and year.
 
     Every code's total is stored, so one that drops out of the ranking can come back with all its
-    cases. Only the years that a micro-batch touches are ranked again.
+    cases. Only the diseases and years that a micro-batch touches are ranked again.
     """
 
     def __init__(
@@ -90,8 +104,9 @@ class RankingStream:
         self.path = path
         self.period = period
         self.size = size
-        self._totals = MergeTable(spark, f"{path}/totals", [DISEASE, YEAR, CODE])
-        self._ranking = MergeTable(spark, f"{path}/ranking", [DISEASE, YEAR], self._rerank)
+        ranked = F.concat_ws("_", DISEASE, YEAR)
+        self._totals = MergeTable(spark, f"{path}/totals", [DISEASE, YEAR, CODE], partition=ranked)
+        self._ranking = MergeTable(spark, f"{path}/ranking", [DISEASE, YEAR], self._rerank, ranked)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed."""
@@ -101,6 +116,8 @@ class RankingStream:
             self._ranking.merge(self._leaders(self._totals.read(touched)), batch)
 
         cases = case_rows(feed, Grain.MONTHLY, self.period).select(DISEASE, YEAR, CODE, CASES)
+        self._totals.create(cases)
+        self._ranking.create(cases)
         return start(cases.writeStream.foreachBatch(publish), self.path, every)
 
     def read(self) -> DataFrame:

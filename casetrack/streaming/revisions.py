@@ -10,7 +10,7 @@ from casetrack.functions.dates import utc_date
 from casetrack.functions.numbers import incidence
 from casetrack.operators.cleaning import clean_code
 from casetrack.operators.geography import with_geography
-from casetrack.operators.joins import join_lookup
+from casetrack.operators.joins import PreparedLookup, join_lookup
 from casetrack.operators.population import population_by_year
 from casetrack.revisions.feed import (
     CELL,
@@ -31,8 +31,7 @@ from casetrack.schema import (
     YEAR,
     Period,
 )
-from casetrack.sources.merge_table import MergeTable
-from casetrack.sources.scratch import materialize
+from casetrack.sources.merge_table import MergeTable, by_month
 from casetrack.streaming.runner import start, state_on_disk
 
 LATE_AFTER_HOURS = 168
@@ -52,8 +51,9 @@ class CountStream:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed."""
-        writer = clean_revisions(feed, self.period).writeStream.foreachBatch(self._counts.merge)
-        return start(writer, self.path, every)
+        revisions = clean_revisions(feed, self.period)
+        self._counts.create(revisions)
+        return start(revisions.writeStream.foreachBatch(self._counts.merge), self.path, every)
 
     def read(self) -> DataFrame:
         """The counts in force, each with the revision that set it."""
@@ -69,7 +69,8 @@ class VolumeStream:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._daily = MergeTable(spark, path, ["dia", STATE], dated_by="dia")
+        month = by_month(F.year("dia"), F.month("dia"))
+        self._daily = MergeTable(spark, path, ["dia", STATE], partition=month)
 
     def start(self, feed: DataFrame, states: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed."""
@@ -82,6 +83,7 @@ class VolumeStream:
             is_withdrawal().cast("int").alias("exclusoes"),
             (delay > LATE_AFTER_HOURS * _MICROS_PER_HOUR).cast("int").alias("atrasadas"),
         )
+        self._daily.create(revisions.drop(REVISION))
         writer = _first_deliveries(revisions).drop(REVISION).writeStream.outputMode("update")
         with state_on_disk(self.spark):
             return start(writer.foreachBatch(self._add), self.path, every)
@@ -116,7 +118,7 @@ class AlertStream:
         self, feed: DataFrame, estimates: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Follow the feed, with `estimates` as the population table."""
-        population = materialize(population_by_year(estimates, self.period.years))
+        population = PreparedLookup(population_by_year(estimates, self.period.years))
 
         def raise_alerts(revisions: DataFrame, batch: int) -> None:
             rate = incidence(F.col(MONTHLY_CASES), F.col(INHABITANTS))
@@ -125,8 +127,9 @@ class AlertStream:
             self._alerts.merge(rated.where(rate >= ALERT_MIN_INCIDENCE), batch)
 
         large = feed.where(~is_withdrawal() & (F.col(MONTHLY_CASES) >= ALERT_MIN_CASES))
-        writer = dated_revisions(large, self.period).writeStream.foreachBatch(raise_alerts)
-        return start(writer, self.path, every)
+        dated = dated_revisions(large, self.period)
+        self._alerts.create(dated.withColumn(INHABITANTS, F.lit(None).cast("bigint")))
+        return start(dated.writeStream.foreachBatch(raise_alerts), self.path, every)
 
     def read(self) -> DataFrame:
         """The alerts so far."""

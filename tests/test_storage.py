@@ -1,7 +1,9 @@
 """Published tables, merges, CSV files and the shared working folder."""
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +13,7 @@ from casetrack.errors import CasetrackError, MissingTableError
 from casetrack.session import literal_frame
 from casetrack.sources.csv_files import read_csv, write_csv
 from casetrack.sources.files import Files
-from casetrack.sources.merge_table import MergeTable
+from casetrack.sources.merge_table import MergeTable, by_month
 from casetrack.sources.scratch import materialize, repeat, scratch_path
 from casetrack.sources.table import Table
 from tests.support import assert_rows, random_texts
@@ -24,8 +26,24 @@ def counts(spark):
 
 def failing(spark):
     """Rows whose computation breaks off partway."""
-    count = F.when(F.col("id") < 50, F.col("id")).otherwise(F.raise_error("broken off"))
-    return spark.range(99).select(F.lit("2020").alias("ano"), count.alias("n"))
+    value = F.when(F.col("id") < 50, F.col("id")).otherwise(F.raise_error("broken off"))
+    return spark.range(99).select(F.lit("2020").alias("ano"), value.alias("n"))
+
+
+def failing_move(number):
+    """Made-up trouble: inside the block, the rename with this number fails."""
+    calls, move = count(1), Files.move
+
+    def unreliable(files, source, target):
+        if next(calls) == number:
+            raise OSError("the store is away")
+        move(files, source, target)
+
+    return patch.object(Files, "move", unreliable)
+
+
+def by_year(spark, path, keys=("ano",)):
+    return MergeTable(spark, str(path), keys, partition=by_month(month=F.lit(1)))
 
 
 def test_a_table_that_was_never_written_is_missing(spark, tmp_path):
@@ -42,14 +60,14 @@ def test_replacing_keeps_types_also_without_rows(spark, tmp_path, counts, partit
         assert_rows(table.read(), rows)
 
 
-def test_a_failed_write_and_a_later_one_leave_a_reader_undisturbed(spark, tmp_path, counts):
+def test_a_failed_write_or_rename_leaves_the_old_rows_at_the_path(spark, tmp_path, counts):
     table = Table(spark, str(tmp_path))
     table.replace(counts(("2020", 1)))
     with pytest.raises(PySparkException, match="broken off"):
         table.replace(failing(spark))
-    reader = table.read()
-    table.replace(counts(("2020", 2)))
-    assert_rows(reader, [("2020", 1)])
+    with pytest.raises(OSError), failing_move(2):
+        table.replace(counts(("2020", 2)))
+    assert_rows(spark.read.parquet(table.path), [("2020", 1)])
 
 
 def test_replacing_partitions_empties_the_listed_and_keeps_the_rest(spark, tmp_path, counts):
@@ -59,7 +77,7 @@ def test_replacing_partitions_empties_the_listed_and_keeps_the_rest(spark, tmp_p
     assert_rows(table.read(), [("2019", 1), ("2020", 20)])
 
 
-def test_a_version_record_is_never_overwritten(spark, tmp_path):
+def test_a_small_file_is_never_overwritten(spark, tmp_path):
     files = Files(spark, str(tmp_path))
     files.create_text(str(tmp_path), "1.json", "first")
     with pytest.raises(FileExistsError):
@@ -67,27 +85,30 @@ def test_a_version_record_is_never_overwritten(spark, tmp_path):
     assert files.read_text(f"{tmp_path}/1.json") == "first"
 
 
-def test_a_merge_rewrites_only_the_years_that_it_touches(spark, tmp_path, counts):
-    sums = MergeTable(spark, str(tmp_path), ["ano"])
-    sums.merge(counts(("2019", 1), ("2020", 2), ("2020", 3), ("IGN", 4)))
-    untouched = sums.table.version().folders["2019"]
-    assert sums.merge(counts(("2020", 10))) == ["2020"]
-    assert sums.table.version().folders["2019"] == untouched
-    assert_rows(sums.read(), [("2019", 1), ("2020", 15), ("IGN", 4)])
+def test_a_merge_rewrites_only_the_month_that_it_touches(spark, tmp_path):
+    stored = [("2020", "01", 1), ("2020", "1", 2), ("2020", "02", 3), ("IGN", None, 4)]
+    sums, schema = MergeTable(spark, str(tmp_path), ["ano", "mes"]), "ano string, mes string, n long"
+    sums.merge(literal_frame(spark, stored, schema))
+    before = set(tmp_path.rglob("*.parquet"))
+    assert sums.merge(literal_frame(spark, [("2020", "02", 10)], schema)) == ["2020_2"]
+    changed = before ^ set(tmp_path.rglob("*.parquet"))
+    assert [file.parent.name for file in changed] == ["particao=2020_2"] * 2
+    plain = spark.read.parquet(str(tmp_path)).drop("particao")
+    assert_rows(plain, [*stored[:2], ("2020", "02", 13), stored[3]])
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_a_merge_tells_apart_keys_that_differ_in_nulls(spark, configure, tmp_path, broadcast_limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     stored = [(2020, "x", None, 1), (2020, None, "x", 2), (2020, None, None, 4)]
-    sums = MergeTable(spark, str(tmp_path), ["ano", "a", "b"])
+    sums = by_year(spark, tmp_path, ["ano", "a", "b"])
     for rows in (stored, [(2020, "x", None, 10), (2020, "y", "y", 20)]):
         sums.merge(literal_frame(spark, rows, "ano int, a string, b string, n bigint"))
     assert_rows(sums.read(), [(2020, "x", None, 11), *stored[1:], (2020, "y", "y", 20)])
 
 
 def test_a_stopped_merge_can_be_rerun_and_a_finished_batch_counts_once(spark, tmp_path, counts):
-    sums = MergeTable(spark, str(tmp_path), ["ano"])
+    sums = by_year(spark, tmp_path)
     sums.merge(counts(("2020", 1)), batch=0)
     with pytest.raises(PySparkException, match="broken off"):
         sums.merge(failing(spark), batch=1)
@@ -97,15 +118,25 @@ def test_a_stopped_merge_can_be_rerun_and_a_finished_batch_counts_once(spark, tm
     assert_rows(sums.read(), [("2020", 11)])
 
 
-def test_merges_clear_their_own_old_files_and_no_others(spark, tmp_path, counts, monkeypatch):
-    monkeypatch.setattr("casetrack.sources.merge_table.KEPT_VERSIONS", 2)
-    earlier_run, sums = (MergeTable(spark, str(tmp_path), ["ano"]) for _ in range(2))
+@pytest.mark.parametrize("failing_rename", [1, 3, 6, 8])
+def test_a_merge_that_stops_between_renames_counts_once(spark, tmp_path, counts, failing_rename):
+    changes = counts(("2019", 1), ("2020", 10))
+    by_year(spark, tmp_path).merge(changes, batch=0)
+    with pytest.raises(OSError), failing_move(failing_rename):
+        by_year(spark, tmp_path).merge(changes, batch=1)
+    by_year(spark, tmp_path).merge(changes, batch=1)
+    assert_rows(by_year(spark, tmp_path).read(), [("2019", 2), ("2020", 20)])
+
+
+def test_merges_clear_their_own_old_files_and_no_others(spark, tmp_path, counts):
+    earlier_run, sums = (by_year(spark, tmp_path / "sums") for _ in range(2))
     earlier_run.merge(counts(("2020", 1)))
-    (not_its_own,) = tmp_path.glob("write=*")
+    not_its_own = {file.name for file in tmp_path.rglob("*.parquet")}
     for year in ["2019", "2020", "2020", "2020", "2020"]:
         sums.merge(counts((year, 1)))
     assert_rows(sums.read(), [("2019", 1), ("2020", 5)])
-    assert not_its_own.exists() and len(list(tmp_path.glob("write=*"))) == 1 + 1 + 2
+    left = {file.name for file in tmp_path.rglob("*.parquet")}
+    assert not_its_own < left and len(left - not_its_own) == 2
 
 
 def test_csv_files_read_back_exactly(spark, tmp_path):

@@ -5,15 +5,17 @@ import random
 import shutil
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from casetrack.delivery import Delivery
+from casetrack.operators import joins
 from casetrack.sources.folder import MONTHLY_TABLE, REVISION_TABLE
 from casetrack.statements import statement_of
 from casetrack.streaming import queries
-from casetrack.streaming.follow import follow
+from casetrack.streaming.follow import STREAMS, follow
 from casetrack.streaming.revisions import CountStream
 from tests.support import assert_matches_sql
 
@@ -38,6 +40,35 @@ def forget_last_commit(path):
     ],
 )
 def test_shuffled_pieces_and_a_crash(spark, dirty_delivery, tmp_path, name, table, query):
+    assert_survives_pieces_and_a_crash(spark, dirty_delivery, tmp_path, name, table, query)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_dimension_is_measured_once_a_run_and_copied_only_for_hot_codes(
+    spark, dirty_delivery, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "MIN_PART_ROWS", 100)
+    stream = "silver", MONTHLY_TABLE, queries.stream_silver_monthly
+    with (
+        patch.object(joins, "fits_broadcast", wraps=joins.fits_broadcast) as measured,
+        patch.object(joins, "salted_join", wraps=joins.salted_join) as joined,
+    ):
+        assert_survives_pieces_and_a_crash(spark, dirty_delivery, tmp_path, *stream)
+    assert measured.call_count == 2
+    assert [len(call.args[3].parts) for call in joined.call_args_list] == [0, 1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_feed_without_files_gives_an_empty_typed_table(spark, dirty_delivery, tmp_path, name):
+    feeds = [f"{table}.parquet" for table in (MONTHLY_TABLE, REVISION_TABLE)]
+    shutil.copytree(dirty_delivery, tmp_path / "inbox", ignore=shutil.ignore_patterns(*feeds))
+    for feed in feeds:
+        (tmp_path / "inbox" / feed).mkdir()
+    table = follow(name, Delivery(spark, str(tmp_path / "inbox")), str(tmp_path / "output"))
+    assert table.collect() == [] and len(table.columns) >= 5
+
+
+def assert_survives_pieces_and_a_crash(spark, dirty_delivery, tmp_path, name, table, query):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     shutil.copytree(dirty_delivery, inbox, ignore=shutil.ignore_patterns(f"{table}.*"))
     arrivals = inbox / f"{table}.parquet"

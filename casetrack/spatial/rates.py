@@ -1,15 +1,20 @@
 """Incidence among neighbours."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrack.functions.numbers import incidence, ratio, snap_to_zero
 from casetrack.schema import CASES, CODE, DISEASE, INHABITANTS, YEAR
+from casetrack.sources.scratch import materialize
 from casetrack.spatial.areas import POOL_CASES, POOL_INHABITANTS, Areas
 from casetrack.spatial.borders import NEIGHBOURS, BorderGraph
 
 # A standard normal value is this far from 0 in one case out of a hundred.
 SPOT_SCORE = 2.576
+FALSE_DISCOVERY_RATE = 0.05
+_STEPS_PER_DOUBLING = 16
 
 
 def pooled_rates(areas: Areas, graph: BorderGraph) -> DataFrame:
@@ -39,22 +44,67 @@ def morans_i(areas: Areas, graph: BorderGraph) -> DataFrame:
     )
 
 
-def hot_and_cold_spots(areas: Areas, graph: BorderGraph) -> DataFrame:
+def hot_and_cold_spots(
+    areas: Areas, graph: BorderGraph, false_discovery_rate: float = FALSE_DISCOVERY_RATE
+) -> DataFrame:
     """For each area, how far the mean incidence of its pool is from the country's (Getis-Ord Gi*).
 
     `escore_z` counts standard errors. It is null if all rates are equal or the pool is everything.
+    One case in a village can make it large. So a pool is `quente` or `frio` only if its number of
+    cases also departs that way from the national rate, by a Poisson test whose false discoveries
+    are controlled over all pools of the disease and year.
     """
     size, everywhere, score = F.col(NEIGHBOURS) + 1, F.col("municipios"), F.col("escore_z")
     error = F.sqrt(F.col("variance") / size * ratio(everywhere - size, everywhere - 1))
-    kind = F.when(score > SPOT_SCORE, "quente").when(score < -SPOT_SCORE, "frio")
-    return (
-        areas.pooled(graph, "taxa_media", lambda cases: F.avg(_rate(cases)))
+    seen, expected = F.col("pool.cases"), F.col(POOL_INHABITANTS) * F.col("per_inhabitant")
+    stands_out = (F.abs(score) > SPOT_SCORE) & (score * (seen - expected) > 0)
+
+    def pool(cases: Column) -> Column:
+        return F.struct(F.avg(_rate(cases)).alias("taxa_media"), F.sum(cases).alias("cases"))
+
+    pools = materialize(
+        areas.pooled(graph, "pool", pool)
         # One row per disease and year.
         .join(F.broadcast(_national_spread(areas)), [DISEASE, YEAR])
-        .withColumn("escore_z", ratio(F.col("taxa_media") - F.col("mean"), error))
-        .withColumn("classe", kind.otherwise("neutro"))
-        .select(DISEASE, CODE, YEAR, NEIGHBOURS, "taxa_media", score, "classe")
+        .withColumn("escore_z", ratio(F.col("pool.taxa_media") - F.col("mean"), error))
+        .withColumn("p", F.when(stands_out, 2 * _poisson_tail(seen, expected)))
+    )
+    pools = _with_discoveries(pools, F.col("p") * everywhere / false_discovery_rate)
+    kind = F.when(~F.col("discovered"), "neutro").when(score > 0, "quente").otherwise("frio")
+    return pools.select(DISEASE, CODE, YEAR, NEIGHBOURS, "pool.taxa_media", score, kind.alias("classe"))
+
+
+def _poisson_tail(count: Column, mean: Column) -> Column:
+    """A close upper bound on the chance of a count this far from the mean, or further, on its side.
+
+    Stirling's formula bounds the count's own chance, and a geometric series those beyond it.
+    """
+    own = F.exp(count - mean - count * F.log(count / mean)) / F.sqrt(2 * math.pi * count)
+    shrinking = F.when(count > mean, mean / (count + 1)).otherwise(count / mean)
+    return F.when(count == 0, F.exp(-mean)).otherwise(own / (1 - shrinking))
+
+
+def _with_discoveries(tests: DataFrame, needed: Column) -> DataFrame:
+    """Add `discovered`, by Benjamini and Hochberg's rule within each disease and year.
+
+    A test counts if `needed` tests in all do. Those numbers are rounded up by at most 5%, so that a
+    short histogram of them can stand for the sorted tests.
+    """
+    step = F.ceil(F.log2(F.greatest(needed, F.lit(1))) * _STEPS_PER_DOUBLING)
+    tests = tests.withColumn("step", F.when(needed.isNotNull(), step))
+    so_far = F.sum("count").over(Window.partitionBy(DISEASE, YEAR).orderBy("step"))
+    last_steps = (
+        tests.dropna(subset="step")
+        .groupBy(DISEASE, YEAR, "step")
+        .count()
+        .withColumn("enough", so_far >= F.pow(2, F.col("step") / _STEPS_PER_DOUBLING))
+        .where("enough")
+        .groupBy(DISEASE, YEAR)
+        .agg(F.max("step").alias("last_step"))
     )
+    # One row per disease and year.
+    tests = tests.join(F.broadcast(last_steps), [DISEASE, YEAR], "left")
+    return tests.withColumn("discovered", F.expr("(step <= last_step) IS TRUE"))
 
 
 def _national_spread(areas: Areas) -> DataFrame:
@@ -66,6 +116,7 @@ def _national_spread(areas: Areas) -> DataFrame:
         .agg(
             F.count("*").alias("municipios"),
             F.avg(rate).alias("mean"),
+            (F.sum(CASES) / F.sum(INHABITANTS)).alias("per_inhabitant"),
             F.when(F.min(rate) < F.max(rate), F.var_pop(rate)).alias("variance"),
         )
         .where(F.col("mean") > 0)

@@ -1,18 +1,21 @@
 """Borders, successors and the space-time scan, on maps whose answers are known."""
 
+import math
 from datetime import date
-from itertools import pairwise
+from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
+from casetrack.operators.nearest import PointIndex
 from casetrack.schema import Period
 from casetrack.session import literal_frame
 from casetrack.spatial.areas import Areas
 from casetrack.spatial.borders import BorderGraph
 from casetrack.spatial.cylinders import CylinderScan, Shapes
 from casetrack.spatial.queries import space_time_scan
-from casetrack.spatial.rates import morans_i
+from casetrack.spatial.rates import hot_and_cold_spots, morans_i
 from casetrack.spatial.scan import scan_outbreaks
 from casetrack.spatial.spread import exposure, watch_rings
 from casetrack.spatial.successors import final_successors
@@ -77,21 +80,45 @@ def test_successors_are_followed_through_long_chains_and_into_loops(spark):
     )
 
 
-def test_the_highest_ratio_is_that_of_trying_every_cylinder():
+def test_a_planted_hot_spot_is_found_and_scattered_rare_cases_make_none(spark):
+    chance, grid = np.random.default_rng(0), list(product(range(25), repeat=2))
+    people = {f"{x}-{y}": int(chance.lognormal(9, 1.2)) for x, y in grid}
+    planted, touched = ({f"{x}-{y}" for x, y in grid if max(x, y) < side} for side in (4, 5))
+    risks = {"dengue": lambda code: 5e-3 if code in planted else 1e-3, "chagas": lambda _: 1e-5}
+    rows = [
+        (disease, code, 2024, int(chance.poisson(risk(code) * size)))
+        for disease, risk in risks.items()
+        for code, size in people.items()
+    ]
+    cases = literal_frame(spark, rows, "doenca string, codigo_municipio string, ano int, casos long")
+    population = literal_frame(spark, [(code, 2024, n) for code, n in people.items()], ESTIMATES)
+    borders = [(f"{x}-{y}", f"{x + d}-{y + 1 - d}") for x, y in grid for d in (0, 1)]
+    spots = hot_and_cold_spots(Areas(cases, population), graph_of(spark, borders))
+
+    marked = spots.where("classe != 'neutro'").collect()
+    assert {(row.doenca, row.classe) for row in marked} == {("dengue", "quente")}
+    assert planted <= {row.codigo_municipio for row in marked} <= touched
+    assert spots.where("doenca = 'chagas' AND escore_z > 2.576").count() > 10
+
+
+def test_the_highest_score_is_that_of_trying_every_cylinder():
+    def score(seen, mean):
+        parts = [(0, 0), *zip(seen.sum(0), mean.sum(0)), *zip(seen.sum(1), mean.sum(1))]
+        rests = [(seen.sum() - n, mean.sum() - m) for n, m in parts]
+        return min(n * math.log(n / m) - n + m if n > m else 0 for n, m in rests)
+
     chance = np.random.default_rng(0)
     expected = chance.lognormal(0, 2, (20, 24))
     zones = np.array([chance.permutation(20)[:9] for _ in range(15)])
     scan = CylinderScan(expected, zones, Shapes((2, 9), (2, 3, 7), min_cases=4), floor=1.0)
+    cylinders = [
+        (zone[:size], slice(start, start + months))
+        for zone, size, months in product(zones, (2, 9), (2, 3, 7))
+        for start in range(25 - months)
+    ]
     for counts in chance.poisson(expected, (10, 20, 24)):
-        sums = [
-            [table[zone[:size], start : start + months].sum() for table in (counts, expected)]
-            for zone in zones
-            for size in (2, 9)
-            for months in (2, 3, 7)
-            for start in range(25 - months)
-        ]
-        ratios = [n * np.log(n / mean) - n + mean for n, mean in sums if n >= max(mean, 4)]
-        assert scan.highest_ratio(counts) == pytest.approx(max(1.0, *ratios))
+        scores = [score(counts[at], expected[at]) for at in cylinders if counts[at].sum() >= 4]
+        assert scan.highest_score(counts) == pytest.approx(max(1.0, *scores))
 
 
 def test_chance_alone_rarely_makes_an_outbreak(spark):
@@ -111,10 +138,43 @@ def test_chance_alone_rarely_makes_an_outbreak(spark):
     assert outbreaks.select("doenca").distinct().count() <= 2
 
 
-def test_the_critical_score_has_the_level_as_its_p_value():
-    maxima = Gumbel(location=10, scale=1.5)
-    assert maxima.p_value(maxima.critical_score(0.05)) == pytest.approx(0.05)
-    assert maxima.p_value(10) == pytest.approx(1 - 1 / np.e)
+def test_chance_exceeds_the_critical_score_as_often_as_the_level_says():
+    maxima = np.random.default_rng(0).gumbel(10, 1.5, 1_000_000)
+    assert (maxima > Gumbel(10, 1.5).critical_score(0.05)).mean() == pytest.approx(0.05, rel=0.02)
+
+
+def test_an_outbreak_larger_than_any_cylinder_or_cell_is_reported_whole(spark, monkeypatch):
+    monkeypatch.setattr("casetrack.spatial.scan.PointIndex", partial(PointIndex, capacity=40))
+    places = {f"{x:02d}-{y:02d}": (x, y) for x, y in product(range(24), repeat=2)}
+    sites = [code for code, at in places.items() if 8 <= min(at) and max(at) < 15]
+    raised, chance = np.isin(np.arange(120), range(60, 70)), np.random.default_rng(0)
+    series = {("dengue", code): chance.poisson(1 + 4 * raised * (code in sites)) for code in places}
+    rows = scan_outbreaks(
+        monthly_cases(spark, series, 2015),
+        literal_frame(spark, [(code, x / 10, y / 10) for code, (x, y) in places.items()], POSITIONS),
+        literal_frame(spark, [], ESTIMATES),
+    ).collect()
+
+    found = {(row.codigo_municipio, row.mes) for row in rows}
+    planted = {(code, date(2020, month, 1)) for code in sites for month in range(1, 11)}
+    assert len({row.surto for row in rows}) == 1
+    assert len(found & planted) >= 0.9 * max(len(planted), len(found))
+
+
+def test_neither_a_national_wave_nor_a_shared_sites_growth_is_an_outbreak(spark):
+    """Most cases of the wave have no position, and the code that grows is not its site's first."""
+    wave, grown = np.repeat([20, 20, 40, 20], 12), np.repeat([1, 1, 1, 7], 12)
+    series = {("dengue", f"{site}a"): wave for site in range(4)}
+    series |= {("dengue", f"{site}b"): wave * grown for site in range(4)}
+    series |= {("dengue", "far"): np.full(48, 200), ("dengue", "no position"): 1000 * wave}
+    seats = [(code, 0.0, float(code[0])) for _, code in series if len(code) == 2]
+    sizes = [(code, 2020, 1000) for code, *_ in seats] + [(f"{n}b", 2023, 7000) for n in range(4)]
+    outbreaks = scan_outbreaks(
+        monthly_cases(spark, series, 2020),
+        literal_frame(spark, [*seats, ("far", 50.0, 50.0)], POSITIONS),
+        literal_frame(spark, sizes, ESTIMATES),
+    )
+    assert outbreaks.collect() == []
 
 
 def test_the_scan_finds_a_planted_outbreak_and_nothing_else(spark):
@@ -136,27 +196,25 @@ def test_the_scan_finds_a_planted_outbreak_and_nothing_else(spark):
 
     seats = [(code, x / 10, y / 10) for code, (x, y) in places.items()]
     sizes = [(code, *estimate) for code in booming for estimate in [(2021, 1000), (2023, 6000)]]
-    (outbreak,) = scan_outbreaks(
+    rows = scan_outbreaks(
         monthly_cases(spark, series, 2020),
         literal_frame(spark, seats, POSITIONS),
         literal_frame(spark, sizes, ESTIMATES),
         period,
     ).collect()
 
-    members = outbreak.codigos.split(",")
+    (outbreak,) = {row.surto: row for row in rows}.values()
+    members = {row.codigo_municipio for row in rows}
     assert (outbreak.inicio, outbreak.fim) == (date(2021, 11, 1), date(2022, 2, 1))
-    assert planted <= set(members)
-    assert outbreak.casos == sum(series["dengue", code][22:26].sum() for code in members)
-    assert outbreak.risco_relativo > 2 and outbreak.p_valor < 1e-6 and outbreak.raio_km < 30
+    assert planted <= members and all(math.dist(places[code], (20, 20)) < 2.7 for code in members)
+    for row in rows:
+        step = 12 * (row.mes.year - 2020) + row.mes.month - 1
+        assert row.casos == series["dengue", row.codigo_municipio][step]
+    assert outbreak.casos_surto == sum(row.casos for row in rows)
+    assert outbreak.risco_relativo > 2 and outbreak.p_valor < 1e-6
 
 
 def test_scanned_outbreaks_in_dirty_rows_do_not_overlap(spark, dirty_delivery):
-    outbreaks = space_time_scan(spark, dirty_delivery).selectExpr(
-        "*", "sequence(inicio, fim, INTERVAL 1 MONTH) AS months"
-    )
-    covered = []
-    for outbreak in outbreaks.collect():
-        assert outbreak.casos > outbreak.esperados and 0 <= outbreak.p_valor <= 0.05
-        sites = outbreak.codigos.split(",")
-        covered += [(outbreak.doenca, site, month) for site in sites for month in outbreak.months]
-    assert covered and len(covered) == len(set(covered))
+    rows = space_time_scan(spark, dirty_delivery).collect()
+    assert all(row.risco_relativo > 1 and 0 <= row.p_valor <= 0.05 for row in rows)
+    assert 0 < len(rows) == len({(row.doenca, row.codigo_municipio, row.mes) for row in rows})

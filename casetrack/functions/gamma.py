@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Quantiles are tabulated for shapes from 2**-6 to 2**6. Above, a cubed normal is as accurate.
-_TABLE_DOUBLINGS = 6
+# Quantiles are tabulated for shapes from 2**-9 to 2**6. Above, a cubed normal is as accurate.
+_LOWEST_POWER, _HIGHEST_POWER = -9, 6
 _ENTRIES_PER_DOUBLING = 16
 
 
@@ -21,11 +21,11 @@ def log_gamma(x: Column) -> Column:
 
 
 def gamma_quantile(shape: Column, share: float) -> Column:
-    """A quantile of the gamma distribution of rate 1, for shapes of 1/64 or more."""
-    entries = 2 * _TABLE_DOUBLINGS * _ENTRIES_PER_DOUBLING + 1
-    shapes = np.logspace(-_TABLE_DOUBLINGS, _TABLE_DOUBLINGS, entries, base=2)
+    """A quantile of the gamma distribution of rate 1, for shapes of 1/512 or more."""
+    entries = (_HIGHEST_POWER - _LOWEST_POWER) * _ENTRIES_PER_DOUBLING + 1
+    shapes = np.logspace(_LOWEST_POWER, _HIGHEST_POWER, entries, base=2)
     table = F.lit(_log_quantiles(shapes, share))
-    place = (F.log2(shape) + _TABLE_DOUBLINGS) * _ENTRIES_PER_DOUBLING
+    place = (F.log2(shape) - _LOWEST_POWER) * _ENTRIES_PER_DOUBLING
     entry = place.cast("int")
     below, above = F.get(table, entry), F.get(table, entry + 1)
     tabulated = F.exp(below + (place - entry) * (above - below))

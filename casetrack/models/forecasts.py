@@ -1,7 +1,7 @@
 """Forecasts from one model for all series, which learns how to weigh a series' own past.
 
-Both models describe a month by earlier values of ln(1 + cases). They are trained on the years just
-before the last one of the period, and predict that last year.
+Both models describe a month by earlier values of ln(1 + cases). They are trained on all years before
+the last one of the period, and predict that last year.
 """
 
 import math
@@ -18,7 +18,6 @@ from casetrack.operators.series import SERIES, SERIES_KEYS, STEP, date_of_step,
 from casetrack.schema import CASES, DEFAULT_PERIOD, MONTH, Period
 from casetrack.sources.scratch import materialize
 
-TRAINING_YEARS = 3
 # A series is forecast only while it has had cases in this many months before the year.
 ACTIVE_MONTHS = 36
 
@@ -93,9 +92,12 @@ def _examples(cases: DataFrame, period: Period, active_months: int) -> tuple[Dat
             .withColumns({CASES: F.get(SERIES, F.col(STEP)), **date_of_step(period)})
         )
 
-    return months(period.years[-1 - TRAINING_YEARS : -1]), months(period.years[-1:])
+    return months(period.years[:-1]), months(period.years[-1:])
 
 
 def _mean_of_lags(lags: Iterable[int | str]) -> Column:
-    logs = [f"log1p(coalesce(get({SERIES}, {STEP} - ({lag})), 0))" for lag in lags]
-    return F.expr(f"({' + '.join(logs)}) / {len(logs)}")
+    """The mean over those of the earlier months that lie in the period, or 0 if none does."""
+    steps = [f"{STEP} - ({lag})" for lag in lags]
+    logs = " + ".join(f"log1p(coalesce(get({SERIES}, {step}), 0))" for step in steps)
+    known = " + ".join(f"int({step} >= 0)" for step in steps)
+    return F.expr(f"({logs}) / greatest({known}, 1)")

@@ -25,7 +25,7 @@ EXPECTED = "esperados"
 # A municipality's cases are evidence about this many years before and after.
 ADJACENT_YEARS = 2
 # The variances that a factor may be found to have.
-VARIANCES = [2.0 ** (half / 2) for half in range(-16, 7)]
+VARIANCES = [2.0 ** (half / 2) for half in range(-20, 15)]
 _STEPS_PER_DOUBLING = 16
 
 

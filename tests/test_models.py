@@ -15,6 +15,7 @@ from casetrack.models.fatality import NEEDED_COUNTERS, SHARES, fatality_coeffici
 from casetrack.models.forecasts import outbreak_next_month, year_ahead
 from casetrack.models.peers import nearest_peers, season_groups
 from casetrack.models.risk import relative_risks
+from casetrack.operators.nearest import CELL_CAPACITY
 from casetrack.schema import DENGUE_SOURCES, Period
 from casetrack.session import literal_frame
 from casetrack.spatial.areas import Areas
@@ -57,6 +58,15 @@ def test_peers_are_nearly_always_the_true_nearest(spark, folder):
     assert hits >= 0.97 * len(peers)
 
 
+def test_recall_holds_when_the_profiles_fill_several_cells(spark, samples):
+    profiles = dengue_profiles(spark, str(samples / "sf0.1"))
+    points = profiles.to_numpy()
+    fifth = [np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points]
+    peers = queries.similar_municipalities(spark, str(samples / "sf0.1")).toPandas()
+    within = peers.distancia <= peers.codigo_municipio.map(dict(zip(profiles.index, fifth))) + 1e-9
+    assert len(peers) == 5 * len(profiles) > 5 * 3 * CELL_CAPACITY and within.mean() >= 0.97
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_any_number_of_codes_can_share_a_profile(spark):
     rows = [(f"same{n:04d}", 50, [1.0, 0.0]) for n in range(3000)] + [("other", 50, [1.0, 0.5])]
@@ -133,6 +143,17 @@ def test_predictions_do_not_see_what_they_predict(spark, model, output, changed_
     assert_rows(predict(), before)
 
 
+@pytest.mark.parametrize("model", [year_ahead, outbreak_next_month])
+def test_the_earliest_years_take_part_in_the_fit(spark, model):
+    chance = np.random.default_rng(0)
+    series = {("dengue", str(level)): chance.poisson(level, 228) for level in range(5, 15)}
+    before = sorted(model(monthly_cases(spark, series, 2007)).collect())
+    for counts in series.values():
+        counts[:12] += 50
+    after = sorted(model(monthly_cases(spark, series, 2007)).collect())
+    assert max(abs(old[-1] - new[-1]) for old, new in zip(before, after)) > 0.01
+
+
 @pytest.mark.parametrize("first_case", [0, 50])
 def test_predictions_need_neither_history_nor_any_outbreak(spark, first_case):
     cases = monthly_cases(spark, {("dengue", "a"): np.arange(72) >= first_case}, 2020)

@@ -34,8 +34,9 @@ def disease_cards(totals: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def monitored_count(totals: DataFrame) -> DataFrame:
-    """The number of monitored diseases, from the gold totals; those without cases count too."""
-    return totals.agg(F.count_distinct(DISEASE).alias("n_doencas"))
+    """The number of monitored diseases, from their totals, and of those that have cases."""
+    with_cases = F.count_if(F.col(TOTAL_CASES) > 0).alias("n_com_casos")
+    return totals.agg(F.count("*").alias("n_doencas"), with_cases)
 
 
 def all_totals(located: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrack.operators.geography import itself_and_all
-from casetrack.schema import DISEASE, REGION, STATE, YEAR
+from casetrack.operators.geography import STATE_CODE, itself_and_all
+from casetrack.schema import CODE, DISEASE, REGION, STATE, YEAR
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,18 @@ class Filters:
                 located = located.where(F.col(column) == str(choice))
         return located
 
+    def narrow(self, facts: DataFrame, states: DataFrame) -> DataFrame:
+        """The facts whose gold rows can pass, so that no others are read, summed or named."""
+        facts = Filters(self.disease).apply(facts)
+        if self.year is not None:
+            # Gold cuts a year such as '2024.0' to four characters.
+            facts = facts.where(F.col(YEAR).startswith(str(self.year)))
+        if self.region is None and self.state is None:
+            return facts
+        # One row per state at most.
+        area = F.broadcast(Filters(region=self.region, state=self.state).apply(states))
+        return facts.join(area, F.substring(CODE, 1, 2) == F.col(STATE_CODE), "left_semi")
+
 
 def offered_values(located: DataFrame) -> DataFrame:
     """Each filter's distinct values among the located rows, as `filtro` and `valor`."""

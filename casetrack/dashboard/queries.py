@@ -17,19 +17,21 @@ from casetrack.sources.scratch import scratch_path
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header count, the cards and the bar chart of total cases per disease."""
     delivery = Delivery(spark, data_dir)
-    return disease_cards(_disease_totals(delivery), delivery.registry())
+    totals = total_by_disease(delivery.resident(Grain.ANNUAL), delivery.diseases, delivery.names())
+    return disease_cards(totals, delivery.registry())
 
 
 def monitored_disease_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many diseases the gold totals cover."""
-    return monitored_count(_disease_totals(Delivery(spark, data_dir)))
+    """How many diseases are monitored, and how many of them had resident cases in the period."""
+    delivery = Delivery(spark, data_dir)
+    return monitored_count(total_by_disease(delivery.resident(Grain.ANNUAL), delivery.diseases))
 
 
 def filter_cases(
     spark: SparkSession, data_dir: str, filters: Filters = Filters("dengue", 2024, "Sudeste")
 ) -> DataFrame:
     """The yearly gold rows, with state and region, that pass the filters."""
-    rows = filters.apply(_located(spark, data_dir))
+    rows = filters.apply(_located(spark, data_dir, filters))
     return rows.select(CODE, NAME, STATE, REGION, YEAR, DISEASE, ANNUAL_CASES)
 
 
@@ -47,21 +49,22 @@ def cases_by_area(
     spark: SparkSession, data_dir: str, filters: Filters = Filters("malaria")
 ) -> DataFrame:
     """The filtered cases per municipality, state and region, for the map."""
-    return area_totals(_located(spark, data_dir), filters)
+    return area_totals(_located(spark, data_dir, filters), filters)
 
 
 def top_ten_municipalities(
     spark: SparkSession, data_dir: str, filters: Filters = Filters("dengue", 2024, "Sudeste", "SP")
 ) -> DataFrame:
     """The chart of the ten municipalities with most cases under the filters."""
-    return top_municipalities(_located(spark, data_dir), filters, CHART_SIZE).drop(STATE, REGION)
+    located = _located(spark, data_dir, filters)
+    return top_municipalities(located, filters, CHART_SIZE).drop(STATE, REGION)
 
 
 def top_fifty_municipality_table(
     spark: SparkSession, data_dir: str, filters: Filters = Filters("dengue")
 ) -> DataFrame:
     """The table of the fifty municipalities with most cases, with state and region."""
-    return top_municipalities(_located(spark, data_dir), filters, TABLE_SIZE)
+    return top_municipalities(_located(spark, data_dir, filters), filters, TABLE_SIZE)
 
 
 def rankings_all_filters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +90,7 @@ def public_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, path)
 
 
-def _disease_totals(delivery: Delivery) -> DataFrame:
-    return total_by_disease(delivery.resident(Grain.ANNUAL), delivery.diseases, delivery.names())
-
-
-def _located(spark: SparkSession, data_dir: str) -> DataFrame:
+def _located(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     delivery = Delivery(spark, data_dir)
-    yearly = cases_by_municipality_year(delivery.resident(Grain.ANNUAL), delivery.names())
-    return with_geography(yearly, delivery.states())
+    facts = filters.narrow(delivery.resident(Grain.ANNUAL), delivery.states())
+    return with_geography(cases_by_municipality_year(facts, delivery.names()), delivery.states())

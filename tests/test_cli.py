@@ -27,13 +27,14 @@ def test_a_warehouse_from_first_audit_to_dashboard(small_delivery, tmp_path, cap
     assert run("recover", *source)[0] == 0
     assert run("reload", "dengue", *source)[0] == 0
     assert "Rio De Janeiro" in run("dashboard", "table", "--year", "2020", "--state", "RJ")[1]
-    assert "write=" in run("unused")[1]
+    assert "superseded-" in run("unused")[1]
+    assert "OK    gold.casos_mensais 4 rows" in run("publish", small_delivery)[1]
 
 
 def test_a_ready_made_query_writes_its_whole_result(spark, small_delivery, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "monitored_disease_count", small_delivery, "--output", output]) == 0
-    assert_rows(spark.read.parquet(output), [(11,)])
+    assert_rows(spark.read.parquet(output), [(11, 2)])
 
 
 def test_a_stream_that_is_run_again_adds_nothing(spark, small_delivery, tmp_path):

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from casetrack.dashboard.queries import top_ten_municipalities
+from casetrack.dashboard.filters import Filters
+from casetrack.dashboard.queries import filter_cases, top_ten_municipalities
 from casetrack.delivery import Delivery
 from casetrack.operators import totals
 from casetrack.operators.conform import with_names
 from casetrack.schema import Grain
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -36,3 +37,19 @@ def test_a_chosen_disease_spares_the_tables_of_the_others(spark, delivery):
     plan = plan_of(top_ten_municipalities(spark, delivery.path))
     assert "dengue_anual" in plan and "hepatites_anual" not in plan
     assert "EqualTo(doenca,dengue)" in plan
+
+
+@pytest.mark.parametrize("query", [filter_cases, top_ten_municipalities])
+def test_the_year_reaches_the_scan_and_the_area_is_tested_before_any_sum(spark, delivery, query):
+    above_the_scan, _, scan = plan_of(query(spark, delivery.path)).partition("FileScan")
+    assert "StringStartsWith(ano,2024)" in scan.partition("\n")[0]
+    assert above_the_scan.rindex("partial_sum(casos_ano") < above_the_scan.rindex("LeftSemi")
+
+
+@pytest.mark.parametrize(
+    "filters", [Filters(year="201"), Filters(year=2015, state="SP"), Filters(region="Sudeste")]
+)
+def test_narrowing_keeps_odd_years_and_padded_codes(spark, delivery, filters):
+    expected = filters.apply(filter_cases(spark, delivery.path, Filters())).collect()
+    assert expected
+    assert_rows(filter_cases(spark, delivery.path, filters), expected)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casetrack.delivery import Delivery
+from casetrack.indicators.ages import standardized_rates
 from casetrack.indicators.diseases import correlations, wide_by_disease
 from casetrack.indicators.ranks import concentration, yearly_ranks
 from casetrack.indicators.rates import (
@@ -14,6 +15,7 @@ from casetrack.indicators.rates import (
 from casetrack.indicators.trends import robust_trends
 from casetrack.operators.cases import case_rows, with_outcomes
 from casetrack.schema import (
+    AGE_BANDS,
     COUNTERS,
     DEATHS,
     DEATHS_UNDER_INVESTIGATION,
@@ -30,6 +32,13 @@ def incidence_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidence_with_class(delivery.annual_cases(), delivery.population())
 
 
+def age_standardized_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's incidence as it would be if its people had the ages of the whole country's."""
+    delivery = Delivery(spark, data_dir)
+    cases = delivery.annual_cases(counters=AGE_BANDS)
+    return standardized_rates(cases, delivery.population_by_age(), delivery.states())
+
+
 def demographic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases by age, sex, race, outcome and zone as a long table, per state and year."""
     delivery = Delivery(spark, data_dir)

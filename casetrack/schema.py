@@ -19,6 +19,7 @@ ANNUAL_CASES = "casos_ano"
 MONTHLY_CASES = "casos_mes"
 TOTAL_CASES = "total_casos"
 INHABITANTS = "habitantes"
+AGE_BAND = "faixa"
 POSITION = "posicao"
 
 # The roles in which a municipality counts a case. They count the same patients again,
@@ -78,6 +79,7 @@ COUNTERS_BY_DIMENSION = {
     "zona": ("zona_urbana", "zona_rural"),
 }
 COUNTERS = tuple(name for names in COUNTERS_BY_DIMENSION.values() for name in names)
+AGE_BANDS = COUNTERS_BY_DIMENSION["faixa_etaria"]
 DEATHS = "evolucao_obito_pelo_agravo_notificado"
 DEATHS_UNDER_INVESTIGATION = "evolucao_obito_em_investigacao"
 

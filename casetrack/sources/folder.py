@@ -34,6 +34,7 @@ DECLARED_SCHEMAS = {
         "emitido_em timestamp, recebido_em timestamp"
     ),
     "populacao": "codigo_municipio string, ano int, habitantes bigint",
+    "populacao_faixa": "codigo_municipio string, ano int, faixa string, habitantes bigint",
     "divisa": "codigo_a string, codigo_b string",
     "estado": "codigo_uf string, uf string, regiao string",
     "doenca_registro": "doenca string, rotulo string, ordem bigint",
@@ -80,6 +81,10 @@ class FolderSource:
         """Population estimates by municipality and year."""
         return self._declared("populacao")
 
+    def population_by_age(self) -> DataFrame:
+        """Population estimates by municipality, year and age band."""
+        return self._declared("populacao_faixa")
+
     def borders(self) -> DataFrame:
         """Pairs of municipalities that share a border."""
         return self._declared("divisa")

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from casetrack.operators.geography import STATES_BY_REGION
-from casetrack.schema import COUNTERS, COUNTERS_BY_DIMENSION, DISEASE_LABELS, DISEASES
+from casetrack.schema import AGE_BANDS, COUNTERS, COUNTERS_BY_DIMENSION, DISEASE_LABELS, DISEASES
 from casetrack.sources.folder import OWN_ANNUAL_TABLES
 
 TEXT, DOUBLE, INT, LONG = pa.string(), pa.float64(), pa.int32(), pa.int64()
@@ -44,6 +44,7 @@ SCHEMAS = {
     | _MONTHLY_KEYS
     | {"operacao": TEXT, "casos_mes": LONG, "emitido_em": INSTANT, "recebido_em": INSTANT},
     "populacao": {"codigo_municipio": TEXT, "ano": INT, "habitantes": LONG},
+    "populacao_faixa": {"codigo_municipio": TEXT, "ano": INT, "faixa": TEXT, "habitantes": LONG},
     "divisa": {"codigo_a": TEXT, "codigo_b": TEXT},
     "estado": {"codigo_uf": TEXT, "uf": TEXT, "regiao": TEXT},
     "doenca_registro": {"doenca": TEXT, "rotulo": TEXT, "ordem": LONG},
@@ -155,7 +156,7 @@ class _DirtyTables:
             "divisa": [(self._code() or "", pick(self.CODES + ["5"])) for _ in range(45)],
         }
         repeated = {name: rows + rows[::9] for name, rows in tables.items()}
-        return repeated | {"populacao": self._estimates()}
+        return repeated | {"populacao": self._estimates(), "populacao_faixa": self._by_age()}
 
     def _mostly(self, usual, odd):
         return self.random.choice(odd) if self.random.random() < 0.15 else usual
@@ -214,3 +215,7 @@ class _DirtyTables:
             for code in [*self.CODES[:-3], "0", " 330000001"]
             for year in self.random.sample(range(2000, 2028), 4)
         ]
+
+    def _by_age(self):
+        bands = [*AGE_BANDS, "faixa_etaria_80_mais"]
+        return [(code, year, band, n) for band in bands for code, year, n in self._estimates()]

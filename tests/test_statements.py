@@ -1,6 +1,9 @@
 """Every ready-made query against its SQL statement, as DuckDB evaluates it."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from casetrack.catalog import ready_made_queries
 from casetrack.statements import statement_of
@@ -9,13 +12,17 @@ from tests.support import assert_matches_sql, plan_of
 QUERIES = ready_made_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
+WRITE = DataFrameWriter.parquet
 
 
 def assert_matches_statement(spark, name, folder):
-    result = QUERIES[name](spark, str(folder))
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=WRITE) as writes:
+        result = QUERIES[name](spark, str(folder))
     assert_matches_sql(result, statement_of(QUERIES[name]), folder)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
+    # A stored result is a bare scan, so the plans that count are those of what was written.
+    for plan in map(plan_of, [result, *(call.args[0]._df for call in writes.call_args_list)]):
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert operator not in plan
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -84,8 +84,34 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     )
 
 
+def similar_pairs(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """The join itself: `doc_a`, a greater `doc_b`, and their `similarity`, for every link.
+
+    Copies of one text are not expanded. Each is paired with the first of them, which alone is
+    paired with other texts. Odd rows are treated as in `near_duplicate_classes`, which is the one
+    to use on large groups of near copies, since their links are as many as their pairs.
+    """
+    sets, copies = _distinct_suspects(documents, likeness)
+    probes, postings, profiles = _indexed(sets, likeness)
+    ungrouped = profiles.withColumn("rank", F.col(NODE))
+    links = _verified(_pairs_across_groups(probes, postings, ungrouped, likeness), sets, likeness)
+    pairs = copies.withColumn("similarity", F.lit(1.0)).unionByName(links.drop("a", "b"))
+    ends = F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b")
+    return pairs.where("doc_a != doc_b").groupBy(*ends).agg(F.max("similarity").alias("similarity"))
+
+
 def _linked_documents(documents: DataFrame, likeness: Likeness) -> DataFrame:
     """`doc_id` and `component_id` of the documents that have a link."""
+    sets, copies = _distinct_suspects(documents, likeness)
+    links = copies.union(_spanning_links(sets, likeness).select("doc_a", "doc_b"))
+    members = connected_components(checkpoint(links.toDF("a", "b").where("a != b")))
+    least = members.groupBy(COMPONENT).agg(F.min(NODE).alias("component_id"))
+    named = join_lookup(members, least, [COMPONENT], "inner")
+    return checkpoint(named.select(F.col(NODE).alias("doc_id"), "component_id"))
+
+
+def _distinct_suspects(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """The texts that may have a partner, each a `node`; and each copy's link with the first."""
     texts = id_and_text(documents).dropna(subset="doc_id")
     suspects = checkpoint(texts.join(_suspect_ids(texts, likeness), "doc_id", "left_semi"))
     distinct = suspects.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
@@ -94,12 +120,7 @@ def _linked_documents(documents: DataFrame, likeness: Likeness) -> DataFrame:
     def digests(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(F.sha2("text", 256).alias("digest"), F.col("doc_id").alias(name))
 
-    copies = digests(suspects, "a").join(digests(sets, "b"), "digest").select("a", "b")
-    links = _spanning_links(sets, likeness).select("doc_a", "doc_b")
-    members = connected_components(checkpoint(copies.union(links).where("a != b")))
-    least = members.groupBy(COMPONENT).agg(F.min(NODE).alias("component_id"))
-    named = join_lookup(members, least, [COMPONENT], "inner")
-    return checkpoint(named.select(F.col(NODE).alias("doc_id"), "component_id"))
+    return sets, digests(sets, "doc_a").join(digests(suspects, "doc_b"), "digest").drop("digest")
 
 
 def _suspect_ids(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -117,8 +138,8 @@ def _suspect_ids(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _spanning_links(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Enough links between the sets to connect all that any links connect."""
+def _indexed(sets: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The lists that each set probes, those in which it stands, and its size and sketch."""
     schema = "node bigint, band int, needed int, signature bigint, deletions array<bigint>"
     index = checkpoint(sets.select(NODE, "text").mapInArrow(partial(_index, likeness), schema))
     probes = checkpoint(_allocate(index))
@@ -127,8 +148,12 @@ def _spanning_links(sets: DataFrame, likeness: Likeness) -> DataFrame:
     schema = "node bigint, weight bigint, size bigint, sketch array<bigint>"
     weighed = sets.select(NODE, "text").join(weights, NODE)
     profiles = checkpoint(weighed.mapInArrow(partial(_profile, likeness), schema))
-    postings, probes = index.select(NODE, "signature"), probes.drop("cost")
+    return probes.drop("cost"), index.select(NODE, "signature"), profiles
+
 
+def _spanning_links(sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Enough links between the sets to connect all that any links connect."""
+    probes, postings, profiles = _indexed(sets, likeness)
     central = checkpoint(_pairs_with_pivots(probes, postings, profiles))
     first = checkpoint(_verified(central, sets, likeness))
     groups = connected_components(first.select("a", "b"))
@@ -230,25 +255,28 @@ def _unordered(pairs: DataFrame, *ends: str) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs `a`, `b` whose texts are similar enough, with their `doc_a` and `doc_b`."""
+    """The pairs `a`, `b` whose texts link, with their `doc_a`, `doc_b` and `similarity`."""
     for end in "ab":
         texts = sets.select(NODE, "doc_id", "text").toDF(end, f"doc_{end}", f"text_{end}")
         pairs = pairs.join(texts, end)
-    similar = _similar(F.col("text_a").cast("binary"), F.col("text_b").cast("binary"), likeness)
-    return pairs.where(similar).select("a", "b", "doc_a", "doc_b")
+    texts = F.col("text_a").cast("binary"), F.col("text_b").cast("binary")
+    similarity = _link_similarity(*texts, likeness).alias("similarity")
+    return pairs.select("a", "b", "doc_a", "doc_b", similarity).dropna(subset="similarity")
 
 
-def _similar(left: Column, right: Column, likeness: Likeness) -> Column:
+def _link_similarity(left: Column, right: Column, likeness: Likeness) -> Column:
+    """The exact similarity of two texts, or null if it is too low for a link."""
     num, den = likeness.similarity.as_integer_ratio()
 
-    @F.arrow_udf("boolean")
-    def similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+    @F.arrow_udf("double")
+    def similarity(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         set_of = lru_cache(4)(partial(spelled_shingles, width=likeness.words))
         pairs = zip(map(set_of, lefts.to_pylist()), map(set_of, rights.to_pylist()))
-        linked = [len(a & b) * (den + num) >= (len(a) + len(b)) * num for a, b in pairs]
-        return pa.array(linked, pa.bool_())
+        common, both = np.reshape([(len(a & b), len(a) + len(b)) for a, b in pairs], (-1, 2)).T
+        return pa.array(common / (both - common), mask=common * den < (both - common) * num)
 
-    return similar(left, right)
+    # Marked so, it is not evaluated a second time for the filter on its result.
+    return similarity.asNondeterministic()(left, right)
 
 
 def _measure(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,25 +7,37 @@ from itertools import combinations
 import pytest
 
 from casetrack.llm import near_duplicates, queries
-from casetrack.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
+from casetrack.llm.near_duplicates import (
+    Likeness,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from tests.llm.corpora import documents_of, edited, odd_rows, prose, sample_rows, write_tables
 from tests.support import assert_rows, rows_of
 
 
-def by_all_pairs(rows, likeness: Likeness) -> list[tuple]:
-    def set_of(text):
-        words = tuple((text or "").encode().lower().split())
-        count = max(len(words) - likeness.words + 1, bool(words))
-        return {words[at : at + likeness.words] for at in range(count)}
+def set_of(text: str | None, likeness: Likeness) -> set:
+    words = tuple((text or "").encode().lower().split())
+    count = max(len(words) - likeness.words + 1, bool(words))
+    return {words[at : at + likeness.words] for at in range(count)}
+
+
+def all_links(rows, likeness: Likeness) -> list[tuple]:
+    sets = [(doc_id, set_of(text, likeness)) for doc_id, text in rows if doc_id is not None]
+    return [
+        (a, b, common / len(x | y))
+        for (a, x), (b, y) in combinations(sets, 2)
+        if (common := len(x & y)) and common >= likeness.similarity * len(x | y)
+    ]
 
-    sets = [(doc_id, set_of(text)) for doc_id, text in rows]
+
+def by_all_pairs(rows, likeness: Likeness) -> list[tuple]:
     classes = {doc_id: {doc_id} for doc_id, _ in rows}
-    for (a, x), (b, y) in combinations([s for s in sets if s[1] and s[0] is not None], 2):
-        common = len(x & y)
-        if common >= likeness.similarity * (len(x) + len(y) - common):
-            merged = classes[a] | classes[b]
-            classes |= dict.fromkeys(merged, merged)
-    return [(doc_id, len(shingles), min(classes[doc_id])) for doc_id, shingles in sets]
+    for a, b, _ in all_links(rows, likeness):
+        merged = classes[a] | classes[b]
+        classes |= dict.fromkeys(merged, merged)
+    return [(doc_id, len(set_of(text, likeness)), min(classes[doc_id])) for doc_id, text in rows]
 
 
 def test_samples_odd_rows_and_the_threshold_itself(spark, samples, tmp_path):
@@ -56,6 +68,11 @@ def test_chains_and_crowds_around_the_threshold_and_across_bands(spark, monkeypa
     classes = near_duplicate_classes(documents_of(spark, rows), likeness)
     assert_rows(classes, by_all_pairs(rows, likeness))
 
+    first = {text: doc_id for doc_id, text in reversed(rows)}
+    copies = [(first[text], doc_id, 1.0) for doc_id, text in rows if first[text] != doc_id]
+    links = all_links([row for row in rows if first[row[1]] == row[0]], likeness)
+    assert_rows(similar_pairs(documents_of(spark, rows), likeness), copies + links)
+
 
 def test_a_large_group_is_joined_without_comparing_all_its_pairs(spark, monkeypatch):
     compared, verified = [], near_duplicates._verified

@@ -103,7 +103,7 @@ class ChainModel:
 
 
 def _columns(lengths: np.ndarray) -> list[np.ndarray]:
-    """The first tokens of all sequences, then the second tokens of those that have one, and so on."""
+    """The first tokens of all sequences, then the second of those that have one, and so on."""
     longest_first = bounds_of(lengths)[np.argsort(-lengths)]
     reaching = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     return [longest_first[:count] + step for step, count in enumerate(reaching)]

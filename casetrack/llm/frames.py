@@ -66,7 +66,7 @@ def parts_for(documents: DataFrame, part_bytes: int) -> int:
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
-    """For each `ROW_KEY`, the `spans` that its half-open ranges `start` to `end` cover, in order."""
+    """Per `ROW_KEY`, the `spans` that its half-open ranges `start` to `end` cover, in order."""
     in_order = "PARTITION BY row_id, row_hash ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING"
     reached = F.expr(f"max(end) OVER ({in_order} AND 1 PRECEDING)")
     return (

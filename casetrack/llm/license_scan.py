@@ -19,9 +19,9 @@ _MATCH = "struct<start bigint, end bigint, label string, form string, completene
 def find_licenses(documents: DataFrame, templates: Sequence[Template] = LICENSES) -> DataFrame:
     """Per row: `doc_id`, `n_words`, all `matches`, their distinct `labels` in order, and a `score`.
 
-    Words are runs of letters, digits and characters beyond ASCII, with A-Z in lower case. A template
-    matches where its mandatory words stand exactly. A match has a `start` and `end` in words, the
-    template's `label` and `form`, and its `completeness`: the share of the template's fullest
+    Words are runs of letters, digits and characters beyond ASCII, with A-Z in lower case. A
+    template matches where its mandatory words stand exactly. A match has a `start` and `end` in
+    words, the template's `label` and `form`, and its `completeness`: the share of the fullest
     wording that is there. The score is that of the longest match, the higher on a tie, or else 0.
 
     A null or empty text has no words, and long texts are searched whole. Repeated rows and null ids

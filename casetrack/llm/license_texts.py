@@ -60,7 +60,7 @@ NOTICES = (
         Template(label, "notice", f"{{SPDX-License-Identifier: {spdx}|{_UNDER} {names}}}")
         for label, (spdx, names) in _NAMES.items()
     ),
-    Template("all-rights-reserved", "notice", "[Copyright <year and holder:12>] All rights reserved"),
+    Template("all-rights-reserved", "notice", "[Copyright <holder:12>] All rights reserved"),
     Template(
         "apache-2",
         "notice",

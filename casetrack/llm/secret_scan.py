@@ -47,7 +47,7 @@ def redact_secrets(
 ) -> DataFrame:
     """The documents with every stretch of secrets replaced, and `n_chars`, if they have it, mended.
 
-    Rows without a secret, those with a null text among them, and all other columns stay as they are.
+    Rows without a secret, null texts among them, and all other columns stay as they are.
     """
 
     @F.arrow_udf("string")

@@ -24,7 +24,8 @@ _CLASSES = (
 )
 _SHAPES = bytes(sum((b in kind) << bit for bit, kind in enumerate(_CLASSES)) for b in range(256))
 _CASE_OR_DIGIT = 0b111
-_LENGTH_STEPS = np.digitize(np.arange(66), [3, 5, 8, 12, 16, 20, 24, 32, 33, 36, 37, 40, 41, 64, 65])
+# Lengths in steps, with one of its own for each usual length of a key.
+_LENGTH_STEPS = np.digitize(range(66), [3, 5, 8, 12, 16, 20, 24, 32, 33, 36, 37, 40, 41, 64, 65])
 _ASSIGNS = bytes(byte in b"=:" for byte in range(256))
 
 
@@ -111,7 +112,8 @@ def _templates(tokens: Words, shapes: np.ndarray) -> Iterator[np.ndarray]:
     yield from (before(shape) << 32 | left, after(shape) << 16 | right.view(np.int64))
 
     # The file: how much it looks like configuration or code, and whether it holds a private key.
-    signs = np.diff(np.searchsorted(np.flatnonzero(texts.classes(_ASSIGNS).view(bool)), texts.bounds))
+    signs = np.flatnonzero(texts.classes(_ASSIGNS).view(bool))
+    signs = np.diff(np.searchsorted(signs, texts.bounds))
     edges = zip(texts.bounds.tolist(), texts.bounds[1:].tolist())
     has_key = np.array([texts.raw.find(b"PRIVATE KEY-", *edge) >= 0 for edge in edges], np.int64)
     kind = np.digitize(signs / np.maximum(counts, 1), [0.1, 0.3]) << 1 | has_key

@@ -86,8 +86,8 @@ class Segments:
         entry = owners(count)
         signatures = chain(band[entry].view(np.uint64), ranges(0, count).view(np.uint64))
         np.add.at(signatures, homes, shingles)
-        spare = count - needed
-        return cls(row[entry], band[entry], needed[entry], spare[entry], signatures, shingles, homes)
+        of_set = [column[entry] for column in (row, band, needed, count - needed)]
+        return cls(*of_set, signatures, shingles, homes)
 
     def deletions(self) -> tuple[np.ndarray, np.ndarray]:
         """How many shingles each segment has, and its signatures with each of them left out."""

@@ -66,7 +66,7 @@ def documents_of(spark: SparkSession, rows: Sequence[Row], partitions: int = 3)
     return frame.repartition(partitions).withColumns(empty | extra)
 
 
-def write_tables(spark: SparkSession, folder, rows: Sequence[Row], items: Sequence[Row] = ()) -> str:
+def write_tables(spark: SparkSession, folder, rows: Sequence[Row], items=()) -> str:
     """A folder with the rows as `documents` and the items as `benchmark`."""
     documents_of(spark, rows).write.parquet(f"{folder}/documents.parquet")
     benchmark = literal_frame(spark, items, "item_id bigint, text string")

@@ -93,7 +93,7 @@ def test_mandatory_wording_must_match_exactly(spark):
         "Free Software Foundation; either version 2 of the License": "gpl-2",
         "// SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
         "available under the Creative Commons Attribution-ShareAlike 4.0 licence": "cc-by-sa",
-        "Released under CC BY 4.0. © 2020 Exemplo, all rights reserved": "all-rights-reserved,cc-by",
+        "Released under CC BY 4.0. © Exemplo, all rights reserved": "all-rights-reserved,cc-by",
         "She studied at MIT and has a driving license.": "",
     }
     found = sorted(find_licenses(documents_of(spark, list(enumerate(cases)))).collect())

@@ -62,7 +62,7 @@ def test_samples_odd_rows_and_the_edge_of_the_window(spark, samples, tmp_path):
 
 def test_buckets_too_large_for_a_task_are_dealt_again_with_the_same_result(spark):
     passage, line, page = prose(1, 40), prose(2, 5), prose(3, 80)
-    texts = [f"{prose(n, 30)} {passage if n % 2 else line} {prose(-n, n % 9)}" for n in range(9, 99)]
+    texts = [f"{prose(n, 30)} {[line, passage][n % 2]} {prose(-n, n % 9)}" for n in range(9, 99)]
     texts += [page] * 40 + [edited(page, 2, n) for n in range(40)] + ["-" * n for n in range(160)]
     assert_removes_like_counting(spark, list(enumerate(texts)), 60, bucket_bytes=700)
 

@@ -5,12 +5,14 @@ columns, and every result is stored before the next stage reads it. Odd rows are
 stage's operator says; a null or empty text leaves at the first stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casetrack.llm.decontamination import drop_contaminated
 from casetrack.llm.frames import checkpoint
 from casetrack.llm.near_duplicates import drop_near_duplicates
-from casetrack.llm.packing import cut_pieces, pack_pieces
+from casetrack.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from casetrack.llm.quality import keep_quality
 from casetrack.llm.queries import (
     END_ID,
@@ -22,6 +24,7 @@ from casetrack.llm.queries import (
 from casetrack.llm.secret_examples import training_examples
 from casetrack.llm.secret_scan import redact_secrets
 from casetrack.llm.secret_tagger import SecretTagger
+from casetrack.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one row for each sequence."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

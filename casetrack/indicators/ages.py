@@ -1,4 +1,4 @@
-"""Directly age-standardised rates, by which states with younger and older people can be compared."""
+"""Directly age-standardised rates, to compare states whose people differ in age."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

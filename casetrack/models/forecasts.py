@@ -1,7 +1,7 @@
 """Forecasts from one model for all series, which learns how to weigh a series' own past.
 
-Both models describe a month by earlier values of ln(1 + cases). They are trained on all years before
-the last one of the period, and predict that last year.
+Both models describe a month by earlier values of ln(1 + cases). They are trained on all years
+before the last one of the period, and predict that last year.
 """
 
 import math

@@ -59,7 +59,7 @@ class Table:
     def receipt(self) -> Receipt | None:
         """That of the last write, or None if no write was ever finished."""
         if self._files.exists(self._incoming):
-            raise UnreadableTableError(f"{self.path} is being swapped; if that stopped, run it again")
+            raise UnreadableTableError(f"{self.path} is being swapped; rerun a job that stopped")
         if not self._files.exists(f"{self.path}/{_RECEIPT}"):
             return None
         try:
@@ -113,7 +113,7 @@ class Table:
         self._own_entries.update(self.finish_swap())
 
     def stage(self, rows: DataFrame, partitions: Iterable[str] = ()) -> str:
-        """Write rows to a new folder beside the table. Without any, one file still has the types."""
+        """Write rows to a new folder beside the table. Without any, a file still has the types."""
         folder = f"{self._work}/staged-{uuid4().hex}"
         rows.write.parquet(folder, partitionBy=self.partition_by)
         filled = self._values_in(folder)

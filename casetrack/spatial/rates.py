@@ -71,7 +71,8 @@ def hot_and_cold_spots(
     )
     pools = _with_discoveries(pools, F.col("p") * everywhere / false_discovery_rate)
     kind = F.when(~F.col("discovered"), "neutro").when(score > 0, "quente").otherwise("frio")
-    return pools.select(DISEASE, CODE, YEAR, NEIGHBOURS, "pool.taxa_media", score, kind.alias("classe"))
+    figures = NEIGHBOURS, "pool.taxa_media", score, kind.alias("classe")
+    return pools.select(DISEASE, CODE, YEAR, *figures)
 
 
 def _poisson_tail(count: Column, mean: Column) -> Column:

@@ -23,6 +23,7 @@ from casetrack.spatial.tiles import Gumbel
 from tests.support import assert_rows, monthly_cases
 
 ESTIMATES = "codigo_municipio string, ano int, habitantes bigint"
+YEARLY_CASES = "doenca string, codigo_municipio string, ano int, casos bigint"
 POSITIONS = "codigo_municipio string, latitude double, longitude double"
 
 
@@ -32,8 +33,7 @@ def graph_of(spark, pairs):
 
 def dengue_in_2024(spark, **cases):
     rows = [("dengue", code, 2024, count) for code, count in cases.items()]
-    schema = "doenca string, codigo_municipio string, ano int, casos bigint"
-    return literal_frame(spark, rows, schema)
+    return literal_frame(spark, rows, YEARLY_CASES)
 
 
 def test_rings_stop_at_the_radius_and_ties_go_to_the_smaller_focus(spark):
@@ -90,7 +90,7 @@ def test_a_planted_hot_spot_is_found_and_scattered_rare_cases_make_none(spark):
         for disease, risk in risks.items()
         for code, size in people.items()
     ]
-    cases = literal_frame(spark, rows, "doenca string, codigo_municipio string, ano int, casos long")
+    cases = literal_frame(spark, rows, YEARLY_CASES)
     population = literal_frame(spark, [(code, 2024, n) for code, n in people.items()], ESTIMATES)
     borders = [(f"{x}-{y}", f"{x + d}-{y + 1 - d}") for x, y in grid for d in (0, 1)]
     spots = hot_and_cold_spots(Areas(cases, population), graph_of(spark, borders))
@@ -149,9 +149,10 @@ def test_an_outbreak_larger_than_any_cylinder_or_cell_is_reported_whole(spark, m
     sites = [code for code, at in places.items() if 8 <= min(at) and max(at) < 15]
     raised, chance = np.isin(np.arange(120), range(60, 70)), np.random.default_rng(0)
     series = {("dengue", code): chance.poisson(1 + 4 * raised * (code in sites)) for code in places}
+    seats = [(code, x / 10, y / 10) for code, (x, y) in places.items()]
     rows = scan_outbreaks(
         monthly_cases(spark, series, 2015),
-        literal_frame(spark, [(code, x / 10, y / 10) for code, (x, y) in places.items()], POSITIONS),
+        literal_frame(spark, seats, POSITIONS),
         literal_frame(spark, [], ESTIMATES),
     ).collect()
 

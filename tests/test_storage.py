@@ -87,7 +87,8 @@ def test_a_small_file_is_never_overwritten(spark, tmp_path):
 
 def test_a_merge_rewrites_only_the_month_that_it_touches(spark, tmp_path):
     stored = [("2020", "01", 1), ("2020", "1", 2), ("2020", "02", 3), ("IGN", None, 4)]
-    sums, schema = MergeTable(spark, str(tmp_path), ["ano", "mes"]), "ano string, mes string, n long"
+    schema = "ano string, mes string, n bigint"
+    sums = MergeTable(spark, str(tmp_path), ["ano", "mes"])
     sums.merge(literal_frame(spark, stored, schema))
     before = set(tmp_path.rglob("*.parquet"))
     assert sums.merge(literal_frame(spark, [("2020", "02", 10)], schema)) == ["2020_2"]

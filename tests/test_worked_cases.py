@@ -91,14 +91,16 @@ def test_neighbour_smoothed_rates(run):
 
 def test_map_grid_cases(run):
     places = [("a", "", -0.1, 0.5), (" a", "", 3, 0), ("b", "", -0.5, 0.99), ("c", "", 91, 0)]
-    cases = [yearly("a", 1), yearly("a", 2, "2007"), yearly("b", 4), yearly("c", 8), yearly(None, 16)]
+    cases = [yearly("a", 1), yearly("a", 2, "2007"), yearly("b", 4)]
+    cases += [yearly("c", 8), yearly(None, 16)]
     cells = run("map_grid_cases", municipio=places * 2, dengue_anual=cases)
     assert_rows(cells.drop("doenca"), [(-0.5, 0.5, 7, 2), (None, None, 24, 2)])
 
 
 def test_totals_all_filters(run):
     cases = [yearly("351", 5), yearly("351", -5, "2024.0"), yearly("331", 0), yearly("991", 2)]
-    totals = run("totals_all_filters", dengue_anual=cases, hepatites_anual=[("351", "201", HOME, 1)])
+    hepatitis = [("351", "201", HOME, 1)]
+    totals = run("totals_all_filters", dengue_anual=cases, hepatites_anual=hepatitis)
     assert totals.count() == 4 * 4 + 3 * 3
     assert_rows(
         totals.where("doenca = 'TODOS' AND ano = 'TODOS'").drop("doenca", "ano"),
@@ -122,7 +124,8 @@ def test_source_column_profile(run):
 
 def test_repeated_code_impact(run):
     places = [("a", "VILA"), (" a", " vila"), ("a", None), ("b", "x"), ("b", "y"), ("c", "z")]
-    cases = [yearly("a", 3.9), yearly("a", 2, "201"), yearly("a", 9, role=ELSEWHERE), yearly("c", 1)]
+    cases = [yearly("a", 3.9), yearly("a", 2, "201"), yearly("a", 9, role=ELSEWHERE)]
+    cases.append(yearly("c", 1))
     impact = run("repeated_code_impact", municipio=places + [(None, "x")] * 2, dengue_anual=cases)
     assert_rows(impact, [("a", 3, 1, 5, 10), ("b", 2, 2, 0, 0)])
 
@@ -195,8 +198,8 @@ def test_breakdown_completeness(run):
 
 
 def test_demographic_breakdown(run):
-    cases = [yearly(None, 1, sexo_masculino=-1, sexo_feminino=5, faixa_etaria_1_ano=2, zona_rural=-1)]
-    counters = run("demographic_breakdown", dengue_anual=cases).drop("doenca", "ano")
+    case = yearly(None, 1, sexo_masculino=-1, sexo_feminino=5, faixa_etaria_1_ano=2, zona_rural=-1)
+    counters = run("demographic_breakdown", dengue_anual=[case]).drop("doenca", "ano")
     assert counters.count() == 23 and counters.where("proporcao IS NULL").count() == 11
     assert_rows(
         counters.where("casos != 0"),
@@ -253,7 +256,8 @@ def test_seasonality_profile(run):
     reports = [("2020", "3", 1), ("2021", "03", 2), ("2021", "11", 3), ("2021", "13", 9)]
     profile = run("seasonality_profile", notif_mensal=[monthly("991", *each) for each in reports])
     quiet = [(None, month, 0, 0.0, False) for month in range(1, 13) if month not in (3, 11)]
-    assert_rows(profile.drop("doenca"), [(None, 3, 3, 6.0, True), (None, 11, 3, 6.0, False), *quiet])
+    tied = [(None, 3, 3, 6.0, True), (None, 11, 3, 6.0, False)]
+    assert_rows(profile.drop("doenca"), tied + quiet)
 
 
 def test_reporting_delay(run):

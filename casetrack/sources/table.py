@@ -12,8 +12,8 @@ A table has one writer at a time, and a scan that runs while it is swapped has t
 
 import json
 import posixpath
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -37,6 +37,7 @@ class Receipt:
     schema: StructType
     rows: int | None = None
     batch: int | None = None
+    write: str = field(default_factory=lambda: uuid4().hex)
 
     def to_json(self) -> str:
         """The receipt as it is stored."""
@@ -54,6 +55,7 @@ class Table:
         self._files = Files(spark, path)
         self._work = posixpath.join(parent, f"_{self.name}.work")
         self._incoming = f"{self._work}/incoming"
+        self._own_receipt: Receipt | None = None
         self._own_entries: set[str] = set()
 
     def receipt(self) -> Receipt | None:
@@ -105,12 +107,19 @@ class Table:
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[str], batch: int | None = None
     ) -> None:
-        """Replace some partitions, also those left without rows, and keep the others' files."""
+        """Replace some partitions, also those left without rows, and keep the others' files.
+
+        A stream does this without end, so what this very object wrote before is not kept aside.
+        """
         self.finish_swap()
-        staged = self.stage(rows, partitions)
-        self._files.create_text(staged, _RECEIPT, Receipt(rows.schema, batch=batch).to_json())
+        if self._own_receipt and self._own_receipt != self.receipt():
+            self._own_entries.clear()
+        staged, receipt = self.stage(rows, partitions), Receipt(rows.schema, batch=batch)
+        self._files.create_text(staged, _RECEIPT, receipt.to_json())
         self._files.move(staged, self._incoming)
-        self._own_entries.update(self.finish_swap())
+        self._own_entries.update(self._swap(removable=self._own_entries))
+        self._own_receipt = receipt
+        self._files.remove(self._incoming)
 
     def stage(self, rows: DataFrame, partitions: Iterable[str] = ()) -> str:
         """Write rows to a new folder beside the table. Without any, a file still has the types."""
@@ -139,30 +148,29 @@ class Table:
                 self._files.move(superseded, self.path)
             raise
 
-    def finish_swap(self) -> list[str]:
-        """Move in the partitions of a complete write, also after a crash, and return their names.
+    def finish_swap(self) -> None:
+        """If a job stopped while it moved finished partitions in, move in the rest."""
+        if self._files.exists(self._incoming):
+            self._swap(removable=())
+            self._files.move(self._incoming, f"{self._work}/staged-{uuid4().hex}")
 
-        A stream swaps without end, so what this very object wrote earlier is not kept.
-        """
-        if not self._files.exists(self._incoming):
-            return []
+    def unused_folders(self) -> list[str]:
+        """Superseded rows and unfinished writes. They can go once no job is running."""
+        names = self._files.names(self._work, "{staged,superseded}-*")
+        return [f"{self._work}/{name}" for name in names]
+
+    def _swap(self, removable: Collection[str]) -> list[str]:
         superseded = f"{self._work}/superseded-{uuid4().hex}"
         entries = self._files.names(self._incoming, f"{{{self.partition_by}=*,{_RECEIPT}}}")
         for name in set(entries) & set(self._files.names(self.path, "*")):
-            if name in self._own_entries:
+            if name in removable:
                 self._files.remove(f"{self.path}/{name}")
             else:
                 self._files.move(f"{self.path}/{name}", f"{superseded}/{name}")
         for name in entries:
             self._files.move(f"{self._incoming}/{name}", f"{self.path}/{name}")
-        self._files.move(self._incoming, f"{superseded}/_markers")
         return entries
 
-    def unused_folders(self) -> list[str]:
-        """Superseded rows and unfinished writes. They can go once no job is running."""
-        names = self._files.names(self._work, "{staged,superseded}-*")
-        return [f"{self._work}/{name}" for name in names]
-
     def _values_in(self, folder: str) -> list[str]:
         names = self._files.names(folder, f"{self.partition_by}=*") if self.partition_by else []
         return [unquote(name.partition("=")[2]) for name in names]

@@ -5,7 +5,9 @@ What is written there outlives any executor, so losing one never restarts a long
 
 import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ from casetrack.sources.files import Files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 STEPS_PER_PLAN = 5
 
+_written: ContextVar[list[str]] = ContextVar("working tables")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared working folder."""
@@ -31,9 +35,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     Files(spark, path).remove_on_exit(path)
+    _written.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def keeping_only_the_result(spark: SparkSession) -> Iterator[None]:
+    """Of the working tables that the block writes, remove all but the last when it ends."""
+    paths: list[str] = []
+    outer = _written.set(paths)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        _written.get([]).extend(paths[-1:])
+        for path in paths[:-1]:
+            Files(spark, path).remove(path)
+
+
 def repeat(step: Callable[[DataFrame], DataFrame], rows: DataFrame, times: int) -> DataFrame:
     """Apply a step to its own result again and again, cutting the lineage every few steps."""
     for done in range(times):

@@ -14,7 +14,7 @@ from casetrack.session import literal_frame
 from casetrack.sources.csv_files import read_csv, write_csv
 from casetrack.sources.files import Files
 from casetrack.sources.merge_table import MergeTable, by_month
-from casetrack.sources.scratch import materialize, repeat, scratch_path
+from casetrack.sources.scratch import keeping_only_the_result, materialize, repeat, scratch_path
 from casetrack.sources.table import Table
 from tests.support import assert_rows, random_texts
 
@@ -155,6 +155,16 @@ def test_working_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
+def test_a_block_removes_its_own_steps_and_keeps_its_result(spark):
+    earlier = materialize(spark.range(3))
+    with keeping_only_the_result(spark):
+        step = materialize(earlier.where("id > 0"))
+        result = materialize(step.where("id < 2"))
+    files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (earlier, step, result)]
+    assert [file.exists() for file in files] == [True, False, True]
+    assert_rows(result, [(1,)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # A made-up session on a cluster that has no checkpoint folder.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -119,7 +119,7 @@ def test_a_stopped_merge_can_be_rerun_and_a_finished_batch_counts_once(spark, tm
     assert_rows(sums.read(), [("2020", 11)])
 
 
-@pytest.mark.parametrize("failing_rename", [1, 3, 6, 8])
+@pytest.mark.parametrize("failing_rename", [1, 3, 6, 7])
 def test_a_merge_that_stops_between_renames_counts_once(spark, tmp_path, counts, failing_rename):
     changes = counts(("2019", 1), ("2020", 10))
     by_year(spark, tmp_path).merge(changes, batch=0)

@@ -54,7 +54,8 @@ def remove_repeats(
     texts = id_and_text(documents).select("doc_id", *row_key(), F.col("text").cast("binary"))
     spans = checkpoint(merge_spans(_repeated_spans(texts.drop("doc_id"), window, bucket_bytes)))
     return (
-        texts.join(spans, ROW_KEY, "left")
+        # Spans grow with the corpus, and compress so well that Spark would broadcast too many.
+        texts.join(spans.hint("shuffle_hash"), ROW_KEY, "left")
         .withColumns({"n_bytes": F.length("text").cast("bigint"), "spans": or_empty("spans")})
         .select("doc_id", "n_bytes", "spans", _outside_spans().alias("kept"))
     )

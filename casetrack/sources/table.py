@@ -77,7 +77,7 @@ class Table:
         raise MissingTableError(f"no table at {self.path}")
 
     def partitions(self) -> list[str]:
-        """The values of the first partition column that were written, with or without rows."""
+        """The values of the partition column that were written, with or without rows."""
         return self._values_in(self.path)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:

@@ -1,65 +1,44 @@
 """An n-gram language model that is trained on a whole corpus and never sits on one machine.
 
 N-grams are dealt to shards by their first word, and each shard becomes a trie file. Those of a
-frequent word are dealt by their second word too. To score, a block of documents sends each shard
-the n-grams that belong to it, and puts the answers together.
-
-A token is a run of characters other than ASCII white space, with A-Z in lower case, or the end of a
-text, which is also the context of the first word. A word is known by a 63-bit hash, and as a
-successor within a shard by 32 of those bits. No n-gram is pruned.
+frequent word or phrase are dealt by the next word too, so that all shards are of one size. No
+n-gram is pruned. To score, a block of documents sends each shard the n-grams that belong to it,
+and puts the answers together.
 """
 
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from functools import partial, reduce
-from uuid import uuid4
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrack.llm.arrays import bounds_of, chain, find_sorted, mix, ranges, run_heads
 from casetrack.llm.frames import checkpoint, id_and_text, in_fixed_order
-from casetrack.llm.ngram_trie import (
-    CERTAIN,
-    IMPOSSIBLE,
-    PROBABILITIES,
-    Trie,
-    build_sections,
-    quantise,
-    write_sections,
+from casetrack.llm.ngram_shards import (
+    Layout,
+    Summary,
+    add_up,
+    answer,
+    ask,
+    build_shard,
+    count_contexts,
+    count_words,
+    send_counts,
 )
-from casetrack.llm.parcels import PARCEL_SCHEMA, pack, parcel_up, part_of, records_of, unpack
-from casetrack.llm.texts import NON_SPACE, Texts, document_blocks, lists_of, with_columns
+from casetrack.llm.parcels import PARCEL_SCHEMA
 from casetrack.sources.files import Files
 
 ORDER = 3
 DISCOUNT = 0.9
-PRIOR_COUNT = 0.5
 SHARD_TOKENS = 1 << 20
 WAVES = 4
-# A word is split over the shards if it has more than this share of one shard's tokens.
+# A context is split over the shards if it has more than this share of one shard's tokens.
 SPLIT_SHARE = 1 / 8
-MAX_SPLIT_WORDS = 1 << 20
-
-_END = 0
-_COUNT_BLOCK_BYTES = 1 << 22
-
-
-@dataclass(frozen=True)
-class Summary:
-    """A model's settings, and the number of all and of distinct tokens that it has seen."""
-
-    order: int
-    discount: float
-    shards: int
-    tokens: int
-    distinct: int
+# Of each length, this many of the most frequent at most. It bounds a broadcast, and no result.
+MAX_SPLIT_CONTEXTS = 1 << 20
 
 
 def train_language_model(
@@ -77,27 +56,31 @@ def train_language_model(
     if order < 2 or not 0 < discount < 1:
         raise ValueError("the order must be 2 or more, and the discount between 0 and 1")
     spark, texts = documents.sparkSession, id_and_text(documents).select("text")
-    words = texts.mapInArrow(_count_words, "word bigint, count bigint")
-    words = checkpoint(words.groupBy("word").agg(F.sum("count").alias("count")))
+    words = checkpoint(_summed(texts.mapInArrow(count_words, "context bigint, count bigint")))
     tokens, distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     summary = Summary(order, discount, max(1, math.ceil(tokens / shard_tokens)), tokens, distinct)
-    frequent = words.where(F.col("count") > shard_tokens * SPLIT_SHARE)
-    split = frequent.orderBy(F.desc("count"), "word").limit(MAX_SPLIT_WORDS)
-    layout, files = _Layout(summary, split), Files(spark, path)
+    split = _frequent_contexts(texts, words, summary, shard_tokens * SPLIT_SHARE)
+    layout, files = Layout(summary, split), Files(spark, path)
     folder = f"{files.uri(path)}/tries"
 
     def build(key: tuple, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _build_shard(layout, folder, key[0].as_py(), parcels)
+        yield build_shard(layout, folder, key[0].as_py(), parcels)
 
+    schema = "part int, file string, context array<bigint>, successors array<bigint>"
     shards = checkpoint(
-        texts.mapInArrow(partial(_send_counts, layout), PARCEL_SCHEMA)
+        texts.mapInArrow(partial(send_counts, layout), PARCEL_SCHEMA)
+        .repartitionById(summary.shards, "part")
         .groupBy("part")
-        .applyInArrow(build, "part int, file string, word array<bigint>, successors array<bigint>")
+        .applyInArrow(build, schema)
     )
     shards.select("part", "file").write.parquet(f"{path}/shards")
-    followed = shards.select(F.inline(F.arrays_zip("word", "successors"))).groupBy("word")
-    followed = followed.agg(F.sum("successors").alias("successors"))
-    split.join(followed, "word").write.parquet(f"{path}/split_words")
+    successors = (
+        shards.select(F.inline(F.arrays_zip("context", "successors")))
+        .union(split.select("parent", F.lit(1)))
+        .groupBy("context")
+        .agg(F.sum("successors").alias("successors"))
+    )
+    split.drop("parent").join(successors, "context").write.parquet(f"{path}/split_contexts")
     files.create_text(path, "model.json", json.dumps(asdict(summary)))
     return LanguageModel(spark, path)
 
@@ -108,7 +91,7 @@ class LanguageModel:
     def __init__(self, spark: SparkSession, path: str):
         files = Files(spark, path)
         self.summary = Summary(**json.loads(files.read_text(f"{path}/model.json")))
-        self._layout = _Layout(self.summary, spark.read.parquet(f"{path}/split_words"))
+        self._layout = Layout(self.summary, spark.read.parquet(f"{path}/split_contexts"))
         self._shards, self._tries = spark.read.parquet(f"{path}/shards"), f"{files.uri(path)}/tries"
 
     def score(self, documents: DataFrame, waves: int = WAVES) -> DataFrame:
@@ -126,178 +109,38 @@ class LanguageModel:
         return reduce(DataFrame.union, scored)
 
     def _score(self, texts: DataFrame) -> DataFrame:
-        summary = self.summary
+        layout = self._layout
         schema = f"{PARCEL_SCHEMA}, block bigint, doc_ids array<bigint>, lengths array<bigint>"
         return (
             in_fixed_order(texts)
-            .mapInArrow(partial(_ask, self._layout), schema)
+            .mapInArrow(partial(ask, layout), schema)
             .join(self._shards, "part", "left")
             .hint("rebalance", "part")
             .sortWithinPartitions("part")
-            .mapInArrow(partial(_answer, self._layout, self._tries), schema)
+            .mapInArrow(partial(answer, layout, self._tries), schema)
             .groupBy("block")
             .applyInArrow(
-                lambda answers: _add_up(summary, answers),
+                lambda replies: add_up(layout, replies),
                 "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double",
             )
         )
 
 
-class _Layout:
-    """Where n-grams lie. Tasks get the split words, of which there are `MAX_SPLIT_WORDS` at most."""
-
-    def __init__(self, summary: Summary, split_words: DataFrame):
-        table = split_words.toArrow().sort_by("word")
-        columns = {name: table[name].to_numpy() for name in table.schema.names}
-        self.summary, self._split = summary, split_words.sparkSession.sparkContext.broadcast(columns)
-
-    @property
-    def split_words(self) -> np.ndarray:
-        return self._split.value["word"]
-
-    def of_split(self, column: str, words: np.ndarray) -> np.ndarray:
-        """A figure of each word that is split, and 0 for the others."""
-        return np.append(self._split.value[column], 0)[find_sorted(self.split_words, words)]
-
-    def shard_of(self, grams: np.ndarray) -> np.ndarray:
-        first = grams["first"].copy()
-        second = grams["rest"][:, 0] * (self.of_split("count", first) > 0)
-        return part_of(chain(first.view(np.uint64), second), self.summary.shards)
-
-
-def _gram_type(order: int, *extra: tuple) -> np.dtype:
-    return np.dtype([("first", "i8"), ("rest", "u4", (order - 1,)), *extra])
-
-
-def _counted(order: int) -> np.dtype:
-    return _gram_type(order, ("count", "i8"))
-
-
-def _question(order: int) -> np.dtype:
-    return _gram_type(order, ("place", "u4"))
-
-
-def _reply(order: int) -> np.dtype:
-    codes = "u1", (order - 1,)
-    return np.dtype([("place", "u4"), ("count", "i8"), ("backoffs", *codes), ("shares", *codes)])
-
-
-def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's end token and then its words, and how many tokens each text has."""
-    words = texts.lowered().words(NON_SPACE)
-    hashes = (words.hashes() >> np.uint64(1)).view(np.int64)
-    return np.insert(hashes, words.bounds[:-1], _END), words.counts + 1
-
-
-def _successors(tokens: np.ndarray, order: int) -> np.ndarray:
-    """The tokens that follow each one; after the end of a text, only its end again."""
-    padded = np.append(tokens, np.full(order, _END))
-    rest, going = np.empty((len(tokens), order - 1), np.uint32), True
-    for step in range(1, order):
-        following = padded[step : step + len(tokens)]
-        going = going & (following != _END)
-        rest[:, step - 1] = following * going
-    return rest
-
-
-def _tallied(grams: np.ndarray) -> np.ndarray:
-    """The counted n-grams with equal ones summed, and those of one first word side by side."""
-    first = grams["first"].view(np.uint64)
-    hashed = reduce(chain, grams["rest"].T, mix(first))
-    grams = grams.take(np.argsort(first << np.uint64(32) | hashed >> np.uint64(32)))
-    heads = np.flatnonzero(run_heads(grams["first"], *grams["rest"].T))
-    tallied = grams.take(heads)
-    tallied["count"] = np.diff(bounds_of(grams["count"])[np.append(heads, len(grams))])
-    return tallied
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in document_blocks(batches, _COUNT_BLOCK_BYTES):
-        yield pa.record_batch(list(np.unique_counts(_tokens(texts)[0])), ["word", "count"])
-
-
-def _send_counts(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    order = layout.summary.order
-    for _, texts in document_blocks(batches):
-        tokens, _ = _tokens(texts)
-        grams = _tallied(records_of(_counted(order), tokens, _successors(tokens, order), 1))
-        yield parcel_up(grams, layout.shard_of(grams))
-
-
-def _build_shard(
-    layout: _Layout, folder: str, part: int, parcels: Iterator[pa.RecordBatch]
-) -> pa.RecordBatch:
-    """Every attempt writes a file of its own. The model lists that of the attempt that counted."""
-    held, limit = [], 2 * SHARD_TOKENS
-    for batch in parcels:
-        held.append(unpack(batch["records"], _counted(layout.summary.order))[0])
-        if sum(map(len, held)) > limit:
-            held = [_tallied(np.concatenate(held))]
-            limit = max(limit, 2 * len(held[0]))
-    held = np.concatenate(held)
-    sections = build_sections(held, layout.summary.discount, partial(layout.of_split, "count"))
-    file = f"{part:08}-{uuid4().hex}.arrow"
-    write_sections(sections, f"{folder}/{file}")
-    successors = Trie(sections).successor_counts(layout.split_words)
-    seen = successors > 0
-    row = {"file": [file], "word": [layout.split_words[seen]], "successors": [successors[seen]]}
-    return pa.record_batch({"part": pa.array([part], pa.int32()), **row})
-
-
-def _ask(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One of a block's parcels also carries its documents' ids and lengths, there and back."""
-    order, first_block = layout.summary.order, TaskContext.get().partitionId() << 32
-    for block, (rows, texts) in enumerate(document_blocks(batches), first_block):
-        tokens, lengths = _tokens(texts)
-        fields = tokens, _successors(tokens, order), np.arange(len(tokens))
-        questions = records_of(_question(order), *fields)
-        parcels = parcel_up(questions, layout.shard_of(questions))
-        carried = len(rows) * (np.arange(len(parcels)) == len(tokens) % len(parcels))
-        yield with_columns(
-            parcels,
-            block=np.full(len(parcels), block),
-            doc_ids=lists_of(carried, rows["doc_id"]),
-            lengths=lists_of(carried, lengths),
-        )
-
+def _frequent_contexts(
+    texts: DataFrame, words: DataFrame, summary: Summary, above: float
+) -> DataFrame:
+    """Each frequent `context` with its exact `count`, and its `parent`, which is a word shorter."""
 
-def _answer(
-    layout: _Layout, folder: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    order, opened, trie = layout.summary.order, None, None
-    for batch in batches:
-        questions, bounds = unpack(batch["records"], _question(order))
-        answers = records_of(_reply(order), questions["place"], 0, CERTAIN, IMPOSSIBLE)
-        heads = np.flatnonzero(run_heads(batch["part"].to_numpy()))
-        edges = bounds[np.append(heads, len(batch))]
-        for file, first, last in zip(batch["file"].take(heads).to_pylist(), edges, edges[1:]):
-            if file:
-                opened, trie = file, trie if file == opened else Trie.open(f"{folder}/{file}")
-                trie.look_up(questions[first:last], answers[first:last])
-        successors = layout.of_split("successors", questions["first"].copy())
-        split = np.flatnonzero(successors)
-        answers["count"][split] = counts = layout.of_split("count", questions["first"][split])
-        answers["backoffs"][split, 0] = quantise(layout.summary.discount * successors[split] / counts)
-        yield with_columns(batch.drop_columns("file"), records=pack(answers, bounds))
+    def frequent(counts: DataFrame) -> DataFrame:
+        by_count = counts.where(F.col("count") > above).orderBy(F.desc("count"), "context")
+        return checkpoint(by_count.limit(MAX_SPLIT_CONTEXTS))
 
+    split = frequent(words).withColumn("parent", F.lit(None).cast("bigint"))
+    for length in range(2, summary.order):
+        count = partial(count_contexts, Layout(summary, split), length)
+        split = split.unionByName(frequent(_summed(texts.mapInArrow(count, split.schema))))
+    return split
 
-def _add_up(summary: Summary, parcels: pa.Table) -> pa.Table:
-    replies, _ = unpack(parcels["records"], _reply(summary.order))
-    lengths = pc.list_flatten(parcels["lengths"]).to_numpy()
-    bounds, position = bounds_of(lengths), ranges(0, lengths)
-    arrival = np.empty(len(position), np.int64)
-    arrival[replies["place"]] = np.arange(len(position))
-    answers = replies.take(arrival)
 
-    # The n-gram at a place predicts the next token, and the last of a text the end that began it.
-    counts = np.roll(answers["count"], -1)
-    counts[bounds[1:] - 1] = answers["count"][bounds[:-1]]
-    base = (counts + PRIOR_COUNT) / (summary.tokens + PRIOR_COUNT * (summary.distinct + 1))
-    chance = base
-    for back in range(summary.order - 1):
-        share = PROBABILITIES[np.roll(answers["shares"][:, back], back)]
-        backoff = PROBABILITIES[np.roll(answers["backoffs"][:, back], back)]
-        chance = np.where(position >= back, np.minimum(share + backoff * chance, 1), chance)
-    per_token = {"n_known": counts > 0, "base_score": np.log10(base), "score": np.log10(chance)}
-    per_text = {name: np.add.reduceat(values, bounds[:-1]) for name, values in per_token.items()}
-    return pa.table({"doc_id": pc.list_flatten(parcels["doc_ids"]), "n_tokens": lengths, **per_text})
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(counts.drop("count").columns).agg(F.sum("count").alias("count"))

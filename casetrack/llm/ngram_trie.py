@@ -9,7 +9,7 @@ Smoothing is interpolated absolute discounting: P(w | context) is the `share` of
 context's `backoff` times P(w | the context less its first word).
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,27 +31,30 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
 
 
 def build_sections(
-    grams: np.ndarray, discount: float, in_corpus: Callable[[np.ndarray], np.ndarray]
+    grams: np.ndarray, discount: float, in_corpus: Sequence[tuple[np.ndarray, np.ndarray]]
 ) -> dict[str, bytes]:
     """The trie of some records of a `first` word, the `rest`, and their `count`.
 
-    `in_corpus` gives the full count of first words whose n-grams lie in other shards too, else 0.
+    For each length of context, `in_corpus` lists the records whose context has n-grams in other
+    shards too, and that context's count in all of them.
     """
     roots, node = dense_ranks(grams["first"])
     weights = grams["count"].astype(float)
-    totals = np.maximum(np.bincount(node, weights).astype(np.int64), in_corpus(roots))
+    totals = np.bincount(node, weights).astype(np.int64)
     sections = {"alphabet 0": encode(roots), "counts 0": encode(bounds_of(totals))}
-    for depth, words in enumerate(grams["rest"].T, 1):
+    for depth, (words, (gram, total)) in enumerate(zip(grams["rest"].T, in_corpus), 1):
+        totals[node[gram]] = total
         alphabet, letters = dense_ranks(words)
         letter_bits = len(alphabet).bit_length()
         edges, node = dense_ranks(node << letter_bits | letters)
         parent, step = edges >> letter_bits, (edges & (1 << letter_bits) - 1) + 1
         successors, counts = np.bincount(parent), np.bincount(node, weights)
         pointers = bounds_of(successors)
+        bases = bounds_of(step[pointers[1:] - 1])
         sections |= {
             f"alphabet {depth}": encode(alphabet),
             f"pointers {depth}": encode(pointers),
-            f"words {depth}": encode(np.append(0, bounds_of(step[pointers[1:] - 1])[parent] + step)),
+            f"words {depth}": encode(np.append(0, bases[parent] + step)),
             f"shares {depth}": quantise((counts - discount) / totals[parent]).tobytes(),
             f"backoffs {depth}": quantise(discount * successors / totals).tobytes(),
         }
@@ -88,11 +91,6 @@ class Trie:
         row = row.get_batch(0)
         return cls({name: row[name][0].as_buffer() for name in row.schema.names})
 
-    def successor_counts(self, words: np.ndarray) -> np.ndarray:
-        """How many different words follow each of these in this shard."""
-        node, pointers = self._levels[0]["alphabet"].find(words), self._levels[1]["pointers"]
-        return pointers[node + 1] - pointers[np.maximum(node, 0)]
-
     def look_up(self, grams: np.ndarray, answers: np.ndarray) -> None:
         """Walk down from each n-gram's first word, and fill in the answers as far as it leads.
 

@@ -3,11 +3,12 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from casetrack.llm import language_model, queries
+from casetrack.llm import ngram_shards, queries
 from casetrack.llm.elias_fano import EliasFano, encode
 from casetrack.llm.language_model import LanguageModel, train_language_model
 from casetrack.llm.ngram_trie import PROBABILITIES, quantise
@@ -54,7 +55,7 @@ def stored(probability):
     return PROBABILITIES[quantise(probability)]
 
 
-@pytest.mark.parametrize("count, largest", [(1, 1), (1, 2**63), (900, 40), (900, 10**7), (9, 2**63)])
+@pytest.mark.parametrize("count, largest", [(1, 1), (1, 2**63), (90, 4), (900, 10**7), (9, 2**63)])
 def test_elias_fano_gives_back_and_finds_its_numbers(count, largest):
     chance = np.random.default_rng(count)
     values = np.sort(chance.integers(0, largest, count))
@@ -81,17 +82,21 @@ def test_samples_and_odd_rows_score_as_by_dictionaries(spark, samples, tmp_path)
         for tokens, known, base, score in [plain.scores(text)]
     ]
     assert_rows(queries.language_model_scores(spark, write_tables(spark, tmp_path, rows)), expected)
+    base, score = np.sum([row[-2:] for row in expected if row[1] and 0 <= row[0] < 200], axis=0)
+    assert score > 0.9 * base
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("order", [2, 4])
-def test_many_shards_and_split_words_change_no_score(spark, tmp_path, monkeypatch, order):
-    monkeypatch.setattr(language_model, "SHARD_TOKENS", 20)
+def test_many_shards_and_split_contexts_change_no_score(spark, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(ngram_shards, "HELD_GRAMS", 40)
     texts = [prose(n, 60) for n in range(80)] + random_texts(["a ", "b ", "the ", "of "], 600)
+    texts += [f"click here for w{n}" for n in range(1000)]
     rows, path = list(enumerate(texts)), str(tmp_path / "a model")
     train_language_model(documents_of(spark, rows[::2]), path, order, 0.7, shard_tokens=150)
     model, plain = LanguageModel(spark, path), PlainModel(texts[::2], order, 0.7)
-    assert model.summary.shards > 20 and spark.read.parquet(f"{path}/split_words").count() > 5
+    sizes = [file.stat().st_size for file in Path(path, "tries").iterdir()]
+    assert len(sizes) > 20 and max(sizes) < 1.5 * np.median(sizes)
     expected = [(doc_id, *plain.scores(text)) for doc_id, text in rows]
     assert_rows(model.score(documents_of(spark, rows), waves=2), expected)
     context = (b"the", b"of", b"a")[: order - 1]

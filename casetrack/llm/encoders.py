@@ -119,11 +119,19 @@ def _totals(sizes: list[np.ndarray], stretches: Words) -> np.ndarray:
 
 def _sentencepiece_encoder(file: bytes) -> Encoder:
     model = SentencePieceProcessor(model_proto=file)
-    keeps_text = model.normalize(" A  ｂ\t") == "▁▁A▁▁ｂ\t"
-    pieces = map(model.id_to_piece, range(model.vocab_size()))
-    spans_words = any("▁" in piece.lstrip("▁") for piece in pieces)
-    split = _after_spaces if keeps_text and not spans_words else _whole_texts
-    return Encoder(lambda texts: model.encode(texts, num_threads=1), split)
+    wide = "\N{FULLWIDTH LATIN SMALL LETTER B}"
+    keeps_text = model.normalize(f" A  {wide}\n") == f"▁▁A▁▁{wide}\n"
+    pieces, lead = map(model.id_to_piece, range(model.vocab_size())), model.encode("\n")
+    joins = any("▁" in piece.lstrip("▁") or "\n" in piece for piece in pieces)
+    if not keeps_text or joins or model.unk_id() in lead:
+        return Encoder(lambda texts: model.encode(texts, num_threads=1), _whole_texts)
+
+    def encode(stretches: list[str]) -> list:
+        """Behind a line end, which joins nothing, a stretch gets no space put before it."""
+        encoded = model.encode([f"\n{stretch}" for stretch in stretches], num_threads=1)
+        return [ids[len(lead) :] for ids in encoded]
+
+    return Encoder(encode, _before_spaces_and_lines)
 
 
 def _tokenizers_encoder(file: bytes) -> Encoder:
@@ -159,13 +167,13 @@ def _before_spaces(texts: Texts) -> Words:
     return texts.runs(np.ones(len(texts.data), bool), _first_spaces(texts))
 
 
-def _after_spaces(texts: Texts) -> Words:
-    """Stretches less the space before them, which sentencepiece puts back unless none follows."""
-    inside = np.ones(len(texts.data), bool)
-    inside[_first_spaces(texts)] = False
-    filled = np.flatnonzero(np.diff(texts.bounds))
-    inside[texts.bounds[filled]] = inside[texts.bounds[filled + 1] - 1] = True
-    return texts.runs(inside)
+def _before_spaces_and_lines(texts: Texts) -> Words:
+    """The same, also cut at line ends, after the space that sentencepiece puts before a text."""
+    filled = np.diff(texts.bounds) > 0
+    spaced = np.insert(np.frombuffer(texts.raw, np.uint8), texts.bounds[:-1][filled], ord(" "))
+    texts = Texts(spaced.tobytes(), texts.bounds + bounds_of(filled))
+    cuts = np.append(_first_spaces(texts), np.flatnonzero(texts.data == ord("\n")))
+    return texts.runs(np.ones(len(texts.data), bool), cuts)
 
 
 def _first_spaces(texts: Texts) -> np.ndarray:

@@ -13,6 +13,7 @@ import numpy as np
 
 from casetrack.llm.arrays import owners, ranges, run_heads
 
+STARTS_AT_ONCE = 1 << 15
 _PIECE = re.compile(rb"<[a-z ]+:\d+>|[\[\]{}|]|[a-z0-9\x80-\xff]+")
 
 
@@ -55,8 +56,18 @@ class Automaton:
         """The start, end and matched words of every occurrence that lies in no earlier one.
 
         `tokens` are word ids, and `stops` the places of the tokens between texts, which match no
-        word. All runs of the automaton, one from each of the `starts`, advance together.
+        word. Of the runs from one of the `starts`, that which matches most words counts.
         """
+        parts = np.array_split(starts, len(starts) // STARTS_AT_ONCE + 1)
+        runs = np.hstack([self._accepted(tokens, ids, part, stops) for part in parts])
+        runs = runs[:, np.lexsort((runs[1], -runs[2], runs[0]))]
+        runs = runs[:, run_heads(runs[0])]
+        return runs[:, run_heads(np.maximum.accumulate(runs[1]))]
+
+    def _accepted(
+        self, tokens: np.ndarray, ids: Mapping[bytes, int], starts: np.ndarray, stops: np.ndarray
+    ) -> np.ndarray:
+        """All runs advance together, state by state."""
         reached = {0: np.array([starts, starts, np.zeros_like(starts)])}
         for number, state in enumerate(self.states):
             if arriving := [reached[source] for source in state.sources if source in reached]:
@@ -72,10 +83,7 @@ class Automaton:
                     runs = runs[:, run_heads(runs[0], runs[1])]
                 if runs.size:
                     reached[number] = runs
-        runs = reached.get(len(self.states) - 1, np.empty((3, 0), np.int64))
-        runs = runs[:, np.lexsort((runs[1], -runs[2], runs[0]))]
-        runs = runs[:, run_heads(runs[0])]
-        return runs[:, run_heads(np.maximum.accumulate(runs[1]))]
+        return reached.get(len(self.states) - 1, np.empty((3, 0), np.int64))
 
 
 def _states(markup: str) -> list[State]:

@@ -31,7 +31,7 @@ from casetrack.llm.suffixes import anchored_runs, tied_suffixes
 from casetrack.llm.texts import Texts, document_blocks, with_columns
 
 WINDOW_BYTES = 400
-BUCKET_BYTES = 1 << 21
+BUCKET_BYTES = 1 << 17
 SORT_BLOCK_BYTES = 1 << 18
 FAN_OUT = 10
 

@@ -7,10 +7,9 @@ before the last one of the period, and predict that last year.
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml import Estimator
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from casetrack.sources.scratch import materialize
 
 # A series is forecast only while it has had cases in this many months before the year.
 ACTIVE_MONTHS = 36
+RIDGE_PENALTY = 0.001
 
 
 def year_ahead(cases: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -38,8 +38,7 @@ def year_ahead(cases: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
         _mean_of_lags(f"{MONTH} + {lag}" for lag in range(12)),
     ]
     history, target = _examples(cases, period, ACTIVE_MONTHS)
-    regression = GeneralizedLinearRegression(regParam=0.001)
-    correction = _fit(regression, history, F.log1p(CASES) - usual, features, untrained=0.0)
+    correction = _ridge(history, F.log1p(CASES) - usual, features)
     forecast = F.expm1(F.greatest(usual + correction, F.lit(0.0))).alias("previsto")
     return target.select(*SERIES_KEYS, MONTH, F.col(CASES).alias("observado"), forecast)
 
@@ -59,27 +58,44 @@ def outbreak_next_month(
     ]
     history, target = _examples(cases, period, 12 * len(period.years))
     outbreak = F.col(CASES) >= min_cases
-    regression = LogisticRegression(family="binomial", regParam=0.0001, tol=0.0001)
-    log_odds = _fit(regression, history, outbreak.cast("double"), features, untrained=-math.inf)
+    log_odds = _logistic(history, outbreak.cast("double"), features)
     chance = (1 / (1 + F.exp(-log_odds))).alias("probabilidade")
     return target.select(*SERIES_KEYS, MONTH, outbreak.alias("surto"), chance)
 
 
-def _fit(
-    model: Estimator, rows: DataFrame, label: Column, features: Sequence[Column], untrained: float
-) -> Column:
-    """A linear model's score as a plain expression; `untrained` if there are no rows to fit."""
+def _ridge(rows: DataFrame, label: Column, features: Sequence[Column]) -> Column:
+    """A ridge regression's prediction, from sums of products that take one pass over the rows."""
+    columns = [F.lit(1.0), *features, label]
+    upper = np.triu_indices(len(columns))
+    values = rows.select([column.alias(f"x{n}") for n, column in enumerate(columns)])
+    sums = values.selectExpr(*[f"zeroifnull(sum(x{a} * x{b}))" for a, b in zip(*upper)]).first()
+    products = np.zeros((len(columns), len(columns)))
+    products[upper] = products.T[upper] = sums
+    spread = products.diagonal() - products[0] ** 2 / max(products[0, 0], 1)
+    penalised = products + RIDGE_PENALTY * np.diag(spread)
+    intercept, *weights = np.linalg.lstsq(penalised[:-1, :-1], products[:-1, -1])[0]
+    return _linear(features, weights, intercept)
+
+
+def _logistic(rows: DataFrame, label: Column, features: Sequence[Column]) -> Column:
+    """A logistic regression's log-odds. Without rows to fit, the event is taken not to occur."""
     if rows.isEmpty():
-        return F.lit(untrained)
+        return F.lit(-math.inf)
     vector = array_to_vector(F.array(*features))
+    model = LogisticRegression(family="binomial", regParam=0.0001, tol=0.0001)
     fitted = model.fit(rows.select(label.alias("label"), vector.alias("features")))
-    terms = [feature * float(weight) for feature, weight in zip(features, fitted.coefficients)]
-    return sum(terms, F.lit(fitted.intercept))
+    return _linear(features, fitted.coefficients, fitted.intercept)
+
+
+def _linear(features: Sequence[Column], weights: Iterable[float], intercept: float) -> Column:
+    terms = [feature * float(weight) for feature, weight in zip(features, weights)]
+    return sum(terms, F.lit(float(intercept)))
 
 
 def _examples(cases: DataFrame, period: Period, active_months: int) -> tuple[DataFrame, DataFrame]:
     """The months to learn from and those to predict, of series that had cases shortly before."""
-    series = materialize(dense_series(cases, period))
+    logs = F.transform(SERIES, lambda count: F.log1p(count))
+    series = materialize(dense_series(cases, period).withColumn("logs", logs))
 
     def months(years: range) -> DataFrame:
         januaries = F.lit([12 * (year - period.first) for year in years]).cast("array<int>")
@@ -98,6 +114,6 @@ def _examples(cases: DataFrame, period: Period, active_months: int) -> tuple[Dat
 def _mean_of_lags(lags: Iterable[int | str]) -> Column:
     """The mean over those of the earlier months that lie in the period, or 0 if none does."""
     steps = [f"{STEP} - ({lag})" for lag in lags]
-    logs = " + ".join(f"log1p(coalesce(get({SERIES}, {step}), 0))" for step in steps)
+    logs = " + ".join(f"coalesce(get(logs, {step}), 0)" for step in steps)
     known = " + ".join(f"int({step} >= 0)" for step in steps)
     return F.expr(f"({logs}) / greatest({known}, 1)")

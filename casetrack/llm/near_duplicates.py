@@ -27,6 +27,7 @@ from casetrack.llm.segments import SKETCH_WORDS, Segments, ShingleSets, spelled_
 from casetrack.llm.texts import Texts, document_blocks, lists_of, with_columns
 from casetrack.operators.components import COMPONENT, NODE, connected_components
 from casetrack.operators.joins import join_lookup
+from casetrack.sources.scratch import keeping_only_the_result
 
 PART_BYTES = 1 << 23
 MAX_WIDE_LISTS = 16
@@ -102,12 +103,13 @@ def similar_pairs(documents: DataFrame, likeness: Likeness = Likeness()) -> Data
 
 def _linked_documents(documents: DataFrame, likeness: Likeness) -> DataFrame:
     """`doc_id` and `component_id` of the documents that have a link."""
-    sets, copies = _distinct_suspects(documents, likeness)
-    links = copies.union(_spanning_links(sets, likeness).select("doc_a", "doc_b"))
-    members = connected_components(checkpoint(links.toDF("a", "b").where("a != b")))
-    least = members.groupBy(COMPONENT).agg(F.min(NODE).alias("component_id"))
-    named = join_lookup(members, least, [COMPONENT], "inner")
-    return checkpoint(named.select(F.col(NODE).alias("doc_id"), "component_id"))
+    with keeping_only_the_result(documents.sparkSession):
+        sets, copies = _distinct_suspects(documents, likeness)
+        links = copies.union(_spanning_links(sets, likeness).select("doc_a", "doc_b"))
+        members = connected_components(checkpoint(links.toDF("a", "b").where("a != b")))
+        least = members.groupBy(COMPONENT).agg(F.min(NODE).alias("component_id"))
+        named = join_lookup(members, least, [COMPONENT], "inner")
+        return checkpoint(named.select(F.col(NODE).alias("doc_id"), "component_id"))
 
 
 def _distinct_suspects(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:

@@ -127,10 +127,11 @@ def _distinct_suspects(documents: DataFrame, likeness: Likeness) -> tuple[DataFr
 
 def _suspect_ids(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The documents that share so many segments with others that they may have a partner."""
-    send = partial(_send_segments, likeness, parts_for(texts, PART_BYTES))
+    parts = parts_for(texts, PART_BYTES)
     return checkpoint(
         in_fixed_order(texts)
-        .mapInArrow(send, PARCEL_SCHEMA)
+        .mapInArrow(partial(_send_segments, likeness, parts), PARCEL_SCHEMA)
+        .repartitionById(parts, "part")
         .groupBy("part")
         .applyInArrow(_shared_segments, "doc_id bigint, band tinyint, spare int")
         .groupBy("doc_id", "band", "spare")

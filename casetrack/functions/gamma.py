@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Quantiles are tabulated for shapes from 2**-9 to 2**6. Above, a cubed normal is as accurate.
-_LOWEST_POWER, _HIGHEST_POWER = -9, 6
+# Quantiles are tabulated for shapes from 2**-8 to 2**6. Above, a cubed normal is as accurate.
+_LOWEST_POWER, _HIGHEST_POWER = -8, 6
 _ENTRIES_PER_DOUBLING = 16
 
 
@@ -21,7 +21,7 @@ def log_gamma(x: Column) -> Column:
 
 
 def gamma_quantile(shape: Column, share: float) -> Column:
-    """A quantile of the gamma distribution of rate 1, for shapes of 1/512 or more."""
+    """A quantile of the gamma distribution of rate 1, for shapes of 1/256 or more."""
     entries = (_HIGHEST_POWER - _LOWEST_POWER) * _ENTRIES_PER_DOUBLING + 1
     shapes = np.logspace(_LOWEST_POWER, _HIGHEST_POWER, entries, base=2)
     table = F.lit(_log_quantiles(shapes, share))

@@ -24,8 +24,9 @@ EXPECTED = "esperados"
 
 # A municipality's cases are evidence about this many years before and after.
 ADJACENT_YEARS = 2
-# The variances that a factor may be found to have.
-VARIANCES = [2.0 ** (half / 2) for half in range(-20, 15)]
+# The variances that a factor may be found to have. With much larger ones in all three factors, a
+# posterior would be so skewed that its mean lay outside its own credible interval.
+VARIANCES = [2.0 ** (half / 2) for half in range(-20, 12)]
 _STEPS_PER_DOUBLING = 16
 
 

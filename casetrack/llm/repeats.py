@@ -4,8 +4,9 @@ Suffixes are ordered only through their first `window` bytes, so those that stay
 the repeated windows. A row for each suffix would cost many times the corpus. The first pass
 therefore deals suffixes to buckets by an anchor, a digit that equal windows share and neighbours
 mostly share, so that a hundred suffixes travel as one piece of text. A piece alone in its bucket
-is done, and its text never moves. A bucket too large for one task is dealt again by a finer anchor.
-The others are sorted by their bytes, so no hash ever decides that two windows are equal.
+is done. A bucket too large for one task keeps one of each equal piece, and if that is not enough,
+is dealt again by a finer anchor. Buckets are then sorted by their bytes, so no hash ever decides
+that two windows are equal.
 """
 
 from collections.abc import Iterator
@@ -71,11 +72,12 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
     while not (large := pieces.where(~fits)).isEmpty():
         distinct, copies = _collapse(large)
         copied.append(copies)
-        if reach == 1:
-            sortable.append(distinct)
+        done = fits | F.lit(reach == 1)
+        sortable.append(distinct.where(done))
+        if (large := distinct.where(~done)).isEmpty():
             break
         reach = max(1, reach // FAN_OUT)
-        pieces = checkpoint(_shared(_deal(distinct, window, reach, with_text=True)))
+        pieces = checkpoint(_shared(_deal(large, window, reach, with_text=True)))
         sortable.append(pieces.where(fits))
     tied = (
         reduce(DataFrame.union, (part.select(_PIECE) for part in sortable))
@@ -120,7 +122,7 @@ def _with_own_text(place: Column) -> Column:
 
 
 def _collapse(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct pieces, and the spans of those that have an equal, which are tied throughout.
+    """The distinct pieces with their new `load`, and the spans of those that have an equal.
 
     A piece that stands for several has no place of its own, but can still tie with other pieces.
     """
@@ -129,7 +131,9 @@ def _collapse(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct = checkpoint(pieces.groupBy("bucket", "text").agg(*place))
     copies = pieces.join(distinct.where(F.col("start").isNull()), "text", "left_semi")
     end = F.col("start") + F.length("text")
-    return distinct, checkpoint(copies.select(*ROW_KEY, "start", end.alias("end")))
+    loads = checkpoint(distinct.groupBy("bucket").agg(F.sum(F.length("text")).alias("load")))
+    spans = checkpoint(copies.select(*ROW_KEY, "start", end.alias("end")))
+    return distinct.join(loads, "bucket"), spans
 
 
 def _outside_spans() -> Column:

@@ -34,7 +34,7 @@ PRIOR_COUNT = 0.5
 HELD_GRAMS = 1 << 21
 
 _END = 0
-_COUNT_BLOCK_BYTES = 1 << 22
+_TALLY_BLOCK_BYTES = 1 << 22
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -92,9 +92,15 @@ class Layout:
 
 
 def count_words(batches: Batches) -> Batches:
-    """Each block's tokens, as `context`, with their `count`."""
-    for _, texts in document_blocks(batches, _COUNT_BLOCK_BYTES):
-        yield pa.record_batch(list(np.unique_counts(_tokens(texts)[0])), ["context", "count"])
+    """The tokens, as `context`, with their `count` in each stretch of some millions."""
+    held = []
+    for _, texts in document_blocks(batches):
+        held.append(_tokens(texts)[0])
+        if sum(map(len, held)) > 2 * HELD_GRAMS:
+            yield _counted_words(held)
+            held = []
+    if held:
+        yield _counted_words(held)
 
 
 def count_contexts(layout: Layout, length: int, batches: Batches) -> Batches:
@@ -113,7 +119,7 @@ def count_contexts(layout: Layout, length: int, batches: Batches) -> Batches:
 
 def send_counts(layout: Layout, batches: Batches) -> Batches:
     """Each block's distinct n-grams with their counts, addressed to their shards."""
-    for _, texts in document_blocks(batches):
+    for _, texts in document_blocks(batches, _TALLY_BLOCK_BYTES):
         yield layout.deal(_tallied(_grams(_tokens(texts)[0], layout.counted, 1)))
 
 
@@ -206,6 +212,10 @@ def _answer_for_split(layout: Layout, questions: np.ndarray, replies: np.ndarray
         shorter[gram] = count
 
 
+def _counted_words(tokens: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch(list(np.unique_counts(np.concatenate(tokens))), ["context", "count"])
+
+
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Each text's end token and then its words, and how many tokens each text has."""
     words = texts.lowered().words(NON_SPACE)

@@ -29,6 +29,7 @@ from casetrack.llm.ngram_shards import (
     send_counts,
 )
 from casetrack.llm.parcels import PARCEL_SCHEMA
+from casetrack.session import shuffle_partitions
 from casetrack.sources.files import Files
 
 ORDER = 3
@@ -116,6 +117,8 @@ class LanguageModel:
             .mapInArrow(partial(ask, layout), schema)
             .join(self._shards, "part", "left")
             .hint("rebalance", "part")
+            # Rebalancing splits a shard that is asked very often, but leaves needlessly many tasks.
+            .coalesce(shuffle_partitions(texts.sparkSession))
             .sortWithinPartitions("part")
             .mapInArrow(partial(answer, layout, self._tries), schema)
             .groupBy("block")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,6 +49,12 @@ def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[heads] >> index_bits, ranks
 
 
+def once_each(function: Callable[[np.ndarray], np.ndarray], values: np.ndarray) -> np.ndarray:
+    """An element-wise function of numbers that repeat a lot, computed once for each of them."""
+    encoded = pa.array(values).dictionary_encode()
+    return function(encoded.dictionary.to_numpy()).take(encoded.indices.to_numpy())
+
+
 def find_sorted(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value in a sorted array, or -1."""
     if not len(known):

@@ -36,9 +36,9 @@ class EliasFano:
 
     def __init__(self, buffer):
         self._count, self._low_bits = np.frombuffer(buffer, "<i8", 2).tolist()
-        low_bytes = 8 * _low_cells(self._count, self._low_bits)
-        self._octets = np.ndarray(low_bytes - 7, "<i8", buffer, _HEADER_BYTES, strides=1)
-        self._unary = np.frombuffer(buffer, np.uint8, offset=_HEADER_BYTES + low_bytes)
+        cells = _low_cells(self._count, self._low_bits)
+        self._cells = np.frombuffer(buffer, "<u8", cells, _HEADER_BYTES)
+        self._unary = np.frombuffer(buffer, np.uint8, offset=_HEADER_BYTES + 8 * cells)
         self._mask = (1 << self._low_bits) - 1
 
     def __len__(self) -> int:
@@ -68,8 +68,12 @@ class EliasFano:
         return np.where(self[at] == targets, at, -1)
 
     def _lows(self, at: np.ndarray) -> np.ndarray:
+        if not self._low_bits:
+            return np.zeros_like(at)
         bit = at * self._low_bits
-        return self._octets[bit >> 3] >> (bit & 7) & self._mask
+        cell, shift = bit >> 6, (bit & 63).view(np.uint64)
+        lows = self._cells[cell] >> shift | self._cells[1:][cell] << 1 << 63 - shift
+        return lows.view(np.int64) & self._mask
 
     @cached_property
     def _highs(self) -> np.ndarray:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from casetrack.llm.arrays import bounds_of, dense_ranks
+from casetrack.llm.arrays import bounds_of, dense_ranks, once_each
 from casetrack.llm.elias_fano import EliasFano, encode
 
 # Code c stands for 10 ** -(c / 64)², so steps are finest near 1. The last code stands for 0.
@@ -97,16 +97,28 @@ class Trie:
         `count` is the first word's. Column d of `backoffs` and `shares` is for the first d + 1
         words as a context, and for the next word after them.
         """
-        node = self._levels[0]["alphabet"].find(grams["first"].copy())
+        node = once_each(self._levels[0]["alphabet"].find, grams["first"].copy())
         gram = np.flatnonzero(node >= 0)
         node, counts = node[gram], self._levels[0]["counts"]
         answers["count"][gram] = counts[node + 1] - counts[node]
         for column, words in enumerate(grams["rest"].T):
             level = self._levels[column + 1]
             answers["backoffs"][:, column][gram] = level["backoffs"][node]
-            letter = level["alphabet"].find(words[gram].astype(np.int64))
-            first, last = level["pointers"][node], level["pointers"][node + 1]
-            node = level["words"].find(level["words"][first] + letter + 1) - 1
-            found = np.flatnonzero((first <= node) & (node < last))
+            node = _children(level, node, words[gram])
+            found = np.flatnonzero(node >= 0)
             gram, node = gram[found], node[found]
             answers["shares"][:, column][gram] = level["shares"][node]
+
+
+def _children(level: Mapping, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The node that each word leads to from its parent, or -1.
+
+    Every distinct step is searched once, and in ascending order, so a level is read front to back.
+    """
+    asked, word = dense_ranks(words)
+    word_bits = len(asked).bit_length()
+    steps, step = dense_ranks(parents << word_bits | word)
+    parent, letter = steps >> word_bits, level["alphabet"].find(asked)[steps & (1 << word_bits) - 1]
+    first, last = level["pointers"][parent], level["pointers"][parent + 1]
+    child = level["words"].find(level["words"][first] + letter + 1) - 1
+    return np.where((first <= child) & (child < last), child, -1)[step]

@@ -4,14 +4,16 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyarrow import fs
 
 from casetrack.llm import ngram_shards, queries
 from casetrack.llm.elias_fano import EliasFano, encode
 from casetrack.llm.language_model import LanguageModel, train_language_model
-from casetrack.llm.ngram_trie import PROBABILITIES, quantise
+from casetrack.llm.ngram_trie import PROBABILITIES, Trie, build_sections, quantise, write_sections
 from tests.llm.corpora import documents_of, odd_rows, prose, sample_rows, write_tables
 from tests.support import assert_rows, random_texts
 
@@ -72,6 +74,30 @@ def test_one_byte_keeps_a_probability_within_a_tenth():
     np.testing.assert_allclose(stored(exact), exact, rtol=0.1)
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_trie_answers_as_far_as_each_question_leads_from_any_store(
+    tmp_path, monkeypatch, mounted
+):
+    uri = (tmp_path / "tries" / "0").as_uri()
+    if not mounted:
+        store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "tries/0"
+        monkeypatch.setattr(fs, "FileSystem", SimpleNamespace(from_uri=lambda _: store))
+    kind, last = np.dtype([("first", "i8"), ("rest", "u4", 2), ("count", "i8")]), 2**32 - 1
+    grams = np.array([(7, (1, last), 3), (7, (2, 5), 1), (9, (4, 6), 2)], kind)
+    write_sections(build_sections(grams, 0.5, [([], [])] * 2), uri)
+
+    def replies(*questions):
+        fields = [("count", "i8"), ("backoffs", "u1", 2), ("shares", "u1", 2)]
+        found = np.array([(0, 0, 255)] * len(questions), fields)
+        Trie.open(uri).look_up(np.array([(a, rest, 0) for a, *rest in questions], kind), found)
+        return [(reply["count"], *PROBABILITIES[reply["shares"]]) for reply in found]
+
+    whole = 4, stored(2.5 / 4), stored(2.5 / 3)
+    assert replies((7, 1, last), (7, 1, 5), (7, 1, last)) == [whole, (*whole[:2], 0), whole]
+    assert replies((7, 4, 6), (9, 3, 6), (9, 1, last)) == [(4, 0, 0), (2, 0, 0), (2, 0, 0)]
+    assert replies((8, 1, last)) == [(0, 0, 0)]
+
+
 def test_samples_and_odd_rows_score_as_by_dictionaries(spark, samples, tmp_path):
     rows = odd_rows() + sample_rows(spark, samples / "sf0.001")
     held_out = {key: key is not None and zlib.crc32(b"%d" % key) % 5 == 1 for key, _ in rows}

@@ -16,6 +16,8 @@ from casetrack.sources.scratch import materialize
 # A hot key is cut into parts of a quarter of an average partition, but no smaller than this.
 MIN_PART_ROWS = 1_000
 PARTS_PER_PARTITION = 4
+# Keys are sized from a sample that holds about this many rows of the smallest part.
+SAMPLED_PART_ROWS = 100
 # Spark holds its broadcast limit against file sizes. Rows in memory may be this many times larger.
 COMPRESSION = 8
 
@@ -80,11 +82,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that are too large for one part.
 
     The parts have a minimum share of the rows, so there are at most four such keys per partition.
+    Their sizes are estimates, which decide how a join is spread and never what it returns.
     """
     most_parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(F.xxhash64(*keys).alias(_HASH)).rollup(_HASH).count()
-    largest = dict(counts.orderBy(F.desc("count")).take(most_parts + 1))
-    part_rows = max(MIN_PART_ROWS, largest.pop(None, 0) / most_parts)
+    share = min(1.0, SAMPLED_PART_ROWS / MIN_PART_ROWS)
+    sample = rows.select(F.xxhash64(*keys).alias(_HASH)).sample(fraction=share, seed=0)
+    largest = dict(sample.rollup(_HASH).count().orderBy(F.desc("count")).take(most_parts + 1))
+    part_rows = max(MIN_PART_ROWS * share, largest.pop(None, 0) / most_parts)
     parts = {key: math.ceil(n / part_rows) for key, n in largest.items() if n > part_rows}
     return HotKeys(keys, parts)
 

@@ -48,6 +48,15 @@ def test_a_salted_join_returns_the_rows_of_a_plain_one(skewed, lookup, how):
     assert_rows(joined, skewed.join(lookup, "key", how).collect())
 
 
+def test_a_sample_finds_and_sizes_the_hot_keys_and_the_join_keeps_every_row(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 9 = 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(180_000, numPartitions=5).selectExpr("id", key)
+    assert sorted(hot_keys(rows, ["key"]).parts.values()) == [4, 11]
+    joined = join_lookup(rows, spark.range(180_000).selectExpr("id AS key", "1 AS one"), ["key"])
+    assert joined.agg(F.sum("id"), F.sum("one")).first() == (sum(range(180_000)), 160_000)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_salted_join_does_not_gather_identical_rows(configure, skewed, lookup):
     configure({"spark.sql.adaptive.enabled": "false"})

@@ -26,7 +26,7 @@ from casetrack.llm.parcels import PARCEL_SCHEMA, parcel_up, part_of, records_of,
 from casetrack.llm.segments import SKETCH_WORDS, Segments, ShingleSets, spelled_shingles
 from casetrack.llm.texts import Texts, document_blocks, lists_of, with_columns
 from casetrack.operators.components import COMPONENT, NODE, connected_components
-from casetrack.operators.joins import join_lookup
+from casetrack.operators.joins import hot_keys, join_lookup, salted_join
 from casetrack.sources.scratch import keeping_only_the_result
 
 PART_BYTES = 1 << 23
@@ -95,7 +95,8 @@ def similar_pairs(documents: DataFrame, likeness: Likeness = Likeness()) -> Data
     sets, copies = _distinct_suspects(documents, likeness)
     probes, postings, profiles = _indexed(sets, likeness)
     ungrouped = profiles.withColumn("rank", F.col(NODE))
-    links = _verified(_pairs_across_groups(probes, postings, ungrouped, likeness), sets, likeness)
+    candidates = checkpoint(_pairs_across_groups(probes, postings, ungrouped, likeness))
+    links = _verified(candidates, sets, likeness)
     pairs = copies.withColumn("similarity", F.lit(1.0)).unionByName(links.drop("a", "b"))
     ends = F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b")
     return pairs.where("doc_a != doc_b").groupBy(*ends).agg(F.max("similarity").alias("similarity"))
@@ -122,7 +123,9 @@ def _distinct_suspects(documents: DataFrame, likeness: Likeness) -> tuple[DataFr
     def digests(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(F.sha2("text", 256).alias("digest"), F.col("doc_id").alias(name))
 
-    return sets, digests(sets, "doc_a").join(digests(suspects, "doc_b"), "digest").drop("digest")
+    copies, key = checkpoint(digests(suspects, "doc_b")), ["digest"]
+    linked = salted_join(copies, digests(sets, "doc_a"), key, hot_keys(copies, key))
+    return sets, linked.select("doc_a", "doc_b")
 
 
 def _suspect_ids(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -161,7 +164,8 @@ def _spanning_links(sets: DataFrame, likeness: Likeness) -> DataFrame:
     first = checkpoint(_verified(central, sets, likeness))
     groups = connected_components(first.select("a", "b"))
     rest = _pairs_across_groups(probes, postings, _ranked(profiles, groups), likeness)
-    return first.union(_verified(rest.join(central, ["a", "b"], "left_anti"), sets, likeness))
+    untried = checkpoint(rest.join(central, ["a", "b"], "left_anti"))
+    return first.union(_verified(untried, sets, likeness))
 
 
 def _allocate(index: DataFrame) -> DataFrame:
@@ -258,10 +262,15 @@ def _unordered(pairs: DataFrame, *ends: str) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs `a`, `b` whose texts link, with their `doc_a`, `doc_b` and `similarity`."""
+    """The stored pairs `a`, `b` whose texts link, with their `doc_a`, `doc_b` and `similarity`.
+
+    A large group's pivot is in most of its pairs. These are a few bytes each until they get their
+    texts, too few for adaptive execution to notice, so they are salted.
+    """
+    hot = {end: hot_keys(pairs, [end]) for end in "ab"}
     for end in "ab":
         texts = sets.select(NODE, "doc_id", "text").toDF(end, f"doc_{end}", f"text_{end}")
-        pairs = pairs.join(texts, end)
+        pairs = salted_join(pairs, texts, [end], hot[end])
     texts = F.col("text_a").cast("binary"), F.col("text_b").cast("binary")
     similarity = _link_similarity(*texts, likeness).alias("similarity")
     return pairs.select("a", "b", "doc_a", "doc_b", similarity).dropna(subset="similarity")

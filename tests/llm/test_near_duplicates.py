@@ -1,10 +1,12 @@
 """Near-duplicate classes against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from casetrack.llm import near_duplicates, queries
 from casetrack.llm.near_duplicates import (
@@ -89,6 +91,17 @@ def test_a_large_group_is_joined_without_comparing_all_its_pairs(spark, monkeypa
     assert sum(compared) < 2 * len(crowd)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_comparisons_with_one_pivot_are_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    text = F.concat_ws(" ", F.lit(prose(5, 80)), "id").alias("text")
+    sets = spark.range(801).select(F.col("id").alias("node"), F.col("id").alias("doc_id"), text)
+    star = spark.range(800).selectExpr("id AS a", "greatest(id, 800) AS b")
+    links = near_duplicates._verified(star, sets, Likeness())
+    per_task = Counter(links.select(F.spark_partition_id()).collect())
+    assert sum(per_task.values()) == 800 and max(per_task.values()) < 300
+
+
 def test_no_rows_and_no_similarity(spark):
     assert near_duplicate_classes(documents_of(spark, [])).collect() == []
     with pytest.raises(ValueError):

@@ -35,32 +35,60 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def run_numbers(heads: np.ndarray) -> np.ndarray:
+    """The number of each row's run, given which rows begin one."""
+    numbers = heads.astype(np.int64)
+    numbers[:1] = 0
+    return np.cumsum(numbers, out=numbers)
+
+
 def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ones of some non-negative numbers in order, and each number's index there."""
     index_bits = len(values).bit_length()
     if int(values.max(initial=0)).bit_length() + index_bits > 63:
-        distinct = np.sort(values)
-        distinct = distinct[run_heads(distinct)]
-        return distinct, np.searchsorted(distinct, values)
-    # Sorting numbers that carry their own index is several times faster than an indirect sort.
-    ordered = np.sort(values.astype(np.int64) << index_bits | np.arange(len(values)))
-    heads, ranks = run_heads(ordered >> index_bits), np.empty(len(values), np.int64)
-    ranks[ordered & (1 << index_bits) - 1] = np.cumsum(heads) - 1
-    return ordered[heads] >> index_bits, ranks
-
-
-def once_each(function: Callable[[np.ndarray], np.ndarray], values: np.ndarray) -> np.ndarray:
-    """An element-wise function of numbers that repeat a lot, computed once for each of them."""
-    encoded = pa.array(values).dictionary_encode()
-    return function(encoded.dictionary.to_numpy()).take(encoded.indices.to_numpy())
-
-
-def find_sorted(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The index of each wanted value in a sorted array, or -1."""
-    if not len(known):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return np.where(known[at] == wanted, at, -1)
+        return np.unique_inverse(values)
+    ordered, order = sort_with_order(values.astype(np.int64, copy=False))
+    heads, ranks = run_heads(ordered), np.empty(len(values), np.int64)
+    ranks[order] = run_numbers(heads)
+    return ordered.compress(heads), ranks
+
+
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers in order, and where each came from. They must leave room for an index in 63 bits.
+
+    Sorting numbers that carry their own index is several times faster than an indirect sort.
+    """
+    index_bits = len(values).bit_length()
+    carrying = values << index_bits
+    carrying |= np.arange(len(values))
+    carrying.sort()
+    return carrying >> index_bits, carrying & (1 << index_bits) - 1
+
+
+def distinct_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some numbers that repeat a lot, unsorted, and which one each is."""
+    encoded = pa.array(np.ascontiguousarray(values)).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
+class HashIndex:
+    """Finds hashes among sorted ones: by their low bits, and by search where those are shared."""
+
+    def __init__(self, known: np.ndarray):
+        self._known, self._mask = known, (2 << max(14, len(known).bit_length())) - 1
+        slots = known & self._mask
+        self._slots = np.zeros(self._mask + 1, np.int64)
+        self._slots[slots] = np.where(np.bincount(slots)[slots] > 1, -1, np.arange(len(known)))
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted hashes are known, and the index of each of those."""
+        if not len(self._known):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = self._slots.take(wanted & self._mask)
+        shared = np.flatnonzero(at < 0)
+        at[shared] = np.searchsorted(self._known[:-1], wanted[shared])
+        found = np.flatnonzero(self._known.take(at) == wanted)
+        return found, at.take(found)
 
 
 def balanced_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -37,7 +37,8 @@ class EliasFano:
     def __init__(self, buffer):
         self._count, self._low_bits = np.frombuffer(buffer, "<i8", 2).tolist()
         cells = _low_cells(self._count, self._low_bits)
-        self._cells = np.frombuffer(buffer, "<u8", cells, _HEADER_BYTES)
+        # The eight bytes from any byte on hold all low bits of a number that starts in that byte.
+        self._octets = np.ndarray(8 * cells - 7, "<i8", buffer, _HEADER_BYTES, strides=1)
         self._unary = np.frombuffer(buffer, np.uint8, offset=_HEADER_BYTES + 8 * cells)
         self._mask = (1 << self._low_bits) - 1
 
@@ -45,40 +46,53 @@ class EliasFano:
         return self._count
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        return self._highs[at].astype(np.int64) << self._low_bits | self._lows(at)
+        values = self._highs.take(at).astype(np.int64)
+        if self._low_bits:
+            values <<= self._low_bits
+            values |= self._lows(at)
+        return values
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The index of the first number that is no less than each target, or the count."""
-        high = np.minimum(targets >> self._low_bits, len(self._firsts) - 2)
-        found, last = self._firsts[high], self._firsts[high + 1]
-        active = np.flatnonzero(found < last)
-        first, last, wanted = found[active], last[active], targets[active] & self._mask
-        while len(active):
-            middle = (first + last) >> 1
-            below = self._lows(middle) < wanted
-            first, last = np.where(below, middle + 1, first), np.where(below, last, middle)
-            found[active] = first
-            going = np.flatnonzero(first < last)
-            active, first, last, wanted = active[going], first[going], last[going], wanted[going]
-        return found
+        return self._search(targets)[0]
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The index of each target, or -1."""
-        at = np.minimum(self.successor(targets), self._count - 1)
-        return np.where(self[at] == targets, at, -1)
+        at, equal = self._search(targets)
+        return (at + 1) * equal - 1
+
+    def _search(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each target's successor, by bisection within its high part, and whether it is equal."""
+        high = np.minimum(targets >> self._low_bits, len(self._firsts) - 2)
+        found, equal = self._firsts.take(high), np.zeros(len(targets), bool)
+        left = self._firsts[1:].take(high) - found
+        active = np.flatnonzero(left > 0)
+        first, left, wanted = found.take(active), left.take(active), targets.take(active)
+        wanted &= self._mask
+        while len(active):
+            half = left >> 1
+            lows = self._lows(first + half)
+            equal[active.compress(lows == wanted)] = True
+            below = lows < wanted
+            first += (half + 1) * below
+            left = (left - below) >> 1
+            found[active] = first
+            going = np.flatnonzero(left > 0)
+            active, first, left, wanted = (x.take(going) for x in (active, first, left, wanted))
+        return found, equal
 
     def _lows(self, at: np.ndarray) -> np.ndarray:
-        if not self._low_bits:
-            return np.zeros_like(at)
         bit = at * self._low_bits
-        cell, shift = bit >> 6, (bit & 63).view(np.uint64)
-        lows = self._cells[cell] >> shift | self._cells[1:][cell] << 1 << 63 - shift
-        return lows.view(np.int64) & self._mask
+        lows = self._octets[bit >> 3]
+        bit &= 7
+        lows >>= bit
+        lows &= self._mask
+        return lows
 
     @cached_property
     def _highs(self) -> np.ndarray:
         ones = np.flatnonzero(np.unpackbits(self._unary).view(bool))
-        return (ones - np.arange(self._count)).astype(np.uint32)
+        return ones.astype(np.uint32) - np.arange(self._count, dtype=np.uint32)
 
     @cached_property
     def _firsts(self) -> np.ndarray:

@@ -7,7 +7,6 @@ successor within a shard by 32 of those bits.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from uuid import uuid4
 
 import numpy as np
@@ -16,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from casetrack.llm.arrays import bounds_of, chain, find_sorted, mix, ranges, run_heads
+from casetrack.llm.arrays import (
+    GOLDEN,
+    HashIndex,
+    bounds_of,
+    chain,
+    mix,
+    ranges,
+    run_heads,
+    sort_with_order,
+)
 from casetrack.llm.ngram_trie import (
     CERTAIN,
     IMPOSSIBLE,
@@ -72,16 +80,22 @@ class Layout:
         """A column of the split contexts."""
         return self._split.value[column]
 
+    def find_split(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which contexts are split, and their rows. The index lasts as long as a worker's copy."""
+        held = self._split.value
+        if "index" not in held:
+            held["index"] = HashIndex(held["context"])
+        return held["index"].find(contexts)
+
     def split_beginnings(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """By length: the n-grams that begin with a split context, which, and its extension."""
         gram, beginning = np.arange(len(grams)), grams["first"].copy()
         for words in grams["rest"].T:
-            context = find_sorted(self.of_split("context"), beginning)
-            split = np.flatnonzero(context >= 0)
+            split, context = self.find_split(beginning)
             gram = gram[split]
             # Inverted, since the end token is 0 and two of them would otherwise hash to 0 again.
             beginning = chain(~beginning[split].view(np.uint64), words[gram]).view(np.int64)
-            yield gram, context[split], beginning
+            yield gram, context, beginning
 
     def deal(self, grams: np.ndarray) -> pa.RecordBatch:
         """The n-grams in a parcel for each shard."""
@@ -107,10 +121,10 @@ def count_contexts(layout: Layout, length: int, batches: Batches) -> Batches:
     """Each block's contexts of a length that could be frequent: a split `parent` and word."""
     for _, texts in document_blocks(batches):
         tokens, _ = _tokens(texts)
-        frequent = find_sorted(layout.of_split("context"), np.roll(tokens, 1 - length)) >= 0
-        grams = _grams(tokens, layout.counted, 1)
+        frequent, _ = layout.find_split(np.roll(tokens, 1 - length))
+        grams = _grams(tokens, layout.question, 0).take(frequent)
         # A context that runs on past the end of a text is only padding.
-        grams = grams.compress(frequent & grams["rest"][:, : length - 2].all(axis=1))
+        grams = grams.compress(grams["rest"][:, : length - 2].all(axis=1))
         _, parent, longer = list(layout.split_beginnings(grams))[length - 2]
         context, first, count = np.unique(longer, return_index=True, return_counts=True)
         parent = layout.of_split("context")[parent[first]]
@@ -138,7 +152,7 @@ def build_shard(layout: Layout, folder: str, part: int, parcels: Batches) -> pa.
     for gram, context, longer in layout.split_beginnings(grams):
         totals.append((gram, layout.of_split("count")[context]))
         longer, first = np.unique(longer, return_index=True)
-        followed.append(context[first[find_sorted(contexts, longer) < 0]])
+        followed.append(context[np.delete(first, layout.find_split(longer)[0])])
     file = f"{part:08}-{uuid4().hex}.arrow"
     write_sections(build_sections(grams, layout.summary.discount, totals), f"{folder}/{file}")
     context, successors = np.unique_counts(contexts[np.concatenate(followed)])
@@ -236,10 +250,16 @@ def _grams(tokens: np.ndarray, kind: np.dtype, last_field: np.ndarray | int) ->
 
 
 def _tallied(grams: np.ndarray) -> np.ndarray:
-    """The counted n-grams with equal ones summed, and those of one first word side by side."""
-    first = grams["first"].view(np.uint64)
-    hashed = reduce(chain, grams["rest"].T, mix(first))
-    grams = grams.take(np.argsort(first << np.uint64(32) | hashed >> np.uint64(32)))
+    """The counted n-grams with equal ones summed, and those of one first word side by side.
+
+    They are ordered by a short hash. A collision leaves an n-gram in parts, which its trie sums.
+    """
+    bits, first = (63 - len(grams).bit_length()) // 2, grams["first"].copy()
+    hashed = first.view(np.uint64)
+    for words in grams["rest"].T:
+        hashed = (hashed + words) * GOLDEN
+    key = (first & (1 << bits) - 1) << bits | (hashed >> np.uint64(64 - bits)).view(np.int64)
+    grams = grams.take(sort_with_order(key)[1])
     heads = np.flatnonzero(run_heads(grams["first"], *grams["rest"].T))
     tallied = grams.take(heads)
     tallied["count"] = np.diff(bounds_of(grams["count"])[np.append(heads, len(grams))])

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from casetrack.llm.arrays import bounds_of, dense_ranks, once_each
+from casetrack.llm.arrays import bounds_of, dense_ranks, distinct_of, run_heads, run_numbers
 from casetrack.llm.elias_fano import EliasFano, encode
 
 # Code c stands for 10 ** -(c / 64)², so steps are finest near 1. The last code stands for 0.
@@ -38,13 +38,13 @@ def build_sections(
     For each length of context, `in_corpus` lists the records whose context has n-grams in other
     shards too, and that context's count in all of them.
     """
-    roots, node = dense_ranks(grams["first"])
+    roots, node = _alphabet(grams["first"])
     weights = grams["count"].astype(float)
     totals = np.bincount(node, weights).astype(np.int64)
     sections = {"alphabet 0": encode(roots), "counts 0": encode(bounds_of(totals))}
     for depth, (words, (gram, total)) in enumerate(zip(grams["rest"].T, in_corpus), 1):
         totals[node[gram]] = total
-        alphabet, letters = dense_ranks(words)
+        alphabet, letters = _alphabet(words)
         letter_bits = len(alphabet).bit_length()
         edges, node = dense_ranks(node << letter_bits | letters)
         parent, step = edges >> letter_bits, (edges & (1 << letter_bits) - 1) + 1
@@ -97,17 +97,26 @@ class Trie:
         `count` is the first word's. Column d of `backoffs` and `shares` is for the first d + 1
         words as a context, and for the next word after them.
         """
-        node = once_each(self._levels[0]["alphabet"].find, grams["first"].copy())
+        firsts, which = distinct_of(grams["first"])
+        roots, counts = self._levels[0]["alphabet"].find(firsts), self._levels[0]["counts"]
+        answers["count"] = (counts[roots + 1] - counts[np.maximum(roots, 0)]).take(which)
+        node = roots.take(which)
         gram = np.flatnonzero(node >= 0)
-        node, counts = node[gram], self._levels[0]["counts"]
-        answers["count"][gram] = counts[node + 1] - counts[node]
+        node = node.take(gram)
         for column, words in enumerate(grams["rest"].T):
             level = self._levels[column + 1]
-            answers["backoffs"][:, column][gram] = level["backoffs"][node]
+            answers["backoffs"][:, column][gram] = level["backoffs"].take(node)
             node = _children(level, node, words[gram])
             found = np.flatnonzero(node >= 0)
-            gram, node = gram[found], node[found]
-            answers["shares"][:, column][gram] = level["shares"][node]
+            gram, node = gram.take(found), node.take(found)
+            answers["shares"][:, column][gram] = level["shares"].take(node)
+
+
+def _alphabet(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words in order, and each word's index there. Only distinct ones are sorted."""
+    distinct, which = distinct_of(words)
+    alphabet, letters = dense_ranks(distinct)
+    return alphabet, letters.take(which)
 
 
 def _children(level: Mapping, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -115,10 +124,12 @@ def _children(level: Mapping, parents: np.ndarray, words: np.ndarray) -> np.ndar
 
     Every distinct step is searched once, and in ascending order, so a level is read front to back.
     """
-    asked, word = dense_ranks(words)
+    asked, word = _alphabet(words)
     word_bits = len(asked).bit_length()
     steps, step = dense_ranks(parents << word_bits | word)
-    parent, letter = steps >> word_bits, level["alphabet"].find(asked)[steps & (1 << word_bits) - 1]
+    letter = level["alphabet"].find(asked).take(steps & (1 << word_bits) - 1)
+    heads = run_heads(steps >> word_bits)
+    parent, run = steps.compress(heads) >> word_bits, run_numbers(heads)
     first, last = level["pointers"][parent], level["pointers"][parent + 1]
-    child = level["words"].find(level["words"][first] + letter + 1) - 1
-    return np.where((first <= child) & (child < last), child, -1)[step]
+    child = level["words"].find(level["words"][first].take(run) + letter + 1) - 1
+    return np.where((letter >= 0) & (child >= 0) & (child < last.take(run)), child, -1).take(step)

@@ -93,15 +93,33 @@ def similar_pairs(documents: DataFrame, likeness: Likeness = Likeness()) -> Data
     to use on large groups of near copies, since their links are as many as their pairs.
     """
     sets, copies = _distinct_suspects(documents, likeness)
-    probes, postings, profiles = _indexed(sets, likeness)
-    ungrouped = profiles.withColumn("rank", F.col(NODE))
-    candidates = checkpoint(_pairs_across_groups(probes, postings, ungrouped, likeness))
-    links = _verified(candidates, sets, likeness)
+    links = _all_links(sets, likeness)
     pairs = copies.withColumn("similarity", F.lit(1.0)).unionByName(links.drop("a", "b"))
     ends = F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b")
     return pairs.where("doc_a != doc_b").groupBy(*ends).agg(F.max("similarity").alias("similarity"))
 
 
+def count_links(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """Per row: `doc_id` and `n_links`, the number of other rows that it links with directly.
+
+    Copies of a text are counted without being paired, but every link between different texts is
+    verified, as in `similar_pairs`. Repeated rows link with each other. A row without an id or
+    without words has no link. No rows give no rows, and other columns are ignored.
+    """
+    sets, _ = _distinct_suspects(documents, likeness)
+    linkable = F.col("doc_id").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    digest = F.when(linkable, F.sha2("text", 256)).alias("digest")
+    rows = checkpoint(id_and_text(documents).select("doc_id", digest))
+    copies = checkpoint(sets.select(NODE, digest).join(rows.groupBy("digest").count(), "digest"))
+    ends = _all_links(sets, likeness).selectExpr(f"stack(2, a, b, b, a) AS ({NODE}, other)")
+    others = copies.select(F.col(NODE).alias("other"), "count")
+    partners = join_lookup(checkpoint(ends), others, ["other"], "inner")
+    near = partners.groupBy(NODE).agg(F.sum("count").alias("near"))
+    n_links = (F.col("count") - 1 + F.zeroifnull("near")).alias("n_links")
+    totals = checkpoint(copies.join(near, NODE, "left").select("digest", n_links))
+    return join_lookup(rows, totals, ["digest"]).select("doc_id", "n_links").fillna(0, "n_links")
+
+
 def _linked_documents(documents: DataFrame, likeness: Likeness) -> DataFrame:
     """`doc_id` and `component_id` of the documents that have a link."""
     with keeping_only_the_result(documents.sparkSession):
@@ -157,6 +175,14 @@ def _indexed(sets: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame,
     return probes.drop("cost"), index.select(NODE, "signature"), profiles
 
 
+def _all_links(sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Every link between the sets."""
+    probes, postings, profiles = _indexed(sets, likeness)
+    ungrouped = profiles.withColumn("rank", F.col(NODE))
+    candidates = checkpoint(_pairs_across_groups(probes, postings, ungrouped, likeness))
+    return _verified(candidates, sets, likeness)
+
+
 def _spanning_links(sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Enough links between the sets to connect all that any links connect."""
     probes, postings, profiles = _indexed(sets, likeness)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casetrack.llm import near_duplicates, queries
 from casetrack.llm.near_duplicates import (
     Likeness,
+    count_links,
     drop_near_duplicates,
     near_duplicate_classes,
     similar_pairs,
@@ -76,6 +77,17 @@ def test_chains_and_crowds_around_the_threshold_and_across_bands(spark, monkeypa
     assert_rows(similar_pairs(documents_of(spark, rows), likeness), copies + links)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_links_are_counted_as_if_all_copies_were_paired(spark):
+    page = prose(5, 150)
+    texts = [page] * 120 + [edited(page, 1 + n % 4, n) for n in range(30)] * 2 + [page.upper()]
+    rows = [*enumerate(texts), (0, " "), (500, " "), (None, page), *odd_rows()]
+    numbered = [(n, text) for n, (doc_id, text) in enumerate(rows) if doc_id is not None]
+    links = Counter(end for *ends, _ in all_links(numbered, Likeness()) for end in ends)
+    expected = [(doc_id, links[n]) for n, (doc_id, _) in enumerate(rows)]
+    assert_rows(count_links(documents_of(spark, rows)), expected)
+
+
 def test_a_large_group_is_joined_without_comparing_all_its_pairs(spark, monkeypatch):
     compared, verified = [], near_duplicates._verified
 
@@ -104,5 +116,6 @@ def test_the_comparisons_with_one_pivot_are_spread_over_the_tasks(spark, configu
 
 def test_no_rows_and_no_similarity(spark):
     assert near_duplicate_classes(documents_of(spark, [])).collect() == []
+    assert count_links(documents_of(spark, [])).collect() == []
     with pytest.raises(ValueError):
         Likeness(similarity=Fraction(0))

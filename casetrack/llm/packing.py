@@ -6,6 +6,7 @@ them. Pieces of one length are interchangeable, so both steps run on the histogr
 whose size the capacity bounds. Each piece then finds its place by its rank among its length.
 """
 
+import math
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -25,6 +26,8 @@ from casetrack.llm.texts import document_blocks, with_columns
 from casetrack.session import literal_frame, shuffle_partitions
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+# One task ranks pieces of about this many tokens at most, whose ids take 128 MB.
+LANE_TOKENS = 1 << 25
 
 
 class Placement(NamedTuple):
@@ -67,10 +70,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             arrival.alias("arrival"),
             F.struct("*").alias("row"),
         )
-    ).withColumn("lane", F.pmod("lot", F.lit(shuffle_partitions(spark))))
+    )
     histogram = dict(stored.groupBy("length").count().collect())
     schema = ", ".join(f"{name} bigint" for name in Placement._fields)
     plan = literal_frame(spark, plan_packing(histogram, capacity), schema)
+    tokens = sum(length * count for length, count in histogram.items())
+    lanes = max(shuffle_partitions(spark), math.ceil(tokens / LANE_TOKENS))
     index = F.col("rank") - F.col("first_rank")
     placed = (
         F.col("row")
@@ -78,7 +83,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         .withField("offset", F.col("offset") + index % F.col("each") * F.col("length"))
     )
     return (
-        _ranked(stored)
+        _ranked(stored, lanes)
         .join(F.broadcast(plan), "length")
         .where(index.between(0, F.col("pieces") - 1))
         .select(placed.alias("row"))
@@ -163,14 +168,24 @@ class _Plan:
         return gap - each * length, first, count
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Each piece's `rank` among its length, counted lane by lane, as one length may be hot."""
+def _ranked(pieces: DataFrame, lanes: int) -> DataFrame:
+    """Each piece's `rank` among its length, counted lane by lane, as one length may be hot.
+
+    A lane is one task's even share of every length. Ahead of its pieces of one length sorts a row
+    that counts for those in earlier lanes, so the pieces are shuffled and sorted just once.
+    """
+    pieces = pieces.withColumn("lane", F.pmod("lot", F.lit(lanes)).cast("int"))
     earlier = Window.partitionBy("length").orderBy("lane")
-    lanes = pieces.groupBy("length", "lane").count()
-    lanes = lanes.withColumn("before", F.sum("count").over(earlier) - F.col("count"))
-    in_lane = Window.partitionBy("length", "lane").orderBy("lot", "arrival")
-    rank = F.col("before") + F.row_number().over(in_lane) - 1
-    return pieces.join(lanes, ["length", "lane"]).withColumn("rank", rank)
+    counts = pieces.groupBy("length", "lane").count()
+    leads = counts.withColumn("count", F.sum("count").over(earlier) - F.col("count"))
+    in_lane = Window.partitionBy("lane", "length").orderBy(F.asc_nulls_first("lot"), "arrival")
+    return (
+        pieces.withColumn("count", F.lit(1))
+        .unionByName(leads, allowMissingColumns=True)
+        .repartitionById(lanes, "lane")
+        .withColumn("rank", F.sum("count").over(in_lane.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.col("lot").isNotNull())
+    )
 
 
 def _cut(

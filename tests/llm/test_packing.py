@@ -102,3 +102,15 @@ def test_sequences_give_the_documents_back(spark, vocabulary, ids_of):
 
 def test_no_rows(spark, vocabulary):
     assert pack_pieces(cut_pieces(documents_of(spark, []), vocabulary, 8, 0), 8).collect() == []
+
+
+def test_tasks_get_even_and_bounded_shares_although_one_length_is_hot(spark, monkeypatch):
+    monkeypatch.setattr("casetrack.llm.packing.LANE_TOKENS", 50_000)
+    length = "if(id % 3 = 0, id % 100 + 1, 100) AS length"
+    pieces = spark.range(12_000).selectExpr("id AS doc_id", "0 AS piece", length)
+    packed = pack_pieces(pieces, 100).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    loads = packed.groupby("task").length.sum()
+    assert len(packed) == 12_000 and 40_000 < loads.min() and loads.max() < 60_000
+    packed = packed.sort_values(["sequence_id", "offset"])
+    ends = packed.groupby("sequence_id").length.cumsum()
+    assert (ends == packed.offset + packed.length).all() and ends.max() == 100

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from casetrack.errors import MissingTableError, UnreadableTableError
 from casetrack.functions.text import quoted
-from casetrack.session import empty_frame
+from casetrack.session import WRITE_SETTINGS, configured, empty_frame
 from casetrack.sources.files import Files
 
 _RECEIPT = "_receipt.json"
@@ -124,7 +124,8 @@ class Table:
     def stage(self, rows: DataFrame, partitions: Iterable[str] = ()) -> str:
         """Write rows to a new folder beside the table. Without any, a file still has the types."""
         folder = f"{self._work}/staged-{uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=self.partition_by)
+        with configured(rows.sparkSession, WRITE_SETTINGS):
+            rows.write.parquet(folder, partitionBy=self.partition_by)
         filled = self._values_in(folder)
         for number, value in enumerate(sorted(set(partitions) - set(filled))):
             unfilled = f"{folder}/{self.partition_by}={value}"

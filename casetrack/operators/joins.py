@@ -1,16 +1,15 @@
 """Lookup joins that stay balanced when one key holds much of the data."""
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from casetrack.functions.text import quoted
-from casetrack.session import literal_frame, shuffle_partitions
+from casetrack.session import byte_setting, literal_frame, shuffle_partitions
 from casetrack.sources.scratch import materialize
 
 # A hot key is cut into parts of a quarter of an average partition, but no smaller than this.
@@ -20,10 +19,11 @@ PARTS_PER_PARTITION = 4
 SAMPLED_PART_ROWS = 100
 # Spark holds its broadcast limit against file sizes. Rows in memory may be this many times larger.
 COMPRESSION = 8
+# A hash table cannot spill, so a lookup with more than this in a partition is joined by sorting.
+HASHED_PARTITION_BYTES = 32 * 2**20
 
 _HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
 _FIELD_BYTES = 16
-_BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 class PreparedLookup:
@@ -31,7 +31,7 @@ class PreparedLookup:
 
     def __init__(self, rows: DataFrame):
         self.rows = materialize(rows)
-        self.is_small = fits_broadcast(self.rows)
+        self.size = _table_bytes(self.rows)
 
 
 def join_lookup(
@@ -44,30 +44,27 @@ def join_lookup(
     """Join rows to a lookup table that has few rows per key, by a left or an inner join.
 
     The lookup grows with the data, so it is measured, and broadcast only if it fits
-    `spark.sql.autoBroadcastJoinThreshold`. Otherwise both sides are shuffled, hot keys salted.
+    `spark.sql.autoBroadcastJoinThreshold`. Otherwise both sides are shuffled, hot keys salted,
+    and the rows are sorted only if a task's share of the lookup is too large to hold.
     A caller that goes on to aggregate can offer the rows `reduced` to a few per key; those are
     then shuffled in their place.
     """
     if isinstance(lookup, PreparedLookup):
-        lookup, is_small = lookup.rows, lookup.is_small
+        lookup, size = lookup.rows, lookup.size
     else:
-        is_small = fits_broadcast(lookup)
-    if is_small:
+        size = _table_bytes(lookup)
+    if size <= _broadcast_limit(lookup.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if reduced is not None:
         return reduced.join(lookup, list(keys), how)
-    return salted_join(rows, lookup, keys, hot_keys(rows, keys), how)
+    hashed = size <= HASHED_PARTITION_BYTES * shuffle_partitions(rows.sparkSession)
+    return salted_join(rows, lookup, keys, hot_keys(rows, keys), how, hashed)
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether the uncompressed size of a table is within the session's broadcast limit."""
-    setting = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(amount) * _BYTE_UNITS[unit] * COMPRESSION
-    if limit < 0:
-        return False
-    row_bytes = sum(_bytes(F.col(quoted(field.name)), field.dataType) for field in lookup.schema)
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    limit = _broadcast_limit(lookup.sparkSession)
+    return limit >= 0 and _table_bytes(lookup) <= limit
 
 
 @dataclass(frozen=True)
@@ -94,22 +91,31 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys,
+    how: str = "inner",
+    hashed: bool = False,
 ) -> DataFrame:
     """Join with the rows of each hot key spread over its parts, and its lookup rows copied.
 
     A row's part follows from its values, so `rows` must come out the same if computed again.
+    If `hashed`, a task holds its share of the lookup in memory and the rows pass by unsorted.
     """
-    if not hot.parts:
-        return rows.join(lookup, list(keys), how)
-    schema = f"{_HASH} bigint, {_PARTS} int"
-    parts = literal_frame(rows.sparkSession, list(hot.parts.items()), schema)
+    if hot.parts:
+        rows, lookup = _salted(_with_parts(rows, hot), _with_parts(lookup, hot))
+        keys = [*keys, _SALT]
+    return rows.join(lookup.hint("shuffle_hash") if hashed else lookup, list(keys), how).drop(_SALT)
+
 
-    def with_parts(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn(_HASH, F.xxhash64(*hot.columns))
-        return hashed.join(F.broadcast(parts), _HASH, "left").fillna({_PARTS: 1}).drop(_HASH)
+def _broadcast_limit(spark: SparkSession) -> int:
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold") * COMPRESSION
 
-    return _join_parts(with_parts(rows), with_parts(lookup), keys, how)
+
+def _table_bytes(rows: DataFrame) -> int:
+    row_bytes = sum(_bytes(F.col(quoted(field.name)), field.dataType) for field in rows.schema)
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
@@ -125,9 +131,16 @@ def _bytes(value: Column, kind: DataType) -> Column:
     return F.zeroifnull(content) + _FIELD_BYTES
 
 
-def _join_parts(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _with_parts(side: DataFrame, hot: HotKeys) -> DataFrame:
+    schema = f"{_HASH} bigint, {_PARTS} int"
+    parts = literal_frame(side.sparkSession, list(hot.parts.items()), schema)
+    hashed = side.withColumn(_HASH, F.xxhash64(*hot.columns))
+    return hashed.join(F.broadcast(parts), _HASH, "left").fillna({_PARTS: 1}).drop(_HASH)
+
+
+def _salted(rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
     # The partition id also spreads identical rows; unlike a random salt, it survives a task retry.
     row_hash = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
     spread = rows.withColumn(_SALT, F.pmod(row_hash, F.col(_PARTS)).cast("int"))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_PARTS) - 1)))
-    return spread.drop(_PARTS).join(copied.drop(_PARTS), [*keys, _SALT], how).drop(_SALT)
+    return spread.drop(_PARTS), copied.drop(_PARTS)

@@ -6,8 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from casetrack.delivery import Delivery
+from casetrack.operators.conform import with_names
+from casetrack.schema import Grain
 from casetrack.session import configured
 from casetrack.sources.table import Table
+from tests.support import plan_of, rows_of
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -43,3 +47,15 @@ def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark, config
         first.close()
         assert spark.conf.get(WRITERS) == "5"
     assert spark.conf.get(WRITERS) == "0"
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_facts_are_sorted_for_their_names_only_if_those_fit_no_task(
+    spark, dirty_delivery, monkeypatch
+):
+    delivery = Delivery(spark, dirty_delivery)
+    hashed = with_names(delivery.cleaned(Grain.MONTHLY), delivery.names())
+    assert "ShuffledHashJoin" in plan_of(hashed) and "Sort" not in plan_of(hashed)
+    monkeypatch.setattr("casetrack.operators.joins.HASHED_PARTITION_BYTES", 1)
+    merged = with_names(delivery.cleaned(Grain.MONTHLY), delivery.names())
+    assert "SortMergeJoin" in plan_of(merged) and rows_of(hashed) == rows_of(merged)

@@ -13,6 +13,7 @@ from casetrack.operators.conform import stack
 from casetrack.plans.report import TABLE_ERRORS, Outcome, Report, Status, run_steps
 from casetrack.plans.warehouse import GoldTable, Layer, Warehouse
 from casetrack.schema import CODE, DEFAULT_PERIOD, DISEASE, YEAR, Period
+from casetrack.session import bounded_tasks
 
 _CONTROL_TOTALS = {
     GoldTable.TOTAL_BY_DISEASE: "total_kpi",
@@ -41,12 +42,18 @@ def build_gold(
         if any(table.grain.table_name(disease) in stale for disease in chosen):
             return [Outcome(Layer.GOLD, table, Status.SKIPPED, detail="silver is stale")]
         try:
-            rows = _summarize(table, warehouse.read_silver(table.grain, chosen), chosen, strict)
-            return [store_gold(warehouse, table, rows, chosen)]
+            facts = warehouse.read_silver(table.grain, chosen)
+            rows = _summarize(table, facts, chosen, strict)
+            if table is not GoldTable.MONTHLY:
+                return [store_gold(warehouse, table, rows, chosen)]
+            # Nearly every monthly row is a group of its own.
+            with bounded_tasks(warehouse.spark, facts.count()):
+                return [store_gold(warehouse, table, rows, chosen)]
         except TABLE_ERRORS as error:
             return [Outcome.failure(Layer.GOLD, table, error)]
 
-    return run_steps(warehouse.spark, [partial(build, table) for table in tables])
+    with bounded_tasks(warehouse.spark):
+        return run_steps(warehouse.spark, [partial(build, table) for table in tables])
 
 
 def publish_gold(

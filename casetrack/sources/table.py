@@ -125,7 +125,7 @@ class Table:
         """Write rows to a new folder beside the table. Without any, a file still has the types."""
         folder = f"{self._work}/staged-{uuid4().hex}"
         with configured(rows.sparkSession, WRITE_SETTINGS):
-            rows.write.parquet(folder, partitionBy=self.partition_by)
+            rows.write.parquet(folder, partitionBy=self.partition_by, compression="zstd")
         filled = self._values_in(folder)
         for number, value in enumerate(sorted(set(partitions) - set(filled))):
             unfilled = f"{folder}/{self.partition_by}={value}"

@@ -3,17 +3,23 @@
 from contextlib import ExitStack
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from casetrack.delivery import Delivery
 from casetrack.operators.conform import with_names
+from casetrack.plans.bronze import CleanedSource
+from casetrack.plans.gold import build_gold
+from casetrack.plans.silver import build_silver
+from casetrack.plans.warehouse import GoldTable, Warehouse
 from casetrack.schema import Grain
 from casetrack.session import configured
 from casetrack.sources.table import Table
 from tests.support import plan_of, rows_of
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+PARTITIONS, SPLIT_BYTES = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -59,3 +65,22 @@ def test_facts_are_sorted_for_their_names_only_if_those_fit_no_task(
     monkeypatch.setattr("casetrack.operators.joins.HASHED_PARTITION_BYTES", 1)
     merged = with_names(delivery.cleaned(Grain.MONTHLY), delivery.names())
     assert "SortMergeJoin" in plan_of(merged) and rows_of(hashed) == rows_of(merged)
+
+
+def test_monthly_gold_is_summed_in_more_tasks_as_silver_grows(
+    spark, dirty_delivery, writes, monkeypatch, tmp_path
+):
+    warehouse = Warehouse(spark, str(tmp_path))
+    build_silver(warehouse, CleanedSource(Delivery(spark, dirty_delivery)), grains=[Grain.MONTHLY])
+    rows = warehouse.silver(Grain.MONTHLY).read().count()
+    monkeypatch.setattr("casetrack.session.TASK_ROWS", rows // 20)
+    build_gold(warehouse, [GoldTable.MONTHLY]).require_success()
+    settings = writes[-1].settings
+    assert int(settings[PARTITIONS]) >= 20 and int(settings[SPLIT_BYTES]) <= 4 * 2**20
+    assert spark.conf.get(PARTITIONS) == "8"
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    Table(spark, f"{tmp_path}/table").replace(spark.range(10, numPartitions=1))
+    (file,) = tmp_path.glob("table/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"

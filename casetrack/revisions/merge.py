@@ -13,6 +13,7 @@ from casetrack.revisions.feed import (
     last_revisions,
 )
 from casetrack.schema import CODE, DISEASE, MONTHLY_CASES, YEAR
+from casetrack.session import bounded_tasks
 from casetrack.sources.merge_table import MergeTable
 
 
@@ -25,6 +26,7 @@ class CurrentCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._table = MergeTable(spark, path, COUNT_KEY, last_revisions)
 
     def create(self, revisions: DataFrame) -> None:
@@ -35,11 +37,13 @@ class CurrentCounts:
         """Start over from bronze monthly rows. Any revision overrides these counts."""
         unrevised = {ISSUED: "timestamp", REVISION: "bigint", OPERATION: "string"}
         nulls = [F.lit(None).cast(kind).alias(name) for name, kind in unrevised.items()]
-        self._table.replace(_sum_per_key(monthly).select(*COUNT_KEY, *nulls, MONTHLY_CASES))
+        with bounded_tasks(self._spark, monthly.count()):
+            self._table.replace(_sum_per_key(monthly).select(*COUNT_KEY, *nulls, MONTHLY_CASES))
 
     def merge(self, revisions: DataFrame, batch: int | None = None) -> None:
         """Insert, update and withdraw counts. Until that has finished, readers see the old ones."""
-        self._table.merge(revisions, batch)
+        with bounded_tasks(self._spark):
+            self._table.merge(revisions, batch)
 
     def read(self) -> DataFrame:
         """The counts in force."""

@@ -13,6 +13,7 @@ from casetrack.plans.bronze import CleanedSource
 from casetrack.plans.gold import build_gold
 from casetrack.plans.silver import build_silver
 from casetrack.plans.warehouse import GoldTable, Warehouse
+from casetrack.revisions.merge import CurrentCounts
 from casetrack.schema import Grain
 from casetrack.session import configured
 from casetrack.sources.table import Table
@@ -84,3 +85,14 @@ def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
     Table(spark, f"{tmp_path}/table").replace(spark.range(10, numPartitions=1))
     (file,) = tmp_path.glob("table/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_current_counts_are_loaded_in_more_tasks_as_they_grow(
+    spark, dirty_delivery, writes, monkeypatch, tmp_path
+):
+    monthly = Delivery(spark, dirty_delivery).cleaned(Grain.MONTHLY)
+    monkeypatch.setattr("casetrack.session.TASK_ROWS", monthly.count() // 20)
+    CurrentCounts(spark, f"{tmp_path}/counts").load(monthly)
+    settings = writes[0].settings
+    assert int(settings[PARTITIONS]) >= 20 and int(settings[SPLIT_BYTES]) <= 4 * 2**20
+    assert spark.conf.get(PARTITIONS) == "8"

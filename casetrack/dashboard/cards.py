@@ -15,6 +15,8 @@ from casetrack.schema import (
     TOTAL_CASES,
     YEAR,
 )
+from casetrack.session import partitions_for
+from casetrack.sources.scratch import materialize
 
 
 def disease_cards(totals: DataFrame, registry: DataFrame) -> DataFrame:
@@ -43,11 +45,21 @@ def all_totals(located: DataFrame) -> DataFrame:
     """Cases and affected municipalities for every combination of disease, year and area.
 
     A code lies in one state, so exact counts of codes per state add up to regions and the country.
+    A code has few rows. They are brought together once, in tasks of bounded size, and only there
+    repeated for each choice of filters.
     """
-    place = [CODE, STATE, REGION]
-    choices = [[DISEASE, YEAR], [DISEASE], [YEAR], []]
-    per_code = located.groupingSets([place + kept for kept in choices], *place, DISEASE, YEAR).agg(
-        F.sum(ANNUAL_CASES).alias(TOTAL_CASES), (F.max(ANNUAL_CASES) > 0).alias("affected")
+    place, filters = [CODE, STATE, REGION], [DISEASE, YEAR]
+    choices = [
+        F.struct(*[F.when(F.lit(name in kept), F.col(name)).alias(name) for name in filters])
+        for kept in ([DISEASE, YEAR], [DISEASE], [YEAR], [])
+    ]
+    rows = materialize(located.select(*place, *filters, ANNUAL_CASES))
+    per_code = (
+        rows.repartition(partitions_for(rows.sparkSession, rows.count() * len(choices)), CODE)
+        .select(*place, ANNUAL_CASES, F.posexplode(F.array(*choices)).alias("choice", "chosen"))
+        .select(*place, ANNUAL_CASES, "choice", "chosen.*")
+        .groupBy(*place, "choice", *filters)
+        .agg(F.sum(ANNUAL_CASES).alias(TOTAL_CASES), (F.max(ANNUAL_CASES) > 0).alias("affected"))
     )
     per_state = per_code.groupBy(DISEASE, YEAR, STATE, REGION).agg(
         F.sum(TOTAL_CASES).alias(TOTAL_CASES), F.count_if("affected").alias("municipios")

@@ -1,12 +1,15 @@
 """What a task holds and what a job stores, also in a session that the library did not set up."""
 
+import re
 from contextlib import ExitStack
+from itertools import product
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from casetrack.dashboard.cards import all_totals
 from casetrack.delivery import Delivery
 from casetrack.operators.conform import with_names
 from casetrack.plans.bronze import CleanedSource
@@ -17,7 +20,7 @@ from casetrack.revisions.merge import CurrentCounts
 from casetrack.schema import Grain
 from casetrack.session import configured
 from casetrack.sources.table import Table
-from tests.support import plan_of, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 PARTITIONS, SPLIT_BYTES = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
@@ -96,3 +99,21 @@ def test_current_counts_are_loaded_in_more_tasks_as_they_grow(
     settings = writes[0].settings
     assert int(settings[PARTITIONS]) >= 20 and int(settings[SPLIT_BYTES]) <= 4 * 2**20
     assert spark.conf.get(PARTITIONS) == "8"
+
+
+def test_all_totals_shuffles_a_code_once_into_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("casetrack.session.TASK_ROWS", 100)
+    located = spark.range(500).selectExpr(
+        "string(id DIV 2) AS codigo_municipio",
+        "'SP' AS uf",
+        "'Sudeste' AS regiao",
+        "'dengue' AS doenca",
+        "string(2020 + id % 2) AS ano",
+        "id % 2 * 3 AS casos_ano",
+    )
+    totals = all_totals(located)
+    by_code = re.findall(r"hashpartitioning\(codigo_municipio[^)]*, (\d+)\)", plan_of(totals))
+    assert by_code == ["20"]
+    years = {"2020": (0, 0), "2021": (750, 250), "TODOS": (750, 250)}
+    choices = product(("dengue", "TODOS"), years, ("SP", "Sudeste", "BR"))
+    assert_rows(totals, [(disease, year, area, *years[year]) for disease, year, area in choices])

@@ -18,7 +18,7 @@ from casetrack.functions.gamma import gamma_quantile, log_gamma
 from casetrack.schema import CASES, CODE, DISEASE, INHABITANTS, YEAR
 from casetrack.sources.scratch import materialize
 from casetrack.spatial.areas import POOL_CASES, POOL_INHABITANTS, Areas
-from casetrack.spatial.borders import BorderGraph
+from casetrack.spatial.borders import NEIGHBOURS, BorderGraph
 
 EXPECTED = "esperados"
 
@@ -36,11 +36,9 @@ def relative_risks(areas: Areas, graph: BorderGraph, credibility: float = 0.95)
     A disease has no rows for the years in which it had no cases at all.
     """
     count, foreseen = F.col(CASES), F.col(EXPECTED) * F.col("prior")
-    unknown = {"prior": F.lit(1.0), "doubt": F.lit(0.0)}
-    adjacent_years = {"seen": _in_adjacent_years(count), "foreseen": _in_adjacent_years(foreseen)}
-    rows = _learn_factor(materialize(_beside_neighbours(areas, graph)).withColumns(unknown))
-    rows = _learn_factor(materialize(rows.withColumns(adjacent_years)))
-    rows = _with_strength(rows, count, foreseen, F.col("doubt"))
+    rows, doubt = _beside_adjacent_years(areas, graph), F.col("doubt")
+    rows = _learn_factor(rows, _factor_variances(rows))
+    rows = _with_strength(rows, _fit_variances(rows, count, foreseen, doubt), doubt)
 
     shape, rate = F.col("shape"), F.col("strength") / F.col("prior") + F.col(EXPECTED)
     tail = (1 - credibility) / 2
@@ -57,47 +55,70 @@ def relative_risks(areas: Areas, graph: BorderGraph, credibility: float = 0.95)
     )
 
 
-def _beside_neighbours(areas: Areas, graph: BorderGraph) -> DataFrame:
-    """An area's actual and expected cases, and its neighbours' as `seen` and `foreseen`."""
-    rate = F.col("rate")
-    national = (
+def _beside_adjacent_years(areas: Areas, graph: BorderGraph) -> DataFrame:
+    """An area's `prior` from its neighbours, and its adjacent years' `seen` and `foreseen`.
+
+    Fractions hardly compress, so those that follow from the stored counts are worked out again.
+    """
+    national, pools = _national_rates(areas), areas.pooled_by_code(graph).drop(NEIGHBOURS)
+    rows = _beside_neighbours(pools, national)
+    variances = _factor_variances(rows)
+    adjacent = F.struct(
+        _in_adjacent_years(F.col(CASES)).alias("seen"),
+        _in_adjacent_years(F.col(EXPECTED) * F.col("prior")).alias("foreseen"),
+    ).alias("adjacent")
+    stored = materialize(_learn_factor(rows, variances).select(*pools.columns, adjacent))
+    rows = _learn_factor(_beside_neighbours(stored, national), variances)
+    return rows.withColumns({name: F.col("adjacent")[name] for name in ("seen", "foreseen")})
+
+
+def _national_rates(areas: Areas) -> DataFrame:
+    return materialize(
         areas.alone()
         .groupBy(DISEASE, YEAR)
         .agg((F.sum(CASES) / F.sum(INHABITANTS)).alias("rate"))
-        .where(rate > 0)
+        .where(F.col("rate") > 0)
     )
+
+
+def _beside_neighbours(pools: DataFrame, national: DataFrame) -> DataFrame:
+    """An area's actual and expected cases, and its neighbours' as `seen` and `foreseen`."""
+    rate = F.col("rate")
     # One row per disease and year.
-    pools = areas.pooled(graph).join(F.broadcast(national), [DISEASE, YEAR])
-    return pools.select(
-        DISEASE,
-        CODE,
-        YEAR,
-        CASES,
-        (F.col(INHABITANTS) * rate).alias(EXPECTED),
-        (F.col(POOL_CASES) - F.col(CASES)).alias("seen"),
-        ((F.col(POOL_INHABITANTS) - F.col(INHABITANTS)) * rate).alias("foreseen"),
+    return pools.join(F.broadcast(national), [DISEASE, YEAR]).withColumns(
+        {
+            EXPECTED: F.col(INHABITANTS) * rate,
+            "seen": F.col(POOL_CASES) - F.col(CASES),
+            "foreseen": (F.col(POOL_INHABITANTS) - F.col(INHABITANTS)) * rate,
+            "prior": F.lit(1.0),
+            "doubt": F.lit(0.0),
+        }
     )
 
 
-def _learn_factor(rows: DataFrame) -> DataFrame:
+def _learn_factor(rows: DataFrame, variances: DataFrame) -> DataFrame:
     """Multiply `prior` by the factor that `seen` and `foreseen` suggest, and add to its `doubt`."""
     seen, foreseen, strength = F.col("seen"), F.col("foreseen"), F.col("strength")
     updated = {
         "prior": F.col("prior") * (strength + seen) / (strength + foreseen),
         "doubt": F.col("doubt") + 1 / (strength + seen),
     }
-    return _with_strength(rows, seen, foreseen, F.lit(0.0)).withColumns(updated).drop("strength")
+    return _with_strength(rows, variances, F.lit(0.0)).withColumns(updated).drop("strength")
 
 
-def _with_strength(rows: DataFrame, count: Column, mean: Column, doubt: Column) -> DataFrame:
-    """Add `strength`, the shape of a gamma prior with the variance that suits a disease best.
+def _factor_variances(rows: DataFrame) -> DataFrame:
+    return _fit_variances(rows, F.col("seen"), F.col("foreseen"), F.lit(0.0))
+
+
+def _fit_variances(rows: DataFrame, count: Column, mean: Column, doubt: Column) -> DataFrame:
+    """For each disease, the `variance` of the gamma prior that suits it best.
 
     Under that prior the count is negative binomial. `doubt` is variance that is known beforehand.
     """
     k, n, m = F.col("k"), F.col("n"), F.col("m")
     with_cases = log_gamma(n + k) - log_gamma(k) + n * F.log(m / (m + k))
     likelihood = F.when(n > 0, with_cases).otherwise(0) - k * F.log1p(m / k)
-    best = (
+    return materialize(
         rows.where(mean > 0)
         .groupBy(DISEASE, count.alias("n"), _coarse(mean).alias("m"), _coarse(doubt).alias("known"))
         .count()
@@ -108,8 +129,12 @@ def _with_strength(rows: DataFrame, count: Column, mean: Column, doubt: Column)
         .groupBy(DISEASE)
         .agg(F.max_by("variance", "likelihood").alias("variance"))
     )
+
+
+def _with_strength(rows: DataFrame, variances: DataFrame, doubt: Column) -> DataFrame:
+    """Add `strength`, the shape of a gamma prior with the disease's variance and the `doubt`."""
     # One row per disease. Where no area has any evidence on a factor, that factor stays at 1.
-    fitted = rows.join(F.broadcast(materialize(best)), DISEASE, "left")
+    fitted = rows.join(F.broadcast(variances), DISEASE, "left")
     variance = F.coalesce("variance", F.lit(VARIANCES[0]))
     return fitted.withColumn("strength", 1 / (variance + doubt)).drop("variance")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casetrack.functions.numbers import sum_where
 from casetrack.operators.cases import cases_side_by_side
 from casetrack.schema import CASES, CODE, DISEASE, DISEASES, INHABITANTS, YEAR
+from casetrack.session import bounded_tasks, partitions_for
 from casetrack.sources.scratch import materialize
 from casetrack.spatial.borders import NEIGHBOURS, BorderGraph
 
@@ -39,6 +40,26 @@ class Areas:
 
         These are `vizinhos`, `habitantes_grupo` and, under `name`, an aggregate of their cases.
         """
+        return self._unfold(self._pools(graph, name, pool), CASES, name)
+
+    def pooled_by_code(self, graph: BorderGraph) -> DataFrame:
+        """The rows of `pooled`, computed once, with all those of a code in one task.
+
+        They are stored and shuffled before they unfold, so a window within a code moves nothing.
+        """
+        spark, unfolded = self._rows.sparkSession, self._rows.count() * len(self._diseases)
+        with bounded_tasks(spark, unfolded):
+            pools = materialize(self._pools(graph, POOL_CASES, F.sum))
+        by_code = pools.repartition(partitions_for(spark, unfolded), CODE)
+        return self._unfold(by_code, CASES, POOL_CASES)
+
+    def adjoining(self, graph: BorderGraph, value: Callable[[Column], Column]) -> DataFrame:
+        """For each border between areas, a value of the cases on either side, as `a` and `b`."""
+        values = F.array(*[value(F.col(CASES)[i]) for i in range(len(self._diseases))])
+        sides = graph.between(self._rows.withColumn("values", values), "values", within=[YEAR])
+        return self._unfold(sides, "a", "b")
+
+    def _pools(self, graph: BorderGraph, name: str, pool: Callable[[Column], Column]) -> DataFrame:
         own, counts = F.col("own"), [F.col(CASES)[i] for i in range(len(self._diseases))]
         pools = (
             self._rows.withColumn("own", F.lit(True))
@@ -52,13 +73,7 @@ class Areas:
                 F.array(*map(pool, counts)).alias(name),
             )
         )
-        return self._unfold(pools.where(F.col(INHABITANTS) > 0), CASES, name)
-
-    def adjoining(self, graph: BorderGraph, value: Callable[[Column], Column]) -> DataFrame:
-        """For each border between areas, a value of the cases on either side, as `a` and `b`."""
-        values = F.array(*[value(F.col(CASES)[i]) for i in range(len(self._diseases))])
-        sides = graph.between(self._rows.withColumn("values", values), "values", within=[YEAR])
-        return self._unfold(sides, "a", "b")
+        return pools.where(F.col(INHABITANTS) > 0)
 
     def _unfold(self, rows: DataFrame, *arrays: str) -> DataFrame:
         unfolded = rows.select("*", F.posexplode(F.lit(self._diseases)).alias("index", DISEASE))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from casetrack.dashboard.cards import all_totals
 from casetrack.delivery import Delivery
+from casetrack.models.queries import smoothed_risk_model
 from casetrack.operators.conform import with_names
 from casetrack.plans.bronze import CleanedSource
 from casetrack.plans.gold import build_gold
@@ -117,3 +118,12 @@ def test_all_totals_shuffles_a_code_once_into_tasks_of_bounded_size(spark, monke
     years = {"2020": (0, 0), "2021": (750, 250), "TODOS": (750, 250)}
     choices = product(("dengue", "TODOS"), years, ("SP", "Sudeste", "BR"))
     assert_rows(totals, [(disease, year, area, *years[year]) for disease, year, area in choices])
+
+
+def test_the_risk_model_stores_one_fraction_per_area_and_shuffles_none(
+    spark, dirty_delivery, writes
+):
+    smoothed_risk_model(spark, dirty_delivery)
+    per_area = [write.rows for write in writes if "codigo_municipio" in write.rows.columns]
+    assert sum(rows.schema.simpleString().count("double") for rows in per_area) == 1
+    assert not any("hashpartitioning(doenca" in plan_of(rows) for rows in per_area)

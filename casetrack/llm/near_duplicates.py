@@ -5,7 +5,8 @@
 2. The rest, copies taken once, are indexed by their segments and by those less one shingle. Each
    set chooses the cheapest index lists that are sure to hold all its partners.
 3. Each set is compared with the most central sets of its lists. That joins a large group of near
-   copies in a number of comparisons that is linear in its size.
+   copies in a number of comparisons that is linear in its size. While crowds remain that those
+   sets did not join, the lists draw other pivots by lot.
 4. Every pair from the lists whose sets are still in different groups is compared too. So no link
    between groups is lost, and the pairs within a group are never listed.
 """
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ from casetrack.sources.scratch import keeping_only_the_result
 PART_BYTES = 1 << 23
 MAX_WIDE_LISTS = 16
 PIVOTS = 2
+# Fewer near copies than this are compared in pairs sooner than joined by another draw of pivots.
+CROWD = 32
 
 _ENTRY = np.dtype(
     [("signature", "u8"), ("doc_id", "i8"), ("spare", "i4"), ("band", "i1"), ("shared", "?")]
@@ -179,19 +183,30 @@ def _all_links(sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Every link between the sets."""
     probes, postings, profiles = _indexed(sets, likeness)
     ungrouped = profiles.withColumn("rank", F.col(NODE))
-    candidates = checkpoint(_pairs_across_groups(probes, postings, ungrouped, likeness))
+    unsettled = _unsettled(probes, postings, ungrouped)
+    candidates = checkpoint(_pairs_across_groups(unsettled, postings, ungrouped, likeness))
     return _verified(candidates, sets, likeness)
 
 
 def _spanning_links(sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Enough links between the sets to connect all that any links connect."""
     probes, postings, profiles = _indexed(sets, likeness)
-    central = checkpoint(_pairs_with_pivots(probes, postings, profiles))
-    first = checkpoint(_verified(central, sets, likeness))
-    groups = connected_components(first.select("a", "b"))
-    rest = _pairs_across_groups(probes, postings, _ranked(profiles, groups), likeness)
-    untried = checkpoint(rest.join(central, ["a", "b"], "left_anti"))
-    return first.union(_verified(untried, sets, likeness))
+    tried = checkpoint(_pairs_with_pivots(probes, postings, profiles))
+    links = checkpoint(_verified(tried, sets, likeness))
+    for draw in count():
+        ranked = _ranked(profiles, connected_components(links.select("a", "b")))
+        unsettled = _unsettled(probes, postings, ranked, draw)
+        close = checkpoint(_close_to_drawn(unsettled, ranked, likeness))
+        if close.groupBy("pivot").count().where(F.col("count") >= CROWD).isEmpty():
+            break
+        drawn = checkpoint(_best_pivots(close, "bits").join(tried, ["a", "b"], "left_anti"))
+        found = checkpoint(_verified(drawn, sets, likeness))
+        tried, links = tried.union(drawn), links.union(found)
+        if found.count() < CROWD:
+            break
+    rest = _pairs_across_groups(unsettled, postings, ranked, likeness)
+    untried = checkpoint(rest.join(tried, ["a", "b"], "left_anti"))
+    return links.union(_verified(untried, sets, likeness))
 
 
 def _allocate(index: DataFrame) -> DataFrame:
@@ -240,17 +255,14 @@ def _pairs_with_pivots(probes: DataFrame, postings: DataFrame, profiles: DataFra
         .groupBy("signature")
         .agg(F.max_by(NODE, "centrality").alias("pivot"))
     )
-    by_votes = Window.partitionBy(NODE).orderBy(F.desc("count"), "pivot")
-    return _unordered(
-        probes.join(checkpoint(pivots), "signature")
-        .where(F.col(NODE) != F.col("pivot"))
-        .groupBy(NODE, "pivot")
-        .count()
-        .withColumn("rank", F.row_number().over(by_votes))
-        .where(F.col("rank") <= PIVOTS),
-        NODE,
-        "pivot",
-    )
+    offered = probes.join(checkpoint(pivots), "signature").where(F.col(NODE) != F.col("pivot"))
+    return _best_pivots(offered.groupBy(NODE, "pivot").count(), F.desc("count"))
+
+
+def _best_pivots(offered: DataFrame, order: Column | str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(NODE).orderBy(order, "pivot"))
+    best = offered.withColumn("place", place).where(F.col("place") <= PIVOTS)
+    return _unordered(best, NODE, "pivot")
 
 
 def _ranked(profiles: DataFrame, groups: DataFrame) -> DataFrame:
@@ -262,25 +274,49 @@ def _ranked(profiles: DataFrame, groups: DataFrame) -> DataFrame:
     return checkpoint(ranked.select(NODE, "size", "sketch", rank.alias("rank")))
 
 
-def _pairs_across_groups(
-    probes: DataFrame, postings: DataFrame, profiles: DataFrame, likeness: Likeness
+def _unsettled(
+    probes: DataFrame, postings: DataFrame, profiles: DataFrame, draw: int = 0
 ) -> DataFrame:
-    """The candidates between groups, less those whose sizes or sketches are too far apart.
+    """The probes that can still find a set of another group. Those of long lists get a `pivot`.
 
     The side of lower rank looks for the other, so the sets of a large group do not probe at all.
+    A list's central set can be a stranger to the crowd in it, so this pivot is drawn by lot.
     """
-    ranks = profiles.select(NODE, "rank")
-    tops = postings.join(ranks, NODE).groupBy("signature").agg(F.max("rank").alias("top"))
+    ranks, lot = profiles.select(NODE, "rank"), F.xxhash64(F.lit(draw), "signature", NODE)
+    pivot = F.when(F.count("*") >= CROWD, F.max_by(NODE, lot)).alias("pivot")
+    tops = postings.join(ranks, NODE).groupBy("signature").agg(F.max("rank").alias("top"), pivot)
     unsettled = probes.join(ranks, NODE).join(checkpoint(tops), "signature").where("rank < top")
-    unsettled = checkpoint(unsettled.select(NODE, "signature"))
+    return checkpoint(unsettled.select(NODE, "signature", "pivot"))
+
+
+def _close_to_drawn(unsettled: DataFrame, profiles: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each `node` with each `pivot` of another group that it may link with, `bits` apart."""
+    offered = unsettled.select(NODE, "pivot").dropna().repartition(NODE).distinct()
+    x, y = offered.join(profiles, NODE).alias("x"), profiles.alias("y")
+    close = x.join(y, F.expr("x.pivot = y.node AND x.rank != y.rank") & _may_link(likeness))
+    return close.select("x.node", "x.pivot", _differing_bits().alias("bits"))
+
+
+def _pairs_across_groups(
+    unsettled: DataFrame, postings: DataFrame, profiles: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """The candidates between groups, less those whose sizes or sketches are too far apart."""
     listed = postings.join(unsettled, "signature", "left_semi")
     x, y = unsettled.join(profiles, NODE).alias("x"), listed.join(profiles, NODE).alias("y")
-    bits = " + ".join(f"bit_count(x.sketch[{n}] ^ y.sketch[{n}])" for n in range(SKETCH_WORDS))
+    meet = F.expr("x.signature = y.signature AND x.rank < y.rank")
+    return _unordered(x.join(y, meet & _may_link(likeness)), "x.node", "y.node")
+
+
+def _may_link(likeness: Likeness) -> Column:
+    """Whether the sizes and sketches of the profiles `x` and `y` allow a link."""
     num, den = likeness.similarity.as_integer_ratio()
     allowed = F.expr(f"(x.size + y.size) * {den - num} DIV {den + num}")
-    close = (F.expr("abs(x.size - y.size)") <= allowed) & (F.expr(bits) <= allowed)
-    pairs = x.join(y, F.expr("x.signature = y.signature AND x.rank < y.rank") & close)
-    return _unordered(pairs, "x.node", "y.node")
+    return (F.expr("abs(x.size - y.size)") <= allowed) & (_differing_bits() <= allowed)
+
+
+def _differing_bits() -> Column:
+    words = (f"bit_count(x.sketch[{n}] ^ y.sketch[{n}])" for n in range(SKETCH_WORDS))
+    return F.expr(" + ".join(words))
 
 
 def _unordered(pairs: DataFrame, *ends: str) -> DataFrame:

@@ -103,6 +103,23 @@ def test_a_large_group_is_joined_without_comparing_all_its_pairs(spark, monkeypa
     assert sum(compared) < 2 * len(crowd)
 
 
+def test_a_large_group_that_its_central_sets_miss_is_not_paired_either(spark, monkeypatch):
+    compared, verified = [], near_duplicates._verified
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    no_pairs = spark.range(0).selectExpr("id AS a", "id AS b")
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    monkeypatch.setattr(near_duplicates, "_pairs_with_pivots", lambda *_: no_pairs)
+    page = prose(5, 150)
+    crowd = [(n, edited(page, 1, n)) for n in range(600)]
+    classes = near_duplicate_classes(documents_of(spark, crowd))
+    assert_rows(classes, by_all_pairs(crowd, Likeness()))
+    assert sum(compared) < 10 * len(crowd)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_comparisons_with_one_pivot_are_spread_over_the_tasks(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})

@@ -17,6 +17,7 @@ from casetrack.plans.bronze import CleanedSource
 from casetrack.plans.gold import build_gold
 from casetrack.plans.silver import build_silver
 from casetrack.plans.warehouse import GoldTable, Warehouse
+from casetrack.quality.queries import monthly_quarantine
 from casetrack.revisions.merge import CurrentCounts
 from casetrack.schema import Grain
 from casetrack.session import configured
@@ -127,3 +128,11 @@ def test_the_risk_model_stores_one_fraction_per_area_and_shuffles_none(
     per_area = [write.rows for write in writes if "codigo_municipio" in write.rows.columns]
     assert sum(rows.schema.simpleString().count("double") for rows in per_area) == 1
     assert not any("hashpartitioning(doenca" in plan_of(rows) for rows in per_area)
+
+
+def test_accepted_and_quarantined_rows_are_parted_without_a_sort(
+    spark, configure, dirty_delivery, writes
+):
+    configure({WRITERS: "0"})
+    monthly_quarantine(spark, dirty_delivery)
+    assert int(writes[0].settings[WRITERS]) > 2

@@ -21,6 +21,8 @@ SAMPLED_PART_ROWS = 100
 COMPRESSION = 8
 # A hash table cannot spill, so a lookup with more than this in a partition is joined by sorting.
 HASHED_PARTITION_BYTES = 32 * 2**20
+# Parquet stores a column's distinct values once only while they are no more than this.
+DICTIONARY_BYTES = 2**20
 
 _HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
 _FIELD_BYTES = 16
@@ -61,6 +63,20 @@ def join_lookup(
     return salted_join(rows, lookup, keys, hot_keys(rows, keys), how, hashed)
 
 
+def join_in_key_order(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], tasks: int
+) -> DataFrame:
+    """A left join in so many tasks, each of which returns the rows of a key one after another."""
+    rows, lookup, keys = _spread(rows, lookup, keys, hot_keys(rows, keys, tasks))
+    lookup = lookup.repartition(tasks, *keys).hint("merge")
+    return rows.repartition(tasks, *keys).join(lookup, keys, "left").drop(_SALT)
+
+
+def fits_dictionary(lookup: DataFrame) -> bool:
+    """Whether a table's values are few enough to be stored compactly in rows of any order."""
+    return _table_bytes(lookup) <= DICTIONARY_BYTES
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether the uncompressed size of a table is within the session's broadcast limit."""
     limit = _broadcast_limit(lookup.sparkSession)
@@ -75,13 +91,13 @@ class HotKeys:
     parts: Mapping[int, int]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that are too large for one part.
+def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> HotKeys:
+    """The keys that are too large for one part, with so many `partitions` or the session's.
 
     The parts have a minimum share of the rows, so there are at most four such keys per partition.
     Their sizes are estimates, which decide how a join is spread and never what it returns.
     """
-    most_parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    most_parts = PARTS_PER_PARTITION * (partitions or shuffle_partitions(rows.sparkSession))
     share = min(1.0, SAMPLED_PART_ROWS / MIN_PART_ROWS)
     sample = rows.select(F.xxhash64(*keys).alias(_HASH)).sample(fraction=share, seed=0)
     largest = dict(sample.rollup(_HASH).count().orderBy(F.desc("count")).take(most_parts + 1))
@@ -103,10 +119,17 @@ def salted_join(
     A row's part follows from its values, so `rows` must come out the same if computed again.
     If `hashed`, a task holds its share of the lookup in memory and the rows pass by unsorted.
     """
-    if hot.parts:
-        rows, lookup = _salted(_with_parts(rows, hot), _with_parts(lookup, hot))
-        keys = [*keys, _SALT]
-    return rows.join(lookup.hint("shuffle_hash") if hashed else lookup, list(keys), how).drop(_SALT)
+    rows, lookup, keys = _spread(rows, lookup, keys, hot)
+    return rows.join(lookup.hint("shuffle_hash") if hashed else lookup, keys, how).drop(_SALT)
+
+
+def _spread(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the columns to join them on, with a salt if any key is hot."""
+    if not hot.parts:
+        return rows, lookup, list(keys)
+    return *_salted(_with_parts(rows, hot), _with_parts(lookup, hot)), [*keys, _SALT]
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

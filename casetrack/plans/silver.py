@@ -12,8 +12,8 @@ from casetrack.operators.conform import (
     bound_keys,
     conform_annual,
     conform_monthly,
+    named_for_storage,
     stack,
-    with_names,
 )
 from casetrack.plans.report import (
     TABLE_ERRORS,
@@ -93,7 +93,7 @@ class _SilverJob:
         return conform_monthly(facts)
 
     def _write(self, grain: Grain, facts: DataFrame, diseases: Sequence[str]) -> list[Outcome]:
-        rows = with_names(facts, self.bronze.municipalities())
+        rows = named_for_storage(facts, self.bronze.municipalities())
         if grain is Grain.MONTHLY and not self.strict:
             rows = bound_keys(rows)
         self.warehouse.store(self.warehouse.silver(grain), rows, diseases)

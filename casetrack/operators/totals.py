@@ -3,15 +3,17 @@
 Each is one grouped sum. Spark adds up a hot municipality's rows within every task before it
 shuffles them. The same totals can be had from bronze facts and the dimension, `names`. Facts are
 then summed before any shuffle, so the join with the names has no hot key.
+
+`gather` is for stored silver, which is cheap to measure first. It never changes a total.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrack.operators.conform import bound_keys
-from casetrack.operators.joins import PreparedLookup, join_lookup
+from casetrack.operators.joins import PreparedLookup, hot_keys, join_lookup
 from casetrack.schema import (
     ANNUAL_CASES,
     CODE,
@@ -24,6 +26,10 @@ from casetrack.schema import (
     TOTAL_CASES,
     YEAR,
 )
+from casetrack.session import tasks_for
+
+# Fewer silver rows than this are not worth the passes that find and set apart their hot codes.
+GATHERED_ROWS = 1_000_000
 
 
 def residents(facts: DataFrame) -> DataFrame:
@@ -48,10 +54,10 @@ def total_by_disease(
 
 
 def cases_by_municipality_year(
-    annual: DataFrame, names: DataFrame | None = None, strict: bool = False
+    annual: DataFrame, names: DataFrame | None = None, strict: bool = False, gather: bool = False
 ) -> DataFrame:
     """Cases per code, name, year and disease. Keys are cut after grouping, unless `strict`."""
-    totals = _named_sums(annual, names, YEAR)
+    totals = _named_sums(annual, names, YEAR, gather=gather)
     return totals if strict else bound_keys(totals)
 
 
@@ -61,7 +67,10 @@ def cases_by_municipality(annual: DataFrame, names: DataFrame | None = None) ->
 
 
 def cases_monthly(
-    monthly: DataFrame, names: DataFrame | PreparedLookup | None = None, strict: bool = False
+    monthly: DataFrame,
+    names: DataFrame | PreparedLookup | None = None,
+    strict: bool = False,
+    gather: bool = False,
 ) -> DataFrame:
     """Cases per code, name, month and disease. Keys are cut before grouping, unless `strict`."""
     rows, total = residents(monthly), F.sum(MONTHLY_CASES).alias(MONTHLY_CASES)
@@ -69,13 +78,32 @@ def cases_monthly(
         sums = rows.groupBy(CODE, YEAR, MONTH, DISEASE).agg(total)
         rows = join_lookup(rows, names, [CODE], reduced=sums)
     rows = rows if strict else bound_keys(rows)
-    return rows.groupBy(CODE, NAME, YEAR, MONTH, DISEASE).agg(total)
+    keys = CODE, NAME, YEAR, MONTH, DISEASE
+    return _gathered_sums(rows, keys, total) if gather else rows.groupBy(*keys).agg(total)
+
 
+def _gathered_sums(rows: DataFrame, keys: Sequence[str], total: Column) -> DataFrame:
+    """Sums by keys that include the code, for rows of which nearly each is a group of its own.
 
-def _named_sums(annual: DataFrame, names: DataFrame | None, *times: str) -> DataFrame:
+    Shuffled by all keys, every row would carry its code and name alone, into the shuffle and into
+    the stored table. Shuffled by code, they compress to little. Hot codes are summed first instead.
+    """
+    count = rows.count()
+    if count < GATHERED_ROWS:
+        return rows.groupBy(*keys).agg(total)
+    tasks = tasks_for(rows.sparkSession, count)
+    hot = F.xxhash64(CODE).isin(list(hot_keys(rows, [CODE], tasks).parts))
+    gathered = rows.where(~hot).repartition(tasks, CODE)
+    return gathered.groupBy(*keys).agg(total).union(rows.where(hot).groupBy(*keys).agg(total))
+
+
+def _named_sums(
+    annual: DataFrame, names: DataFrame | None, *times: str, gather: bool = False
+) -> DataFrame:
     total = F.sum(ANNUAL_CASES).alias(ANNUAL_CASES)
     if names is None:
-        return residents(annual).groupBy(CODE, NAME, *times, DISEASE).agg(total)
+        rows, keys = residents(annual), (CODE, NAME, *times, DISEASE)
+        return _gathered_sums(rows, keys, total) if gather else rows.groupBy(*keys).agg(total)
     sums = residents(annual).groupBy(CODE, *times, DISEASE).agg(total)
     # Silver holds a fact once for every time that the dimension lists its code.
     repeated = (F.col(ANNUAL_CASES) * F.coalesce("count", F.lit(1))).alias(ANNUAL_CASES)

@@ -129,8 +129,8 @@ def _summarize(
         case GoldTable.TOTAL_BY_DISEASE:
             return totals.total_by_disease(facts, diseases, names)
         case GoldTable.BY_MUNICIPALITY_YEAR:
-            return totals.cases_by_municipality_year(facts, names, strict)
+            return totals.cases_by_municipality_year(facts, names, strict, gather=names is None)
         case GoldTable.MONTHLY:
-            return totals.cases_monthly(facts, names, strict)
+            return totals.cases_monthly(facts, names, strict, gather=names is None)
         case GoldTable.BY_MUNICIPALITY:
             return totals.cases_by_municipality(facts, names)

@@ -1,5 +1,6 @@
 """With a large dimension, silver and gold keep the rows of a code together, and so stay small."""
 
+import re
 from collections import Counter
 from itertools import groupby
 from pathlib import Path
@@ -16,7 +17,7 @@ from casetrack.plans.silver import build_silver
 from casetrack.plans.warehouse import Warehouse
 from casetrack.schema import CODE, KEY_WIDTHS, Grain
 from casetrack.session import literal_frame
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -68,3 +69,22 @@ def test_naming_for_storage_keeps_any_count_and_splits_a_hot_code(spark, monkeyp
     assert rows_of(named) == rows_of(with_names(facts, names))
     tasks = rows_of(named.select(F.spark_partition_id()))
     assert len(tasks) > 8 and max(tasks.values()) < 600
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_monthly_gold_is_shuffled_by_code_and_a_hot_code_is_summed_first(spark):
+    silver = spark.range(6000).selectExpr(
+        f"CASE WHEN id < 4000 THEN 'hot' WHEN id < 5990 THEN rpad(id % 400, 11, 'x') END {CODE}",
+        "if(id % 7 = 0, NULL, 'A') nome_municipio",
+        "string(2020 + id % 5) ano",
+        "string(1 + id % 12) mes",
+        "'residencia' tipo_municipio",
+        "id casos_mes",
+        "'dengue' doenca",
+    )
+    gathered = totals.cases_monthly(silver, gather=True)
+    assert re.search(rf"hashpartitioning\({CODE}#\d+, \d+\)", plan_of(gathered))
+    assert rows_of(gathered) == rows_of(totals.cases_monthly(silver))
+    placed = gathered.select(CODE, F.spark_partition_id()).collect()
+    hot_tasks = {task for code, task in placed if code == "hot"}
+    assert {code for code, task in placed if task in hot_tasks} == {"hot"}

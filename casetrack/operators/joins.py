@@ -34,6 +34,7 @@ class PreparedLookup:
     def __init__(self, rows: DataFrame):
         self.rows = materialize(rows)
         self.size = _table_bytes(self.rows)
+        self.is_small = fits_broadcast(self.rows, self.size)
 
 
 def join_lookup(
@@ -52,10 +53,11 @@ def join_lookup(
     then shuffled in their place.
     """
     if isinstance(lookup, PreparedLookup):
-        lookup, size = lookup.rows, lookup.size
+        lookup, size, is_small = lookup.rows, lookup.size, lookup.is_small
     else:
         size = _table_bytes(lookup)
-    if size <= _broadcast_limit(lookup.sparkSession):
+        is_small = fits_broadcast(lookup, size)
+    if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
     if reduced is not None:
         return reduced.join(lookup, list(keys), how)
@@ -77,10 +79,10 @@ def fits_dictionary(lookup: DataFrame) -> bool:
     return _table_bytes(lookup) <= DICTIONARY_BYTES
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the uncompressed size of a table is within the session's broadcast limit."""
+def fits_broadcast(lookup: DataFrame, size: int | None = None) -> bool:
+    """Whether a table's uncompressed `size`, measured unless given, is fit for a broadcast."""
     limit = _broadcast_limit(lookup.sparkSession)
-    return limit >= 0 and _table_bytes(lookup) <= limit
+    return limit >= 0 and (_table_bytes(lookup) if size is None else size) <= limit
 
 
 @dataclass(frozen=True)

@@ -13,8 +13,9 @@ from casetrack.delivery import Delivery
 from casetrack.operators import totals
 from casetrack.operators.conform import named_for_storage, with_names
 from casetrack.plans.bronze import CleanedSource
+from casetrack.plans.refresh import refresh
 from casetrack.plans.silver import build_silver
-from casetrack.plans.warehouse import Warehouse
+from casetrack.plans.warehouse import GoldTable, Warehouse
 from casetrack.schema import CODE, KEY_WIDTHS, Grain
 from casetrack.session import literal_frame
 from tests.support import plan_of, rows_of
@@ -88,3 +89,13 @@ def test_monthly_gold_is_shuffled_by_code_and_a_hot_code_is_summed_first(spark):
     placed = gathered.select(CODE, F.spark_partition_id()).collect()
     hot_tasks = {task for code, task in placed if code == "hot"}
     assert {code for code, task in placed if task in hot_tasks} == {"hot"}
+
+
+def test_a_refresh_stores_silver_and_gold_by_code(spark, delivery, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), ["dengue"])
+    refresh(warehouse, delivery).require_success()
+    gold = warehouse.gold(GoldTable.MONTHLY)
+    facts = delivery.resident(Grain.MONTHLY).where("doenca = 'dengue'")
+    assert rows_of(gold.read()) == rows_of(totals.cases_monthly(facts, delivery.names()))
+    for table in (*map(warehouse.silver, Grain), gold):
+        assert_one_for_each_code(runs_of_codes(table))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from casetrack.delivery import Delivery
 from casetrack.operators import totals
 from casetrack.operators.conform import named_for_storage, with_names
-from casetrack.plans.bronze import CleanedSource
-from casetrack.plans.refresh import refresh
+from casetrack.plans.bronze import CleanedSource, load_bronze
+from casetrack.plans.refresh import refresh, reload_disease
 from casetrack.plans.silver import build_silver
-from casetrack.plans.warehouse import GoldTable, Warehouse
+from casetrack.plans.warehouse import MUNICIPALITY_TABLE, GoldTable, Warehouse
 from casetrack.schema import CODE, KEY_WIDTHS, Grain
 from casetrack.session import literal_frame
 from tests.support import plan_of, rows_of
@@ -99,3 +99,15 @@ def test_a_refresh_stores_silver_and_gold_by_code(spark, delivery, tmp_path):
     assert rows_of(gold.read()) == rows_of(totals.cases_monthly(facts, delivery.names()))
     for table in (*map(warehouse.silver, Grain), gold):
         assert_one_for_each_code(runs_of_codes(table))
+
+
+def test_a_reloaded_disease_is_stored_by_code(spark, delivery, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    load_bronze(warehouse, delivery, tables=[MUNICIPALITY_TABLE]).require_success()
+    reload_disease(warehouse, delivery, "dengue").require_success()
+    gold = warehouse.gold(GoldTable.BY_MUNICIPALITY_YEAR)
+    facts = delivery.resident(Grain.ANNUAL).where("doenca = 'dengue'")
+    expected = totals.cases_by_municipality_year(facts, delivery.names())
+    assert rows_of(gold.read()) == rows_of(expected)
+    # Its files are ordered by year, so a code has several runs, all in the same file.
+    assert_one_for_each_code(set(runs_of_codes(gold)))

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from casetrack.functions.numbers import whole_count
 from casetrack.functions.text import as_text, quoted
 from casetrack.operators.cleaning import require_columns
-from casetrack.operators.joins import PreparedLookup, fits_dictionary, join_in_key_order, join_lookup
+from casetrack.operators.joins import (
+    PreparedLookup,
+    fits_dictionary,
+    join_in_key_order,
+    join_lookup,
+)
 from casetrack.schema import CASES, CODE, COUNTERS, DISEASE, KEY_WIDTHS, NAME, Grain, silver_name
 from casetrack.session import tasks_for
 

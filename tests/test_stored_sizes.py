@@ -13,7 +13,7 @@ from casetrack.delivery import Delivery
 from casetrack.operators import totals
 from casetrack.operators.conform import named_for_storage, with_names
 from casetrack.plans.bronze import CleanedSource, load_bronze
-from casetrack.plans.refresh import refresh, reload_disease
+from casetrack.plans.refresh import recover, refresh, reload_disease
 from casetrack.plans.silver import build_silver
 from casetrack.plans.warehouse import MUNICIPALITY_TABLE, GoldTable, Warehouse
 from casetrack.schema import CODE, KEY_WIDTHS, Grain
@@ -111,3 +111,11 @@ def test_a_reloaded_disease_is_stored_by_code(spark, delivery, tmp_path):
     assert rows_of(gold.read()) == rows_of(expected)
     # Its files are ordered by year, so a code has several runs, all in the same file.
     assert_one_for_each_code(set(runs_of_codes(gold)))
+
+
+def test_a_recovery_stores_silver_and_gold_by_code(spark, delivery, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), ["colera", "dengue"])
+    load_bronze(warehouse, delivery, tables=["dengue_mensal"]).require_success()
+    recover(warehouse, delivery).require_success()
+    for table in (*map(warehouse.silver, Grain), warehouse.gold(GoldTable.MONTHLY)):
+        assert_one_for_each_code(runs_of_codes(table))

@@ -1,15 +1,15 @@
 """The silver rules: one schema for all diseases, with municipality names."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrack.functions.numbers import whole_count
-from casetrack.functions.text import as_text, quoted
+from casetrack.functions.text import as_text
 from casetrack.operators.cleaning import require_columns
+from casetrack.operators.compact import Packing, pack_digits, unpack_digits
 from casetrack.operators.joins import (
     PreparedLookup,
     fits_dictionary,
@@ -21,8 +21,7 @@ from casetrack.session import tasks_for
 
 GRAIN = "grao"
 
-_LOW_BITS = 4
-_LOW_MASK = 2**_LOW_BITS - 1
+_CODE_NUMBER = "_code_number"
 
 
 def conform_annual(
@@ -67,10 +66,11 @@ def named_for_storage(facts: DataFrame, names: DataFrame) -> DataFrame:
     """
     if fits_dictionary(names):
         return with_names(facts, names)
-    counts = [name for name, kind in facts.dtypes if kind == "bigint"]
-    words = {f"_low_{n}": some for n, some in enumerate(batched(counts, 64 // _LOW_BITS))}
-    tasks = tasks_for(facts.sparkSession, facts.count())
-    named = _unpacked(join_in_key_order(_packed(facts, words), names, [CODE], tasks), words)
+    count = facts.count()
+    packing = Packing(facts, count, kept=[CODE])
+    sides = [pack_digits(side, CODE, _CODE_NUMBER) for side in (packing.pack(facts), names)]
+    joined = join_in_key_order(*sides, [_CODE_NUMBER, CODE], tasks_for(facts.sparkSession, count))
+    named = packing.unpack(unpack_digits(joined, CODE, _CODE_NUMBER))
     return named.selectExpr(CODE, NAME, *[name for name in facts.columns if name != CODE])
 
 
@@ -80,29 +80,6 @@ def bound_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumns({key: F.substring(key, 1, width) for key, width in present.items()})
 
 
-def _packed(facts: DataFrame, words: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The facts with the low bits of some counts moved into one number for each of the `words`.
-
-    Most counts are small, so what remains of them is a run of zeros that costs a shuffle nothing.
-    """
-    columns = {}
-    for word, counts in words.items():
-        low = [F.zeroifnull(quoted(name)).bitwiseAND(_LOW_MASK) for name in counts]
-        placed = [F.shiftleft(bits, place * _LOW_BITS) for place, bits in enumerate(low)]
-        columns[word] = reduce(lambda a, b: a.bitwiseOR(b), placed)
-        columns |= {name: F.shiftright(quoted(name), _LOW_BITS) for name in counts}
-    return facts.withColumns(columns)
-
-
-def _unpacked(rows: DataFrame, words: Mapping[str, Sequence[str]]) -> DataFrame:
-    columns = {}
-    for word, counts in words.items():
-        for place, name in enumerate(counts):
-            low = F.shiftright(word, place * _LOW_BITS).bitwiseAND(_LOW_MASK)
-            columns[name] = F.shiftleft(quoted(name), _LOW_BITS).bitwiseOR(low)
-    return rows.withColumns(columns).drop(*words)
-
-
 def _conform(
     facts: DataFrame, grain: Grain, counters: Sequence[str], required_counters: Sequence[str]
 ) -> DataFrame:

@@ -9,9 +9,10 @@ then summed before any shuffle, so the join with the names has no hot key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetrack.operators.compact import Packing
 from casetrack.operators.conform import bound_keys
 from casetrack.operators.joins import PreparedLookup, hot_keys, join_lookup
 from casetrack.schema import (
@@ -79,21 +80,23 @@ def cases_monthly(
         rows = join_lookup(rows, names, [CODE], reduced=sums)
     rows = rows if strict else bound_keys(rows)
     keys = CODE, NAME, YEAR, MONTH, DISEASE
-    return _gathered_sums(rows, keys, total) if gather else rows.groupBy(*keys).agg(total)
+    return _gathered_sums(rows, keys, MONTHLY_CASES) if gather else rows.groupBy(*keys).agg(total)
 
 
-def _gathered_sums(rows: DataFrame, keys: Sequence[str], total: Column) -> DataFrame:
+def _gathered_sums(rows: DataFrame, keys: Sequence[str], cases: str) -> DataFrame:
     """Sums by keys that include the code, for rows of which nearly each is a group of its own.
 
     Shuffled by all keys, every row would carry its code and name alone, into the shuffle and into
     the stored table. Shuffled by code, they compress to little. Hot codes are summed first instead.
     """
+    rows, total = rows.select(*keys, cases), F.sum(cases).alias(cases)
     count = rows.count()
     if count < GATHERED_ROWS:
         return rows.groupBy(*keys).agg(total)
     tasks = tasks_for(rows.sparkSession, count)
     hot = F.xxhash64(CODE).isin(list(hot_keys(rows, [CODE], tasks).parts))
-    gathered = rows.where(~hot).repartition(tasks, CODE)
+    packing = Packing(rows, count, kept=[CODE, NAME, DISEASE])
+    gathered = packing.unpack(packing.pack(rows.where(~hot)).repartition(tasks, CODE))
     return gathered.groupBy(*keys).agg(total).union(rows.where(hot).groupBy(*keys).agg(total))
 
 
@@ -103,7 +106,7 @@ def _named_sums(
     total = F.sum(ANNUAL_CASES).alias(ANNUAL_CASES)
     if names is None:
         rows, keys = residents(annual), (CODE, NAME, *times, DISEASE)
-        return _gathered_sums(rows, keys, total) if gather else rows.groupBy(*keys).agg(total)
+        return _gathered_sums(rows, keys, ANNUAL_CASES) if gather else rows.groupBy(*keys).agg(total)
     sums = residents(annual).groupBy(CODE, *times, DISEASE).agg(total)
     # Silver holds a fact once for every time that the dimension lists its code.
     repeated = (F.col(ANNUAL_CASES) * F.coalesce("count", F.lit(1))).alias(ANNUAL_CASES)

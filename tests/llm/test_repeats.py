@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from casetrack.llm import queries, suffixes
+from casetrack.llm.frames import merge_spans
 from casetrack.llm.repeats import remove_repeats
 from casetrack.llm.suffixes import anchored_runs, tied_suffixes
 from casetrack.llm.texts import Texts
@@ -67,6 +68,19 @@ def test_buckets_too_large_for_a_task_are_dealt_again_with_the_same_result(spark
     assert_removes_like_counting(spark, list(enumerate(texts)), 60, bucket_bytes=700)
 
 
+def test_pieces_that_stand_for_copies_do_not_pile_up_under_a_null_key(spark, monkeypatch):
+    keys = set()
+
+    def merge_and_note_keys(spans):
+        keys.update(row.row_id for row in spans.collect())
+        return merge_spans(spans)
+
+    monkeypatch.setattr("casetrack.llm.repeats.merge_spans", merge_and_note_keys)
+    texts = [edited(prose(3, 80), 2, n) for n in range(20)] * 2
+    assert_removes_like_counting(spark, list(enumerate(texts)), 60, bucket_bytes=200)
+    assert keys == set(range(len(texts)))
+
+
 @pytest.mark.parametrize("window", [1, 13])
 def test_short_windows_over_few_letters(spark, window):
     chance = random.Random(window)
